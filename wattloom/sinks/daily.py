@@ -1,0 +1,120 @@
+"""A Parquet table whose rows can change, one UTC day at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from wattloom.folders import Folder
+from wattloom.functions.times import utc_day
+from wattloom.session import cached
+from wattloom.sinks.append import no_rows
+from wattloom.sinks.commits import check_commit_id, conform, new_commit_id, stage
+
+UNDATED = "none"
+_DAY = "utc_day"
+
+
+class DailyTable:
+    """Rows split by the day of ``time_column``, as ``version=<n>-<commit id>/utc_day=<date>/``.
+
+    A change writes the days it touches as a new version, and the newest folder of a day is the one
+    that counts. So its cost follows the days touched, not the table's size, and all of them change
+    at once or not at all. Rows without a time, or all rows if there is no ``time_column``, form
+    the day 'none'. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None) -> None:
+        self.spark, self.schema, self.time_column = spark, schema, time_column
+        self.folder = Folder(spark, path)
+
+    def days(self) -> list[str]:
+        return sorted(self._newest())
+
+    def days_of(self, *tables: DataFrame) -> list[str]:
+        """The days on which the rows of ``tables`` belong; the calendar bounds their number."""
+        days = tables[0].select(self._day())
+        for rows in tables[1:]:
+            days = days.union(rows.select(self._day()))
+        return [day for (day,) in days.distinct().collect()]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some days; the files of other days are not even listed."""
+        paths = [path for day, path in self._newest().items() if days is None or day in days]
+        return self._read(paths) if paths else no_rows(self.spark, self.schema)
+
+    def has_commit(self, commit_id: str) -> bool:
+        return any(version.partition("-")[2] == commit_id for version in self.folder.names())
+
+    def last_commit(self) -> str | None:
+        versions = self.folder.names()
+        return versions[-1].partition("-")[2] if versions else None
+
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Collection[str] | None = None,
+        commit_id: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> int:
+        """Make ``rows`` the content of ``days``, or of the whole table, and return their number.
+
+        ``check`` sees the written rows before anybody else does, and can refuse them by raising.
+        """
+        commit_id = check_commit_id(commit_id or new_commit_id())
+        target = self.folder / f"version={self._last_number() + 1:010d}-{commit_id}"
+        dated = conform(rows, self.schema, self.folder.path).withColumn(_DAY, self._day())
+        # Rebalancing gives each day few files, yet splits a large day over many tasks.
+        staged, row_count = stage(dated.hint("rebalance", *([_DAY] if self.time_column else [])), self.folder, [_DAY])
+        written = {name.removeprefix(f"{_DAY}=") for name in staged.names()}
+        if days is not None and not written <= set(days):
+            raise ValueError(f"{self.folder.path}: rows for other days than those to replace: {written - set(days)}")
+        for emptied in set(self.days() if days is None else days) - written:
+            (staged / f"{_DAY}={emptied}").create()
+        if check:
+            check(self._read([staged.path]))
+        staged.rename(target)
+        return row_count
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], commit_id: str | None = None) -> None:
+        """Let ``rows`` take the place of all stored rows with their ``key``, which must determine the day."""
+        if not self.folder.names():
+            self.replace(rows, commit_id=commit_id)
+            return
+        with cached(rows.select(self.schema.names)) as changes:
+            days = self.days_of(changes)
+            if days:
+                untouched = self.read(days).join(changes.select(*key), list(key), "left_anti")
+                self.replace(untouched.unionByName(changes), days, commit_id)
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer count, for a clean-up job to remove when no reader needs them."""
+        current = set(self._newest().values())
+        return [path for _, path in self._day_folders() if path not in current]
+
+    def _day(self) -> Column:
+        if not self.time_column:
+            return F.lit(UNDATED)
+        is_date = isinstance(self.schema[self.time_column].dataType, DateType)
+        day = F.col(self.time_column) if is_date else utc_day(self.time_column)
+        return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+    def _last_number(self) -> int:
+        versions = self.folder.names()
+        return int(versions[-1].removeprefix("version=").partition("-")[0]) if versions else 0
+
+    def _day_folders(self) -> list[tuple[str, str]]:
+        return [
+            (name.removeprefix(f"{_DAY}="), f"{self.folder.path}/{version}/{name}")
+            for version in self.folder.names()
+            for name in (self.folder / version).names()
+        ]
+
+    def _newest(self) -> dict[str, str]:
+        return dict(self._day_folders())
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
