@@ -4,3 +4,24 @@ They only say which tables go into which of the library's operations. A job that
 ``spark.checkpoint.dir``, on a copy if it changes a stored table, and returns what it wrote; the
 folder of tables is never changed. Where SQL can state a result, ``sql/`` holds that statement.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattloom.plans import analysis, ingestion, inspection, live, upkeep
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs() -> dict[str, Job]:
+    """All ready-made jobs by name."""
+    return {
+        name: job
+        for module in (ingestion, inspection, upkeep, live, analysis)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
