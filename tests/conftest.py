@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import odd_dataset
 from wattloom.session import build_session
 
 
@@ -27,3 +28,13 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample datasets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    return odd_dataset.write(tmp_path_factory.mktemp("odd"), odd_dataset.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return odd_dataset.write(tmp_path_factory.mktemp("empty"), {})

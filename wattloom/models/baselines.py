@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ def clipped_baseline(gems: DataFrame, sigmas: float = 3, min_samples: int = 30,
     A meter with up to ``samples_per_task`` samples is finished inside one task. Longer series are
     never brought together: they are clipped by repeated distributed aggregation, to the same result.
     """
+    if sigmas < 1:
+        raise ValueError("a limit below one standard deviation could discard every sample")
     limit = sigmas * (1 + _TIE)
 
     def clip(values: np.ndarray) -> tuple[int, int, int, float, float]:
@@ -33,7 +36,7 @@ def clipped_baseline(gems: DataFrame, sigmas: float = 3, min_samples: int = 30,
         while True:
             mean, spread = kept.mean(), kept.std()
             inside = kept[np.abs(kept - mean) <= limit * spread]
-            if len(inside) in (0, len(kept)):
+            if len(inside) == len(kept):
                 return len(values), len(kept), passes, mean, spread
             kept, passes = inside, passes + 1
 
@@ -56,33 +59,28 @@ def clipped_baseline(gems: DataFrame, sigmas: float = 3, min_samples: int = 30,
 
 def _clip_by_aggregation(power: DataFrame, limit: float) -> DataFrame:
     """What survives clipping is always a range of values, so a pass only has to narrow that range."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    histogram = materialize(power.groupBy(*POINT, "value").agg(F.count("*").alias("copies")), "histogram")
-    copies, mean, spread = F.col("copies"), F.col("mean_w"), F.col("stddev_w")
-    state = histogram.groupBy(*POINT).agg(
-        F.sum(copies).alias("samples"), F.min(value).alias("low"), F.max(value).alias("high"), F.avg(value).alias("centre")
-    )
-    finished, passes = [], 0
-    while True:
-        # Moments are taken about the previous mean, which keeps the variance free of cancellation.
-        offset = value - F.col("centre")
-        shift = F.sum(offset * copies) / F.sum(copies)
-        variance = F.greatest(F.sum(offset * offset * copies) / F.sum(copies) - shift * shift, F.lit(0.0))
-        kept = lookup(histogram, state, POINT, [value]).where(value.between(low, high))
-        moments = kept.groupBy(*POINT, "samples").agg(
-            F.sum(copies).alias("kept"), F.lit(passes).alias("rounds"), (F.first("centre") + shift).alias("mean_w"),
-            F.sqrt(variance).alias("stddev_w"), F.min(value).alias("low"), F.max(value).alias("high"),
+    value, low, high, mean, spread = map(F.col, ("value", "low", "high", "mean_w", "stddev_w"))
+    has_outliers = (low < high) & (F.greatest(mean - low, high - mean) > limit * spread)
+    power = materialize(power, "long-series")
+    # Moments are taken about the median, so that a small spread on a high level keeps its digits.
+    centres = power.groupBy(*POINT).agg(F.count("*").alias("samples"), F.percentile_approx(value, 0.5).alias("centre"))
+    kept, finished = lookup(power, centres, POINT, [TIME]), []
+    for passes in count():
+        moments = kept.groupBy(*POINT, "samples", "centre").agg(
+            F.count("*").alias("kept"),
+            F.lit(passes).alias("rounds"),
+            (F.avg(value - F.col("centre")) + F.col("centre")).alias("mean_w"),
+            F.stddev_pop(value - F.col("centre")).alias("stddev_w"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
         moments = materialize(moments, "moments")
-        has_outliers = (low < high) & (F.greatest(mean - low, high - mean) > limit * spread)
-        finished.append(moments.where(~has_outliers).drop("low", "high"))
-        state = moments.where(has_outliers).select(
-            *POINT, "samples", F.greatest(low, mean - limit * spread).alias("low"),
-            F.least(high, mean + limit * spread).alias("high"), mean.alias("centre"),
-        )
-        if state.isEmpty():
-            return reduce(DataFrame.union, finished)
-        passes += 1
+        finished.append(moments.where(~has_outliers).drop("centre", "low", "high"))
+        unfinished = moments.where(has_outliers)
+        if unfinished.isEmpty():
+            break
+        kept = lookup(power, unfinished, POINT, [TIME]).where(value.between(low, high) & (F.abs(value - mean) <= limit * spread))
+    return reduce(DataFrame.union, finished)
 
 
 def level_shifts(gems: DataFrame, min_daily_samples: int = 12, min_days: int = 3) -> DataFrame:

@@ -66,10 +66,11 @@ def _daily_courses(instants: DataFrame) -> DataFrame:
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     well_known = F.col("samples") >= _MIN_SLOT_SAMPLES
     between, within = F.var_pop(F.when(well_known, median)), F.avg(F.when(well_known, F.pow((upper - lower) / _QUARTILE_SIGMAS, 2)))
-    low, high = F.min(F.when(well_known, lower)), F.max(F.when(well_known, upper))
+    low, high = F.min(F.when(well_known, median)), F.max(F.when(well_known, median))
+    margin = 2 * (high - low) + 6 * F.median(F.when(well_known, upper - lower))
     return slots.groupBy(*POINT).agg(
         F.map_from_entries(F.collect_list(F.when(well_known, F.struct("slot", median)))).alias("course"),
         F.try_divide(between, between + within).alias("trust"),
-        (low - 2 * (high - low)).alias("floor"),
-        (high + 2 * (high - low)).alias("ceiling"),
+        (low - margin).alias("floor"),
+        (high + margin).alias("ceiling"),
     )

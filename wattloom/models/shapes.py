@@ -11,7 +11,7 @@ from wattloom.analytics.demand import power_samples
 from wattloom.functions.times import hour_of_day
 from wattloom.operators.neighbours import nearest_neighbours
 from wattloom.sensors import POINT, TIME
-from wattloom.session import concurrently, materialize, materialize_counted
+from wattloom.session import concurrently, materialize
 
 _HOURS = 24
 
@@ -39,14 +39,16 @@ def similar_meters(gems: DataFrame, peers: int = 5) -> DataFrame:
 
 def shape_clusters(gems: DataFrame, clusters: int = 5, starts: int = 4) -> DataFrame:
     """Group the meters into kinds of load shape by k-means, keeping the best of several random ``starts``."""
-    shapes, size = materialize_counted(load_shapes(gems), "shapes")
+    shapes = materialize(load_shapes(gems), "shapes")
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
+        return shapes.select(*POINT, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     points = shapes.withColumn("features", array_to_vector("shape"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=1e-5, predictionCol="found").fit(points)
+        # Every seeding step finds at least one new centre, even among very few shapes.
+        return KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=100, tol=1e-5, predictionCol="found").fit(points)
 
-    if not size:
-        return shapes.select(*POINT, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     model = min(concurrently(shapes.sparkSession, fit, range(starts)), key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(points)
 
