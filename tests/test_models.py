@@ -226,7 +226,8 @@ def test_imputation_fills_holes_at_the_ends_and_beside_a_sentinel(spark):
     assert all(20 <= row[4] <= 21 for row in found)
 
 
-def test_anomalies_are_broken_relations_not_just_extreme_values(spark):
+@pytest.mark.parametrize("rows_per_share", [300, 1000])
+def test_anomalies_are_broken_relations_not_just_extreme_values(spark, rows_per_share):
     chance = random.Random(5)
 
     def meter(amperes, watts=None):
@@ -237,7 +238,7 @@ def test_anomalies_are_broken_relations_not_just_extreme_values(spark):
     planted = {at(days=1): ("total_w", meter(18.0, watts=600.0)), at(days=2): ("r_v", {**meter(10.0), "r_v": 190.0})}
     rows += [("P", time, values) for time, (_, values) in planted.items()]
     rows += [("P", at(days=3), {**meter(19.0), "total_w": math.nan}), ("P", None, {}), ("new", at(), meter(5.0))]
-    found = anomalies.anomaly_scores({GEMS: stored(spark, GEMS, rows), GAS: stored(spark, GAS, [])})
+    found = anomalies.anomaly_scores({GEMS: stored(spark, GEMS, rows), GAS: stored(spark, GAS, [])}, rows_per_share=rows_per_share)
 
     assert found.count() == len(rows)
     assert_same_rows(found.where("is_anomaly").select(TIME, "suspect_measure"), [(time, name) for time, (name, _) in planted.items()])

@@ -51,7 +51,18 @@ def test_neighbours(rows, offsets, slice_length):
         for i, sample in enumerate(samples)
     ]
     wanted = {f"n{index}": ("value", offset) for index, offset in enumerate(offsets)}
-    assert_same_rows(series.with_neighbours(rows, KEYS, wanted, slice_length), expected)
+    assert_same_rows(series.with_neighbours(rows, KEYS, wanted, F.lit(True), slice_length), expected)
+    changes = series.with_neighbours(rows, KEYS, wanted, F.col("n0") != F.col("value"), slice_length)
+    assert_same_rows(changes, [row for row in expected if row[3] not in (None, row[2])])
+
+
+@pytest.mark.parametrize("slice_length", [20 * MINUTE, DAY])
+def test_next_sample_and_intervals(rows, slice_length):
+    pairs = [(key, *pair) for key, samples in ALL.items() for pair in zip(samples, [*samples[1:], None])]
+    near = [(key, *a, *(b if b and b[0] - a[0] <= timedelta(hours=1) else (None, None))) for key, a, b in pairs]
+    assert_same_rows(series.with_next(rows, KEYS, HOUR, slice_length), near)
+    steps = [(key, b[0], (b[0] - a[0]) // timedelta(microseconds=1)) for key, a, b in pairs if b]
+    assert_same_rows(series.intervals(rows.union(rows), KEYS, slice_length), steps)
 
 
 @pytest.mark.parametrize("slice_length", [20 * MINUTE, DAY])
@@ -68,7 +79,9 @@ def test_runs(rows, unlabelled, slice_length):
             after = samples[members[-1] + 1][0] if members[-1] + 1 < len(samples) else None
             expected.append((key, label, times[0], times[-1], len(times), min(values), max(values), after))
     label = F.when(~F.col("value").isin(list(unlabelled)), F.col("value"))
-    assert_same_rows(series.runs(rows, KEYS, label, slice_length), expected)
+    assert_same_rows(series.runs(rows, KEYS, label, F.lit(True), slice_length), expected)
+    long_zeros = series.runs(rows, KEYS, label, (F.col("label") == 0) & (F.col("samples") > 2), slice_length)
+    assert_same_rows(long_zeros, [run for run in expected if run[1] == 0 and run[4] > 2])
 
 
 def test_nearest(rows):
@@ -138,7 +151,9 @@ def test_exact_percentiles(spark):
     fractions = {"least": 0.0, "middle": 0.5, "high": 0.95, "most": 1.0}
     expected = [(key, *map(float, np.quantile(np.repeat(*zip(*pairs)), list(fractions.values())))) for key, pairs in groups.items()]
     weighted = table(spark, ((key, *pair) for key, pairs in groups.items() for pair in pairs), "key string, x long, n long")
-    assert_same_rows(exact_percentiles(weighted, KEYS, "x", "n", fractions), expected)
+    assert_same_rows(exact_percentiles(weighted, KEYS, "x", fractions, "n").drop("total"), expected)
+    lower = [(key, len(pairs), sorted(pairs)[(len(pairs) - 1) // 2][0]) for key, pairs in groups.items()]
+    assert_same_rows(exact_percentiles(weighted, KEYS, "x", {"middle": 0.5}, interpolate=False, leading_bits=[4]), lower)
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

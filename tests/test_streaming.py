@@ -137,7 +137,7 @@ def test_views_survive_late_rows_and_a_crash(spark, tmp_path, landing, odd_dir,
         landing.run(keep, table)
     landing.drop([], thirds[2])
     landing.run(keep, table)
-    assert_matches_sql(table.read().drop("first_at", "needs_from", "open_until"), statements()[name], odd_dir)
+    assert_matches_sql(table.read().drop("first_at", "previous_at", "next_at"), statements()[name], odd_dir)
 
 
 def test_a_late_sample_can_withdraw_an_alert_and_touches_no_earlier_day(spark, tmp_path, landing):

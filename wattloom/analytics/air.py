@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.demand import building_demand
-from wattloom.functions.columns import is_finite, varies
+from wattloom.functions.columns import is_finite, once, varies
 from wattloom.functions.times import HOUR, shifted
 from wattloom.operators.as_of import as_of_join
 from wattloom.operators.series import hourly_means, runs, samples, with_neighbours, with_smoothed, with_trailing_stats
@@ -27,34 +27,33 @@ def smoothed(iaq: DataFrame, half_life: int = HOUR) -> DataFrame:
     return with_smoothed(samples(iaq, "value"), POINT, half_life)
 
 
-def with_spike_flags(series: DataFrame, reach: int = 3, sigmas: float = 5) -> DataFrame:
-    """Add ``median_value``, ``mad`` and ``is_spike`` by a Hampel filter over ``reach`` samples on either side."""
-    around = {f"_near{index}": ("value", offset) for index, offset in enumerate(range(-reach, reach + 1)) if offset}
-    values, median, mad = [F.col(name) for name in ("value", *around)], F.col("median_value"), F.col("mad")
+def spikes(iaq: DataFrame, reach: int = 3, sigmas: float = 5) -> DataFrame:
+    """Single values that stand far out from the ``reach`` samples on either side, by a Hampel filter."""
+    around = {f"_near{offset + reach}": ("value", offset) for offset in range(-reach, reach + 1) if offset}
+    value, neighbours = F.col("value"), [F.col(name) for name in around]
 
-    def middle(numbers: list[Column]) -> Column:
-        return F.sort_array(F.array(*numbers))[reach]
+    def middle(numbers: Column) -> Column:
+        return F.sort_array(numbers)[reach]
 
-    is_complete = values[1].isNotNull() & values[-1].isNotNull()
-    return (
-        with_neighbours(series, POINT, around)
-        .withColumn("median_value", F.when(is_complete, middle(values)))
-        .withColumn("mad", middle([F.abs(value - median) for value in values]))
-        .withColumn("is_spike", is_complete & (mad > 0) & (F.abs(values[0] - median) > sigmas * _MAD_TO_SIGMA * mad))
-        .drop(*around)
-    )
+    def deviation_from(median: Column) -> Column:
+        mad = middle(F.array(*(F.abs(near - median) for near in (value, *neighbours))))
+        return F.struct(median.alias("median_value"), mad.alias("mad"))
 
+    def stands_out(window: Column) -> Column:
+        mad = window["mad"]
+        return (mad > 0) & (F.abs(value - window["median_value"]) > sigmas * _MAD_TO_SIGMA * mad)
 
-def spikes(iaq: DataFrame) -> DataFrame:
-    """Single values that stand far out from their neighbours in time."""
-    return with_spike_flags(samples(iaq, "value")).where("is_spike").drop("is_spike")
+    window = once(middle(F.array(value, *neighbours)), deviation_from)
+    is_spike = neighbours[0].isNotNull() & neighbours[-1].isNotNull() & once(window, stands_out)
+    found = with_neighbours(samples(iaq, "value"), POINT, around, is_spike)
+    return found.select(*POINT, TIME, value, F.inline(F.array(window)))
 
 
 def alerts(iaq: DataFrame, open_above: float = 1000, close_below: float = 800) -> DataFrame:
     """The periods from a value above one limit until the next value below a lower one."""
     value = F.col("value")
     is_open = F.when(value > open_above, True).when(value < close_below, False)
-    return runs(samples(iaq, "value"), POINT, is_open).where("label").select(
+    return runs(samples(iaq, "value"), POINT, is_open, F.col("label")).select(
         *POINT, F.col("started_at").alias("opened_at"), F.col("next_at").alias("closed_at"),
         "samples", F.col("highest").alias("peak_value"),
     )

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import utc_day
 from wattloom.operators.records import union_by_type
-from wattloom.operators.series import samples, samples_by_measure, with_previous
+from wattloom.operators.series import daily_rises, samples, samples_by_measure
 from wattloom.operators.skew import top_per_key
-from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, POINT, TIME, SensorType
+from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, POINT, SensorType
 
 # Per sensor type, the counters that measure consumption and what each is reported as.
 _REPORTED = {
@@ -21,27 +20,22 @@ _REPORTED = {
 }
 
 
-def rise() -> Column:
-    """How far a counter ran since its previous sample; 0 across a reset and for a first sample."""
-    return F.greatest(F.col("value") - F.col("previous_value"), F.lit(0.0))
-
-
 def daily_consumption(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
     """Electricity, export, heat and gas per building and day. A rise belongs to the day on which it was seen."""
-    counters = union_by_type({sensor: samples_by_measure(tables[sensor], list(names)) for sensor, names in _REPORTED.items()})
-    steps = with_previous(counters.drop("sensor_type"), [*POINT, "measure"]).where(F.col("previous_at").isNotNull())
+    counters = {sensor: samples_by_measure(tables[sensor], list(names)) for sensor, names in _REPORTED.items()}
+    days = daily_rises(union_by_type(counters), [*POINT, "measure"]).where(F.col("rise").isNotNull())
     totals = (
-        F.sum(F.when(F.col("measure") == counter, rise())).alias(name)
+        F.sum(F.when(F.col("measure") == counter, F.col("rise"))).alias(name)
         for names in _REPORTED.values()
         for counter, name in names.items()
     )
-    return steps.groupBy(BUILDING, utc_day(TIME).alias("day")).agg(*totals)
+    return days.groupBy(BUILDING, "day").agg(*totals)
 
 
 def top_consumers(gems: DataFrame, places: int = 10) -> DataFrame:
     """The buildings that used the most electricity each day, with their share of that day's total."""
-    steps = with_previous(samples(gems, "kwh_sum"), POINT)
-    used = steps.groupBy(BUILDING, utc_day(TIME).alias("day")).agg(F.sum(rise()).alias("kwh")).where(F.col("kwh") > 0)
-    leaders = top_per_key(used, ["day"], [F.round("kwh", 3).desc(), BUILDING], places, "place")
-    totals = used.groupBy("day").agg(F.sum("kwh").alias("total"))
-    return leaders.join(totals, "day").select("day", "place", BUILDING, "kwh", (F.col("kwh") / F.col("total")).alias("share"))
+    kwh, days = F.col("kwh"), daily_rises(samples(gems, "kwh_sum"), POINT)
+    used = days.groupBy(BUILDING, "day").agg(F.sum("rise").alias("kwh")).where(kwh > 0)
+    leaders = top_per_key(used, ["day"], [F.round(kwh, 3).desc(), BUILDING], places, "place")
+    totals = used.groupBy("day").agg(F.sum(kwh).alias("total"))
+    return leaders.join(totals, "day").select("day", "place", BUILDING, kwh, (kwh / F.col("total")).alias("share"))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite
 from wattloom.functions.times import HOUR, SECOND, hour_of_day, hour_start, is_weekend, period_number, shifted, utc_day
-from wattloom.operators.records import union_by_type
-from wattloom.operators.series import hourly_means, samples, with_neighbours
+from wattloom.operators.series import hourly_means, samples, signal_samples, with_next
 from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, IAQ, POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 _ROLLUP_LEVELS = {"all": (), "day": ("day",), "building": (BUILDING,), "building_day": (BUILDING, "day"), "point": POINT}
@@ -55,7 +54,7 @@ def load_profile(gems: DataFrame) -> DataFrame:
 
 def time_weighted_power(gems: DataFrame, longest_hold: int = HOUR) -> DataFrame:
     """Energy and mean power per meter and hour, taking each sample to hold until the next, up to ``longest_hold``."""
-    steps = with_neighbours(power_samples(gems), POINT, {"next_at": (TIME, 1)})
+    steps = with_next(power_samples(gems), POINT, longest_hold)
     holds = steps.withColumn("until", F.least("next_at", shifted(TIME, longest_hold)))
     hours = F.sequence(period_number(TIME, HOUR), period_number(shifted("until", -1), HOUR))
     start = F.col("hour") * HOUR
@@ -127,9 +126,8 @@ def chart_samples(gems: DataFrame, bucket: int = 6 * HOUR) -> DataFrame:
 
 def hourly_snapshot(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
     """Power, heat, gas and the worst air-quality value side by side, per building and hour."""
-    signals = union_by_type({s: rows.select(*READING_KEY, F.col(s.signal).alias("value")) for s, rows in tables.items()})
     point_hours = (
-        samples(signals, "value", TYPED_POINT)
+        signal_samples(tables)
         .groupBy(*TYPED_POINT, hour_start(TIME).alias("hour_start"))
         .agg(F.avg("value").alias("mean"), F.max("value").alias("max"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite
 from wattloom.functions.times import HOUR, MINUTE, hour_of_day, micros_between, period_number, shifted, utc_day
-from wattloom.operators.series import samples, with_neighbours
+from wattloom.operators.series import samples, with_next
 from wattloom.sensors import POINT, TIME
 
 
@@ -30,10 +30,10 @@ def temperature_spread(heat: DataFrame) -> DataFrame:
 
 def resample(readings: DataFrame, measure: str, step: int = 15 * MINUTE, longest_gap: int = 2 * HOUR) -> DataFrame:
     """A measure on a regular grid, interpolated linearly between samples at most ``longest_gap`` apart."""
-    pairs = with_neighbours(samples(readings, measure), POINT, {"next_at": (TIME, 1), "next_value": ("value", 1)})
+    pairs = with_next(samples(readings, measure), POINT, longest_gap)
     gap = micros_between(TIME, "next_at")
     first = period_number(shifted(TIME, -1), step) + 1
-    last = period_number(F.when(gap <= longest_gap, shifted("next_at", -1)).otherwise(F.col(TIME)), step)
+    last = period_number(F.coalesce(shifted("next_at", -1), TIME), step)
     grid = pairs.withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
 
     grid_at, value = F.timestamp_micros(F.col("tick") * step), F.col("value")

@@ -45,9 +45,14 @@ def voltage_excursions(gems: DataFrame, lowest: float = 198, highest: float = 24
     """The dips and swells of each phase: runs of samples outside the limits, by default 220 V ± 10%."""
     voltages = samples_by_measure(gems, _VOLTAGES).withColumn("phase", F.substring("measure", 1, 1))
     value, kind = F.col("value"), F.col("label")
-    stretches = runs(voltages, [*POINT, "phase"], F.when(value < lowest, "dip").when(value > highest, "swell").otherwise("normal"))
-    return stretches.where(kind != "normal").select(
-        *POINT, "phase", "started_at", kind.alias("kind"), "ended_at", "samples",
+    label = F.when(value < lowest, "dip").when(value > highest, "swell").otherwise("normal")
+    return runs(voltages, [*POINT, "phase"], label, kind != "normal").select(
+        *POINT,
+        "phase",
+        "started_at",
+        kind.alias("kind"),
+        "ended_at",
+        "samples",
         F.when(kind == "dip", F.col("lowest")).otherwise(F.col("highest")).alias("worst_v"),
         F.col("next_at").alias("recovered_at"),
     )

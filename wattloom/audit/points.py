@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.audit.tables import Tables
-from wattloom.functions.times import DAY, SECOND, micros_between
+from wattloom.functions.times import DAY, SECOND, micros_between, shifted
+from wattloom.operators.percentiles import exact_percentiles
 from wattloom.operators.records import union_by_type
-from wattloom.operators.series import runs, samples, samples_by_measure, with_neighbours, with_previous
+from wattloom.operators.series import intervals, runs, samples_by_measure, signal_samples, with_neighbours
 from wattloom.operators.skew import lookup
 from wattloom.sensors import READING_KEY, TIME, TYPED_POINT
 from wattloom.session import materialize
@@ -16,12 +17,18 @@ from wattloom.session import materialize
 
 def point_catalog(tables: Tables, silent_after: int = DAY) -> DataFrame:
     """Every point with its span and usual interval, and whether it fell silent before the newest reading of all."""
-    rows, time = _times(tables), F.col(TIME)
-    spans = rows.groupBy(*TYPED_POINT).agg(F.count("*").alias("row_count"), F.min(time).alias("first_at"), F.max(time).alias("last_at"))
-    newest = rows.agg(F.max(time)).scalar()
-    instants = F.when(F.col("last_at").isNull(), 0).otherwise(F.coalesce("intervals", F.lit(0)) + 1)
-    return spans.join(_usual_intervals(_intervals(rows)), list(TYPED_POINT), "left").select(
-        *TYPED_POINT, "row_count", instants.alias("instants"), "first_at", "last_at",
+    rows = _times(tables)
+    spans = rows.groupBy(*TYPED_POINT).agg(
+        F.count("*").alias("row_count"), F.min(TIME).alias("first_at"), F.max(TIME).alias("last_at")
+    )
+    usual = _usual_intervals(materialize(intervals(rows, TYPED_POINT), "intervals"))
+    newest = rows.agg(F.max(TIME)).scalar()
+    return spans.join(usual, list(TYPED_POINT), "left").select(
+        *TYPED_POINT,
+        "row_count",
+        F.when(F.col("last_at").isNull(), 0).otherwise(F.coalesce("total", F.lit(0)) + 1).alias("instants"),
+        "first_at",
+        "last_at",
         (F.col("usual") / SECOND).alias("usual_seconds"),
         F.coalesce(micros_between("last_at", newest) > silent_after, F.lit(True)).alias("silent"),
     )
@@ -29,49 +36,41 @@ def point_catalog(tables: Tables, silent_after: int = DAY) -> DataFrame:
 
 def reporting_gaps(tables: Tables, factor: int = 3) -> DataFrame:
     """The stretches in which a point sent nothing for more than ``factor`` times its usual interval."""
-    intervals = materialize(_intervals(_times(tables)), "intervals")
-    measured = lookup(intervals, _usual_intervals(intervals), TYPED_POINT, [TIME])
-    return measured.where(F.col("interval") > factor * F.col("usual")).select(
-        *TYPED_POINT, F.col("previous_at").alias("gap_start"), F.col(TIME).alias("gap_end"),
-        (F.col("interval") / SECOND).alias("gap_seconds"), (F.col("usual") / SECOND).alias("usual_seconds"),
+    steps, interval = materialize(intervals(_times(tables), TYPED_POINT), "intervals"), F.col("interval")
+    usual = materialize(_usual_intervals(steps), "usual-intervals")
+    gaps = lookup(steps, usual, TYPED_POINT, [TIME]).where(interval > factor * F.col("usual"))
+    return gaps.select(
+        *TYPED_POINT,
+        shifted(TIME, -interval).alias("gap_start"),
+        F.col(TIME).alias("gap_end"),
+        (interval / SECOND).alias("gap_seconds"),
+        (F.col("usual") / SECOND).alias("usual_seconds"),
     )
 
 
 def stuck_runs(tables: Tables, min_samples: int = 6) -> DataFrame:
     """Runs in which a point's signal repeats exactly the same value, other than zero."""
-    signals = union_by_type({s: rows.select(*READING_KEY, F.col(s.signal).alias("value")) for s, rows in tables.items()})
-    repeats = runs(samples(signals, "value", TYPED_POINT), TYPED_POINT, F.col("value"))
-    frozen = repeats.where((F.col("samples") >= min_samples) & (F.col("label") != 0))
+    is_frozen = (F.col("samples") >= min_samples) & (F.col("label") != 0)
+    frozen = runs(signal_samples(tables), TYPED_POINT, F.col("value"), is_frozen)
     return frozen.select(*TYPED_POINT, "started_at", "ended_at", "samples", F.col("label").alias("value"))
 
 
 def counter_resets(tables: Tables) -> DataFrame:
     """Every sample of a running counter that is lower than the one before it."""
     counters = union_by_type({sensor: samples_by_measure(rows, sensor.counters) for sensor, rows in tables.items()})
-    steps = with_previous(counters, [*TYPED_POINT, "measure"])
-    falls = steps.where(F.col("value") < F.col("previous_value"))
-    return falls.select(*TYPED_POINT, "measure", TIME, "value", "previous_at", "previous_value")
+    previous = {"previous_at": (TIME, -1), "previous_value": ("value", -1)}
+    falls = with_neighbours(counters, [*TYPED_POINT, "measure"], previous, F.col("value") < F.col("previous_value"))
+    return falls.select(*TYPED_POINT, "measure", TIME, "value", *previous)
 
 
 def _times(tables: Tables) -> DataFrame:
     return union_by_type({sensor: rows.select(*READING_KEY) for sensor, rows in tables.items()})
 
 
-def _intervals(times: DataFrame) -> DataFrame:
-    instants = times.where(F.col(TIME).isNotNull()).distinct()
-    steps = with_neighbours(instants, TYPED_POINT, {"previous_at": (TIME, -1)}).where(F.col("previous_at").isNotNull())
-    return steps.withColumn("interval", micros_between("previous_at", TIME))
-
+def _usual_intervals(steps: DataFrame) -> DataFrame:
+    """Each point's ``total`` number of intervals and their lower median, ``usual``.
 
-def _usual_intervals(intervals: DataFrame) -> DataFrame:
-    """Each point's number of ``intervals`` and their lower median, ``usual``, from a histogram.
-
-    The histogram stays small for any number of rows: k different intervals take k²/2 microseconds.
+    Two levels of histogram suffice: only so many long intervals fit into a point's history, and
+    short ones can take only so many values.
     """
-    point = Window.partitionBy(*TYPED_POINT)
-    histogram = intervals.groupBy(*TYPED_POINT, "interval").count()
-    running = histogram.withColumns(
-        {"so_far": F.sum("count").over(point.orderBy("interval")), "intervals": F.sum("count").over(point)}
-    )
-    upper_half = running.where(2 * F.col("so_far") >= F.col("intervals"))
-    return upper_half.groupBy(*TYPED_POINT).agg(F.max("intervals").alias("intervals"), F.min("interval").alias("usual"))
+    return exact_percentiles(steps, TYPED_POINT, "interval", {"usual": 0.5}, interpolate=False, leading_bits=[10])

@@ -70,23 +70,27 @@ def model_violations(messages: DataFrame, sensors: Sequence[SensorType] = SENSOR
     """
     record, keys = F.col("record"), field_keys(F.col("sensor_type"), sensors)
 
-    def finding(field: Column, violation: Column) -> Column:
-        return F.struct(field.alias("field"), violation.alias("violation"))
-
-    def check(members: Column, key: Column, index: Column) -> Column:
-        value = members[key]
-        no_number = js.is_object(value) | js.is_list(value) | (js.is_string(value) & ~value.rlike(_SPELT_NUMBER))
-        violation = (
-            F.when(~F.map_contains_key(members, key), "missing")
-            .when(is_measure(index, keys), F.when(no_number, "not_a_number"))
-            .when(value.isNull() | ~js.is_string(value), "not_a_string")
+    def entry(field: Column, value: Column, is_absent: Column, measure: Column) -> Column:
+        return F.struct(field.alias("key"), value.alias("value"), is_absent.alias("is_absent"), measure.alias("is_measure"))
+
+    def entries(members: Column) -> Column:
+        return F.transform(
+            "keys", lambda key, i: entry(key, members[key], ~F.map_contains_key(members, key), is_measure(i, F.col("keys")))
         )
-        return finding(js.text(key), violation)
 
-    by_field = once(js.members(record), lambda members: F.transform(keys, lambda key, index: check(members, key, index)))
-    findings = F.when(js.is_object(record), by_field).otherwise(F.array(finding(F.lit("*"), F.lit("not_an_object"))))
-    checked = _known_records(messages, sensors).select(*_ORIGIN, "sensor_type", F.inline(findings))
-    return checked.where(F.col("violation").isNotNull()).select(*_ORIGIN, "field", "sensor_type", "violation")
+    whole_record = F.array(entry(js.marked(F.lit("*")), F.lit(None).cast("string"), F.lit(None), F.lit(False)))
+    fields = F.when(js.is_object(record), once(js.members(record), entries)).otherwise(whole_record)
+    value, is_absent = F.col("value"), F.col("is_absent")
+    no_number = js.is_object(value) | js.is_list(value) | (js.is_string(value) & ~value.rlike(_SPELT_NUMBER))
+    violation = (
+        F.when(is_absent.isNull(), "not_an_object")
+        .when(is_absent, "missing")
+        .when(F.col("is_measure"), F.when(no_number, "not_a_number"))
+        .when(value.isNull() | ~js.is_string(value), "not_a_string")
+    )
+    records = _known_records(messages, sensors).withColumn("keys", keys)
+    checked = records.select(*_ORIGIN, "sensor_type", F.inline(fields)).where(violation.isNotNull())
+    return checked.select(*_ORIGIN, js.text(F.col("key")).alias("field"), "sensor_type", violation.alias("violation"))
 
 
 def schema_drift(messages: DataFrame, sensors: Sequence[SensorType] = SENSORS) -> DataFrame:

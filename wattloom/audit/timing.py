@@ -36,7 +36,7 @@ def ingest_lag(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
         F.sum(F.when(F.col("overtaken"), copies).otherwise(0)).alias("out_of_order"),
     )
     fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95}
-    return totals.join(exact_percentiles(arrivals, group, "lag", "copies", fractions), group).select(
+    return totals.join(exact_percentiles(arrivals, group, "lag", fractions, "copies"), group).select(
         *group, "readings", *((F.col(name) / SECOND).alias(name) for name in fractions), "max_seconds", "late", "out_of_order"
     )
 

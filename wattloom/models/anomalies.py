@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import finite, switch
 from wattloom.operators.records import union_by_type
-from wattloom.operators.skew import crowded_keys, lookup
+from wattloom.operators.skew import ROWS_PER_SHARE, SALT, lookup, oversized_keys, salt
 from wattloom.sensors import GAS, GEMS, HEAT, READING_KEY, TIME, TYPED_POINT, SensorType
-from wattloom.session import materialize
 
 # The momentary measures of each kind of meter. Counters only grow, so they have no normal level.
 WATCHED = {
@@ -28,78 +27,75 @@ _LEAST_VARIANCE = 0.01
 _LEAST_SPREAD = 0.002
 
 
-def anomaly_scores(tables: Mapping[SensorType, DataFrame], threshold: float = 3, min_readings: int = 20) -> DataFrame:
-    """Every reading with its ``score``, its ``suspect_measure`` and whether it ``is_anomaly``.
+def anomaly_scores(
+    tables: Mapping[SensorType, DataFrame],
+    threshold: float = 3,
+    min_readings: int = 20,
+    rows_per_share: int = ROWS_PER_SHARE,
+) -> DataFrame:
+    """Every distinct reading with its number of ``copies``, its ``score``, ``suspect_measure`` and ``is_anomaly``.
 
     Each meter's measures are modelled as one multivariate normal distribution, so that power
     without current stands out even if both values are common. The model is fitted twice, the
     second time without what the first found anomalous. The score is the Mahalanobis distance per
     measure present: about 1 for an ordinary reading. The suspect is the measure that the others
     predict worst. Both are null for a meter with fewer than ``min_readings`` readings.
+
+    A meter with more than ``rows_per_share`` readings is dealt out at random. Each share is so large
+    a sample that it learns the same model for itself, and no task has to hold the whole meter.
     """
-    vectors = union_by_type(
-        {s: rows.select(*READING_KEY, F.array(*map(finite, WATCHED[s])).alias("vector")) for s, rows in tables.items()}
+    slots = [f"x{index}" for index in range(max(len(WATCHED[sensor]) for sensor in tables))]
+    rows = union_by_type(
+        {
+            sensor: readings.select(*READING_KEY, *(finite(name).alias(slot) for name, slot in zip(WATCHED[sensor], slots)))
+            for sensor, readings in tables.items()
+        }
     )
-    vectors = vectors.withColumn("present", F.transform("vector", lambda value: value.isNotNull()))
-    crowded = crowded_keys(vectors, [*TYPED_POINT, "present"])
-    patterns = materialize(vectors.select(*TYPED_POINT, "present").distinct(), "patterns")
-    width = max(len(WATCHED[sensor]) for sensor in tables)
-
-    def scored_by(training: DataFrame) -> DataFrame:
-        moments = _moments(training, width).where(F.col("readings") >= min_readings)
-        models = _with_precision(patterns.join(moments, list(TYPED_POINT)))
-        return _with_scores(lookup(vectors, materialize(models, "models"), [*TYPED_POINT, "present"], [TIME], "left", crowded))
-
-    score = F.col("score")
-    scores = scored_by(scored_by(vectors).where(score <= threshold))
+    readings, shares = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), F.lit(1)
+    if (large := oversized_keys(rows, TYPED_POINT, rows_per_share)) is not None:
+        readings = lookup(readings, large, TYPED_POINT, [TIME, *slots], "left")
+        shares = F.coalesce(F.ceil(F.col("size") / rows_per_share), shares)
+    shared = readings.withColumn(SALT, salt(TIME, *slots, salts=shares))
+
+    def score_share(share: pa.Table) -> pa.Table:
+        values = np.column_stack([share[slot].to_numpy() for slot in slots])
+        scores, suspects = np.full(len(values), math.nan), np.zeros(len(values), np.int32)
+        if len(values) >= min_readings:
+            scores, suspects = _scores(values, values)
+            scores, suspects = _scores(values[scores <= threshold], values)
+        scored = share.select([*TYPED_POINT, TIME, "copies"]).append_column("score", pa.array(scores, from_pandas=True))
+        return scored.append_column("suspect", pa.array(suspects))
+
+    schema = readings.select(*TYPED_POINT, TIME, "copies").schema.toNullable().add("score", "double").add("suspect", "integer")
+    scored, score = shared.groupBy(*TYPED_POINT, SALT).applyInArrow(score_share, schema), F.col("score")
     names = switch(F.col("sensor_type"), {sensor.name: F.lit(list(WATCHED[sensor])) for sensor in tables})
-    suspect = F.when(score > 0, F.get(names, F.array_position("surprises", F.array_max("surprises")) - 1))
-    is_anomaly = F.coalesce(score > threshold, F.lit(False))
-    return scores.select(*TYPED_POINT, TIME, score, suspect.alias("suspect_measure"), is_anomaly.alias("is_anomaly"))
-
-
-def _moments(vectors: DataFrame, width: int) -> DataFrame:
-    """Per meter the means and the upper triangle of the covariances, each from the rows that have its measures."""
-    names = [f"x{index}" for index in range(width)]
-    columns = vectors.select(*TYPED_POINT, *(F.get("vector", index).alias(name) for index, name in enumerate(names)))
-    return columns.groupBy(*TYPED_POINT).agg(
-        F.count("*").alias("readings"),
-        F.array(*map(F.avg, names)).alias("means"),
-        F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(names, 2))).alias("covariances"),
-    )
-
-
-def _with_precision(models: DataFrame) -> DataFrame:
-    """Invert each meter's covariances, restricted to the measures that are ``present``."""
-
-    def invert(present: Sequence[bool], means: np.ndarray, triangle: np.ndarray) -> list[np.ndarray]:
-        covariance = np.zeros((len(means), len(means)))
-        covariance[np.triu_indices(len(means))] = np.nan_to_num(triangle)
-        covariance += np.triu(covariance, 1).T
-        used = np.flatnonzero(np.asarray(present) & np.isfinite(means[: len(present)]))
-        block, precision = np.ix_(used, used), np.zeros((len(present), len(present)))
-        spread = np.maximum(np.sqrt(covariance.diagonal()[used]), _LEAST_SPREAD * np.maximum(np.abs(means[used]), 1))
-        scale = np.outer(spread, spread)
-        correlation = covariance[block] / scale
-        np.fill_diagonal(correlation, 1)
-        variances, axes = np.linalg.eigh(correlation)
-        precision[block] = (axes / np.maximum(variances, _LEAST_VARIANCE)) @ axes.T / scale
-        return list(precision)
-
-    @F.pandas_udf("array<array<double>>")
-    def precision(present: pd.Series, means: pd.Series, covariances: pd.Series) -> pd.Series:
-        return pd.Series(list(map(invert, present, means, covariances)))
-
-    return models.select(*TYPED_POINT, "present", "means", precision("present", "means", "covariances").alias("precision"))
-
-
-def _with_scores(rows: DataFrame) -> DataFrame:
-    def dot(left: Column | str, right: Column | str) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
-
-    offsets = F.transform("vector", lambda value, index: F.coalesce(value - F.col("means")[index], F.lit(0.0)))
-    rows = rows.withColumn("offsets", offsets).withColumn("pulls", F.transform("precision", lambda row: dot(row, "offsets")))
-    measures = F.array_size(F.filter("precision", lambda row, index: row[index] > 0))
-    score = F.sqrt(F.try_divide(F.abs(dot("pulls", "offsets")), measures))
-    surprises = F.transform("pulls", lambda pull, index: F.try_divide(pull * pull, F.col("precision")[index][index]))
-    return rows.withColumns({"score": score, "surprises": surprises})
+    verdict = {
+        "suspect_measure": F.when(score > 0, F.get(names, "suspect")),
+        "is_anomaly": F.coalesce(score > threshold, F.lit(False)),
+    }
+    return scored.withColumns(verdict).drop("suspect")
+
+
+def _scores(training: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The score and the index of the suspect measure for each row of ``values``; NaN marks a missing measure."""
+    known = np.isfinite(training)
+    counts = np.maximum(known.sum(axis=0), 1)
+    mean = np.where(known, training, 0).sum(axis=0) / counts
+    offsets = np.where(known, training - mean, 0)
+    spread = np.maximum(np.sqrt((offsets**2).sum(axis=0) / counts), _LEAST_SPREAD * np.maximum(np.abs(mean), 1))
+    correlation = (offsets / spread).T @ (offsets / spread) / np.maximum(known.T.astype(float) @ known, 1)
+    np.fill_diagonal(correlation, 1)
+
+    # Rows that lack the same measures share one inverse, in which those measures stand apart and at zero.
+    present = np.isfinite(values) & known.any(axis=0)
+    _, firsts, pattern = np.unique(present @ (1 << np.arange(len(mean))), return_index=True, return_inverse=True)
+    both_present = present[firsts, :, None] & present[firsts, None, :]
+    variances, axes = np.linalg.eigh(np.where(both_present, correlation, np.eye(len(mean))))
+    precision = (axes / np.maximum(variances, _LEAST_VARIANCE)[:, None, :]) @ axes.transpose(0, 2, 1)
+
+    standard = np.where(present, (values - mean) / spread, 0)
+    pulls = np.einsum("nij,nj->ni", precision[pattern], standard)
+    measures = present.sum(axis=1)
+    scores = np.sqrt(np.abs((pulls * standard).sum(axis=1)) / np.where(measures, measures, math.nan))
+    surprises = pulls**2 / precision.diagonal(axis1=1, axis2=2)[pattern]
+    return scores, surprises.argmax(axis=1).astype(np.int32)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wattloom.analytics.demand import power_samples
 from wattloom.functions.times import utc_day
-from wattloom.operators.skew import lookup
+from wattloom.operators.skew import lookup, oversized_keys
 from wattloom.sensors import POINT, TIME
-from wattloom.session import materialize, materialize_counted
+from wattloom.session import materialize
 
 # Keeps rounding noise from deciding a comparison that is a tie in exact arithmetic.
 _TIE = 1e-12
@@ -44,17 +44,17 @@ def clipped_baseline(gems: DataFrame, sigmas: float = 3, min_samples: int = 30,
     def clip_each(series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([clip(values) for values in series], columns=["samples", "kept", "rounds", "mean_w", "stddev_w"])
 
-    power = power_samples(gems)
-    sizes = gems.groupBy(*POINT).count().where(F.col("count") > samples_per_task)
-    long_series, any_long = materialize_counted(sizes.select(*POINT), "long-series")
-    short = lookup(power, long_series, POINT, [TIME], "left_anti") if any_long else power
-    gathered = short.groupBy(*POINT).agg(F.collect_list("value").alias("values"))
-    baselines = gathered.where(F.size("values") >= min_samples).select(*POINT, clip_each("values").alias("clipped"))
-    baselines = baselines.select(*POINT, "clipped.*")
-    if any_long:
-        clipped = _clip_by_aggregation(lookup(power, long_series, POINT, [TIME], "left_semi"), limit)
-        baselines = baselines.unionByName(clipped.where(F.col("samples") >= min_samples))
-    return baselines
+    def clip_in_tasks(power: DataFrame) -> DataFrame:
+        gathered = power.groupBy(*POINT).agg(F.collect_list("value").alias("values"))
+        return gathered.select(*POINT, F.inline(F.array(clip_each("values"))))
+
+    power, long_series = power_samples(gems), oversized_keys(gems, POINT, samples_per_task)
+    if long_series is None:
+        baselines = clip_in_tasks(power)
+    else:
+        short, long = (lookup(power, long_series, POINT, [TIME], how) for how in ("left_anti", "left_semi"))
+        baselines = clip_in_tasks(short).unionByName(_clip_by_aggregation(long, limit))
+    return baselines.where(F.col("samples") >= min_samples)
 
 
 def _clip_by_aggregation(power: DataFrame, limit: float) -> DataFrame:

@@ -7,41 +7,52 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BITS = 20
-_LEVELS = 3
-
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    weight: str | None = None,
+    interpolate: bool = True,
+    leading_bits: Sequence[int] = (10, 30),
 ) -> DataFrame:
-    """Linearly interpolated percentiles of the whole numbers in ``value``, each counted ``weight`` times.
+    """Percentiles of the whole numbers in ``value``, each counted ``weight`` times, and their ``total`` number.
 
-    ``fractions`` maps a result column to its fraction. The ranks on either side of it are located
-    by radix selection: first in a coarse histogram, then in ever finer ones, of which only the
-    bucket found before is looked at. A bucket has at most about a million entries.
+    ``fractions`` maps a result column to its fraction. Between two ranks the result is interpolated
+    linearly, or else it is the lower one. The ranks are located by radix selection: first in a
+    histogram of the values' ``leading_bits``, then in finer ones, of which only the bucket found
+    before is looked at. By default no bucket of values below 2^50 has more than a million entries.
     """
-    histograms = [rows.groupBy(*keys, F.col(value).alias("bucket")).agg(F.sum(weight).alias("weight"))]
-    while len(histograms) < _LEVELS:
-        coarser = histograms[-1].groupBy(*keys, F.shiftright("bucket", _BITS).alias("bucket"))
-        histograms.append(coarser.agg(F.sum("weight").alias("weight")))
-
-    total = F.col("total")
+    bucket, total = F.col("bucket"), F.col("total")
+    histogram = rows.groupBy(*keys, F.col(value).alias("bucket")).agg(F.sum(weight or F.lit(1)).alias("weight"))
+    finer_levels = []
+    for bits in sorted(leading_bits, reverse=True):
+        finer_levels.append(histogram.withColumn("parent", _truncated(bucket, bits)))
+        histogram = histogram.groupBy(*keys, _truncated(bucket, bits).alias("bucket")).agg(F.sum("weight").alias("weight"))
+
+    places = {name: (total - 1) * fraction for name, fraction in fractions.items()}
     targets = [
-        F.struct(F.lit(name).alias("name"), F.lit(side).alias("side"), place.alias("place"), rounded(place).alias("rank"))
-        for name, place in ((name, (total - 1) * fraction) for name, fraction in fractions.items())
-        for side, rounded in enumerate((F.floor, F.ceil))
+        F.struct(F.lit(name).alias("name"), F.lit(side).alias("side"), rounded(place).alias("rank"))
+        for name, place in places.items()
+        for side, rounded in enumerate((F.floor, F.ceil) if interpolate else (F.floor,))
     ]
-    coarsest = histograms.pop().withColumn("total", F.sum("weight").over(Window.partitionBy(*keys)))
-    found = _locate(coarsest.select(*keys, "bucket", "weight", F.inline(F.array(*targets))), keys)
-    while histograms:
-        finer = histograms.pop().withColumn("parent", F.shiftright("bucket", _BITS))
-        found = _locate(finer.join(found.withColumnRenamed("bucket", "parent"), [*keys, "parent"]), keys)
+    coarsest = histogram.withColumn("total", F.sum("weight").over(Window.partitionBy(*keys)))
+    found = _locate(coarsest.select("*", F.inline(F.array(*targets))), keys)
+    for level in reversed(finer_levels):
+        found = _locate(level.join(found.withColumnRenamed("bucket", "parent"), [*keys, "parent"]), keys)
+
+    def percentile(name: str) -> Column:
+        lower, upper = (pick(F.when(F.col("name") == name, bucket)) for pick in (F.min, F.max))
+        return (lower + (upper - lower) * (places[name] - F.floor(places[name])) if interpolate else lower).alias(name)
+
+    return found.groupBy(*keys, "total").agg(*map(percentile, fractions))
 
-    def interpolated(name: str) -> Column:
-        bucket, place = (F.when(F.col("name") == name, F.col(source)) for source in ("bucket", "place"))
-        return (F.min(bucket) + (F.max(bucket) - F.min(bucket)) * (F.max(place) - F.floor(F.max(place)))).alias(name)
 
-    return found.groupBy(*keys).agg(*map(interpolated, fractions))
+def _truncated(number: Column, bits: int) -> Column:
+    """``number`` rounded down to its leading ``bits``, which keeps the order of numbers."""
+    dropped = F.greatest(F.length(F.bin(F.abs(number))) - bits, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", number, dropped), dropped)
 
 
 def _locate(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,4 +60,4 @@ def _locate(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*keys, "name", "side").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     rank, weight = F.col("rank"), F.col("weight")
     inside = buckets.withColumn("rank", rank - (F.sum("weight").over(so_far) - weight))
-    return inside.where((rank >= 0) & (rank < weight)).select(*keys, "name", "side", "place", "rank", "bucket")
+    return inside.where((rank >= 0) & (rank < weight)).select(*keys, "total", "name", "side", "rank", "bucket")

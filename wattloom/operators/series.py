@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import finite, is_finite
-from wattloom.functions.times import DAY, hour_start, micros_between, period_number
-from wattloom.sensors import POINT, TIME
+from wattloom.functions.times import DAY, hour_start, micros_between, period_number, shifted, utc_day
+from wattloom.operators.records import union_by_type
+from wattloom.sensors import POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 SLICE = "_slice"
 # Decay is computed in slices of this many half-lives; after so many slices a weight is zero as a double.
@@ -36,18 +37,32 @@ def samples_by_measure(readings: DataFrame, measures: Sequence[str]) -> DataFram
     return per_instant.unpivot([*POINT, TIME], list(measures), "measure", "value").where(F.col("value").isNotNull())
 
 
+def signal_samples(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
+    """The ``samples`` of each type's signal, told apart by ``sensor_type``."""
+    signals = {sensor: rows.select(*READING_KEY, F.col(sensor.signal).alias("value")) for sensor, rows in tables.items()}
+    return samples(union_by_type(signals), "value", TYPED_POINT)
+
+
 def hourly_means(series: DataFrame, keys: Sequence[str] = POINT) -> DataFrame:
     """The mean ``value`` of each series per ``hour_start``."""
     return series.groupBy(*keys, hour_start(TIME).alias("hour_start")).agg(F.avg("value").alias("value"))
 
 
 def with_neighbours(
-    series: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, int]], slice_length: int = DAY
+    series: DataFrame,
+    keys: Sequence[str],
+    wanted: Mapping[str, tuple[str, int]],
+    keep: Column,
+    slice_length: int = DAY,
 ) -> DataFrame:
-    """Add values of nearby rows. ``wanted`` maps each new name to a column and an offset: -1 is the previous row."""
+    """The rows for which ``keep`` holds, with values of nearby rows that ``keep`` can refer to.
+
+    ``wanted`` maps each new name to a column and an offset: -1 is the previous row. A row near the
+    end of its slice is shuffled a second time to meet its neighbours; of the others only those kept.
+    """
     offsets = [0, *(offset for _, offset in wanted.values())]
     back, ahead = -min(offsets), max(offsets)
-    inside, across = _inside(keys), Window.partitionBy(*keys).orderBy(TIME)
+    inside, across = _inside(keys), Window.partitionBy(*keys, _seams_or_slice()).orderBy(TIME)
 
     def look(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(source, offset).over(window) for name, (source, offset) in wanted.items()}
@@ -55,15 +70,66 @@ def with_neighbours(
     def near_an_end(first: int, last: int) -> Column:
         return F.lag(TIME, first).over(inside).isNull() | F.lead(TIME, last).over(inside).isNull()
 
-    ends = {"_cut_off": near_an_end(back, ahead), "_in_reach": near_an_end(back + ahead, back + ahead)}
-    rows = _sliced(series, slice_length).withColumns({**look(inside), **ends})
-    mended = rows.where("_in_reach").withColumns(look(across)).where("_cut_off")
-    return rows.where(~F.col("_cut_off")).unionByName(mended).drop(SLICE, *ends)
+    ends = {"_cut_off": near_an_end(back, ahead), "_at_a_seam": near_an_end(back + ahead, back + ahead)}
+    rows = _sliced(series, slice_length).withColumns({**look(inside), **ends}).where(F.col("_at_a_seam") | keep)
+    mended = {name: F.when(F.col("_cut_off"), value).otherwise(F.col(name)) for name, value in look(across).items()}
+    return rows.withColumns(mended).where(keep).drop(SLICE, *ends)
 
 
-def with_previous(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``previous_at`` and ``previous_value``, null for the first sample of a series."""
-    return with_neighbours(series, keys, {"previous_at": (TIME, -1), "previous_value": ("value", -1)})
+def with_next(series: DataFrame, keys: Sequence[str], within: int, slice_length: int = DAY) -> DataFrame:
+    """Add ``next_at`` and ``next_value``, the following sample, or nulls unless it is at most ``within`` later.
+
+    The samples at the start of a slice also appear at the end of the one before, so one sort is enough.
+    """
+    own, reached_from = period_number(TIME, slice_length), period_number(shifted(TIME, -within), slice_length)
+    rows, inside = series.withColumn(SLICE, F.explode(F.sequence(reached_from, own))), _inside(keys)
+    is_near = micros_between(TIME, F.lead(TIME).over(inside)) <= within
+    following = {"next_at": F.lead(TIME).over(inside), "next_value": F.lead("value").over(inside)}
+    rows = rows.withColumns({name: F.when(is_near, value) for name, value in following.items()})
+    return rows.where(F.col(SLICE) == own).drop(SLICE)
+
+
+def daily_rises(counters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How far running counters ran on each ``day``: its ``samples``, their summed ``rise``, and the ``resets``.
+
+    A step belongs to the day of its later sample, and a step down is a reset that counts as zero.
+    ``rise`` is null if the day has only the first sample of all. ``first_at`` is the day's first
+    time, and ``previous_at`` and ``next_at`` are the nearest times on other days.
+    """
+    value, step = F.col("value"), F.col("step")
+    rows = counters.withColumn("day", utc_day(TIME))
+    rows = rows.withColumn("step", value - F.lag(value).over(Window.partitionBy(*keys, "day").orderBy(TIME)))
+    rise = F.when(step < 0, 0.0).otherwise(step)
+    days = rows.groupBy(*keys, "day").agg(
+        F.count("*").alias("samples"),
+        F.sum(rise).alias("rise"),
+        F.count_if(step < 0).alias("resets"),
+        F.min(TIME).alias("first_at"),
+        F.max(TIME).alias("last_at"),
+        F.min_by(value, TIME).alias("first_value"),
+        F.max_by(value, TIME).alias("last_value"),
+    )
+    order = Window.partitionBy(*keys).orderBy("day")
+    return days.withColumn("step", F.col("first_value") - F.lag("last_value").over(order)).select(
+        *keys,
+        "day",
+        "samples",
+        F.coalesce(F.col("rise") + rise, "rise", rise).alias("rise"),
+        (F.col("resets") + F.when(step < 0, 1).otherwise(0)).alias("resets"),
+        "first_at",
+        F.lag("last_at").over(order).alias("previous_at"),
+        F.lead("first_at").over(order).alias("next_at"),
+    )
+
+
+def intervals(times: DataFrame, keys: Sequence[str], slice_length: int = DAY) -> DataFrame:
+    """The ``interval`` in microseconds that ends at each distinct ``recorded_at`` but the first; times may repeat."""
+    rows = _sliced(times.select(*keys, TIME).where(F.col(TIME).isNotNull()), slice_length)
+    inner = rows.distinct().select(*keys, TIME, F.lag(TIME).over(_inside(keys)).alias("start"))
+    slices = rows.groupBy(*keys, SLICE).agg(F.min(TIME).alias(TIME), F.max(TIME).alias("last_at"))
+    seams = slices.select(*keys, TIME, F.lag("last_at").over(Window.partitionBy(*keys).orderBy(SLICE)))
+    steps = inner.union(seams).where(F.col("start").isNotNull())
+    return steps.select(*keys, TIME, micros_between("start", TIME).alias("interval"))
 
 
 def with_nearest(series: DataFrame, keys: Sequence[str], value: Column, slice_length: int = DAY) -> DataFrame:
@@ -84,29 +150,28 @@ def with_nearest(series: DataFrame, keys: Sequence[str], value: Column, slice_le
     return rows.join(carried, [*keys, SLICE]).withColumns(nearest).drop(SLICE, "_known")
 
 
-def runs(series: DataFrame, keys: Sequence[str], label: Column, slice_length: int = DAY) -> DataFrame:
-    """The maximal runs of consecutive samples with the same ``label``; a null label continues the current run.
+def runs(series: DataFrame, keys: Sequence[str], label: Column, keep: Column, slice_length: int = DAY) -> DataFrame:
+    """The maximal runs of consecutive samples with the same ``label``, as far as ``keep`` holds for them.
 
-    A run has its ``label``, ``started_at``, ``ended_at``, number of ``samples``, ``lowest`` and
-    ``highest`` value, and ``next_at``, the time of the sample after it.
+    A null label continues the current run. A run has its ``label``, ``started_at``, ``ended_at``,
+    number of ``samples``, ``lowest`` and ``highest`` value, and ``next_at``, the time of the sample after it.
     """
-    time, value = F.col(TIME), F.col("value")
+    times = (F.col(TIME).alias(name) for name in ("started_at", "ended_at"))
+    values = (F.col("value").alias(name) for name in ("lowest", "highest"))
     singles = _sliced(series, slice_length).select(
-        *keys, SLICE, label.alias("label"), time.alias("started_at"), time.alias("ended_at"),
-        F.lit(1).alias("samples"), value.alias("lowest"), value.alias("highest"), F.lit(False).alias("_apart"),
+        *keys, SLICE, label.alias("label"), *times, F.lit(1).alias("samples"), *values, F.lit(False).alias("_apart")
     )
-    inside, across = _inside(keys, "started_at"), Window.partitionBy(*keys).orderBy("started_at")
+    inside = _inside(keys, "started_at")
     next_at = F.lead("started_at").over(inside)
-    # The runs that another slice can prolong: the last, the first, and one after unlabelled samples.
-    at_an_end = next_at.isNull() | F.lag("label").over(inside).isNull()
-    pieces = _merge_runs(singles, [*keys, SLICE]).withColumns({"next_at": next_at, "_at_an_end": at_an_end}).drop(SLICE)
+    # The pieces that another slice can prolong: the last, the first, and one after unlabelled samples.
+    at_a_seam = next_at.isNull() | F.lag("label").over(inside).isNull()
+    pieces = _merge_runs(singles, [*keys, SLICE]).withColumns({"next_at": next_at, "_at_a_seam": at_a_seam})
+    pieces = pieces.where(F.col("_at_a_seam") | keep).withColumn(SLICE, _seams_or_slice())
 
-    apart = F.coalesce(F.lag("next_at").over(across) != F.col("started_at"), F.lit(False))
-    ends = pieces.where("_at_an_end").withColumns(
-        {"next_at": F.coalesce("next_at", F.lead("started_at").over(across)), "_apart": apart}
-    )
-    joined = _merge_runs(ends, keys, F.max_by("next_at", "started_at").alias("next_at"))
-    return pieces.where(~F.col("_at_an_end")).drop("_at_an_end").unionByName(joined)
+    apart = F.coalesce(F.lag("next_at").over(inside) != F.col("started_at"), F.lit(False))
+    pieces = pieces.withColumns({"next_at": F.coalesce("next_at", next_at), "_apart": apart})
+    joined = _merge_runs(pieces, [*keys, SLICE], F.max_by("next_at", "started_at").alias("next_at"))
+    return joined.where(keep).drop(SLICE)
 
 
 def with_session(rows: DataFrame, keys: Sequence[str], longest_gap: int) -> DataFrame:
@@ -204,6 +269,11 @@ def _sliced(series: DataFrame, slice_length: int) -> DataFrame:
     return series.withColumn(SLICE, period_number(TIME, slice_length))
 
 
+def _seams_or_slice() -> Column:
+    """One group for a series' rows that are ``_at_a_seam``; the others stay apart, in their slices."""
+    return F.when(~F.col("_at_a_seam"), F.col(SLICE))
+
+
 def _inside(keys: Sequence[str], order: Column | str = TIME) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(order)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import utc_day
 from wattloom.sensors import TIME
+from wattloom.session import materialize_counted
 
 SALTS = 32
 SALT = "_salt"
@@ -33,6 +34,13 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int = ROW
     return F.broadcast(largest.select(*keys, shares.alias("shares")))
 
 
+def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """All keys with more than ``limit`` rows, with their ``size``; None in the usual case that there are none."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    oversized, found = materialize_counted(sizes.where(F.col("size") > limit), "oversized-keys")
+    return oversized if found else None
+
+
 def deal_out(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], crowded: DataFrame | None) -> DataFrame:
     """Put each row into one share of its key, chosen by ``spread_by``, and name the share in ``SALT``."""
     return _with_shares(rows, keys, crowded).withColumn(SALT, salt(*spread_by, salts=F.col("shares"))).drop("shares")

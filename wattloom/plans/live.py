@@ -20,7 +20,7 @@ def stream_hourly_iaq(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily consumption of every electricity meter."""
     days = _follow(spark, data_dir, views.daily_energy_table, views.keep_daily_energy)
-    return days.drop("first_at", "needs_from", "open_until")
+    return days.drop("first_at", "previous_at", "next_at")
 
 
 def stream_iaq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

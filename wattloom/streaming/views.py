@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.analytics.air import alerts
-from wattloom.analytics.consumption import rise
 from wattloom.functions.columns import is_finite
-from wattloom.functions.times import MINUTE, hour_start, shifted, utc_day
+from wattloom.functions.times import MINUTE, hour_start, shifted
 from wattloom.maintenance.merges import NEWEST_FIRST
 from wattloom.operators.records import explode_readings, is_known, measure_columns
-from wattloom.operators.series import samples, with_neighbours, with_session
+from wattloom.operators.series import daily_rises, samples, with_session
 from wattloom.operators.skew import first_per_key, lookup
 from wattloom.operators.verdicts import judge_queue, queue_readings
 from wattloom.sensors import BUILDING, GEMS, IAQ, POINT, READING_KEY, SENSORS, TIME, TYPED_POINT, all_measures
@@ -89,7 +88,7 @@ def keep_ingest_health(messages: DataFrame, table: DailyTable, checkpoint: str,
 
 
 def daily_energy_table(spark: SparkSession, path: str) -> DailyTable:
-    reach = dict.fromkeys(("first_at", "needs_from", "open_until"), "timestamp")
+    reach = dict.fromkeys(("first_at", "previous_at", "next_at"), "timestamp")
     return DailyTable(spark, path, schema_of(**_POINT_TYPES, day="date", samples="long", kwh="double", resets="long", **reach), "day")
 
 
@@ -97,19 +96,11 @@ def keep_daily_energy(messages: DataFrame, table: DailyTable, checkpoint: str, e
     """Each electricity meter's consumption per day. A late sample may also change the next day's first rise."""
 
     def derive(counters: DataFrame) -> DataFrame:
-        around = {"previous_at": (TIME, -1), "previous_value": ("value", -1), "next_at": (TIME, 1)}
-        steps = with_neighbours(samples(counters, "kwh_sum"), POINT, around)
-        return steps.groupBy(*POINT, utc_day(TIME).alias("day")).agg(
-            F.count("*").alias("samples"),
-            F.sum(rise()).alias("kwh"),
-            F.count_if(F.col("value") < F.col("previous_value")).alias("resets"),
-            F.min(TIME).alias("first_at"),
-            F.min(F.coalesce("previous_at", TIME)).alias("needs_from"),
-            F.max_by("next_at", TIME).alias("open_until"),
-        )
+        days = daily_rises(samples(counters, "kwh_sum"), POINT)
+        return days.withColumn("kwh", F.coalesce("rise", F.lit(0.0)))
 
     counters = queue_readings(messages, GEMS).where(F.col(TIME).isNotNull() & is_finite("kwh_sum"))
-    days = Episodes(POINT, derive, F.col("first_at"), F.col("needs_from"), F.col("open_until"))
+    days = Episodes(POINT, derive, F.col("first_at"), F.coalesce("previous_at", "first_at"), F.col("next_at"))
     return maintain(counters.select(*READING_KEY, "kwh_sum"), days, table, checkpoint, every)
 
 
