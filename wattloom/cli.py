@@ -5,30 +5,19 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from wattloom import ingest
-from wattloom.ingest import Warehouse
+from wattloom.ingest import FEEDS, IngestError, Receipt, Warehouse, replay_held
 from wattloom.plans import jobs
 from wattloom.sensors import SENSORS, SensorType
 from wattloom.session import build_session, drop_scratch
 from wattloom.sinks import CatalogTable
-from wattloom.sources import schemas
 from wattloom.sources.queue import stream_messages
 from wattloom.streaming.consumer import consume_queue, consume_queue_once
 
-_FEEDS = {
-    "queue": (schemas.QUEUE_MESSAGES, ingest.ingest_messages),
-    "polls": (schemas.QUEUE_MESSAGES, ingest.ingest_polls),
-    "direct": (schemas.DIRECT_ENVELOPES, ingest.ingest_envelopes),
-    "decoded": (schemas.DECODED_ENVELOPES, ingest.ingest_decoded),
-    "bulk": (schemas.BULK_BATCHES, ingest.ingest_batches),
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -38,25 +27,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _consume(options: argparse.Namespace) -> int:
-    spark = build_session()
-    messages = stream_messages(spark, options.source, options.format, files_per_batch=options.files_per_batch)
+    spark, schema = build_session(), FEEDS[options.feed].schema
+    if options.drop_redeliveries and "message_id" not in schema.names:
+        raise SystemExit("--drop-redeliveries needs a feed with message ids")
+    messages = stream_messages(spark, options.source, options.format, schema, options.files_per_batch)
     consume = consume_queue_once if options.drop_redeliveries else consume_queue
-    consume(messages, _warehouse(spark, options, schemas.QUEUE_MESSAGES), options.checkpoint, options.every).awaitTermination()
+    consume(messages, _warehouse(spark, options), options.checkpoint, options.every).awaitTermination()
     return 0
 
 
 def _load(options: argparse.Namespace) -> int:
-    spark, (schema, job) = build_session(), _FEEDS[options.feed]
-    rows = spark.read.schema(schema).format(options.format).load(options.source)
-    receipt = job(rows, _warehouse(spark, options, schema), options.commit_id)
-    print(json.dumps(asdict(receipt)))
-    return 1 if options.strict and receipt.held else 0
+    spark, feed = build_session(), FEEDS[options.feed]
+    rows = spark.read.schema(feed.schema).format(options.format).load(options.source)
+    return _report(lambda: feed.ingest(rows, _warehouse(spark, options), options.commit_id, options.strict))
 
 
 def _replay(options: argparse.Namespace) -> int:
-    receipt = ingest.replay_held(_warehouse(build_session(), options, schemas.QUEUE_MESSAGES))
+    return _report(lambda: replay_held(_warehouse(build_session(), options), FEEDS[options.feed]))
+
+
+def _report(commit: Callable[[], Receipt]) -> int:
+    """Print a commit's receipt as JSON, also if it ends in an error, and give the exit status."""
+    try:
+        receipt, status = commit(), 0
+    except IngestError as error:
+        receipt, status = error.receipt, 1
     print(json.dumps(asdict(receipt)))
-    return 0
+    return status
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -78,15 +75,15 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace, feed: StructType) -> Warehouse:
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     sensors = {sensor.name: sensor for sensor in SENSORS}
     sensors |= {name: SensorType(name, tuple(measures.split(","))) for name, measures in options.sensor}
     unknown = sorted(name for name, _ in options.table if name not in sensors)
     if unknown:
         raise SystemExit(f"--table names undeclared sensor types: {', '.join(unknown)}")
-    warehouse = replace(Warehouse.at(spark, options.warehouse, feed, list(sensors.values())), zone=options.zone)
+    warehouse = Warehouse.at(spark, options.warehouse, FEEDS[options.feed].schema, list(sensors.values()))
     tables = {name: CatalogTable(spark, table, sensors[name].schema) for name, table in options.table}
-    return replace(warehouse, destinations=tables) if tables else warehouse
+    return replace(warehouse, destinations=tables or warehouse.destinations, zone=options.zone)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -112,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     consume = commands.add_parser("consume", parents=[source, target], help="ingest queue messages as they land")
+    consume.add_argument("--feed", default="queue", choices=["queue", "landed"])
     consume.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     consume.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     consume.add_argument("--files-per-batch", type=int, default=1000)
@@ -119,12 +117,14 @@ def _parser() -> argparse.ArgumentParser:
     consume.set_defaults(command=_consume)
 
     load = commands.add_parser("load", parents=[source, target], help="ingest a table in one commit")
-    load.add_argument("--feed", required=True, choices=_FEEDS)
+    load.add_argument("--feed", required=True, choices=FEEDS)
     load.add_argument("--commit-id", help="a name for the load; repeating it adds nothing")
     load.add_argument("--strict", action="store_true", help="exit with status 1 if anything was held")
     load.set_defaults(command=_load)
 
-    commands.add_parser("replay", parents=[target], help="try the held queue messages again").set_defaults(command=_replay)
+    replay = commands.add_parser("replay", parents=[target], help="try the held messages again")
+    replay.add_argument("--feed", default="queue", choices=FEEDS)
+    replay.set_defaults(command=_replay)
 
     run = commands.add_parser("run", help="run a ready-made job over a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job")

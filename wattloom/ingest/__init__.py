@@ -9,10 +9,14 @@ from wattloom.ingest.batch import (
     ingest_polls,
     poll_outcomes,
 )
+from wattloom.ingest.feeds import FEEDS, QUEUE, Feed
 from wattloom.ingest.replay import pending_messages, replay_held
 from wattloom.ingest.warehouse import Receipt, Warehouse, ledger_schema
 
 __all__ = [
+    "FEEDS",
+    "QUEUE",
+    "Feed",
     "IngestError",
     "Receipt",
     "Warehouse",

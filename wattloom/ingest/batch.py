@@ -1,8 +1,9 @@
 """Ingestion of a table of envelopes, record batches or queue deliveries.
 
 Each job returns the ``Receipt`` of its commit; the outcome of every input row is in the ledger.
-Passing the ``commit_id`` of a run that crashed finishes that run. With ``strict``, a job that had
-to hold anything raises ``IngestError`` once the rest is written.
+Passing the ``commit_id`` of a run that crashed finishes that run. If a table refuses its rows, the
+job writes the rest and the ledger and then raises ``IngestError``; with ``strict`` it does so if
+it had to hold anything at all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ _POLL_GROUP = ("poll_id", "sensor_type")
 
 
 class IngestError(Exception):
-    """A strict job held some of its input."""
+    """A job held input that its caller counts on. ``replay_held`` can take it in later."""
 
     def __init__(self, receipt: Receipt) -> None:
         super().__init__(f"commit {receipt.commit_id} held {receipt.held}")
@@ -97,6 +98,6 @@ def poll_outcomes(warehouse: Warehouse, commit_id: str | None = None) -> DataFra
 
 def _commit(verdicts: DataFrame, warehouse: Warehouse, commit_id: str | None, strict: bool) -> Receipt:
     receipt = warehouse.commit(verdicts, commit_id)
-    if strict and receipt.held:
+    if receipt.failed_tables or (strict and receipt.held):
         raise IngestError(receipt)
     return receipt

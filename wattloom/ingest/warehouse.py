@@ -44,11 +44,12 @@ def ledger_schema(feed: StructType) -> StructType:
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one commit did: rows written per sensor type, and input rows held per reason."""
+    """What one commit did: rows written per type, input rows held per reason, and the types whose table failed."""
 
     commit_id: str
     rows_written: dict[str, int] = field(default_factory=dict)
     held: dict[str, int] = field(default_factory=dict)
+    failed_tables: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -116,9 +117,9 @@ class Warehouse:
 
         for name, reason in refused.items():
             held[reason] = held.get(reason, 0) + due[name][0]
-        receipt = Receipt(commit_id, {name: due[name][1] for name in sorted(due) if name not in refused}, held)
-        log.info("commit %s wrote %s and held %s", commit_id, receipt.rows_written, receipt.held)
-        return receipt
+        written = {name: due[name][1] for name in sorted(due) if name not in refused}
+        log.info("commit %s wrote %s and held %s", commit_id, written, held)
+        return Receipt(commit_id, written, held, tuple(refused))
 
     def readings(self, commit_id: str | None = None) -> DataFrame:
         """The rows of all destinations, or of one commit, with a ``sensor_type`` and a column for every measure."""

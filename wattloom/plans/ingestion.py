@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wattloom.operators.envelopes import might_be_tagged
 from wattloom.operators.verdicts import judge_queue
 from wattloom.sensors import BUILDING, GEMS, SENSORS, SensorType
 from wattloom.session import scratch_path
+from wattloom.sinks import AppendTable
 from wattloom.sources import schemas
 from wattloom.sources.dataset import Dataset
 from wattloom.streaming.consumer import consume_queue
@@ -69,18 +72,17 @@ def onboard_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = Dataset(spark, data_dir).queue_messages().where(might_be_tagged(F.col("body"), WATER))
     Warehouse.at(spark, root, schemas.QUEUE_MESSAGES).commit(judge_queue(candidates).where(is_water))
     extended = Warehouse.at(spark, root, schemas.QUEUE_MESSAGES, sensors=(*SENSORS, WATER))
-    ingest.replay_held(extended, identity="receipt_id")
+    ingest.replay_held(extended, replace(ingest.QUEUE, identity="receipt_id"))
     return extended.destinations[WATER.name].read()
 
 
 def append_gems_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the queue's electricity readings to a copy of the stored table, and return the whole table."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.at(spark, scratch_path(spark, "append"), schemas.QUEUE_MESSAGES, sensors=[GEMS])
-    table = warehouse.destinations[GEMS.name]
-    table.append(data.readings(GEMS), "stored")
+    data, root = Dataset(spark, data_dir), scratch_path(spark, "append")
+    AppendTable(spark, f"{root}/{GEMS.name}", GEMS.schema).append(data.readings(GEMS), "stored")
+    warehouse = Warehouse.at(spark, root, schemas.QUEUE_MESSAGES, sensors=[GEMS])
     ingest.ingest_messages(data.queue_messages().where(might_be_tagged(F.col("body"), GEMS)), warehouse)
-    return table.read()
+    return warehouse.destinations[GEMS.name].read()
 
 
 def direct_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
