@@ -38,11 +38,16 @@ def table(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType
 
 def stored(spark: SparkSession, sensor: SensorType, rows: Iterable[tuple[str, datetime | None, dict]]) -> DataFrame:
     """Stored readings from (point, time, measures), in building 'B' unless the measures name another."""
-    full = ({"building_id": "B", "measurement_point_id": point, "recorded_at": time, **values} for point, time, values in rows)
+    full = (
+        {"building_id": "B", "measurement_point_id": point, "recorded_at": time, **values}
+        for point, time, values in rows
+    )
     return table(spark, full, sensor.schema)
 
 
-def record(point: str = "P", time: datetime | str | None = START, building: str | None = "B", **measures: object) -> dict:
+def record(
+    point: str = "P", time: datetime | str | None = START, building: str | None = "B", **measures: object
+) -> dict:
     text = time.isoformat() if isinstance(time, datetime) else time
     return {"building_id": building, "measurement_point_id": point, **measures, "recorded_at": text}
 
@@ -58,7 +63,9 @@ def delivery(receipt_id: int, body: str, **fields: object) -> dict:
 
 def queue(spark: SparkSession, bodies: Iterable[str | dict]) -> DataFrame:
     """A queue table from bodies, which are numbered from 0, or from whole deliveries."""
-    return table(spark, (row if isinstance(row, dict) else delivery(n, row) for n, row in enumerate(bodies)), QUEUE_MESSAGES)
+    return table(
+        spark, (row if isinstance(row, dict) else delivery(n, row) for n, row in enumerate(bodies)), QUEUE_MESSAGES
+    )
 
 
 class Crash(Exception):

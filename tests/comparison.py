@@ -28,7 +28,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    found, wanted = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected))
+    found, wanted = (
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected)
+    )
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_close, one, other)), f"\nfound  {one}\nwanted {other}"
     assert len(found) == len(wanted)

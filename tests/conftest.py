@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(root / "scratch"),
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(root / "catalog"),

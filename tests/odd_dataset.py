@@ -19,7 +19,9 @@ from wattloom.sensors import SENSORS, SensorType
 from wattloom.sources import schemas
 
 POINTS = [("B1", "P1"), ("B1", "P2"), ("b1", "P1"), ("B1 ", "P1"), ("별관", "1"), ('a/"b"', "")]
-LEVELS = {"_v": [197.9, 198, 220, 242, 242.1], "value": [-999, 0, 799, 800, 1000, 1001, 1500], "total_pf": [0.5, 0.9, 1]}
+LEVELS = {
+    "_v": [197.9, 198, 220, 242, 242.1], "value": [-999, 0, 799, 800, 1000, 1001, 1500], "total_pf": [0.5, 0.9, 1]
+}
 WATER = SensorType("water", ("volume", "flow_rate"))
 
 
@@ -56,7 +58,9 @@ def tables(seed: int = 0) -> dict[str, list]:
     def body() -> str:
         tag, records = tag_and_records(["2.5"])
         data = records[0] if len(records) == 1 and chance.random() < 0.5 else list(map(json_record, records))
-        text = json.dumps({"sensor_type": tag, "building_id": chance.choice(["B1", "B1", "B1", "X", "", 0]), "data": data})
+        text = json.dumps(
+            {"sensor_type": tag, "building_id": chance.choice(["B1", "B1", "B1", "X", "", 0]), "data": data}
+        )
         return text[:-1] if chance.random() < 0.03 else text
 
     messages = [(f"m{n}", at(days=-3, minutes=75 * chance.randrange(70)), body()) for n in range(400)]
@@ -69,18 +73,26 @@ def tables(seed: int = 0) -> dict[str, list]:
         deliveries.append((number, message_id, chance.randrange(150), sent_at, sent_at + wait, text))
     chance.shuffle(deliveries)
 
-    stored = {sensor: [reading(sensor, 5, [None, math.nan, math.inf, -math.inf]) for _ in range(700)] for sensor in SENSORS}
+    stored = {
+        sensor: [reading(sensor, 5, [None, math.nan, math.inf, -math.inf]) for _ in range(700)] for sensor in SENSORS
+    }
     for sensor, rows in stored.items():
         steady = {"building_id": "B1", "measurement_point_id": "steady", **dict.fromkeys(sensor.measures, 2.5)}
-        rows += chance.choices(rows, k=70) + [{**steady, "recorded_at": at(hours=-hour)} for hour in range(150) if hour // 24 != 2]
+        rows += chance.choices(rows, k=70) + [
+            {**steady, "recorded_at": at(hours=-hour)} for hour in range(150) if hour // 24 != 2
+        ]
         rows.append({"building_id": "dark", "measurement_point_id": "P1"})
     batches = (tag_and_records(["2.5"]) for _ in range(120))
     envelopes = (tag_and_records([]) for _ in range(120))
     return {
         "queue_messages": deliveries,
         "direct_envelopes": [(n, body() if n else None) for n in range(120)],
-        "decoded_envelopes": [(n, tag, chance.choice(["B1"] * 9 + [""]), records) for n, (tag, records) in enumerate(envelopes)],
-        "bulk_batches": [(n, tag, [json.dumps(json_record(r)) for r in records]) for n, (tag, records) in enumerate(batches)],
+        "decoded_envelopes": [
+            (n, tag, chance.choice(["B1"] * 9 + [""]), records) for n, (tag, records) in enumerate(envelopes)
+        ],
+        "bulk_batches": [
+            (n, tag, [json.dumps(json_record(r)) for r in records]) for n, (tag, records) in enumerate(batches)
+        ],
         "sensor_routes": [("iaq", "air"), ("heat", "warmth"), ("gas", ""), ("test", None), ("water", "wet")],
         **{f"{sensor.name}_readings": rows for sensor, rows in stored.items()},
     }

@@ -37,32 +37,62 @@ def with_value(value: str) -> str:
 ODD_RECORDS = [
     RECORD, "{}", "[]", "null", "17", "true", '"text"', '""', json.dumps(RECORD), "NaN", '" spaced "',
     *map(with_value, ["1", "-0.0", "1e3", "1E-400", "1e400", "123456789012345678901234567890", "null", "NaN"]),
-    *map(with_value, ["Infinity", "-Infinity", '"NaN"', '"Infinity"', '"1.5"', '" 2e3 "', '""', '"n/a"', "true", "[1]", "{}"]),
-    *map(with_value, ['"x", "value": 2', '2, "value": "x"', '2, "value": null', '2, "temp": "foreign"', '2, "VALUE": "x"']),
+    *map(
+        with_value,
+        ["Infinity", "-Infinity", '"NaN"', '"Infinity"', '"1.5"', '" 2e3 "', '""', '"n/a"', "true", "[1]", "{}"],
+    ),
+    *map(
+        with_value,
+        ['"x", "value": 2', '2, "value": "x"', '2, "value": null', '2, "temp": "foreign"', '2, "VALUE": "x"'],
+    ),
     with_value('2, "note": {"value": "nested", "data": [1]}'), with_value('2, " value": "x", "": 0'),
     RECORD.replace('"value"', '"v\\u0061lue"'), RECORD.replace('"value": 1.5, ', ""),
-    *(RECORD.replace('"P"', point) for point in ["7", "1.5", "false", '""', "null", '" P "', '"a\\"b\\\\"', '"\\u0022q\\u0022 r"']),
+    *(
+        RECORD.replace('"P"', point)
+        for point in ["7", "1.5", "false", '""', "null", '" P "', '"a\\"b\\\\"', '"\\u0022q\\u0022 r"']
+    ),
     RECORD.replace('"P"', '"별관\\n\\ud83d\\ude00\\\\u0022"'), RECORD.replace('"P"', '"\\"NaN"'),
     json.dumps(record(time=None)), json.dumps(record(time=1709510400)), json.dumps(record(building=None)),
     '["B", "P", 1.5, "2024"]', '["B", 7, NaN, "x"]', '["B", "P", "1.5", "2024"]', '["B", "P", null, null]',
     '["B", "P", 1.5]', '["B", "P", 1.5, "2024", 0]', f"[{RECORD}]",
 ]
 ODD_TEXTS = [
-    "", " ", "ping", "204", "null", '"text"', "[]", "NaN", f"[{GOOD}]", f" \n{GOOD}\t", "﻿" + GOOD, GOOD[:-1], GOOD[1:],
-    GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + " x", GOOD + "]", GOOD + "]}", GOOD + ",", GOOD + ",null]}", GOOD + '],"x":[1',
+    "", " ", "ping", "204", "null", '"text"', "[]", "NaN", f"[{GOOD}]", f" \n{GOOD}\t",
+    "\ufeff" + GOOD, GOOD[:-1], GOOD[1:],
+    GOOD + GOOD,
+    f"{GOOD},{GOOD}",
+    GOOD + " x",
+    GOOD + "]",
+    GOOD + "]}",
+    GOOD + ",",
+    GOOD + ",null]}",
+    GOOD + '],"x":[1',
     GOOD.replace('"', "'"), GOOD.replace("1.5", "01"), GOOD.replace("1.5", "1."), GOOD.replace("1.5", "+1"),
     GOOD.replace("1.5", "tru"), GOOD.replace("1.5", "nan"), GOOD.replace("}]", "},]"), GOOD.replace("}]", "}}"),
     GOOD.replace('"P"', '"P\n"'), GOOD.replace('"P"', '"\\x"'), GOOD.replace('"P"', '"P\\"'), GOOD + " // note",
     GOOD[:-1] + ', "extra": [tru]}', GOOD[:-1] + ', "extra": {"a" 1}}',
 ]
-ODD_VALUES = ["null", '""', '"0"', "0", "0.0", "-0", "false", "true", '"false"', "[]", "{}", '"[]"', "[0]", '{"a": 1}', "7", '" "']
+ODD_VALUES = [
+    "null", '""', '"0"', "0", "0.0", "-0", "false", "true", '"false"', "[]", "{}", '"[]"', "[0]", '{"a": 1}', "7", '" "'
+]
 ODD_BODIES = [
-    *ODD_TEXTS, "{}", '{"sensor_type": "iaq"}', f'{{"data": [{RECORD}]}}', f'{{"sensor_type": "iaq", "data": [{RECORD}]}}',
+    *ODD_TEXTS,
+    "{}",
+    '{"sensor_type": "iaq"}',
+    f'{{"data": [{RECORD}]}}',
+    f'{{"sensor_type": "iaq", "data": [{RECORD}]}}',
     GOOD.replace("sensor_type", "Sensor_Type"), GOOD[:-1] + ', "data": null}', GOOD[:-1] + ', "sensor_type": "test"}',
-    '{"data": 5, ' + GOOD[1:], GOOD[:-1] + ', "__end__": false, "__corrupt__": "x"}', with_data(json.dumps(f"[{RECORD}]")),
-    *(with_data(f"[{RECORD}]", tag=tag) for tag in [*ODD_VALUES, '"IAQ"', '"iaq "', '"water"', '"\\u0069aq"', '"gems"', '["iaq"]']),
+    '{"data": 5, ' + GOOD[1:],
+    GOOD[:-1] + ', "__end__": false, "__corrupt__": "x"}',
+    with_data(json.dumps(f"[{RECORD}]")),
+    *(
+        with_data(f"[{RECORD}]", tag=tag)
+        for tag in [*ODD_VALUES, '"IAQ"', '"iaq "', '"water"', '"\\u0069aq"', '"gems"', '["iaq"]']
+    ),
     *(with_data(f"[{RECORD}]", building=building) for building in ODD_VALUES),
-    *map(with_data, ODD_VALUES), *map(with_data, ODD_RECORDS), *(with_data(f"[{RECORD}, {odd}]") for odd in ODD_RECORDS),
+    *map(with_data, ODD_VALUES),
+    *map(with_data, ODD_RECORDS),
+    *(with_data(f"[{RECORD}, {odd}]") for odd in ODD_RECORDS),
 ]
 
 
@@ -88,7 +118,8 @@ def reading_of(raw, sensor):
     building, point, *measures, time = values
     if None in (building, point, time) or not all(value is None or is_number(value) for value in measures):
         return None
-    return as_text(building), as_text(point), *(value if value is None else float(value) for value in measures), as_text(time)
+    doubles = [value if value is None else float(value) for value in measures]
+    return as_text(building), as_text(point), *doubles, as_text(time)
 
 
 def payload_of(parsed):
@@ -117,7 +148,9 @@ def verdict_of(body, direct):
 
 def assert_verdicts(judged, inputs, expected):
     found = {
-        number: reason or [(r["building_id"], r["measurement_point_id"], *r["measures"], r["time_text"]) for r in readings or []]
+        number: reason or [
+            (r["building_id"], r["measurement_point_id"], *r["measures"], r["time_text"]) for r in readings or []
+        ]
         for number, reason, readings in rows_of(judged.select(judged.columns[0], "reason", "readings"))
     }
     for number, (given_input, verdict) in enumerate(zip(inputs, expected)):
@@ -139,15 +172,23 @@ def test_odd_bodies(spark, ansi):
 
 texts = st.text(st.sampled_from('"\\ []{},:u02NaN\n\té별😀'), max_size=6)
 scalars = st.none() | st.booleans() | st.integers(-9, 9) | st.sampled_from([0.5, math.nan, math.inf]) | texts
-anything = st.recursive(scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(texts, inner, max_size=3), max_leaves=4)
+anything = st.recursive(
+    scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(texts, inner, max_size=3), max_leaves=4
+)
 identifiers = texts | texts | st.integers(0, 9) | st.none()
 measures = st.floats() | st.floats() | st.none() | anything
 raw_records = (
-    st.fixed_dictionaries(dict.fromkeys(("building_id", "measurement_point_id", "recorded_at"), identifiers), optional={"value": measures, "temp": measures})
+    st.fixed_dictionaries(
+        dict.fromkeys(("building_id", "measurement_point_id", "recorded_at"), identifiers),
+        optional={"value": measures, "temp": measures},
+    )
     | st.tuples(identifiers, identifiers, measures, identifiers).map(list)
 )
 envelopes = st.fixed_dictionaries(
-    {"sensor_type": st.sampled_from(["iaq", "iaq", "gas"]) | anything, "data": st.lists(raw_records, max_size=3) | raw_records},
+    {
+        "sensor_type": st.sampled_from(["iaq", "iaq", "gas"]) | anything,
+        "data": st.lists(raw_records, max_size=3) | raw_records,
+    },
     optional={"building_id": anything, "extra": anything},
 )
 
@@ -159,7 +200,14 @@ def bodies(draw):
     return text if damage is None or "\\ud" in text else text[:cut] + damage + text[cut + 1 :]
 
 
-@trial_settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@trial_settings(
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(bodies(), min_size=40, max_size=40))
 def test_generated_bodies(spark, generated):
     check_both_rule_sets(spark, generated)
@@ -180,17 +228,26 @@ def test_bulk_batches(spark):
 
 
 def test_decoded_envelopes_bind_by_name_and_may_lack_fields(spark):
-    schema = "id long, sensor_type string, building_id string, data array<struct<recorded_at string, temp int, measurement_point_id int, building_id string>>"
+    fields = "recorded_at string, temp int, measurement_point_id int, building_id string"
+    schema = f"id long, sensor_type string, building_id string, data array<struct<{fields}>>"
     good = {"recorded_at": "t", "temp": 7, "measurement_point_id": 3, "building_id": ""}
     rows = [("gas", "B", [good]), ("gas", "", [good]), ("gas", "B", []), (None, "B", [good]), ("Gas", "B", [good]),
             ("gas", "B", [good, None]), ("gas", "B", [{**good, "recorded_at": None}]), ("iaq", "B", [good])]
-    expected = [[("", "3", None, None, None, 7.0, "t")], *["missing_field"] * 3, "unknown_type", *["bad_record"] * 2, [("", "3", None, "t")]]
+    expected = [
+        [("", "3", None, None, None, 7.0, "t")],
+        *["missing_field"] * 3,
+        "unknown_type",
+        *["bad_record"] * 2,
+        [("", "3", None, "t")],
+    ]
     assert_verdicts(judge_decoded(table(spark, ((n, *row) for n, row in enumerate(rows)), schema)), rows, expected)
 
 
 def test_reading_one_type_misses_no_spelling_of_its_tag(spark):
     everything = explode_readings(judge_queue(queue(spark, ODD_BODIES))).where("sensor_type = 'iaq'")
-    assert_same_rows(queue_readings(queue(spark, ODD_BODIES), IAQ).select("receipt_id"), everything.select("receipt_id"))
+    assert_same_rows(
+        queue_readings(queue(spark, ODD_BODIES), IAQ).select("receipt_id"), everything.select("receipt_id")
+    )
 
 
 def known_records():
@@ -219,7 +276,9 @@ def test_invalid_records_are_those_that_make_no_reading(spark):
 def test_a_missing_field_is_named_before_a_bad_measure(spark):
     body = envelope("gas", record(time=None, pressure="x"), record(pressure="x", temp="y"), [1], record())
     found = records.invalid_records(queue(spark, [body])).select("position", "reason", "field")
-    assert_same_rows(found, [(0, "missing_required", "recorded_at"), (1, "bad_measure", "pressure"), (2, "bad_shape", None)])
+    assert_same_rows(
+        found, [(0, "missing_required", "recorded_at"), (1, "bad_measure", "pressure"), (2, "bad_shape", None)]
+    )
 
 
 def test_model_violations(spark):
@@ -234,7 +293,9 @@ def test_model_violations(spark):
 
     expected = []
     for number, position, sensor, raw in known_records():
-        found = {name: violation(raw, name, sensor) for name in sensor.fields} if isinstance(raw, dict) else {"*": "not_an_object"}
+        found = {
+            name: violation(raw, name, sensor) for name in sensor.fields
+        } if isinstance(raw, dict) else {"*": "not_an_object"}
         expected += [(number, position, name, sensor.name, fault) for name, fault in found.items() if fault]
     assert_same_rows(records.model_violations(queue(spark, ODD_BODIES)), expected)
 
@@ -246,7 +307,10 @@ def test_schema_drift_counts_the_last_value_of_each_key(spark):
             for key, value in (item for raw in payload_of(parsed) if isinstance(raw, dict) for item in raw.items()):
                 kinds = counts.setdefault((parsed["sensor_type"], key), [0, 0, 0, 0])
                 kinds[0 if value is None else 1 if is_number(value) else 2 if isinstance(value, str) else 3] += 1
-    expected = [(tag, key, tag in TYPES and key in TYPES[tag].fields, sum(kinds), *kinds) for (tag, key), kinds in counts.items()]
+    expected = [
+        (tag, key, tag in TYPES and key in TYPES[tag].fields, sum(kinds), *kinds)
+        for (tag, key), kinds in counts.items()
+    ]
     assert_same_rows(records.schema_drift(queue(spark, ODD_BODIES)).drop("first_sent_at", "last_sent_at"), expected)
 
 
@@ -254,7 +318,10 @@ def test_envelope_descriptions(spark):
     def describe(parsed):
         if not isinstance(parsed, dict):
             return "malformed" if parsed is MALFORMED else "other", None, None, None, None
-        texts = (None if isinstance(v, (dict, list, type(None))) else as_text(v) for v in map(parsed.get, ("sensor_type", "building_id")))
+        texts = (
+            None if isinstance(v, (dict, list, type(None))) else as_text(v)
+            for v in map(parsed.get, ("sensor_type", "building_id"))
+        )
         kind = {dict: "object", list: "list", type(None): "none"}.get(type(parsed.get("data")), "scalar")
         return "object", *texts, kind, len(payload_of(parsed))
 
@@ -272,16 +339,28 @@ def test_repairs(spark):
         envelope("\tiaq", record()),
         GOOD,
     ]
-    found = records.repaired_readings(queue(spark, bodies)).select("receipt_id", "position", "sensor_type", "building_id", "value")
+    found = records.repaired_readings(queue(spark, bodies)).select(
+        "receipt_id", "position", "sensor_type", "building_id", "value"
+    )
     assert_same_rows(found, [(0, 0, "iaq", "B", -1.5), (0, 1, "iaq", "E", 2.0), (4, 0, "iaq", "B", 3.0)])
 
 
 TIMES = {
-    "2024-03-04": at(), " 2024-3-4 0:0:7 ": at(seconds=7), "2024-03-04T01": at(hours=1), "2024-03-04 01:02": at(minutes=62),
-    "2024": at(days=-63), "2024-03": at(days=-3), "2024-03-04T09:00:00+09:00": at(), "2024-03-03T19:00:00.5-05:00": at(seconds=0.5),
+    "2024-03-04": at(),
+    " 2024-3-4 0:0:7 ": at(seconds=7),
+    "2024-03-04T01": at(hours=1),
+    "2024-03-04 01:02": at(minutes=62),
+    "2024": at(days=-63),
+    "2024-03": at(days=-3),
+    "2024-03-04T09:00:00+09:00": at(),
+    "2024-03-03T19:00:00.5-05:00": at(seconds=0.5),
     "2024-03-04T00:00:00.123456999Z": at(microseconds=123456), "2024-03-10T02:30:00": at(days=6, minutes=150),
-    **dict.fromkeys(["", "now", "epoch", "12:30:00", "202403", "20240304", "1709510400", "2024/03/04", "04.03.2024", None]),
-    **dict.fromkeys(["2024-02-30", "2024-03-04T24:00:00", "2024-03-04T", "2024-03-04T01:02Z", "2024-03-04T00:00:00 soon"]),
+    **dict.fromkeys(
+        ["", "now", "epoch", "12:30:00", "202403", "20240304", "1709510400", "2024/03/04", "04.03.2024", None]
+    ),
+    **dict.fromkeys(
+        ["2024-02-30", "2024-03-04T24:00:00", "2024-03-04T", "2024-03-04T01:02Z", "2024-03-04T00:00:00 soon"]
+    ),
 }
 
 

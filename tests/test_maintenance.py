@@ -27,7 +27,9 @@ def test_an_upsert_rewrites_only_days_with_a_change_and_only_once(spark, tmp_pat
         delivery(1, envelope("iaq", record(value=8), record(value=None)), sent_at=at(hours=1)),
         delivery(2, envelope("iaq", record(time=at(days=1), value=math.nan), record(time="soon", value=5))),
     ]
-    readings, undated = queue_readings(queue(spark, deliveries), IAQ), AppendTable(spark, tmp_path / "undated", IAQ.schema)
+    readings, undated = queue_readings(queue(spark, deliveries), IAQ), AppendTable(
+        spark, tmp_path / "undated", IAQ.schema
+    )
 
     assert [merges.upsert_readings(readings, table, undated, "load") for _ in range(2)] == [1, 0]
     assert_same_rows(table.read(), air(spark, (at(), None), (at(days=1), math.nan), (at(days=2), 3), (None, 4)))
@@ -39,7 +41,9 @@ def test_a_backfill_adds_only_missing_keys(spark, tmp_path):
     table = AppendTable(spark, tmp_path / "t", IAQ.schema)
     table.append(air(spark, (at(), None)))
     later = at(days=1)
-    batch = batch_of(spark, "iaq", [record(value=1), record(time=later, value=2), record(time=later, value=3), record(time="?")])
+    batch = batch_of(
+        spark, "iaq", [record(value=1), record(time=later, value=2), record(time=later, value=3), record(time="?")]
+    )
     assert [merges.backfill_readings(batch, IAQ, table) for _ in range(2)] == [1, 0]
     assert_same_rows(table.read(), air(spark, (at(), None), (later, 2)))
 
@@ -61,13 +65,16 @@ def test_a_compaction_that_lost_rows_is_not_published(spark, table, monkeypatch)
 
 
 def test_dropping_repeats_writes_the_original_columns(spark, table):
-    counted = rewrites.drop_exact_repeats(air(spark, (None, math.nan), (None, math.nan), (None, None), (at(), 1)), table)
+    counted = rewrites.drop_exact_repeats(
+        air(spark, (None, math.nan), (None, math.nan), (None, None), (at(), 1)), table
+    )
     assert sorted(rows_of(counted.select("copies"))) == [(1,), (1,), (2,)]
     assert_same_rows(table.read(), air(spark, (None, math.nan), (None, None), (at(), 1)))
 
 
 def test_retention_survives_a_crash_and_takes_in_late_rows(spark, tmp_path, table, monkeypatch):
-    summary, cutoff = DailyTable(spark, tmp_path / "summary", rewrites.HOURLY_SUMMARY, "hour_start"), at(days=1, hours=12)
+    summary = DailyTable(spark, tmp_path / "summary", rewrites.HOURLY_SUMMARY, "hour_start")
+    cutoff = at(days=1, hours=12)
     recent = [(cutoff, 7), (None, 8)]
     table.replace(air(spark, (at(), 1), (at(minutes=59), 2), (at(), math.nan), (at(days=1), None), *recent))
 
@@ -81,4 +88,6 @@ def test_retention_survives_a_crash_and_takes_in_late_rows(spark, tmp_path, tabl
     table.replace(air(spark, (at(minutes=5), 6)), ["2024-03-04"])
     rewrites.roll_up_old_readings(table, summary, cutoff)
     assert_same_rows(table.read(), air(spark, *recent))
-    assert_same_rows(summary.read(), [("B", "P", at(), 4, 3, 1.0, 6.0, 3.0), ("B", "P", at(days=1), 1, 0, None, None, None)])
+    assert_same_rows(
+        summary.read(), [("B", "P", at(), 4, 3, 1.0, 6.0, 3.0), ("B", "P", at(days=1), 1, 0, None, None, None)]
+    )

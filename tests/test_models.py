@@ -59,7 +59,11 @@ def test_distinct_count_estimates(data):
 
 
 def test_quantile_estimates(data):
-    values = dict(connect(data.path).sql("SELECT building_id, list(total_w) FROM gems_readings WHERE isfinite(total_w) GROUP BY 1").fetchall())
+    values = dict(
+        connect(data.path).sql(
+            "SELECT building_id, list(total_w) FROM gems_readings WHERE isfinite(total_w) GROUP BY 1"
+        ).fetchall()
+    )
     found = rows_of(analysis.approx_power_quantiles(data.spark, data.path))
     assert {row[:2] for row in found} == {(building, len(own)) for building, own in values.items()}
     for building, _, *estimates in found:
@@ -135,7 +139,11 @@ def test_long_series_are_clipped_to_the_same_result(spark, samples_per_task):
         "far from zero": [1e9 + n % 3 for n in range(50)] + [1e15],
         "short": [1.0] * 29,
     }
-    gems = stored(spark, GEMS, ((name, at(hours=n), {"total_w": v}) for name, values in series.items() for n, v in enumerate(values)))
+    gems = stored(
+        spark,
+        GEMS,
+        ((name, at(hours=n), {"total_w": v}) for name, values in series.items() for n, v in enumerate(values)),
+    )
     expected = [("B", name, *clipped(values)) for name, values in series.items() if len(values) >= 30]
     assert_same_rows(baselines.clipped_baseline(gems, samples_per_task=samples_per_task), expected)
 
@@ -154,16 +162,30 @@ def segments(days):
 def test_level_shifts(data):
     power = samples_of(data, "gems_readings", "total_w")
     days = power.groupby([*POINT, power.time.dt.date]).value.agg(["mean", "size"]).query("size >= 12").reset_index()
-    expected = [(*point, *part) for point, own in days.groupby(POINT) for part in segments(list(zip(own.time, own["mean"])))]
+    expected = [
+        (*point, *part) for point, own in days.groupby(POINT) for part in segments(list(zip(own.time, own["mean"])))
+    ]
     assert_same_rows(baselines.level_shifts(data.readings(GEMS)), expected)
 
 
 def test_level_shifts_of_made_up_histories(spark):
     chance = random.Random(4)
-    levels = {f"P{n}": [float(level) for _ in range(5) for level in [chance.choice([0, 1, 4, 20])] * chance.randint(1, 5)] for n in range(25)}
+    levels = {
+        f"P{n}": [float(level) for _ in range(5) for level in [chance.choice([0, 1, 4, 20])] * chance.randint(1, 5)]
+        for n in range(25)
+    }
     levels |= {"tie": [0.0] * 3 + [1.0] + [2.0] * 3, "one day": [1.0]}
-    rows = ((name, at(days=d, hours=h), {"total_w": v}) for name, days in levels.items() for d, v in enumerate(days) for h in range(12))
-    expected = [("B", name, *part) for name, days in levels.items() for part in segments([(at(days=d).date(), v) for d, v in enumerate(days)])]
+    rows = (
+        (name, at(days=d, hours=h), {"total_w": v})
+        for name, days in levels.items()
+        for d, v in enumerate(days)
+        for h in range(12)
+    )
+    expected = [
+        ("B", name, *part)
+        for name, days in levels.items()
+        for part in segments([(at(days=d).date(), v) for d, v in enumerate(days)])
+    ]
     assert_same_rows(baselines.level_shifts(stored(spark, GEMS, rows)), expected)
 
 
@@ -173,7 +195,9 @@ def test_renames_follow_chains_and_ignore_a_value_that_many_meters_share(spark):
 
     crowd, copies = [f"crowd {n:02}" for n in range(40)], [f"copy {n:02}" for n in range(30)]
     rows = [row for n in range(12) for row in sighted([f"chain {n:02}", f"chain {n + 1:02}"], range(3), 100 + n)]
-    rows += sighted(crowd, [5, 6], 1) + sighted(crowd[-2:], [7], 2) + sighted(copies, range(4), 50) + sighted(["y", "z"], range(9), 0)
+    rows += sighted(crowd, [5, 6], 1) + sighted(crowd[-2:], [7], 2) + sighted(copies, range(4), 50) + sighted(
+        ["y", "z"], range(9), 0
+    )
     groups = [[f"chain {n:02}" for n in range(13)], copies, crowd[-2:], *([name] for name in [*crowd[:-2], "y", "z"])]
     expected = [("B", name, group[0], len(group)) for group in groups for name in group]
     assert_same_rows(renames.meter_groups(stored(spark, GEMS, rows)), expected)
@@ -184,12 +208,17 @@ def test_the_forecast_beats_the_mean_of_the_hour_and_ignores_the_future(sample):
     power = samples_of(sample, "gems_readings", "total_w")
     loads = power.groupby([*POINT, power.time.dt.floor("h")]).value.mean().reset_index()
     past = loads[loads.time < start]
-    usual, overall = past.groupby([*POINT, past.time.dt.hour]).value.mean(), past.groupby(POINT).value.agg(["mean", "size"])
+    usual, overall = past.groupby(
+        [*POINT, past.time.dt.hour]
+    ).value.mean(), past.groupby(POINT).value.agg(["mean", "size"])
 
     found = forecast.forecast_load(gems, start)
     rows = rows_of(found)
     assert sorted(row[:4] for row in rows) == [
-        (*point, start + timedelta(hours=n), size) for point, size in overall["size"].items() if size >= 12 for n in range(48)
+        (*point, start + timedelta(hours=n), size)
+        for point, size in overall["size"].items()
+        if size >= 12
+        for n in range(48)
     ]
     actual = loads.set_index([*POINT, "time"]).value.to_dict()
     errors = [
@@ -213,14 +242,20 @@ def test_imputation_beats_the_last_value_and_never_sees_the_hidden_ones(sample):
         last_visible = series.value.mask(is_hidden).ffill().bfill()
         for time, value, last in zip(series.time[is_hidden], series.value[is_hidden], last_visible[is_hidden]):
             if not math.isnan(last):
-                own, plain, hidden_count = own + abs(estimates[*point, time] - value), plain + abs(last - value), hidden_count + 1
+                own += abs(estimates[*point, time] - value)
+                plain += abs(last - value)
+                hidden_count += 1
     assert hidden_count == len(estimates) and own < 0.5 * plain
-    assert_same_rows(imputation.impute(iaq.withColumn("value", F.col("value") + F.when(hide, 500).otherwise(0)), hide=hide), rows)
+    assert_same_rows(
+        imputation.impute(iaq.withColumn("value", F.col("value") + F.when(hide, 500).otherwise(0)), hide=hide), rows
+    )
 
 
 def test_imputation_fills_holes_at_the_ends_and_beside_a_sentinel(spark):
     values = {hour: 20.0 + hour % 2 for hour in range(96)} | {0: None, 50: -999.0, 51: math.nan, 95: math.inf}
-    rows = [("P", at(hours=hour), {"value": value}) for hour, value in values.items()] + [("blind", at(), {}), ("P", None, {})]
+    rows = [
+        ("P", at(hours=hour), {"value": value}) for hour, value in values.items()
+    ] + [("blind", at(), {}), ("P", None, {})]
     found = rows_of(imputation.impute(stored(spark, IAQ, rows)))
     assert sorted(row[1:4] for row in found) == [("P", at(hours=hour), False) for hour in (0, 51, 95)]
     assert all(20 <= row[4] <= 21 for row in found)
@@ -232,23 +267,31 @@ def test_anomalies_are_broken_relations_not_just_extreme_values(spark, rows_per_
 
     def meter(amperes, watts=None):
         volts = chance.gauss(220, 1)
-        return {"total_a": amperes, "r_a": amperes, "r_v": volts, "total_pf": 0.9, "total_w": watts or volts * amperes * 0.9}
+        return {
+            "total_a": amperes, "r_a": amperes, "r_v": volts, "total_pf": 0.9, "total_w": watts or volts * amperes * 0.9
+        }
 
     rows = [("P", at(minutes=n), meter(chance.uniform(2, 20))) for n in range(500)]
     planted = {at(days=1): ("total_w", meter(18.0, watts=600.0)), at(days=2): ("r_v", {**meter(10.0), "r_v": 190.0})}
     rows += [("P", time, values) for time, (_, values) in planted.items()]
     rows += [("P", at(days=3), {**meter(19.0), "total_w": math.nan}), ("P", None, {}), ("new", at(), meter(5.0))]
-    found = anomalies.anomaly_scores({GEMS: stored(spark, GEMS, rows), GAS: stored(spark, GAS, [])}, rows_per_share=rows_per_share)
+    found = anomalies.anomaly_scores(
+        {GEMS: stored(spark, GEMS, rows), GAS: stored(spark, GAS, [])}, rows_per_share=rows_per_share
+    )
 
     assert found.count() == len(rows)
-    assert_same_rows(found.where("is_anomaly").select(TIME, "suspect_measure"), [(time, name) for time, (name, _) in planted.items()])
+    assert_same_rows(
+        found.where("is_anomaly").select(TIME, "suspect_measure"), [(time, name) for time, (name, _) in planted.items()]
+    )
     assert found.where("score IS NULL").count() == 2
     assert 0.5 < found.agg(F.median("score")).first()[0] < 1.2
 
 
 def test_anomalies_are_rare_in_the_sample_data(sample):
     found = analysis.meter_anomaly_scores(sample.spark, sample.path).toPandas()
-    assert 0 < found.is_anomaly.mean() < 0.03 and found.score.notna().mean() > 0.95 and np.isfinite(found.score.dropna()).all()
+    assert 0 < found.is_anomaly.mean() < 0.03 and found.score.notna().mean() > 0.95 and np.isfinite(
+        found.score.dropna()
+    ).all()
 
 
 def test_occupancy_finds_office_hours_and_lights_left_on(spark):
@@ -257,12 +300,19 @@ def test_occupancy_finds_office_hours_and_lights_left_on(spark):
     lights_left_on = range(2 * 24 + 20, 3 * 24 + 4)
     air = [("co2", at(hours=h), {"value": chance.gauss(1000 if busy[h] else 430, 40)}) for h in hours]
     air += [("temperature", at(hours=h), {"value": chance.gauss(21, 3)}) for h in hours]
-    power = [("main", at(hours=h), {"total_w": chance.gauss(5000 if busy[h] or h in lights_left_on else 1000, 50)}) for h in hours]
+    power = [
+        ("main", at(hours=h), {"total_w": chance.gauss(5000 if busy[h] or h in lights_left_on else 1000, 50)})
+        for h in hours
+    ]
     power += [("main", at(hours=h), {"building_id": "shed", "total_w": chance.gauss(100, 2)}) for h in hours]
     power += [("roof", at(hours=h), {"building_id": "solar", "total_w": -900.0 * busy[h]}) for h in hours]
 
     found = occupancy.occupancy(stored(spark, IAQ, air), stored(spark, GEMS, power))
     office = found.where("building_id = 'B'")
     assert dict(rows_of(office.select("hour_start", "occupied"))) == {at(hours=h): busy[h] for h in hours}
-    assert sorted(rows_of(office.where("avoidable_wh > 3000").select("hour_start"))) == [(at(hours=h),) for h in lights_left_on]
-    assert set(rows_of(found.where("building_id <> 'B'").select("building_id", "occupied"))) == {("shed", False), ("solar", None)}
+    assert sorted(
+        rows_of(office.where("avoidable_wh > 3000").select("hour_start"))
+    ) == [(at(hours=h),) for h in lights_left_on]
+    assert set(
+        rows_of(found.where("building_id <> 'B'").select("building_id", "occupied"))
+    ) == {("shed", False), ("solar", None)}

@@ -16,7 +16,7 @@ from wattloom.operators.as_of import as_of_join
 from wattloom.operators.components import connected_components
 from wattloom.operators.neighbours import nearest_neighbours
 from wattloom.operators.percentiles import exact_percentiles
-from wattloom.operators.skew import SALT, crowded_keys, deal_out, lookup
+from wattloom.operators.skew import SALT, crowded_keys, deal_out, key_sizes, lookup
 
 SERIES = "key string, recorded_at timestamp, value double"
 KEYS = ["key"]
@@ -25,7 +25,13 @@ KEYS = ["key"]
 def made_up_series() -> dict[str, list[tuple]]:
     """Dense, sparse and tiny series, with samples exactly on slice ends, long pauses, and times before 1970."""
     chance, result = random.Random(1), {}
-    for key, (length, pauses) in {"dense": (400, [1, 7, 15]), "mixed": (150, [15, 60, 480, 3000]), "sparse": (30, [1440, 99999]), "pair": (2, [5]), "one": (1, [1])}.items():
+    for key, (length, pauses) in {
+        "dense": (400, [1, 7, 15]),
+        "mixed": (150, [15, 60, 480, 3000]),
+        "sparse": (30, [1440, 99999]),
+        "pair": (2, [5]),
+        "one": (1, [1]),
+    }.items():
         time, rows = at(days=-19787 if key == "mixed" else 0), []
         for _ in range(length):
             rows.append((time, rows[-1][1] if rows and chance.random() < 0.6 else float(chance.randrange(4))))
@@ -89,7 +95,12 @@ def test_nearest(rows):
     for key, samples in ALL.items():
         known = [time for time, value in samples if value == 3]
         expected += [
-            (key, time, max((t for t in known if t < time), default=None), min((t for t in known if t > time), default=None))
+            (
+                key,
+                time,
+                max((t for t in known if t < time), default=None),
+                min((t for t in known if t > time), default=None),
+            )
             for time, _ in samples
         ]
     found = series.with_nearest(rows, KEYS, F.when(F.col("value") == 3, 3), 2 * HOUR)
@@ -124,19 +135,28 @@ def test_sessions(rows):
         for time, _ in samples:
             start, before = (time if time - before > timedelta(hours=1) else start), time
             expected += [(key, time, start)] * 2
-    assert_same_rows(series.with_session(rows.union(rows), KEYS, HOUR).select("key", "recorded_at", "started_at"), expected)
+    assert_same_rows(
+        series.with_session(rows.union(rows), KEYS, HOUR).select("key", "recorded_at", "started_at"), expected
+    )
 
 
 @pytest.mark.parametrize("rows_per_share", [3, 1000])
 def test_as_of_join(spark, rows, rows_per_share):
-    probes = [(key, time + timedelta(minutes=late)) for key, samples in ALL.items() for time, _ in samples for late in (0, 120, 121)]
+    probes = [
+        (key, time + timedelta(minutes=late))
+        for key, samples in ALL.items()
+        for time, _ in samples
+        for late in (0, 120, 121)
+    ]
     probes += [("dense", None), ("stranger", at()), *[("dense", at(hours=1))] * 50]
 
     def match(key, time):
         recent = [s for s in ALL.get(key, []) if time and time - timedelta(hours=2) <= s[0] <= time]
         return recent[-1] if recent else (None, None)
 
-    found = as_of_join(table(spark, probes, "key string, recorded_at timestamp").repartition(4), rows, KEYS, 2 * HOUR, rows_per_share)
+    found = as_of_join(
+        table(spark, probes, "key string, recorded_at timestamp").repartition(4), rows, KEYS, 2 * HOUR, rows_per_share
+    )
     assert_same_rows(found.select("key", "recorded_at", "match.*"), [(*probe, *match(*probe)) for probe in probes])
 
 
@@ -149,17 +169,33 @@ def test_exact_percentiles(spark):
         "one": [(-1, 1)],
     }
     fractions = {"least": 0.0, "middle": 0.5, "high": 0.95, "most": 1.0}
-    expected = [(key, *map(float, np.quantile(np.repeat(*zip(*pairs)), list(fractions.values())))) for key, pairs in groups.items()]
-    weighted = table(spark, ((key, *pair) for key, pairs in groups.items() for pair in pairs), "key string, x long, n long")
+    expected = [
+        (key, *map(float, np.quantile(np.repeat(*zip(*pairs)), list(fractions.values()))))
+        for key, pairs in groups.items()
+    ]
+    weighted = table(
+        spark, ((key, *pair) for key, pairs in groups.items() for pair in pairs), "key string, x long, n long"
+    )
     assert_same_rows(exact_percentiles(weighted, KEYS, "x", fractions, "n").drop("total"), expected)
     lower = [(key, len(pairs), sorted(pairs)[(len(pairs) - 1) // 2][0]) for key, pairs in groups.items()]
-    assert_same_rows(exact_percentiles(weighted, KEYS, "x", {"middle": 0.5}, interpolate=False, leading_bits=[4]), lower)
+    assert_same_rows(
+        exact_percentiles(weighted, KEYS, "x", {"middle": 0.5}, interpolate=False, leading_bits=[4]), lower
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     parts = [list(range(200)), list(range(1000, 1050)), [2000, 2001, 2002]]
-    edges = [*zip(parts[0], parts[0][1:]), *((leaf, 1049) for leaf in parts[1]), (2000, 2001), (2001, 2002), (2002, 2000), (1, 0)]
-    found = connected_components(table(spark, edges, "a int, b int")).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    edges = [
+        *zip(parts[0], parts[0][1:]),
+        *((leaf, 1049) for leaf in parts[1]),
+        (2000, 2001),
+        (2001, 2002),
+        (2002, 2000),
+        (1, 0),
+    ]
+    found = connected_components(table(spark, edges, "a int, b int")).groupBy("component").agg(
+        F.sort_array(F.collect_list("node"))
+    )
     assert sorted(nodes for _, nodes in rows_of(found)) == parts
 
 
@@ -168,7 +204,9 @@ def test_nearest_neighbours_reach_their_recall_despite_a_crowd_of_equal_vectors(
     vectors = chance.normal(size=(5, 24))[chance.integers(5, size=4000)] + chance.normal(scale=0.3, size=(4000, 24))
     vectors[:1300] = vectors[0]
     items = table(spark, enumerate(vectors.tolist()), "id int, vector array<double>").repartition(4)
-    ids, places, peers, distances = map(np.array, zip(*sorted(rows_of(nearest_neighbours(items, 5)))))
+    ids, places, peers, distances = map(
+        np.array, zip(*sorted(rows_of(nearest_neighbours(items, 5, visitors_per_task=200))))
+    )
 
     assert (ids == np.repeat(np.arange(4000), 5)).all() and (places == np.tile(np.arange(1, 6), 4000)).all()
     assert (ids != peers).all() and len(set(zip(ids, peers))) == len(ids)
@@ -189,11 +227,13 @@ def test_nearest_neighbours_of_few_vectors_are_all_the_others(spark, size):
 @pytest.mark.parametrize("only_crowded", [False, True])
 def test_a_salted_lookup_is_a_plain_join(spark, rows, how, only_crowded):
     names = table(spark, [("dense", 1), ("pair", 2), ("absent", 3)], "key string, number int")
-    crowded = crowded_keys(rows, KEYS, rows_per_share=50) if only_crowded else None
+    crowded = crowded_keys(key_sizes(rows, KEYS), rows_per_share=50) if only_crowded else None
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(lookup(rows, names, KEYS, ["recorded_at"], how, crowded), rows.join(names, KEYS, how))
 
 
 def test_only_crowded_keys_are_cut_into_shares(rows):
-    shares = deal_out(rows, KEYS, ["recorded_at"], crowded_keys(rows, KEYS, rows_per_share=100))
-    assert dict(rows_of(shares.groupBy("key").agg(F.count_distinct(SALT)))) == {"dense": 4, "mixed": 2, "sparse": 1, "pair": 1, "one": 1}
+    shares = deal_out(rows, KEYS, ["recorded_at"], crowded_keys(key_sizes(rows, KEYS), rows_per_share=100))
+    assert dict(
+        rows_of(shares.groupBy("key").agg(F.count_distinct(SALT)))
+    ) == {"dense": 4, "mixed": 2, "sparse": 1, "pair": 1, "one": 1}

@@ -19,13 +19,17 @@ def values(table):
 
 
 def failing(rows):
-    return rows.repartition(2).withColumn("value", F.when(F.col("value") == 2, F.raise_error("lost")).otherwise(F.col("value")))
+    return rows.repartition(2).withColumn(
+        "value", F.when(F.col("value") == 2, F.raise_error("lost")).otherwise(F.col("value"))
+    )
 
 
 def test_appends_add_up_but_a_repeated_commit_does_not(spark, tmp_path):
     table, rows = AppendTable(spark, tmp_path / "t", IAQ.schema), air(spark, ("P", at(), 1), ("P", None, 2))
     assert values(table) == []
-    assert [table.append(rows, "a"), table.append(rows, "a"), table.append(rows), table.append(rows.limit(0))] == [2, 0, 2, 0]
+    assert [
+        table.append(rows, "a"), table.append(rows, "a"), table.append(rows), table.append(rows.limit(0))
+    ] == [2, 0, 2, 0]
     assert values(table) == [1, 1, 2, 2]
     assert_same_rows(table.read("a"), rows)
     assert spark.read.parquet(str(tmp_path / "t")).count() == 4
@@ -51,7 +55,9 @@ def test_other_schemas_are_refused(spark, tmp_path):
 
 def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, tmp_path):
     rows = air(spark, ("P", at(), 1), ("P", at(days=1), 2))
-    log, daily = AppendTable(spark, tmp_path / "log", IAQ.schema), DailyTable(spark, tmp_path / "daily", IAQ.schema, TIME)
+    log, daily = AppendTable(spark, tmp_path / "log", IAQ.schema), DailyTable(
+        spark, tmp_path / "daily", IAQ.schema, TIME
+    )
     for table, write in [(log, log.append), (daily, daily.replace)]:
         with pytest.raises(Exception, match="lost"):
             write(failing(rows), commit_id="c")
@@ -63,7 +69,8 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, tmp_path):
 @pytest.mark.parametrize("has_commit_column", [False, True])
 def test_catalog_tables(spark, has_commit_column):
     name, extra = f"air_{has_commit_column}", ", commit_id string" if has_commit_column else ""
-    spark.sql(f"CREATE TABLE {name} (measurement_point_id string, building_id string, recorded_at timestamp, value double{extra}) USING parquet")
+    columns = "measurement_point_id string, building_id string, recorded_at timestamp, value double"
+    spark.sql(f"CREATE TABLE {name} ({columns}{extra}) USING parquet")
     table, rows = CatalogTable(spark, name, IAQ.schema), air(spark, ("P", at(), 1))
     assert [table.append(rows, "a"), table.append(rows, "a")] == [1, 0 if has_commit_column else 1]
     assert_same_rows(table.read().distinct(), rows)

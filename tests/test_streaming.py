@@ -26,7 +26,8 @@ class Landing:
     """A folder into which files of deliveries drop, each of which becomes a batch of its own."""
 
     def __init__(self, spark, root):
-        self.spark, self.folder, self.checkpoint, self.numbers = spark, root / "landing", str(root / "checkpoint"), count()
+        self.spark, self.numbers = spark, count()
+        self.folder, self.checkpoint = root / "landing", str(root / "checkpoint")
         self.folder.mkdir()
 
     def drop(self, *files):
@@ -36,7 +37,9 @@ class Landing:
         return path
 
     def run(self, job, *arguments):
-        job(stream_messages(self.spark, str(self.folder), files_per_batch=1), *arguments, self.checkpoint).awaitTermination()
+        job(
+            stream_messages(self.spark, str(self.folder), files_per_batch=1), *arguments, self.checkpoint
+        ).awaitTermination()
 
 
 @pytest.fixture
@@ -89,7 +92,9 @@ def test_a_file_with_an_old_date_is_still_read(landing, warehouse):
 
 
 def test_a_stream_can_keep_running(spark, landing, warehouse):
-    query = consume_queue(stream_messages(spark, str(landing.folder)), warehouse, landing.checkpoint, every="100 milliseconds")
+    query = consume_queue(
+        stream_messages(spark, str(landing.folder)), warehouse, landing.checkpoint, every="100 milliseconds"
+    )
     try:
         pq.write_table(arrow_table([delivery(1, "{"), delivery(2, AIR)], QUEUE_MESSAGES), landing.folder / "_partial")
         (landing.folder / "_partial").rename(landing.folder / "whole.parquet")
@@ -103,7 +108,9 @@ def test_redeliveries_are_dropped_across_batches_and_crashes(landing, warehouse)
     other = envelope("iaq", record(value=2), record(value=2))
     landing.drop([delivery(n, AIR, message_id="a") for n in range(100)])
     landing.run(consume_queue_once, warehouse)
-    landing.drop([delivery(100, AIR, message_id="a"), delivery(101, AIR, message_id="b"), delivery(102, other, message_id="a")])
+    landing.drop(
+        [delivery(100, AIR, message_id="a"), delivery(101, AIR, message_id="b"), delivery(102, other, message_id="a")]
+    )
     with pytest.raises(StreamingQueryException):
         landing.run(consume_queue_once, crashing(warehouse))
     landing.drop([delivery(103, other, message_id="a")])
@@ -142,24 +149,36 @@ def test_views_survive_late_rows_and_a_crash(spark, tmp_path, landing, odd_dir,
 
 def test_a_late_sample_can_withdraw_an_alert_and_touches_no_earlier_day(spark, tmp_path, landing):
     def air(number, **values):
-        return [delivery(number, envelope("iaq", *(record(time=at(hours=int(key[1:])), value=v) for key, v in values.items())))]
+        return [
+            delivery(
+                number, envelope("iaq", *(record(time=at(hours=int(key[1:])), value=v) for key, v in values.items()))
+            )
+        ]
 
     table = views.iaq_alerts_table(spark, tmp_path / "table")
     landing.drop(air(1, h0=1200, h1=700, h24=1100, h26=700, h47=900, h49=1300))
     landing.run(views.keep_iaq_alerts, table)
     landing.drop(air(2, h26=900))
     landing.run(views.keep_iaq_alerts, table)
-    assert_same_rows(table.read(), [("B", "P", at(), at(hours=1), 1, 1200.0), ("B", "P", at(hours=24), None, 4, 1300.0)])
+    assert_same_rows(
+        table.read(), [("B", "P", at(), at(hours=1), 1, 1200.0), ("B", "P", at(hours=24), None, 4, 1300.0)]
+    )
     assert [path.rpartition("=")[2] for path in table.superseded()] == ["2024-03-05", "2024-03-06"]
 
 
 def test_latest_readings_are_taken_whole_and_never_replaced_by_older_ones(spark, tmp_path, landing):
     table = views.latest_readings_table(spark, tmp_path / "table")
-    landing.drop([delivery(5, envelope("gas", record(temp=1, pressure=1), record(temp=2), record("Q", "never", temp=9)))])
+    landing.drop(
+        [delivery(5, envelope("gas", record(temp=1, pressure=1), record(temp=2), record("Q", "never", temp=9)))]
+    )
     landing.run(views.keep_latest_readings, table)
-    landing.drop([delivery(6, envelope("gas", record(time=at(hours=-1), temp=3))), delivery(4, envelope("gas", record(temp=4)))])
+    landing.drop(
+        [delivery(6, envelope("gas", record(time=at(hours=-1), temp=3))), delivery(4, envelope("gas", record(temp=4)))]
+    )
     landing.run(views.keep_latest_readings, table)
-    assert rows_of(table.read().select("measurement_point_id", "temp", "pressure", "receipt_id")) == [("P", 2.0, None, 5)]
+    assert rows_of(
+        table.read().select("measurement_point_id", "temp", "pressure", "receipt_id")
+    ) == [("P", 2.0, None, 5)]
 
 
 def test_range_alerts_over_several_batches(spark, tmp_path, landing, odd_dir, thirds):
@@ -170,6 +189,8 @@ def test_range_alerts_over_several_batches(spark, tmp_path, landing, odd_dir, th
 
     sql = connect(odd_dir)
     sql.register("narrow_history", history.toArrow())
-    expected = sql.sql(statements()["stream_range_alerts"].replace("FROM gems_readings", "FROM narrow_history")).to_arrow_table()
+    expected = sql.sql(
+        statements()["stream_range_alerts"].replace("FROM gems_readings", "FROM narrow_history")
+    ).to_arrow_table()
     assert set(expected["alert"].to_pylist()) == {"below", "above", "no_history"}
     assert_same_rows(table.read(), rows_of(expected))

@@ -73,7 +73,10 @@ def with_latest_heat(iaq: DataFrame, heat: DataFrame, tolerance: int = 2 * HOUR)
     )
     match = F.col("match")
     return as_of_join(iaq, states, [BUILDING], tolerance).select(
-        *iaq.columns, match["point"].alias("heat_point_id"), match[TIME].alias("heat_recorded_at"), "match.supply_temperature"
+        *iaq.columns,
+        match["point"].alias("heat_point_id"),
+        match[TIME].alias("heat_recorded_at"),
+        "match.supply_temperature",
     )
 
 

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import is_finite
+from wattloom.functions.columns import is_finite, named_struct
 from wattloom.functions.times import HOUR, SECOND, hour_of_day, hour_start, is_weekend, period_number, shifted, utc_day
 from wattloom.operators.series import hourly_means, samples, signal_samples, with_next
 from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, IAQ, POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
-_ROLLUP_LEVELS = {"all": (), "day": ("day",), "building": (BUILDING,), "building_day": (BUILDING, "day"), "point": POINT}
+_ROLLUP_LEVELS = {
+    "all": (),
+    "day": ("day",),
+    "building": (BUILDING,),
+    "building_day": (BUILDING, "day"),
+    "point": POINT,
+}
 
 
 def power_samples(gems: DataFrame) -> DataFrame:
@@ -48,7 +54,9 @@ def load_profile(gems: DataFrame) -> DataFrame:
     return (
         building_demand(gems)
         .groupBy(BUILDING, day_kind.alias("day_kind"), hour_of_day("hour_start").alias("hour_of_day"))
-        .agg(F.count("*").alias("days"), F.avg("demand").alias("mean_w"), band[0].alias("p10_w"), band[1].alias("p90_w"))
+        .agg(
+            F.count("*").alias("days"), F.avg("demand").alias("mean_w"), band[0].alias("p10_w"), band[1].alias("p90_w")
+        )
     )
 
 
@@ -63,7 +71,11 @@ def time_weighted_power(gems: DataFrame, longest_hold: int = HOUR) -> DataFrame:
     return (
         holds.withColumn("hour", F.explode(hours))
         .groupBy(*POINT, F.timestamp_micros(start).alias("hour_start"))
-        .agg(covered.alias("covered_seconds"), (watt_seconds / 3600).alias("energy_wh"), (watt_seconds / covered).alias("mean_w"))
+        .agg(
+            covered.alias("covered_seconds"),
+            (watt_seconds / 3600).alias("energy_wh"),
+            (watt_seconds / covered).alias("mean_w"),
+        )
     )
 
 
@@ -80,12 +92,14 @@ def power_rollup(gems: DataFrame) -> DataFrame:
         F.max(value).alias("max_w"),
         F.sum(value).alias("sum_w"),
     )
-    levels = (
-        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in dimensions))
-        for level, kept in _ROLLUP_LEVELS.items()
-    )
+
+    def group_at(level: str) -> Column:
+        kept = {name: F.when(F.lit(name in _ROLLUP_LEVELS[level]), F.col(name)) for name in dimensions}
+        return named_struct(level=F.lit(level), **kept)
+
+    groups, figures = F.inline(F.array(*map(group_at, _ROLLUP_LEVELS))), point_days.drop(*dimensions).columns
     return (
-        point_days.select(F.inline(F.array(*levels)), F.struct(*POINT).alias("point"), *point_days.columns[len(dimensions):])
+        point_days.select(groups, F.struct(*POINT).alias("point"), *figures)
         .groupBy("level", *dimensions)
         .agg(
             F.sum("samples").alias("samples"),
@@ -119,7 +133,9 @@ def chart_samples(gems: DataFrame, bucket: int = 6 * HOUR) -> DataFrame:
         "is_min": F.min_by(sample, F.struct(value, TIME)),
         "is_max": F.min_by(sample, F.struct((-value).alias("value"), TIME)),
     }
-    buckets = power_samples(gems).groupBy(*POINT, period_number(TIME, bucket)).agg(*(pick.alias(role) for role, pick in roles.items()))
+    buckets = power_samples(gems).groupBy(*POINT, period_number(TIME, bucket)).agg(
+        *(pick.alias(role) for role, pick in roles.items())
+    )
     selected = buckets.select("*", F.inline(F.array_distinct(F.array(*roles))))
     return selected.select(*READING_KEY, "total_w", *((F.col(role)[TIME] == F.col(TIME)).alias(role) for role in roles))
 

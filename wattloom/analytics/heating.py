@@ -40,7 +40,10 @@ def resample(readings: DataFrame, measure: str, step: int = 15 * MINUTE, longest
     between = grid_at > F.col(TIME)
     on_the_line = value + (F.col("next_value") - value) * (micros_between(TIME, grid_at) / gap)
     return grid.select(
-        *POINT, grid_at.alias("grid_at"), F.when(between, on_the_line).otherwise(value).alias(measure), between.alias("interpolated")
+        *POINT,
+        grid_at.alias("grid_at"),
+        F.when(between, on_the_line).otherwise(value).alias(measure),
+        between.alias("interpolated"),
     )
 
 

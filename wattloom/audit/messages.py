@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import json_values as js
 from wattloom.functions.columns import switch
-from wattloom.functions.times import hour_start
+from wattloom.functions.times import SECOND, hour_start, micros_between, utc_day
 from wattloom.operators.envelopes import decode_envelopes
 from wattloom.operators.records import all_valid, is_known
 from wattloom.operators.skew import lookup, top_per_key
@@ -57,7 +57,9 @@ def hourly_traffic(messages: DataFrame, sensors: Sequence[SensorType] = SENSORS)
     return groups.withColumn("needs_write", F.col("readings") > 0)
 
 
-def traffic_by_route(messages: DataFrame, routes: Mapping[str, str], sensors: Sequence[SensorType] = SENSORS) -> DataFrame:
+def traffic_by_route(
+    messages: DataFrame, routes: Mapping[str, str], sensors: Sequence[SensorType] = SENSORS
+) -> DataFrame:
     """The traffic under each tag, and whether that tag is routed, unrouted or unknown."""
     tag = F.col("sensor_type")
     known = is_known(tag, sensors)
@@ -69,7 +71,9 @@ def traffic_by_route(messages: DataFrame, routes: Mapping[str, str], sensors: Se
         F.count_distinct("message_id").alias("messages"),
         F.sum("record_count").alias("records"),
     )
-    return totals.select("sensor_type", status.alias("status"), route.alias("table_name"), "deliveries", "messages", "records")
+    return totals.select(
+        "sensor_type", status.alias("status"), route.alias("table_name"), "deliveries", "messages", "records"
+    )
 
 
 def refused_envelopes(envelopes: DataFrame, routed: Collection[str]) -> DataFrame:
@@ -82,7 +86,9 @@ def refused_envelopes(envelopes: DataFrame, routed: Collection[str]) -> DataFram
 def building_mismatches(messages: DataFrame) -> DataFrame:
     """Readings that are stored under another building than their envelope names."""
     named = js.text(F.col("building"))
-    sound = decode_envelopes(messages).where(all_valid(F.col("readings")) & js.is_string(F.col("building")) & (named != ""))
+    sound = decode_envelopes(messages).where(
+        all_valid(F.col("readings")) & js.is_string(F.col("building")) & (named != "")
+    )
     readings = sound.select("message_id", "sensor_type", named.alias("envelope_building_id"), F.inline("readings"))
     return (
         readings.where(F.col(BUILDING) != F.col("envelope_building_id"))
@@ -118,13 +124,33 @@ def poison_messages(messages: DataFrame, min_deliveries: int = 3) -> DataFrame:
         .agg(F.bool_or(F.col("reason").isNull()).alias("was_sound"), F.min_by("body", "receipt_id").alias("body"))
         .where(~F.col("was_sound"))
     )
-    digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    poison = materialize(suspects.join(never_sound, "message_id").select(*suspects.columns, "body", digest), "poison")
-    same_body = lookup(messages.select("message_id", digest), poison.select("digest").distinct(), ["digest"], ["message_id"], "left_semi")
+    poison = suspects.join(never_sound, "message_id").select(*suspects.columns, "body", _digest())
+    poison, everyone = materialize(poison, "poison"), messages.select("receipt_id", "message_id", _digest())
+    same_body = lookup(everyone, poison.select("digest").distinct(), ["digest"], ["receipt_id"], "left_semi")
     senders = same_body.groupBy("digest").agg(F.count_distinct("message_id").alias("same_body_messages"))
     return poison.join(senders, "digest").drop("digest")
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Per type and day of first receipt: how many rows the queue's redeliveries add to the tables.
+
+    ``repeated_rows`` is what ``consume_queue_once`` would save over ``consume_queue``.
+    """
+    sound = judge_queue(messages).where(F.col("reason").isNull())
+    distinct = sound.groupBy("message_id", _digest(), "sensor_type", "record_count").agg(
+        (F.count("*") - 1).alias("repeats"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    return distinct.groupBy("sensor_type", utc_day("first_at").alias("day")).agg(
+        F.count("*").alias("messages"),
+        F.sum("repeats").alias("redeliveries"),
+        F.sum("record_count").alias("first_rows"),
+        F.sum(F.col("record_count") * F.col("repeats")).alias("repeated_rows"),
+        (F.max(micros_between("first_at", "last_at")) / SECOND).alias("longest_repeat_seconds"),
+    )
+
+
 def heavy_hitters(messages: DataFrame, min_share: float = 0.025) -> DataFrame:
     """The buildings that send at least ``min_share`` of all readings.
 
@@ -151,3 +177,8 @@ def sample_by_stratum(messages: DataFrame, size: int = 50, seed: int = 0) -> Dat
     drawn = drawn.join(strata.groupBy("stratum").agg(F.count("*").alias("stratum_size")), "stratum")
     # There are at most ``size`` rows for each declared type, and for the held ones.
     return messages.join(F.broadcast(drawn), "receipt_id").select("receipt_id", "stratum", "body", "stratum_size")
+
+
+def _digest() -> Column:
+    """Stands in for the body wherever bodies are only compared, to keep them out of shuffles."""
+    return F.unhex(F.sha2("body", 256)).alias("digest")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.audit.tables import Tables
@@ -11,7 +11,7 @@ from wattloom.operators.percentiles import exact_percentiles
 from wattloom.operators.records import union_by_type
 from wattloom.operators.series import intervals, runs, samples_by_measure, signal_samples, with_neighbours
 from wattloom.operators.skew import lookup
-from wattloom.sensors import READING_KEY, TIME, TYPED_POINT
+from wattloom.sensors import POINT, READING_KEY, TIME, TYPED_POINT
 from wattloom.session import materialize
 
 
@@ -63,6 +63,23 @@ def counter_resets(tables: Tables) -> DataFrame:
     return falls.select(*TYPED_POINT, "measure", TIME, "value", *previous)
 
 
+def identifier_variants(tables: Tables) -> DataFrame:
+    """Points whose identifiers differ only in case or outer spaces from those of a point with more rows.
+
+    Ingestion keeps identifiers as they are sent, so such slips split one sensor's history in two.
+    """
+    building, point = (F.lower(F.trim(name)) for name in POINT)
+    points = _times(tables).groupBy(*TYPED_POINT).agg(F.count("*").alias("row_count"))
+    busiest_first = Window.partitionBy("sensor_type", building, point).orderBy(F.desc("row_count"), *POINT)
+    usual = {
+        "usual_building_id": F.first(POINT[0]).over(busiest_first),
+        "usual_point_id": F.first(POINT[1]).over(busiest_first),
+        "usual_row_count": F.first("row_count").over(busiest_first),
+    }
+    ranked = points.withColumns({**usual, "place": F.row_number().over(busiest_first)})
+    return ranked.where(F.col("place") > 1).drop("place")
+
+
 def _times(tables: Tables) -> DataFrame:
     return union_by_type({sensor: rows.select(*READING_KEY) for sensor, rows in tables.items()})
 

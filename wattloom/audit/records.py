@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import json_values as js
-from wattloom.functions.columns import once
+from wattloom.functions.columns import named_struct, once
 from wattloom.functions.times import parse_time
 from wattloom.operators.envelopes import explode_records, open_envelopes, payload_records, with_fields
 from wattloom.operators.records import (
@@ -35,12 +35,15 @@ _ORIGIN = ("receipt_id", "position")
 def flatten_payloads(messages: DataFrame, sensors: Sequence[SensorType] = SENSORS) -> DataFrame:
     """One row per raw record of the messages of known types, as JSON text and unvalidated."""
     record = F.col("record")
-    kind = F.when(js.kind(record).isin("string", "number", "boolean"), "scalar").otherwise(js.kind(record))
     field_count = F.when(js.is_object(record), F.size(F.array_distinct(F.json_object_keys(record)))).when(
         js.is_list(record), F.json_array_length(record)
     )
     return _known_records(messages, sensors).select(
-        *_ORIGIN, "sensor_type", kind.alias("record_kind"), field_count.alias("field_count"), js.dumps(record).alias("record")
+        *_ORIGIN,
+        "sensor_type",
+        js.shape(record).alias("record_kind"),
+        field_count.alias("field_count"),
+        js.dumps(record).alias("record"),
     )
 
 
@@ -55,7 +58,7 @@ def invalid_records(messages: DataFrame, sensors: Sequence[SensorType] = SENSORS
             .when(F.array_contains(faults, "missing_required"), "missing_required")
             .when(F.array_contains(faults, "bad_measure"), "bad_measure")
         )
-        return F.struct(reason.alias("reason"), js.text(F.get(keys, F.array_position(faults, reason) - 1)).alias("field"))
+        return named_struct(reason=reason, field=js.text(F.get(keys, F.array_position(faults, reason) - 1)))
 
     diagnosis = once(once(bind_fields(F.col("record"), keys), field_faults), diagnose)
     diagnosed = with_fields(_known_records(suspects, sensors), diagnosis)
@@ -70,16 +73,15 @@ def model_violations(messages: DataFrame, sensors: Sequence[SensorType] = SENSOR
     """
     record, keys = F.col("record"), field_keys(F.col("sensor_type"), sensors)
 
-    def entry(field: Column, value: Column, is_absent: Column, measure: Column) -> Column:
-        return F.struct(field.alias("key"), value.alias("value"), is_absent.alias("is_absent"), measure.alias("is_measure"))
+    def fields_of(members: Column) -> Column:
+        def field(key: Column, index: Column) -> Column:
+            is_absent, measure = ~F.map_contains_key(members, key), is_measure(index, F.col("keys"))
+            return named_struct(key=key, value=members[key], is_absent=is_absent, is_measure=measure)
 
-    def entries(members: Column) -> Column:
-        return F.transform(
-            "keys", lambda key, i: entry(key, members[key], ~F.map_contains_key(members, key), is_measure(i, F.col("keys")))
-        )
+        return F.transform("keys", field)
 
-    whole_record = F.array(entry(js.marked(F.lit("*")), F.lit(None).cast("string"), F.lit(None), F.lit(False)))
-    fields = F.when(js.is_object(record), once(js.members(record), entries)).otherwise(whole_record)
+    # A record that is no object has no fields, and comes out as one row of nulls.
+    fields = F.inline_outer(F.when(js.is_object(record), once(js.members(record), fields_of)))
     value, is_absent = F.col("value"), F.col("is_absent")
     no_number = js.is_object(value) | js.is_list(value) | (js.is_string(value) & ~value.rlike(_SPELT_NUMBER))
     violation = (
@@ -89,15 +91,18 @@ def model_violations(messages: DataFrame, sensors: Sequence[SensorType] = SENSOR
         .when(value.isNull() | ~js.is_string(value), "not_a_string")
     )
     records = _known_records(messages, sensors).withColumn("keys", keys)
-    checked = records.select(*_ORIGIN, "sensor_type", F.inline(fields)).where(violation.isNotNull())
-    return checked.select(*_ORIGIN, js.text(F.col("key")).alias("field"), "sensor_type", violation.alias("violation"))
+    checked = records.select(*_ORIGIN, "sensor_type", fields).where(violation.isNotNull())
+    field_name = F.coalesce(js.text(F.col("key")), F.lit("*"))
+    return checked.select(*_ORIGIN, field_name.alias("field"), "sensor_type", violation.alias("violation"))
 
 
 def schema_drift(messages: DataFrame, sensors: Sequence[SensorType] = SENSORS) -> DataFrame:
     """The record keys that senders use under each tag, known or not, and the kinds of their values."""
     tag, record, value = F.col("tag"), F.col("record"), F.col("value")
     tagged = open_envelopes(messages).where(js.is_string(tag) & (tag != js.MARK))
-    members = explode_records(tagged).where(js.is_object(record)).select("sensor_type", "sent_at", F.explode(js.members(record)))
+    members = explode_records(tagged).where(js.is_object(record)).select(
+        "sensor_type", "sent_at", F.explode(js.members(record))
+    )
     usage = members.groupBy("sensor_type", "key").agg(
         F.count("*").alias("records"),
         F.count_if(value.isNull()).alias("nulls"),

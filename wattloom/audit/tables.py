@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import finite, is_finite
+from wattloom.functions.columns import finite, is_finite, switch
 from wattloom.functions.times import utc_day
 from wattloom.operators.records import explode_readings, union_by_type
-from wattloom.operators.skew import on_days_of
+from wattloom.operators.skew import crowded_keys, key_sizes, lookup, on_days_of
 from wattloom.operators.verdicts import judge_queue
 from wattloom.sensors import BUILDING, POINT, READING_KEY, TIME, SensorType
 from wattloom.session import materialize
 
 Tables = Mapping[SensorType, DataFrame]
 
+_KEY = ("sensor_type", *READING_KEY)
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -31,8 +32,12 @@ def long_format(tables: Tables, keep_nulls: bool = False) -> DataFrame:
 def measure_profile(tables: Tables) -> DataFrame:
     """For every measure, even of an empty table: how often it is missing, and its finite values' range and spread."""
     value, real = F.col("value"), F.col("is_real")
-    values = long_format(tables, keep_nulls=True).select("sensor_type", "measure", "value", F.lit(True).alias("is_real"))
-    names = [F.struct(F.lit(s.name).alias("sensor_type"), F.lit(m).alias("measure")) for s in tables for m in s.measures]
+    values = long_format(tables, keep_nulls=True).select(
+        "sensor_type", "measure", "value", F.lit(True).alias("is_real")
+    )
+    names = [
+        F.struct(F.lit(s.name).alias("sensor_type"), F.lit(m).alias("measure")) for s in tables for m in s.measures
+    ]
     placeholders = values.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*names)))
     return (
         values.unionByName(placeholders, allowMissingColumns=True)
@@ -51,22 +56,25 @@ def measure_profile(tables: Tables) -> DataFrame:
 
 
 def conflicts(tables: Tables) -> DataFrame:
-    """The instants at which a point's rows disagree, with the names of the measures that differ."""
-
-    def differs(name: str) -> Column:
-        sometimes_null = F.count(name).between(1, F.count("*") - 1)
-        return F.when(sometimes_null | (F.min(name) != F.max(name)), name)
-
-    def of_type(sensor: SensorType, rows: DataFrame) -> DataFrame:
-        versions = rows.where(F.col(TIME).isNotNull()).groupBy(*sensor.fields).agg(F.count("*").alias("copies"))
-        instants = versions.groupBy(*READING_KEY).agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *map(differs, sensor.measures)).alias("measures"),
-        )
-        return instants.where(F.col("versions") > 1)
+    """The instants at which a point's rows disagree, with the names of the measures that differ.
 
-    return union_by_type({sensor: of_type(sensor, rows) for sensor, rows in tables.items()})
+    The keys are counted first, so that only the few repeated ones have their measures compared.
+    """
+    rows, value = _with_measure_array(tables).where(F.col(TIME).isNotNull()), F.col("value")
+    repeated = materialize(key_sizes(rows, _KEY, above=1), "repeated-keys")
+    suspects = lookup(rows, repeated, _KEY, [], "left_semi", crowded_keys(repeated))
+    versions = suspects.groupBy(*_KEY, "measures").agg(F.count("*").alias("copies"))
+
+    values = versions.select(*_KEY, "copies", F.posexplode("measures").alias("index", "value"))
+    differs = F.count(value).between(1, F.count("*") - 1) | (F.min(value) != F.max(value))
+    by_measure = values.groupBy(*_KEY, "index").agg(
+        F.sum("copies").alias("row_count"), F.count("*").alias("versions"), differs.alias("differs")
+    )
+    names = switch(F.col("sensor_type"), {s.name: F.lit(list(s.measures)) for s in tables})
+    listed = F.sort_array(F.collect_list(F.struct("index", names[F.col("index")].alias("name"))))["name"]
+    return by_measure.where("differs").groupBy(*_KEY, "row_count", "versions").agg(
+        F.array_join(listed, ",").alias("measures")
+    )
 
 
 def reconcile(messages: DataFrame, tables: Tables) -> DataFrame:
@@ -74,15 +82,16 @@ def reconcile(messages: DataFrame, tables: Tables) -> DataFrame:
 
     Of the stored history only the days that the queue mentions take part in the comparison.
     """
-    key = ["sensor_type", *READING_KEY]
     queued = explode_readings(judge_queue(messages, list(tables))).where(F.col(TIME).isNotNull())
-    queued = materialize(queued.select(*key, "measures"), "queued")
-    stored = union_by_type({s: rows.select(*READING_KEY, F.array(*s.measures).alias("measures")) for s, rows in tables.items()})
-    both = queued.withColumn("is_queued", F.lit(True)).unionByName(on_days_of(stored, queued).withColumn("is_queued", F.lit(False)))
+    queued = materialize(queued.select(*_KEY, "measures"), "queued")
+    stored = on_days_of(_with_measure_array(tables), queued)
+    both = queued.withColumn("is_queued", F.lit(True)).unionByName(stored.withColumn("is_queued", F.lit(False)))
 
     is_queued, is_stored, is_equal = F.col("is_queued"), F.col("is_stored"), F.col("is_equal")
-    versions = both.groupBy(*key, "measures").agg(F.bool_or(is_queued).alias("is_queued"), F.bool_or(~is_queued).alias("is_stored"))
-    keys = versions.groupBy(*key).agg(
+    versions = both.groupBy(*_KEY, "measures").agg(
+        F.bool_or(is_queued).alias("is_queued"), F.bool_or(~is_queued).alias("is_stored")
+    )
+    keys = versions.groupBy(*_KEY).agg(
         F.bool_or(is_queued).alias("is_queued"),
         F.bool_or(is_stored).alias("is_stored"),
         F.bool_and(is_stored).alias("is_equal"),
@@ -115,6 +124,13 @@ def daily_sketches(tables: Tables) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimates from ``daily_sketches`` alone: for each day, and under a null day for all the days given."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("points", "readings"))
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("points", "readings")
+    )
     periods = sketches.groupingSets([["sensor_type", "day"], ["sensor_type"]], "sensor_type", "day")
     return periods.agg(F.sum("row_count").alias("row_count"), *estimates)
+
+
+def _with_measure_array(tables: Tables) -> DataFrame:
+    packed = {s: rows.select(*READING_KEY, F.array(*s.measures).alias("measures")) for s, rows in tables.items()}
+    return union_by_type(packed)

@@ -17,16 +17,18 @@ _MINUTES_PER_DAY = DAY // MINUTE
 
 def ingest_lag(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Per type and day of receipt: how old readings were on arrival, and how many were overtaken by newer ones."""
-    readings = explode_readings(judge_queue(messages)).where(F.col(TIME).isNotNull())
-    arrivals = materialize(readings.groupBy(*TYPED_POINT, "received_at", TIME).agg(F.count("*").alias("copies")), "arrivals")
+    readings = explode_readings(judge_queue(messages))
+    arrivals = readings.groupBy(*TYPED_POINT, "received_at", TIME).agg(F.count("*").alias("copies"))
+    arrivals = materialize(arrivals, "arrivals").where(F.col(TIME).isNotNull())
     arrivals = arrivals.withColumns({"day": utc_day("received_at"), "lag": micros_between(TIME, "received_at")})
 
-    # The newest reading seen before an arrival comes from that day, or from the summary of earlier days.
-    earlier_days = Window.partitionBy(*TYPED_POINT).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = arrivals.groupBy(*TYPED_POINT, "day").agg(F.max(F.max(TIME)).over(earlier_days).alias("newest_before"))
-    that_day = Window.partitionBy(*TYPED_POINT, "day").orderBy(F.unix_micros("received_at"))
-    newest = F.greatest("newest_before", F.max(TIME).over(that_day.rangeBetween(Window.unboundedPreceding, -1)))
-    ordered = arrivals.join(carried, [*TYPED_POINT, "day"]).withColumn("overtaken", newest > F.col(TIME))
+    # The newest reading seen before an arrival comes from that hour, or from the summary of earlier hours.
+    hourly, point_hour = arrivals.withColumn("hour", period_number("received_at", HOUR)), [*TYPED_POINT, "hour"]
+    earlier_hours = Window.partitionBy(*TYPED_POINT).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hourly.groupBy(*point_hour).agg(F.max(F.max(TIME)).over(earlier_hours).alias("newest_before"))
+    that_hour = Window.partitionBy(*point_hour).orderBy(F.unix_micros("received_at"))
+    newest = F.greatest("newest_before", F.max(TIME).over(that_hour.rangeBetween(Window.unboundedPreceding, -1)))
+    ordered = hourly.join(carried, point_hour).withColumn("overtaken", newest > F.col(TIME))
 
     group, copies = ["sensor_type", "day"], F.col("copies")
     totals = ordered.groupBy(*group).agg(
@@ -37,7 +39,12 @@ def ingest_lag(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
     )
     fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95}
     return totals.join(exact_percentiles(arrivals, group, "lag", fractions, "copies"), group).select(
-        *group, "readings", *((F.col(name) / SECOND).alias(name) for name in fractions), "max_seconds", "late", "out_of_order"
+        *group,
+        "readings",
+        *((F.col(name) / SECOND).alias(name) for name in fractions),
+        "max_seconds",
+        "late",
+        "out_of_order",
     )
 
 
@@ -47,7 +54,9 @@ def backlog_by_minute(messages: DataFrame) -> DataFrame:
     Waits are never unrolled minute by minute. Each becomes a step up and a step down in every day
     that it touches, and a running sum over a day's steps gives the backlog.
     """
-    first, end = (period_number(F.timestamp_micros(F.unix_micros(name) - 1), MINUTE) + 1 for name in ("sent_at", "received_at"))
+    first, end = (
+        period_number(F.timestamp_micros(F.unix_micros(name) - 1), MINUTE) + 1 for name in ("sent_at", "received_at")
+    )
     waits = (
         messages.groupBy("message_id")
         .agg(F.min("sent_at").alias("sent_at"), F.min("received_at").alias("received_at"))
@@ -72,5 +81,7 @@ def backlog_by_minute(messages: DataFrame) -> DataFrame:
         F.sum("change").over(forwards).alias("waiting"),
         F.min("sent_at").over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("oldest_sent_at"),
     )
-    minutes = stretches.where(F.col("waiting") > 0).withColumn("minute", F.explode(F.sequence("minute", F.col("until") - 1)))
+    minutes = stretches.where(F.col("waiting") > 0).withColumn(
+        "minute", F.explode(F.sequence("minute", F.col("until") - 1))
+    )
     return minutes.select(F.timestamp_micros(F.col("minute") * MINUTE).alias("minute_at"), "waiting", "oldest_sent_at")

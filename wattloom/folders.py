@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,12 +12,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location = self._hadoop_path(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._location)

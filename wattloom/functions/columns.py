@@ -17,6 +17,10 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def named_struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def switch(key: Column, cases: Mapping[str, Column]) -> Column:
     """The case named by ``key``, or null if there is none."""
     result = None

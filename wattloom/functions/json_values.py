@@ -48,16 +48,11 @@ def marked(string: Column) -> Column:
     return F.concat(F.lit(MARK), string)
 
 
-def kind(value: Column) -> Column:
-    """'null', 'string', 'number', 'boolean', 'list' or 'object'."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(is_string(value), "string")
-        .when(is_object(value), "object")
-        .when(is_list(value), "list")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def shape(value: Column, if_null: str = "null") -> Column:
+    """'object', 'list', 'scalar', or ``if_null``."""
+    return F.when(value.isNull(), if_null).when(
+        is_object(value), "object"
+    ).when(is_list(value), "list").otherwise("scalar")
 
 
 def is_string(value: Column) -> Column:
@@ -103,7 +98,9 @@ def members(value: Column) -> Column:
 
     def last_of_each(found: Column) -> Column:
         keys = F.map_keys(found)
-        last = F.filter(F.map_entries(found), lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+        last = F.filter(
+            F.map_entries(found), lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
+        )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(F.map_from_entries(last))
 
     return once(F.from_json(value, "map<string,string>", _OPTIONS), last_of_each)

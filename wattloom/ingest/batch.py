@@ -42,7 +42,9 @@ def ingest_decoded(
     return _commit(judge_decoded(envelopes, warehouse.sensors), warehouse, commit_id, strict)
 
 
-def ingest_batches(batches: DataFrame, warehouse: Warehouse, commit_id: str | None = None, strict: bool = False) -> Receipt:
+def ingest_batches(
+    batches: DataFrame, warehouse: Warehouse, commit_id: str | None = None, strict: bool = False
+) -> Receipt:
     """Ingest batches of bare JSON ``records`` of one ``sensor_type``, each whole or not at all."""
     return _commit(judge_bulk(batches, warehouse.sensors), warehouse, commit_id, strict)
 
@@ -54,7 +56,9 @@ def ingest_messages(
     return _commit(judge_queue(messages, warehouse.sensors), warehouse, commit_id, strict)
 
 
-def ingest_polls(messages: DataFrame, warehouse: Warehouse, commit_id: str | None = None, strict: bool = False) -> Receipt:
+def ingest_polls(
+    messages: DataFrame, warehouse: Warehouse, commit_id: str | None = None, strict: bool = False
+) -> Receipt:
     """Ingest queue deliveries so that those of one poll and type are written together or not at all.
 
     The sound deliveries of a group that fails are held with the reason 'group_failed'.

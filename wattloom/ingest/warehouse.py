@@ -159,7 +159,9 @@ class Warehouse:
             return reason
         return None
 
-    def _outcomes(self, batch: DataFrame, accepted_type: Column, refused: Mapping[str, str], commit_id: str) -> DataFrame:
+    def _outcomes(
+        self, batch: DataFrame, accepted_type: Column, refused: Mapping[str, str], commit_id: str
+    ) -> DataFrame:
         def by_type(texts: Mapping[str, str]) -> Column:
             return switch(accepted_type, {name: F.lit(text) for name, text in texts.items()}).cast("string")
 

@@ -31,7 +31,9 @@ def upsert_readings(readings: DataFrame, table: DailyTable, undated: AppendTable
         stored = table.read(table.days_of(dated)).groupBy(*key)
         settled = stored.agg(F.count("*").alias("copies"), F.first(F.struct(*columns)).alias("row")).where("copies = 1")
         compared = winners.join(settled, key, "left")
-        changes, changed = materialize_counted(compared.where(~F.struct(*columns).eqNullSafe(F.col("row"))).select(columns), "changes")
+        changes, changed = materialize_counted(
+            compared.where(~F.struct(*columns).eqNullSafe(F.col("row"))).select(columns), "changes"
+        )
     if changed:
         table.upsert(changes, key)
     return changed
@@ -50,7 +52,9 @@ def backfill_readings(batches: DataFrame, sensor: SensorType, table: Destination
         return table.append(offered.join(stored, key, "left_anti"), commit_id)
 
 
-def merge_feeds(sensor: SensorType, queue: DataFrame, direct: DataFrame, decoded: DataFrame, bulk: DataFrame) -> DataFrame:
+def merge_feeds(
+    sensor: SensorType, queue: DataFrame, direct: DataFrame, decoded: DataFrame, bulk: DataFrame
+) -> DataFrame:
     """One type's distinct readings from all four feeds, each under its own rules, with a count per feed."""
     is_the_type = F.col("sensor_type") == sensor.name
     verdicts = {

@@ -11,11 +11,11 @@ from wattloom.functions.columns import finite
 from wattloom.functions.times import hour_start, utc_day
 from wattloom.sensors import POINT, TIME
 from wattloom.session import materialize
-from wattloom.sinks import DailyTable, schema_of
+from wattloom.sinks import DailyTable
 
-HOURLY_SUMMARY = schema_of(
-    building_id="string", measurement_point_id="string", hour_start="timestamp", row_count="long",
-    value_count="long", min_value="double", max_value="double", mean_value="double",
+HOURLY_SUMMARY = (
+    "building_id string, measurement_point_id string, hour_start timestamp,"
+    " row_count long, value_count long, min_value double, max_value double, mean_value double"
 )
 
 
@@ -83,7 +83,9 @@ def roll_up_old_readings(raw: DailyTable, summary: DailyTable, cutoff: datetime,
                 F.sum("value_count").alias("value_count"),
                 F.min("min_value").alias("min_value"),
                 F.max("max_value").alias("max_value"),
-                F.try_divide(F.sum(F.col("mean_value") * F.col("value_count")), F.sum("value_count")).alias("mean_value"),
+                F.try_divide(
+                    F.sum(F.col("mean_value") * F.col("value_count")), F.sum("value_count")
+                ).alias("mean_value"),
             )
         )
         summary.replace(merged, days, commit_id)

@@ -47,7 +47,9 @@ def anomaly_scores(
     slots = [f"x{index}" for index in range(max(len(WATCHED[sensor]) for sensor in tables))]
     rows = union_by_type(
         {
-            sensor: readings.select(*READING_KEY, *(finite(name).alias(slot) for name, slot in zip(WATCHED[sensor], slots)))
+            sensor: readings.select(
+                *READING_KEY, *(finite(name).alias(slot) for name, slot in zip(WATCHED[sensor], slots))
+            )
             for sensor, readings in tables.items()
         }
     )
@@ -66,7 +68,9 @@ def anomaly_scores(
         scored = share.select([*TYPED_POINT, TIME, "copies"]).append_column("score", pa.array(scores, from_pandas=True))
         return scored.append_column("suspect", pa.array(suspects))
 
-    schema = readings.select(*TYPED_POINT, TIME, "copies").schema.toNullable().add("score", "double").add("suspect", "integer")
+    schema = readings.select(
+        *TYPED_POINT, TIME, "copies"
+    ).schema.toNullable().add("score", "double").add("suspect", "integer")
     scored, score = shared.groupBy(*TYPED_POINT, SALT).applyInArrow(score_share, schema), F.col("score")
     names = switch(F.col("sensor_type"), {sensor.name: F.lit(list(WATCHED[sensor])) for sensor in tables})
     verdict = {

@@ -21,7 +21,9 @@ _TIE = 1e-12
 _BASELINE = "samples long, kept long, rounds int, mean_w double, stddev_w double"
 
 
-def clipped_baseline(gems: DataFrame, sigmas: float = 3, min_samples: int = 30, samples_per_task: int = 250_000) -> DataFrame:
+def clipped_baseline(
+    gems: DataFrame, sigmas: float = 3, min_samples: int = 30, samples_per_task: int = 250_000
+) -> DataFrame:
     """Each meter's mean power and spread after discarding outliers again and again until none is left.
 
     A meter with up to ``samples_per_task`` samples is finished inside one task. Longer series are
@@ -42,7 +44,9 @@ def clipped_baseline(gems: DataFrame, sigmas: float = 3, min_samples: int = 30,
 
     @F.pandas_udf(_BASELINE)
     def clip_each(series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(values) for values in series], columns=["samples", "kept", "rounds", "mean_w", "stddev_w"])
+        return pd.DataFrame(
+            [clip(values) for values in series], columns=["samples", "kept", "rounds", "mean_w", "stddev_w"]
+        )
 
     def clip_in_tasks(power: DataFrame) -> DataFrame:
         gathered = power.groupBy(*POINT).agg(F.collect_list("value").alias("values"))
@@ -79,7 +83,9 @@ def _clip_by_aggregation(power: DataFrame, limit: float) -> DataFrame:
         unfinished = moments.where(has_outliers)
         if unfinished.isEmpty():
             break
-        kept = lookup(power, unfinished, POINT, [TIME]).where(value.between(low, high) & (F.abs(value - mean) <= limit * spread))
+        kept = lookup(power, unfinished, POINT, [TIME]).where(
+            value.between(low, high) & (F.abs(value - mean) <= limit * spread)
+        )
     return reduce(DataFrame.union, finished)
 
 
@@ -112,12 +118,15 @@ def level_shifts(gems: DataFrame, min_daily_samples: int = 12, min_days: int = 3
     def segment(series: pd.Series) -> pd.Series:
         return series.map(bounds_of)
 
-    days = power_samples(gems).groupBy(*POINT, utc_day(TIME).alias("day")).agg(F.avg("value").alias("mean"), F.count("*").alias("samples"))
+    days = power_samples(gems).groupBy(*POINT, utc_day(TIME).alias("day")).agg(
+        F.avg("value").alias("mean"), F.count("*").alias("samples")
+    )
     series = days.where(F.col("samples") >= min_daily_samples).groupBy(*POINT)
     series = series.agg(F.sort_array(F.collect_list(F.struct("day", "mean"))).alias("series"))
     bounds = F.col("bounds")
     pieces = F.transform(
-        F.slice(bounds, 2, F.size(bounds) - 1), lambda end, index: F.slice("series", bounds[index] + 1, end - bounds[index])
+        F.slice(bounds, 2, F.size(bounds) - 1),
+        lambda end, index: F.slice("series", bounds[index] + 1, end - bounds[index]),
     )
     period = F.col("period")
     total = F.aggregate(period["mean"], F.lit(0.0), lambda so_far, mean: so_far + mean)

@@ -47,7 +47,9 @@ def forecast_load(gems: DataFrame, start: datetime, hours: int = 48, min_trainin
         F.least(F.greatest(level, F.lit(_LEVEL_RANGE[0])), F.lit(_LEVEL_RANGE[1])).alias("level"),
     )
 
-    ahead = models.where(F.col("training_hours") >= min_training_hours).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+    ahead = models.where(F.col("training_hours") >= min_training_hours).withColumn(
+        "ahead", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
+    )
     ahead = ahead.withColumn("hour_start", shifted(origin, F.col("ahead").cast("long") * HOUR))
     patterned = F.col("usual")[hour_slot("hour_start")] * F.col("level")
     forecast = F.coalesce(patterned, F.col("any_day")[hour_of_day("hour_start")], "any_time")

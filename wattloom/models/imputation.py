@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import finite
 from wattloom.functions.times import HOUR, hour_slot, micros_between, period_number
 from wattloom.operators.series import with_nearest
-from wattloom.operators.skew import crowded_keys, lookup
+from wattloom.operators.skew import crowded_keys, key_sizes, lookup
 from wattloom.sensors import POINT, READING_KEY, TIME
 from wattloom.session import materialize
 
@@ -32,18 +32,23 @@ def impute(readings: DataFrame, measure: str = "value", hide: Column | None = No
     value = F.col("value")
     instants = readings.where(F.col(TIME).isNotNull()).groupBy(*READING_KEY).agg(F.max(finite(measure)).alias("value"))
     hidden = value.isNotNull() & (F.lit(False) if hide is None else hide)
-    instants = materialize(instants.select(*READING_KEY, F.when(~hidden, value).alias("value"), hidden.alias("hidden")), "instants")
+    instants = materialize(
+        instants.select(*READING_KEY, F.when(~hidden, value).alias("value"), hidden.alias("hidden")), "instants"
+    )
 
     holes = with_nearest(instants, POINT, value).where(value.isNull())
-    holes = lookup(holes, _daily_courses(instants), POINT, [TIME], crowded=crowded_keys(instants, POINT))
+    holes = lookup(holes, _daily_courses(instants), POINT, [TIME], crowded=crowded_keys(key_sizes(instants, POINT)))
 
     def plausible(side: str) -> Column:
         return F.when(F.col(side)["value"].between(F.col("floor"), F.col("ceiling")), F.col(side))
 
-    usable = [plausible("before"), plausible("after"), F.col("before"), F.col("after")]
-    holes = holes.withColumns({"before": F.coalesce(*usable), "after": F.coalesce(usable[1], usable[0], *usable[:1:-1])})
+    def neighbour(side: str, other: str) -> Column:
+        return F.coalesce(plausible(side), plausible(other), side, other)
+
+    holes = holes.withColumns({"before": neighbour("before", "after"), "after": neighbour("after", "before")})
     before, after = F.col("before"), F.col("after")
-    along = F.coalesce(F.try_divide(micros_between(before["time"], TIME), micros_between(before["time"], after["time"])), F.lit(0.0))
+    elapsed, span = (micros_between(before["time"], time) for time in (TIME, after["time"]))
+    along = F.coalesce(F.try_divide(elapsed, span), F.lit(0.0))
 
     def on_the_line(start: Column, end: Column) -> Column:
         return start + (end - start) * along
@@ -65,9 +70,10 @@ def _daily_courses(instants: DataFrame) -> DataFrame:
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     well_known = F.col("samples") >= _MIN_SLOT_SAMPLES
-    between, within = F.var_pop(F.when(well_known, median)), F.avg(F.when(well_known, F.pow((upper - lower) / _QUARTILE_SIGMAS, 2)))
-    low, high = F.min(F.when(well_known, median)), F.max(F.when(well_known, median))
-    margin = 2 * (high - low) + 6 * F.median(F.when(well_known, upper - lower))
+    level, scatter = F.when(well_known, median), F.when(well_known, upper - lower)
+    between, within = F.var_pop(level), F.avg(F.pow(scatter / _QUARTILE_SIGMAS, 2))
+    low, high = F.min(level), F.max(level)
+    margin = 2 * (high - low) + 6 * F.median(scatter)
     return slots.groupBy(*POINT).agg(
         F.map_from_entries(F.collect_list(F.when(well_known, F.struct("slot", median)))).alias("course"),
         F.try_divide(between, between + within).alias("trust"),

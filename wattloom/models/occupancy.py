@@ -37,7 +37,10 @@ def occupancy(iaq: DataFrame, gems: DataFrame) -> DataFrame:
         F.avg(_unit((value - resting) / F.greatest(busy - resting, F.lit(_LEAST_CO2_SWING)))).alias("air_activity")
     )
     # A meter that exports follows the sun, not the people.
-    excess, swing = (F.when(resting >= 0, amount) for amount in (value - resting, F.greatest(busy - resting, _LEAST_POWER_SWING * busy)))
+    excess, swing = (
+        F.when(resting >= 0, amount)
+        for amount in (value - resting, F.greatest(busy - resting, _LEAST_POWER_SWING * busy))
+    )
     power = _with_levels(hourly_means(power_samples(gems))).groupBy(BUILDING, "hour_start").agg(
         _unit(F.try_divide(F.sum(excess), F.sum(swing))).alias("power_activity"),
         F.sum(value).alias("power_w"),
@@ -46,7 +49,9 @@ def occupancy(iaq: DataFrame, gems: DataFrame) -> DataFrame:
     hours = air.join(power, [BUILDING, "hour_start"], "full")
 
     def infer(building: pd.DataFrame) -> pd.DataFrame:
-        return building.assign(probability=_occupied_probability(building[["air_activity", "power_activity"]].to_numpy(float)))
+        return building.assign(
+            probability=_occupied_probability(building[["air_activity", "power_activity"]].to_numpy(float))
+        )
 
     # A building's group has one row per calendar hour. Times travel as numbers, which no time zone can shift.
     hours = hours.withColumn("hour_start", F.unix_micros("hour_start"))
@@ -59,7 +64,8 @@ def occupancy(iaq: DataFrame, gems: DataFrame) -> DataFrame:
     return inferred.select(
         BUILDING, F.timestamp_micros("hour_start").alias("hour_start"), occupied.alias("occupied"), "probability",
         "air_activity", "power_activity", "power_w",
-        if_empty(F.greatest("power_w", F.lit(0.0))).alias("empty_wh"), if_empty(F.col("excess_w")).alias("avoidable_wh"),
+        if_empty(F.greatest("power_w", F.lit(0.0))).alias("empty_wh"),
+        if_empty(F.col("excess_w")).alias("avoidable_wh"),
     )
 
 
@@ -86,7 +92,9 @@ def _occupied_probability(activity: np.ndarray) -> np.ndarray:
         low = np.minimum((empty * values).sum(axis=0) / (empty.sum(axis=0) + 1), 0.3)
         scatter = (occupied * (values - high) ** 2 + empty * (values - low) ** 2).sum(axis=0)
         variance = np.maximum(scatter / np.maximum(seen.sum(axis=0), 1), _LEAST_SPREAD**2)
-        evidence = np.clip((high - low) * (values - (high + low) / 2) / variance, np.negative(_MOST_EVIDENCE), _MOST_EVIDENCE)
+        evidence = np.clip(
+            (high - low) * (values - (high + low) / 2) / variance, np.negative(_MOST_EVIDENCE), _MOST_EVIDENCE
+        )
         prior = np.clip(chance.mean(), 0.15, 0.85)
         chance = 1 / (1 + (1 - prior) / prior * np.exp(-(evidence * seen).sum(axis=1)))
     return np.where(seen.any(axis=1), chance, np.nan)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite
 from wattloom.operators.components import connected_components
-from wattloom.operators.skew import top_per_key
+from wattloom.operators.skew import ROWS_PER_SHARE, crowded_keys, lookup, top_per_key
 from wattloom.sensors import BUILDING, POINT, TIME
 from wattloom.session import materialize, materialize_counted
 
@@ -22,18 +22,26 @@ _FIRST_LEADERS = 4
 def meter_groups(gems: DataFrame, min_instants: int = 3) -> DataFrame:
     """Every point with ``meter_id``, the first name of all points linked to it through any chain of renames."""
     components = _linked_points(_shared_sightings(gems), min_instants)
-    groups = components.groupBy("component").agg(F.min(F.col("node")[POINT[1]]).alias("meter_id"), F.count("*").alias("group_size"))
+    groups = components.groupBy("component").agg(
+        F.min(F.col("node")[POINT[1]]).alias("meter_id"), F.count("*").alias("group_size")
+    )
     renamed = components.join(groups, "component").select("node.*", "meter_id", "group_size")
     return gems.select(*POINT).distinct().join(renamed, list(POINT), "left").select(
-        *POINT, F.coalesce("meter_id", POINT[1]).alias("meter_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+        *POINT,
+        F.coalesce("meter_id", POINT[1]).alias("meter_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
 def _shared_sightings(gems: DataFrame) -> DataFrame:
     """One row per sighting that several points have, and ``node`` that has it."""
     rows = gems.where(F.col(TIME).isNotNull() & is_finite("kwh_sum") & (F.col("kwh_sum") > 0))
-    shared = rows.groupBy(*_SIGHTING).agg((F.min(POINT[1]) != F.max(POINT[1])).alias("is_shared")).where("is_shared")
-    holders = rows.join(materialize(shared, "sightings"), _SIGHTING, "left_semi")
+    is_shared = (F.min(POINT[1]) != F.max(POINT[1])).alias("is_shared")
+    sightings = rows.groupBy(*_SIGHTING).agg(is_shared, F.count("*").alias("size"))
+    notable = materialize(sightings.where(F.col("is_shared") | (F.col("size") > ROWS_PER_SHARE)), "sightings")
+    holders = lookup(
+        rows, notable.where("is_shared"), _SIGHTING, [], "left_semi", crowded_keys(notable.drop("is_shared"))
+    )
     return materialize(holders.select(*_SIGHTING, F.struct(*POINT).alias("node")).distinct(), "holders")
 
 
@@ -50,22 +58,28 @@ def _linked_points(holders: DataFrame, min_instants: int) -> DataFrame:
         pairs = waiting.join(leaders.withColumnRenamed("node", "a"), _SIGHTING).where(F.col("a") < F.col("node"))
         pairs = pairs.select("a", F.col("node").alias("b"), TIME)
         evidence = pairs if evidence is None else evidence.union(pairs)
-        links = evidence.groupBy("a", "b").agg(F.count_distinct(TIME).alias("instants")).where(F.col("instants") >= min_instants)
-        components = connected_components(links)
+        components = connected_components(_seen_often(evidence, ["a", "b"], min_instants))
 
         waiting, left = materialize_counted(waiting.join(leaders, [*_SIGHTING, "node"], "left_anti"), "waiting")
         if left:
             components = materialize(components, "components")
-            contested = _spanning_components(holders, components).groupBy("node").agg(F.count_distinct(TIME).alias("instants"))
-            hopeful = waiting.join(contested.where(F.col("instants") >= min_instants), "node", "left_semi")
+            contested = _seen_often(_spanning_components(holders, components), ["node"], min_instants)
+            hopeful = waiting.join(contested, "node", "left_semi")
             waiting, left = materialize_counted(_spanning_components(hopeful, components), "waiting")
         if not left:
             return components
         leaders_per_sighting *= 2
 
 
+def _seen_often(sightings: DataFrame, keys: list[str], min_instants: int) -> DataFrame:
+    instants = sightings.groupBy(*keys).agg(F.count_distinct(TIME).alias("instants"))
+    return instants.where(F.col("instants") >= min_instants).select(keys)
+
+
 def _spanning_components(holders: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of those sightings whose holders are not all in one component yet."""
     component = F.coalesce("component", "node")
-    spans = holders.join(components, "node", "left").groupBy(*_SIGHTING).agg((F.min(component) != F.max(component)).alias("spans"))
+    spans = holders.join(components, "node", "left").groupBy(*_SIGHTING).agg(
+        (F.min(component) != F.max(component)).alias("spans")
+    )
     return holders.join(spans.where("spans"), _SIGHTING, "left_semi")

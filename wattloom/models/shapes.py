@@ -23,7 +23,8 @@ def load_shapes(gems: DataFrame) -> DataFrame:
     """
     hours = power_samples(gems).groupBy(*POINT, hour_of_day(TIME).alias("hour")).agg(F.avg("value").alias("mean"))
     days = hours.groupBy(*POINT).agg(
-        F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"), F.max(F.abs("mean")).alias("scale")
+        F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"),
+        F.max(F.abs("mean")).alias("scale"),
     )
     shaped = days.where((F.size("means") == _HOURS) & (F.col("scale") > 0))
     return shaped.select(*POINT, F.transform("means", lambda mean: mean / F.col("scale") + 0.0).alias("shape"))
@@ -47,7 +48,9 @@ def shape_clusters(gems: DataFrame, clusters: int = 5, starts: int = 4) -> DataF
 
     def fit(seed: int) -> KMeansModel:
         # Every seeding step finds at least one new centre, even among very few shapes.
-        return KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=100, tol=1e-5, predictionCol="found").fit(points)
+        return KMeans(
+            k=clusters, seed=seed, initSteps=clusters - 1, maxIter=100, tol=1e-5, predictionCol="found"
+        ).fit(points)
 
     model = min(concurrently(shapes.sparkSession, fit, range(starts)), key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(points)

@@ -17,7 +17,9 @@ def heat_signature(heat: DataFrame, gas: DataFrame, min_hours: int = 24) -> Data
     residuals themselves, since a difference of variances would lose a good fit in rounding.
     """
     ambient = hourly_means(samples(gas, "temp"), [BUILDING]).withColumnRenamed("value", "x")
-    hours = hourly_means(samples(heat, "instant_heat")).withColumnRenamed("value", "y").join(ambient, [BUILDING, "hour_start"])
+    hours = hourly_means(samples(heat, "instant_heat")).withColumnRenamed("value", "y").join(
+        ambient, [BUILDING, "hour_start"]
+    )
 
     meter, slope, intercept = Window.partitionBy(*POINT), F.col("slope"), F.col("intercept")
     fitted = hours.withColumn("slope", F.try_divide(F.covar_pop("x", "y").over(meter), F.var_pop("x").over(meter)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import micros_between, period_number
-from wattloom.operators.skew import ROWS_PER_SHARE, SALT, copy_out, crowded_keys, deal_out
+from wattloom.operators.skew import ROWS_PER_SHARE, SALT, copy_out, crowded_keys, deal_out, key_sizes
 from wattloom.sensors import TIME
 
 _SLICE = "_slice"
@@ -26,20 +26,18 @@ def as_of_join(
     group = [*keys, _SLICE]
     slice_number = period_number(TIME, tolerance)
     probes = rows.where(F.col(TIME).isNotNull()).withColumn(_SLICE, slice_number)
-    crowded = crowded_keys(probes, group, rows_per_share)
-    # The rows of a crowded slice may all be equal, so only the partition they come from can tell them apart.
-    probes = deal_out(probes.withColumn("_origin", F.spark_partition_id()), group, ["_origin"], crowded).drop("_origin")
+    crowded = crowded_keys(key_sizes(probes, group), rows_per_share)
+    probes = deal_out(probes, group, [], crowded)
 
     match = F.struct(*(name for name in states.columns if name not in keys)).alias("match")
     both_slices = F.explode(F.array(slice_number, slice_number + 1)).alias(_SLICE)
     offers = copy_out(states.select(*keys, TIME, match, both_slices), group, crowded)
 
-    is_probe = F.col("match").isNull()
     order = Window.partitionBy(*group, SALT).orderBy(TIME, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
     fresh = micros_between(F.col("match")[TIME], TIME) <= tolerance
     matched = (
         probes.unionByName(offers, allowMissingColumns=True)
-        .withColumn("_is_probe", is_probe)
+        .withColumn("_is_probe", F.col("match").isNull())
         .withColumn("match", F.last("match", ignorenulls=True).over(order))
         .where("_is_probe")
         .select(*rows.columns, F.when(fresh, F.col("match")).alias("match"))

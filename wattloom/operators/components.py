@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             ends = ends.join(merges[-1].withColumnRenamed("node", end), end).withColumn(end, F.col("component"))
             ends = ends.drop("component")
-        contracted = ends.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        contracted = ends.where(F.col("a") != F.col("b")).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        )
         edges, remaining = materialize_counted(contracted.distinct(), "edges")
         if remaining:
             merges.append(_merge_targets(edges, len(merges)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from wattloom.functions import json_values as js
-from wattloom.functions.columns import once
+from wattloom.functions.columns import named_struct, once
 from wattloom.operators.records import all_valid, readings_from_structs, readings_from_values, record_schema
 from wattloom.sensors import SENSORS, SensorType
 
@@ -101,8 +101,8 @@ def _decode_ordinary(body: Column, sensors: Sequence[SensorType]) -> Column:
 
         def normalise(envelope: Column) -> Column:
             data = envelope["data"] if data_kind == "list" else F.array(envelope["data"])
-            return F.struct(envelope["sensor_type"].alias("tag"), envelope["building_id"].alias("building"),
-                            F.lit(data_kind).alias("data_kind"), data.alias("data"))
+            tag, building = envelope["sensor_type"], envelope["building_id"]
+            return named_struct(tag=tag, building=building, data_kind=F.lit(data_kind), data=data)
 
         return once(js.parse_one(body, schema, non_finite=False)[0], normalise)
 
@@ -113,7 +113,7 @@ def _decode_ordinary(body: Column, sensors: Sequence[SensorType]) -> Column:
             readings_from_structs(envelope["data"], envelope["tag"], sensors),
             lambda readings: F.when(
                 all_valid(readings) & building_is_text,
-                _decoded(
+                named_struct(
                     body_kind=F.lit("object"),
                     tag=js.marked(envelope["tag"]),
                     building=js.marked(building.cast("string")),
@@ -131,22 +131,15 @@ def _decode_ordinary(body: Column, sensors: Sequence[SensorType]) -> Column:
 
 def _decode_any(envelope: Column, sensors: Sequence[SensorType]) -> Column:
     data = envelope["data"]
-    data_kind = (
-        F.when(data.isNull(), "none").when(js.is_list(data), "list").when(js.is_object(data), "object").otherwise("scalar")
-    )
     return once(
         payload_records(data),
-        lambda records: _decoded(
+        lambda records: named_struct(
             body_kind=envelope["body_kind"],
             tag=envelope["tag"],
             building=envelope["building"],
-            data_kind=data_kind,
+            data_kind=js.shape(data, if_null="none"),
             data_is_blank=js.is_blank(data),
             record_count=F.coalesce(F.array_size(records), F.lit(0)),
             readings=readings_from_values(records, js.text(envelope["tag"]), sensors),
         ),
     )
-
-
-def _decoded(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

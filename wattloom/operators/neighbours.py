@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import top_per_key
+from wattloom.operators.skew import SALT, salt, top_per_key
 from wattloom.session import materialize_counted
 
 # These two bound what is collected and broadcast, whatever the number of vectors.
@@ -20,7 +20,9 @@ _VECTORS_PER_CELL = 64
 _DISTANCES_AT_ONCE = 4_000_000
 
 
-def nearest_neighbours(items: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
+def nearest_neighbours(
+    items: DataFrame, count: int, recall: float = 0.97, visitors_per_task: int = 20_000
+) -> DataFrame:
     """For each ``id`` and ``vector`` of ``items``, the ``count`` nearest others: ``place``, ``peer``, ``distance``.
 
     Space is divided into cells around sampled vectors, and each vector is compared only with those
@@ -29,13 +31,15 @@ def nearest_neighbours(items: DataFrame, count: int, recall: float = 0.97) -> Da
     """
     # A vector's own item will be among its finds.
     wanted = count + 1
-    twins = top_per_key(items, ["vector"], ["id"], wanted, "_twin").groupBy("vector").agg(F.collect_list("id").alias("ids"))
+    twins = top_per_key(
+        items, ["vector"], ["id"], wanted, "_twin"
+    ).groupBy("vector").agg(F.collect_list("id").alias("ids"))
     key = F.unhex(F.md5(F.to_json("vector")))
     distinct, size = materialize_counted(twins.withColumn("key", key), "vectors")
     vectors = distinct.select("key", "vector")
 
     owners = distinct.select(F.col("key").alias("found"), F.explode("ids").alias("peer"))
-    finds = _search(vectors, size, wanted, recall).join(owners, "found")
+    finds = _search(vectors, size, wanted, recall, visitors_per_task).join(owners, "found")
     finds = top_per_key(finds, ["key"], ["distance", "peer"], wanted, "_rank").groupBy("key")
     finds = finds.agg(F.array_sort(F.collect_list(F.struct("distance", "peer"))).alias("finds"))
 
@@ -48,7 +52,7 @@ def nearest_neighbours(items: DataFrame, count: int, recall: float = 0.97) -> Da
     )
 
 
-def _search(vectors: DataFrame, size: int, wanted: int, recall: float) -> DataFrame:
+def _search(vectors: DataFrame, size: int, wanted: int, recall: float, visitors_per_task: int) -> DataFrame:
     """Candidate rows of ``key``, ``found`` and ``distance``: at least ``wanted`` per vector, if there are that many."""
     cells = max(1, min(_MOST_CELLS, size // _VECTORS_PER_CELL, int(2 * math.sqrt(size))))
     centres = _sample(vectors, size, cells, seed=1)
@@ -60,18 +64,27 @@ def _search(vectors: DataFrame, size: int, wanted: int, recall: float) -> DataFr
     def nearest_cells(column: pd.Series) -> pd.Series:
         return pd.Series(list(_nearest(np.stack(column), shared.value, probes).astype(np.int32)))
 
-    def compare(visitors: pd.DataFrame) -> pd.DataFrame:
-        residents = visitors[visitors["probe"] == 0]
-        if residents.empty:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        visitors, residents = group[group["is_visitor"]], group[group["probe"] == 0]
+        if visitors.empty or residents.empty:
             return pd.DataFrame(columns=["key", "found", "distance"])
         queries, members = np.stack(visitors["vector"]), np.stack(residents["vector"])
         best = _nearest(queries, members, wanted)
-        distances = np.linalg.norm(queries[:, None, :] - members[best], axis=2)
-        keys = np.repeat(visitors["key"].to_numpy(), best.shape[1])
-        return pd.DataFrame({"key": keys, "found": residents["key"].to_numpy()[best.ravel()], "distance": distances.ravel()})
-
+        return pd.DataFrame(
+            {
+                "key": np.repeat(visitors["key"].to_numpy(), best.shape[1]),
+                "found": residents["key"].to_numpy()[best.ravel()],
+                "distance": np.linalg.norm(queries[:, None, :] - members[best], axis=2).ravel(),
+            }
+        )
+
+    # The visitors of a cell are dealt out over shares, each of which gets all the cell's residents.
+    shares = math.ceil(size * probes / cells / visitors_per_task) or 1
+    own_share = salt("key", salts=shares)
     visits = vectors.select("key", "vector", F.posexplode(nearest_cells("vector")).alias("probe", "cell"))
-    found = visits.groupBy("cell").applyInPandas(compare, "key binary, found binary, distance double")
+    attended = F.when(F.col("probe") == 0, F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(own_share))
+    visits = visits.withColumn(SALT, F.explode(attended)).withColumn("is_visitor", F.col(SALT) == own_share)
+    found = visits.groupBy("cell", SALT).applyInPandas(compare, "key binary, found binary, distance double")
     return top_per_key(found, ["key"], ["distance"], wanted, "_rank").drop("_rank")
 
 
@@ -88,7 +101,9 @@ def _probes_needed(vectors: DataFrame, size: int, centres: np.ndarray, wanted: i
             near = best[_nearest(trials, best, wanted)]
             trial = np.repeat(np.arange(len(trials)), near.shape[1])
             near = near.reshape(len(trial), -1)
-            yield pd.DataFrame({"trial": trial, "vector": list(near), "distance": np.linalg.norm(near - trials[trial], axis=1)})
+            yield pd.DataFrame(
+                {"trial": trial, "vector": list(near), "distance": np.linalg.norm(near - trials[trial], axis=1)}
+            )
 
     candidates = vectors.select("vector").mapInPandas(scan, "trial int, vector array<double>, distance double")
     truth = top_per_key(candidates, ["trial"], ["distance"], wanted, "rank").where(F.col("rank") > 1).collect()

@@ -29,7 +29,9 @@ def exact_percentiles(
     finer_levels = []
     for bits in sorted(leading_bits, reverse=True):
         finer_levels.append(histogram.withColumn("parent", _truncated(bucket, bits)))
-        histogram = histogram.groupBy(*keys, _truncated(bucket, bits).alias("bucket")).agg(F.sum("weight").alias("weight"))
+        histogram = histogram.groupBy(
+            *keys, _truncated(bucket, bits).alias("bucket")
+        ).agg(F.sum("weight").alias("weight"))
 
     places = {name: (total - 1) * fraction for name, fraction in fractions.items()}
     targets = [

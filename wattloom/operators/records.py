@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from wattloom.functions import json_values as js
-from wattloom.functions.columns import once, switch
+from wattloom.functions.columns import named_struct, once, switch
 from wattloom.functions.times import parse_time
 from wattloom.sensors import POINT, READING_KEY, SENSORS, TIME, SensorType, all_measures
 
@@ -67,7 +67,8 @@ def reading_from_fields(fields: Column) -> Column:
     """The reading that bound fields make, or null if they are invalid."""
     measures = F.transform(F.slice(fields, len(POINT) + 1, F.size(fields) - len(READING_KEY)), js.number)
     required = F.transform(
-        F.array(fields[0], fields[1], F.element_at(fields, -1)), lambda value: F.coalesce(js.text(value), js.dumps(value))
+        F.array(fields[0], fields[1], F.element_at(fields, -1)),
+        lambda value: F.coalesce(js.text(value), js.dumps(value)),
     )
     return F.when(
         F.forall(field_faults(fields), lambda fault: fault.isNull()),
@@ -131,7 +132,9 @@ def measure_columns(sensors: Sequence[SensorType] = SENSORS) -> list[Column]:
     """A column for every measure of ``sensors``, null where a reading's type doesn't have it."""
     sensor_type, measures = F.col("sensor_type"), F.col("measures")
     return [
-        switch(sensor_type, {s.name: measures[s.measures.index(name)] for s in sensors if name in s.measures}).alias(name)
+        switch(
+            sensor_type, {s.name: measures[s.measures.index(name)] for s in sensors if name in s.measures}
+        ).alias(name)
         for name in all_measures(sensors)
     ]
 
@@ -150,6 +153,4 @@ def side_by_side(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
 
 
 def _reading(building: Column, point: Column, measures: Column, time_text: Column) -> Column:
-    return F.struct(
-        building.alias(POINT[0]), point.alias(POINT[1]), measures.alias("measures"), time_text.alias("time_text")
-    )
+    return named_struct(building_id=building, measurement_point_id=point, measures=measures, time_text=time_text)

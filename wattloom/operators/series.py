@@ -39,7 +39,9 @@ def samples_by_measure(readings: DataFrame, measures: Sequence[str]) -> DataFram
 
 def signal_samples(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
     """The ``samples`` of each type's signal, told apart by ``sensor_type``."""
-    signals = {sensor: rows.select(*READING_KEY, F.col(sensor.signal).alias("value")) for sensor, rows in tables.items()}
+    signals = {
+        sensor: rows.select(*READING_KEY, F.col(sensor.signal).alias("value")) for sensor, rows in tables.items()
+    }
     return samples(union_by_type(signals), "value", TYPED_POINT)
 
 
@@ -183,11 +185,13 @@ def with_session(rows: DataFrame, keys: Sequence[str], longest_gap: int) -> Data
     slices = rows.groupBy(*keys, SLICE).agg(F.min(TIME).alias("first_at"), F.max(TIME).alias("last_at"))
     carries_on = micros_between(F.lag("last_at").over(order), "first_at") <= longest_gap
     starts = slices.withColumn("start", F.when(carries_on, F.lit(None)).otherwise(F.col("first_at")))
-    return rows.join(starts.select(*keys, SLICE, F.max("start").over(order).alias("started_at")), [*keys, SLICE]).drop(SLICE)
+    return rows.join(
+        starts.select(*keys, SLICE, F.max("start").over(order).alias("started_at")), [*keys, SLICE]
+    ).drop(SLICE)
 
 
 def with_trailing_stats(series: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Add ``window_samples``, ``window_mean`` and ``window_max`` over the period of ``length`` that ends with each sample.
+    """Add ``window_samples``, ``window_mean`` and ``window_max`` over the ``length`` of time up to each sample.
 
     The period is the end of the previous slice plus the start of the sample's own. Both parts are
     running aggregates, so the cost doesn't depend on how many samples a period holds.
@@ -231,7 +235,9 @@ def with_smoothed(series: DataFrame, keys: Sequence[str], half_life: int) -> Dat
 
     slice_ends = rows.groupBy(*keys, SLICE).agg(
         F.struct(
-            F.max(TIME).alias("time"), F.max("_first").alias("first_value"), F.max_by("smoothed", TIME).alias("smoothed")
+            F.max(TIME).alias("time"),
+            F.max("_first").alias("first_value"),
+            F.max_by("smoothed", TIME).alias("smoothed"),
         ).alias("_end")
     )
     history = F.collect_list("_end").over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-_SLICES_TO_FORGET, -1))

@@ -22,27 +22,40 @@ def salt(*spread_by: Column | str, salts: Column | int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int = ROWS_PER_SHARE, most: int = 1000) -> DataFrame:
-    """The keys with more than ``rows_per_share`` rows, and the number of ``shares`` to cut each into.
+def key_sizes(rows: DataFrame, keys: Sequence[str], above: int = 0) -> DataFrame:
+    """The keys that have more than ``above`` rows, with their ``size``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > above)
+
+
+def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The ``key_sizes`` above ``limit``, computed at once; None in the usual case that there are none."""
+    oversized, found = materialize_counted(key_sizes(rows, keys, limit), "oversized-keys")
+    return oversized if found else None
+
+
+def crowded_keys(sizes: DataFrame, rows_per_share: int = ROWS_PER_SHARE, most: int = 1000) -> DataFrame:
+    """Of some ``key_sizes``, the keys with more than ``rows_per_share`` rows and the ``shares`` to cut each into.
 
     Only the ``most`` largest are named, which makes the result safe to broadcast; any other key has
     less than that fraction of the rows.
     """
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_share)
-    largest = sizes.orderBy(F.desc("count"), *keys).limit(most)
-    shares = F.least(F.ceil(F.col("count") / rows_per_share), F.lit(_MOST_SHARES)).cast("int")
+    size, keys = F.col("size"), sizes.drop("size").columns
+    largest = sizes.where(size > rows_per_share).orderBy(size.desc(), *keys).limit(most)
+    shares = F.least(F.ceil(size / rows_per_share), F.lit(_MOST_SHARES)).cast("int")
     return F.broadcast(largest.select(*keys, shares.alias("shares")))
 
 
-def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """All keys with more than ``limit`` rows, with their ``size``; None in the usual case that there are none."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    oversized, found = materialize_counted(sizes.where(F.col("size") > limit), "oversized-keys")
-    return oversized if found else None
-
+def deal_out(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], crowded: DataFrame | None
+) -> DataFrame:
+    """Put each row into one share of its key, chosen by ``spread_by``, and name the share in ``SALT``.
 
-def deal_out(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], crowded: DataFrame | None) -> DataFrame:
-    """Put each row into one share of its key, chosen by ``spread_by``, and name the share in ``SALT``."""
+    Exact copies have nothing to be spread by. Leave it empty, and the partition that a row comes
+    from chooses; that is repeatable for rows read from files.
+    """
+    if not spread_by:
+        numbered = rows.withColumn("_origin", F.spark_partition_id())
+        return deal_out(numbered, keys, ["_origin"], crowded).drop("_origin")
     return _with_shares(rows, keys, crowded).withColumn(SALT, salt(*spread_by, salts=F.col("shares"))).drop("shares")
 
 
@@ -77,7 +90,9 @@ def on_days_of(history: DataFrame, recent: DataFrame) -> DataFrame:
     return history.join(F.broadcast(days), utc_day(TIME) == F.col("_day"), "left_semi")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies such a limit in every task before the shuffle, so a hot key arrives cut down.

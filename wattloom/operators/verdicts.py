@@ -48,7 +48,9 @@ def judge_decoded(envelopes: DataFrame, sensors: Sequence[SensorType] = SENSORS)
     given, wanted = envelopes.schema["data"].dataType.elementType, record_schema(sensors)
 
     def complete(record: Column) -> Column:
-        fields = ((record[f.name] if f.name in given.names else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted)
+        fields = (
+            (record[f.name] if f.name in given.names else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted
+        )
         return F.struct(*fields)
 
     records = data if given.simpleString() == wanted.simpleString() else F.transform(data, complete)

@@ -61,7 +61,10 @@ def replay_held_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.replay_held(complete)
 
     steps = {"first_pass_rows": first_pass.commit_id, "replay_rows": replay.commit_id, "final_rows": None}
-    rows = [complete.readings(commit).select("sensor_type", BUILDING, F.lit(step).alias("step")) for step, commit in steps.items()]
+    rows = [
+        complete.readings(commit).select("sensor_type", BUILDING, F.lit(step).alias("step"))
+        for step, commit in steps.items()
+    ]
     counts = (F.count_if(F.col("step") == step).alias(step) for step in steps)
     return rows[0].union(rows[1]).union(rows[2]).groupBy("sensor_type", BUILDING).agg(*counts)
 

@@ -104,6 +104,11 @@ def building_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.building_mismatches(Dataset(spark, data_dir).queue_messages())
 
 
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeated rows the queue's redeliveries cause, per type and day."""
+    return messages.redeliveries(Dataset(spark, data_dir).queue_messages())
+
+
 def heavy_hitter_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few buildings that send a large share of the queued readings."""
     return messages.heavy_hitters(Dataset(spark, data_dir).queue_messages())

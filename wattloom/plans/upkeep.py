@@ -23,7 +23,9 @@ def upsert_heat_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = _copy_by_day(data, HEAT)
     undated = AppendTable(spark, scratch_path(spark, "undated"), HEAT.schema)
-    incoming = materialize(queue_readings(data.queue_messages(), HEAT).select(*HEAT.fields, *merges.NEWEST_FIRST), "incoming")
+    incoming = materialize(
+        queue_readings(data.queue_messages(), HEAT).select(*HEAT.fields, *merges.NEWEST_FIRST), "incoming"
+    )
     for _ in range(2):
         merges.upsert_readings(incoming, table, undated, "queue")
     return table.read()
@@ -42,7 +44,9 @@ def backfill_gas_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the distinct air-quality readings of all four feeds to one table, and return it."""
     data = Dataset(spark, data_dir)
-    merged = merges.merge_feeds(IAQ, data.queue_messages(), data.direct_envelopes(), data.decoded_envelopes(), data.bulk_batches())
+    merged = merges.merge_feeds(
+        IAQ, data.queue_messages(), data.direct_envelopes(), data.decoded_envelopes(), data.bulk_batches()
+    )
     table = DailyTable(spark, scratch_path(spark, "merged"), merged.schema, TIME)
     table.replace(merged)
     return table.read()
@@ -59,7 +63,9 @@ def compact_tables_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, root = Dataset(spark, data_dir).stored(), scratch_path(spark, "compact")
     targets = {sensor: DailyTable(spark, f"{root}/{sensor.name}", sensor.schema, TIME) for sensor in SENSORS}
     concurrently(spark, lambda sensor: rewrites.compact(stored[sensor], targets[sensor]), SENSORS)
-    return rewrites.day_summary(union_by_type({sensor: table.read().select(*READING_KEY) for sensor, table in targets.items()}))
+    return rewrites.day_summary(
+        union_by_type({sensor: table.read().select(*READING_KEY) for sensor, table in targets.items()})
+    )
 
 
 def retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +111,11 @@ def point_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.point_catalog(Dataset(spark, data_dir).stored())
 
 
+def identifier_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that are only another spelling of a busier point."""
+    return points.identifier_variants(Dataset(spark, data_dir).stored())
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages of all measurement points."""
     return points.reporting_gaps(Dataset(spark, data_dir).stored())

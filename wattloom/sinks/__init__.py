@@ -5,7 +5,7 @@ published by one rename, so that readers never see half of it and a failed job l
 """
 
 from wattloom.sinks.append import AppendTable, CatalogTable, Destination, no_rows
-from wattloom.sinks.commits import SchemaMismatch, new_commit_id, schema_of
+from wattloom.sinks.commits import SchemaMismatch, new_commit_id
 from wattloom.sinks.daily import DailyTable
 
-__all__ = ["AppendTable", "CatalogTable", "DailyTable", "Destination", "SchemaMismatch", "new_commit_id", "no_rows", "schema_of"]
+__all__ = ["AppendTable", "CatalogTable", "DailyTable", "Destination", "SchemaMismatch", "new_commit_id", "no_rows"]

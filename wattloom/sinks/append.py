@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from wattloom.folders import Folder
 from wattloom.session import counted
-from wattloom.sinks.commits import check_commit_id, check_schema, conform, new_commit_id, stage
+from wattloom.sinks.commits import as_schema, check_commit_id, check_schema, conform, new_commit_id, stage
 
 _COMMIT = "commit="
 
@@ -36,9 +36,14 @@ class AppendTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, name: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        name: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        self.spark, self.schema, self.partition_by = spark, schema, tuple(partition_by)
+        self.spark, self.schema, self.partition_by = spark, as_schema(schema), tuple(partition_by)
         self.folder = Folder(spark, path)
         self.name = name or self.folder.path
         self._schema_is_checked = False

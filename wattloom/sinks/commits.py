@@ -17,10 +17,8 @@ class SchemaMismatch(Exception):
     """Rows and their destination disagree about columns or types."""
 
 
-def schema_of(**types: str) -> StructType:
-    """A flat schema from column names and type names. Unlike ``StructType.fromDDL`` it needs no session."""
-    fields = [{"name": name, "type": data_type, "nullable": True, "metadata": {}} for name, data_type in types.items()]
-    return StructType.fromJson({"fields": fields})
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def new_commit_id() -> str:

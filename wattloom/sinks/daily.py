@@ -12,7 +12,7 @@ from wattloom.folders import Folder
 from wattloom.functions.times import utc_day
 from wattloom.session import cached
 from wattloom.sinks.append import no_rows
-from wattloom.sinks.commits import check_commit_id, conform, new_commit_id, stage
+from wattloom.sinks.commits import as_schema, check_commit_id, conform, new_commit_id, stage
 
 UNDATED = "none"
 _DAY = "utc_day"
@@ -27,9 +27,12 @@ class DailyTable:
     the day 'none'. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None) -> None:
-        self.spark, self.schema, self.time_column = spark, schema, time_column
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, time_column: str | None = None
+    ) -> None:
+        self.spark, self.schema, self.time_column = spark, as_schema(schema), time_column
         self.folder = Folder(spark, path)
+        self._listings: dict[str, list[str]] = {}
 
     def days(self) -> list[str]:
         return sorted(self._newest())
@@ -107,10 +110,14 @@ class DailyTable:
         return int(versions[-1].removeprefix("version=").partition("-")[0]) if versions else 0
 
     def _day_folders(self) -> list[tuple[str, str]]:
+        versions = self.folder.names()
+        # A published version never changes, so it is listed only once.
+        for version in set(versions) - self._listings.keys():
+            self._listings[version] = (self.folder / version).names()
         return [
             (name.removeprefix(f"{_DAY}="), f"{self.folder.path}/{version}/{name}")
-            for version in self.folder.names()
-            for name in (self.folder / version).names()
+            for version in versions
+            for name in self._listings[version]
         ]
 
     def _newest(self) -> dict[str, str]:

@@ -23,4 +23,6 @@ def envelopes_of(spark: SparkSession, envelopes: Iterable[object]) -> DataFrame:
 
 def batch_of(spark: SparkSession, sensor_type: str, records: Iterable[Mapping | Sequence]) -> DataFrame:
     """A bulk feed with one batch of records, each a dictionary or a sequence in schema order."""
-    return spark.createDataFrame([(0, sensor_type, [json.dumps(record, default=str) for record in records])], BULK_BATCHES)
+    return spark.createDataFrame(
+        [(0, sensor_type, [json.dumps(record, default=str) for record in records])], BULK_BATCHES
+    )

@@ -11,7 +11,9 @@ from wattloom.operators.verdicts import judge_queue
 from wattloom.streaming.runner import drop_repeats, start
 
 
-def consume_queue(messages: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def consume_queue(
+    messages: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append the readings of a stream of deliveries to the warehouse's tables, one append per type and batch.
 
     The checkpoint moves on only after a batch's readings and then its ledger rows are written.

@@ -60,7 +60,9 @@ def _revise(table: DailyTable, episodes: Episodes, log: AppendTable, commit_id:
     keys, since, keep_until = list(episodes.keys), F.col("_since"), F.col("_keep_until")
     touched = log.read(commit_id).groupBy(*keys).agg(F.min(TIME).alias("_since"))
     affected = table.read().join(touched, keys).where(episodes.open_until.isNull() | (episodes.open_until >= since))
-    reach = affected.groupBy(*keys).agg(F.min(episodes.needs_from).alias("_needs"), F.min(episodes.starts_at).alias("_starts"))
+    reach = affected.groupBy(*keys).agg(
+        F.min(episodes.needs_from).alias("_needs"), F.min(episodes.starts_at).alias("_starts")
+    )
     scope = touched.join(reach, keys, "left").select(
         *keys, F.least(since, "_needs").alias("_read_from"), F.least(since, "_starts").alias("_keep_until")
     )
@@ -74,5 +76,7 @@ def _revise(table: DailyTable, episodes: Episodes, log: AppendTable, commit_id:
         with cached(derived.select(table.schema.names)) as fresh:
             days = table.days_of(fresh, affected)
             if days:
-                kept = table.read(days).join(scope, keys, "left").where(keep_until.isNull() | (episodes.starts_at < keep_until))
+                kept = table.read(days).join(scope, keys, "left").where(
+                    keep_until.isNull() | (episodes.starts_at < keep_until)
+                )
                 table.replace(kept.select(table.schema.names).union(fresh), days, commit_id)

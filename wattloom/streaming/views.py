@@ -16,20 +16,22 @@ from wattloom.operators.skew import first_per_key, lookup
 from wattloom.operators.verdicts import judge_queue, queue_readings
 from wattloom.sensors import BUILDING, GEMS, IAQ, POINT, READING_KEY, SENSORS, TIME, TYPED_POINT, all_measures
 from wattloom.session import materialize
-from wattloom.sinks import AppendTable, DailyTable, schema_of
+from wattloom.sinks import AppendTable, DailyTable
 from wattloom.streaming.revision import Episodes, maintain
 from wattloom.streaming.runner import drop_repeats, start
 
-_POINT_TYPES = dict.fromkeys(POINT, "string")
+_POINT = "building_id string, measurement_point_id string"
 
 
 def latest_readings_table(spark: SparkSession, path: str) -> DailyTable:
-    measures = dict.fromkeys(all_measures(SENSORS), "double")
-    origin = {"receipt_id": "long", "sent_at": "timestamp", "position": "integer"}
-    return DailyTable(spark, path, schema_of(sensor_type="string", **_POINT_TYPES, **measures, recorded_at="timestamp", **origin))
+    measures = ", ".join(f"{name} double" for name in all_measures(SENSORS))
+    origin = "receipt_id long, sent_at timestamp, position int"
+    return DailyTable(spark, path, f"sensor_type string, {_POINT}, {measures}, recorded_at timestamp, {origin}")
 
 
-def keep_latest_readings(messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_latest_readings(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Each point's most recent reading. The table is the only state: its rows compete with each batch's."""
     readings = explode_readings(judge_queue(messages)).where(F.col(TIME).isNotNull())
     order = [F.desc(name) for name in (TIME, *NEWEST_FIRST)]
@@ -42,11 +44,13 @@ def keep_latest_readings(messages: DataFrame, table: DailyTable, checkpoint: str
 
 
 def hourly_iaq_table(spark: SparkSession, path: str) -> DailyTable:
-    stats = dict.fromkeys(("min_value", "max_value", "mean_value"), "double")
-    return DailyTable(spark, path, schema_of(**_POINT_TYPES, hour_start="timestamp", readings="long", **stats), "hour_start")
+    schema = f"{_POINT}, hour_start timestamp, readings long, min_value double, max_value double, mean_value double"
+    return DailyTable(spark, path, schema, "hour_start")
 
 
-def keep_hourly_iaq(messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_hourly_iaq(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Hourly statistics of each air-quality point's distinct readings; a late one corrects its hour."""
     readings = queue_readings(messages, IAQ).where(F.col(TIME).isNotNull() & is_finite("value"))
     # Adding zero turns -0.0 into 0.0, which the stream's state would otherwise tell apart.
@@ -65,13 +69,13 @@ def keep_hourly_iaq(messages: DataFrame, table: DailyTable, checkpoint: str, eve
 
 
 def ingest_health_table(spark: SparkSession, path: str) -> DailyTable:
-    schema = schema_of(
-        window_start="timestamp", sensor_type="string", deliveries="long", held="long", held_share="double", rows_written="long"
-    )
-    return DailyTable(spark, path, schema, "window_start")
+    figures = "deliveries long, held long, held_share double, rows_written long"
+    return DailyTable(spark, path, f"window_start timestamp, sensor_type string, {figures}", "window_start")
 
 
-def keep_ingest_health(messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_ingest_health(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Deliveries, held share and rows per sensor type, over an hour that slides by quarters."""
     tag, is_held = F.col("sensor_type"), F.col("reason").isNotNull()
     deliveries = judge_queue(messages).select(
@@ -83,16 +87,20 @@ def keep_ingest_health(messages: DataFrame, table: DailyTable, checkpoint: str,
     windows = deliveries.groupBy(F.window("received_at", "1 hour", "15 minutes"), "sensor_type").agg(
         F.count("*").alias("deliveries"), F.count_if("is_held").alias("held"), F.sum("rows").alias("rows_written")
     )
-    health = windows.withColumns({"window_start": F.col("window.start"), "held_share": F.col("held") / F.col("deliveries")})
+    health = windows.withColumns(
+        {"window_start": F.col("window.start"), "held_share": F.col("held") / F.col("deliveries")}
+    )
     return _upsert_changes(health, table, ["window_start", "sensor_type"], checkpoint, every)
 
 
 def daily_energy_table(spark: SparkSession, path: str) -> DailyTable:
-    reach = dict.fromkeys(("first_at", "previous_at", "next_at"), "timestamp")
-    return DailyTable(spark, path, schema_of(**_POINT_TYPES, day="date", samples="long", kwh="double", resets="long", **reach), "day")
+    reach = "first_at timestamp, previous_at timestamp, next_at timestamp"
+    return DailyTable(spark, path, f"{_POINT}, day date, samples long, kwh double, resets long, {reach}", "day")
 
 
-def keep_daily_energy(messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_daily_energy(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Each electricity meter's consumption per day. A late sample may also change the next day's first rise."""
 
     def derive(counters: DataFrame) -> DataFrame:
@@ -105,11 +113,13 @@ def keep_daily_energy(messages: DataFrame, table: DailyTable, checkpoint: str, e
 
 
 def iaq_alerts_table(spark: SparkSession, path: str) -> DailyTable:
-    schema = schema_of(**_POINT_TYPES, opened_at="timestamp", closed_at="timestamp", samples="long", peak_value="double")
+    schema = f"{_POINT}, opened_at timestamp, closed_at timestamp, samples long, peak_value double"
     return DailyTable(spark, path, schema, "opened_at")
 
 
-def keep_iaq_alerts(messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_iaq_alerts(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Air-quality alerts. A late sample can open, close, split or withdraw one."""
     readings = queue_readings(messages, IAQ).where(F.col(TIME).isNotNull() & is_finite("value"))
     episodes = Episodes(POINT, alerts, F.col("opened_at"), F.col("opened_at"), F.col("closed_at"))
@@ -117,7 +127,7 @@ def keep_iaq_alerts(messages: DataFrame, table: DailyTable, checkpoint: str, eve
 
 
 def building_sessions_table(spark: SparkSession, path: str) -> DailyTable:
-    schema = schema_of(building_id="string", started_at="timestamp", ended_at="timestamp", messages="long", sensor_types="integer")
+    schema = "building_id string, started_at timestamp, ended_at timestamp, messages long, sensor_types int"
     return DailyTable(spark, path, schema, "started_at")
 
 
@@ -144,11 +154,8 @@ def keep_building_sessions(
 
 
 def range_alerts_table(spark: SparkSession, path: str) -> AppendTable:
-    schema = schema_of(
-        receipt_id="long", position="integer", **_POINT_TYPES, recorded_at="timestamp",
-        total_w="double", alert="string", stored_min="double", stored_max="double",
-    )
-    return AppendTable(spark, path, schema)
+    reading = f"receipt_id long, position int, {_POINT}, recorded_at timestamp, total_w double"
+    return AppendTable(spark, path, f"{reading}, alert string, stored_min double, stored_max double")
 
 
 def flag_out_of_range(
@@ -159,17 +166,20 @@ def flag_out_of_range(
     The history is reduced to two limits per meter once, when the job starts.
     """
     power = F.col("total_w")
-    limits = history.where(is_finite(power)).groupBy(*POINT).agg(F.min(power).alias("stored_min"), F.max(power).alias("stored_max"))
-    readings = queue_readings(messages, GEMS).where(is_finite(power)).select("receipt_id", "position", *READING_KEY, power)
+    extremes = (F.min(power).alias("stored_min"), F.max(power).alias("stored_max"))
+    limits = materialize(history.where(is_finite(power)).groupBy(*POINT).agg(*extremes), "power-limits")
+    readings = queue_readings(messages, GEMS).where(is_finite(power))
     alert = (
         F.when(F.col("stored_min").isNull(), "no_history")
         .when(power < F.col("stored_min"), "below")
         .when(power > F.col("stored_max"), "above")
     )
-    compared = lookup(readings, materialize(limits, "power-limits"), POINT, ["receipt_id"], "left").withColumn("alert", alert)
-    return start(compared.where(F.col("alert").isNotNull()), table.append, checkpoint, every)
+    compared = lookup(readings, limits, POINT, ["receipt_id"], "left").withColumn("alert", alert)
+    return start(compared.dropna(subset="alert").select(table.schema.names), table.append, checkpoint, every)
 
 
-def _upsert_changes(totals: DataFrame, table: DailyTable, key: list[str], checkpoint: str, every: str | None) -> StreamingQuery:
+def _upsert_changes(
+    totals: DataFrame, table: DailyTable, key: list[str], checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Write the groups of a streaming aggregation that each batch changes."""
     return start(totals, lambda changed, commit_id: table.upsert(changed, key, commit_id), checkpoint, every, "update")
