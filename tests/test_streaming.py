@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut into batches and wherever they are interrupted."""
 
 import os
+from dataclasses import replace
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, crashing, delivery, envelope, record
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
-from wattloom.ingest import Warehouse
+from wattloom.ingest import Warehouse, replay_held
 from wattloom.plans.statements import statements
-from wattloom.sensors import GEMS
-from wattloom.sinks import DailyTable
+from wattloom.sensors import GAS, GEMS
+from wattloom.sinks import CatalogTable, DailyTable
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
@@ -37,9 +38,8 @@ class Landing:
         return path
 
     def run(self, job, *arguments):
-        job(
-            stream_messages(self.spark, str(self.folder), files_per_batch=1), *arguments, self.checkpoint
-        ).awaitTermination()
+        messages = stream_messages(self.spark, str(self.folder), files_per_batch=1)
+        job(messages, *arguments, self.checkpoint).awaitTermination()
 
 
 @pytest.fixture
@@ -118,6 +118,21 @@ def test_redeliveries_are_dropped_across_batches_and_crashes(landing, warehouse)
     assert sorted(rows_of(warehouse.readings().select("value"))) == [(1,), (1,), (2,), (2,)]
 
 
+def test_a_stream_with_state_holds_the_bodies_that_a_table_refuses(spark, landing, warehouse):
+    gas, missing = envelope("gas", record(temp=2)), CatalogTable(spark, "no_such_table", GAS.schema)
+    ailing = replace(warehouse, destinations={**warehouse.destinations, "gas": missing})
+    landing.drop([delivery(1, AIR, message_id="a"), delivery(2, gas, message_id="b"), delivery(3, gas, message_id="b")])
+    landing.run(consume_queue_once, ailing)
+    landing.drop([delivery(4, AIR, message_id="a"), delivery(5, gas, message_id="b"), delivery(6, gas, message_id="c")])
+    landing.run(consume_queue_once, ailing)
+
+    assert_same_rows(
+        warehouse.ledger.read().select("message_id", "reason", "body"),
+        [("a", None, None), ("b", "sink_analysis", gas), ("c", "sink_analysis", gas)],
+    )
+    assert replay_held(warehouse).rows_written == {"gas": 2}
+
+
 VIEWS = {
     "stream_hourly_iaq": (views.hourly_iaq_table, views.keep_hourly_iaq),
     "stream_daily_energy": (views.daily_energy_table, views.keep_daily_energy),
@@ -176,9 +191,8 @@ def test_latest_readings_are_taken_whole_and_never_replaced_by_older_ones(spark,
         [delivery(6, envelope("gas", record(time=at(hours=-1), temp=3))), delivery(4, envelope("gas", record(temp=4)))]
     )
     landing.run(views.keep_latest_readings, table)
-    assert rows_of(
-        table.read().select("measurement_point_id", "temp", "pressure", "receipt_id")
-    ) == [("P", 2.0, None, 5)]
+    latest = table.read().select("measurement_point_id", "temp", "pressure", "receipt_id")
+    assert rows_of(latest) == [("P", 2.0, None, 5)]
 
 
 def test_range_alerts_over_several_batches(spark, tmp_path, landing, odd_dir, thirds):
@@ -189,8 +203,7 @@ def test_range_alerts_over_several_batches(spark, tmp_path, landing, odd_dir, th
 
     sql = connect(odd_dir)
     sql.register("narrow_history", history.toArrow())
-    expected = sql.sql(
-        statements()["stream_range_alerts"].replace("FROM gems_readings", "FROM narrow_history")
-    ).to_arrow_table()
+    statement = statements()["stream_range_alerts"].replace("FROM gems_readings", "FROM narrow_history")
+    expected = sql.sql(statement).to_arrow_table()
     assert set(expected["alert"].to_pylist()) == {"below", "above", "no_history"}
     assert_same_rows(table.read(), rows_of(expected))

@@ -10,7 +10,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
-from wattloom.ingest import FEEDS, IngestError, Receipt, Warehouse, replay_held
+from wattloom.ingest import FEEDS, IngestError, Receipt, Warehouse, pending_by_reason, replay_held
 from wattloom.plans import jobs
 from wattloom.sensors import SENSORS, SensorType
 from wattloom.session import build_session, drop_scratch
@@ -43,7 +43,19 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _replay(options: argparse.Namespace) -> int:
-    return _report(lambda: replay_held(_warehouse(build_session(), options), FEEDS[options.feed]))
+    feed = FEEDS[options.feed].row_by_row() if options.every_delivery else FEEDS[options.feed]
+    return _report(lambda: replay_held(_warehouse(build_session(), options), feed))
+
+
+def _status(options: argparse.Namespace) -> int:
+    """Print as JSON the balance of each type and the waiting messages per reason, which are a few rows each."""
+    warehouse = _warehouse(build_session(), options)
+    reports = {
+        "tables": warehouse.balance().orderBy("sensor_type"),
+        "pending": pending_by_reason(warehouse.ledger.read(), FEEDS[options.feed]).orderBy("reason"),
+    }
+    print(json.dumps({name: [row.asDict() for row in rows.collect()] for name, rows in reports.items()}, indent=2))
+    return 0
 
 
 def _report(commit: Callable[[], Receipt]) -> int:
@@ -124,11 +136,17 @@ def _parser() -> argparse.ArgumentParser:
 
     replay = commands.add_parser("replay", parents=[target], help="try the held messages again")
     replay.add_argument("--feed", default="queue", choices=FEEDS)
+    replay.add_argument("--every-delivery", action="store_true",
+                        help="try each held delivery, not just the first of every unacknowledged message")
     replay.set_defaults(command=_replay)
 
+    status = commands.add_parser("status", parents=[target], help="show what was written and what is still held")
+    status.add_argument("--feed", default="queue", choices=FEEDS)
+    status.set_defaults(command=_status)
+
     run = commands.add_parser("run", help="run a ready-made job over a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="folder of the tables")
+    run.add_argument("--data", required=True, help="folder of the tables, or a warehouse")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run)
 

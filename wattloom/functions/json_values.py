@@ -50,9 +50,8 @@ def marked(string: Column) -> Column:
 
 def shape(value: Column, if_null: str = "null") -> Column:
     """'object', 'list', 'scalar', or ``if_null``."""
-    return F.when(value.isNull(), if_null).when(
-        is_object(value), "object"
-    ).when(is_list(value), "list").otherwise("scalar")
+    kind = F.when(is_object(value), "object").when(is_list(value), "list").otherwise("scalar")
+    return F.when(value.isNull(), if_null).otherwise(kind)
 
 
 def is_string(value: Column) -> Column:

@@ -10,7 +10,7 @@ from wattloom.ingest.batch import (
     poll_outcomes,
 )
 from wattloom.ingest.feeds import FEEDS, QUEUE, Feed
-from wattloom.ingest.replay import pending_messages, replay_held
+from wattloom.ingest.replay import pending_by_reason, pending_messages, replay_held
 from wattloom.ingest.warehouse import Receipt, Warehouse, ledger_schema
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "ingest_messages",
     "ingest_polls",
     "ledger_schema",
+    "pending_by_reason",
     "pending_messages",
     "poll_outcomes",
     "replay_held",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,10 @@ class Feed:
     ingest: Callable[..., Receipt]
     identity: str
 
+    def row_by_row(self) -> Feed:
+        """The same feed with every row taken as a message of its own, so that a replay tries each held one."""
+        return replace(self, identity=self.schema.names[0])
+
 
 QUEUE = Feed(schemas.QUEUE_MESSAGES, batch.ingest_messages, "message_id")
 

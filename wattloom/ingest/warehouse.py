@@ -98,8 +98,8 @@ class Warehouse:
         that refuses its append holds back only its own rows. Committing again under the same id,
         as after a crash, completes what is missing and repeats nothing.
         """
-        commit_id = commit_id or new_commit_id()
-        with cached(hold_unrouted(verdicts, self.destinations)) as batch:
+        commit_id, verdicts = commit_id or new_commit_id(), hold_unrouted(verdicts, self.destinations)
+        with cached(_without_accepted_payloads(verdicts)) as batch:
             accepted_type = F.when(F.col("reason").isNull() & (F.col("record_count") > 0), F.col("sensor_type"))
             tally = batch.groupBy(accepted_type, "reason").agg(F.count("*"), F.sum("record_count")).collect()
             due = {name: (rows, records) for name, _, rows, records in tally if name}
@@ -113,7 +113,9 @@ class Warehouse:
             errors = concurrently(batch.sparkSession, lambda sensor: self._append(readings, sensor, commit_id), present)
             refused = {sensor.name: error for sensor, error in zip(present, errors) if error}
 
-            self.ledger.append(self._outcomes(batch, accepted_type, refused, commit_id), commit_id)
+            # The cache lacks the content of rows that a table has refused, so then the feed is read once more.
+            outcomes = self._outcomes(verdicts if refused else batch, accepted_type, refused, commit_id)
+            self.ledger.append(outcomes, commit_id)
 
         for name, reason in refused.items():
             held[reason] = held.get(reason, 0) + due[name][0]
@@ -166,9 +168,9 @@ class Warehouse:
             return switch(accepted_type, {name: F.lit(text) for name, text in texts.items()}).cast("string")
 
         reason, record_count = F.col("reason"), F.col("record_count").cast("long")
-        return batch.withColumn("reason", F.coalesce(reason, by_type(refused))).withColumns(
+        final = batch.withColumn("reason", F.coalesce(reason, by_type(refused)))
+        return _without_accepted_payloads(final).withColumns(
             {
-                **{name: F.when(reason.isNotNull(), F.col(name)) for name in _PAYLOADS if name in batch.columns},
                 "commit_id": F.lit(commit_id),
                 "status": F.when(reason.isNull(), ACKED).otherwise(HELD),
                 "error_class": error_class(reason),
@@ -177,3 +179,9 @@ class Warehouse:
                 "row_count": F.when(reason.isNull(), record_count).otherwise(0),
             }
         )
+
+
+def _without_accepted_payloads(verdicts: DataFrame) -> DataFrame:
+    """Blank the raw content of the accepted rows, which takes more room than their readings."""
+    is_held = F.col("reason").isNotNull()
+    return verdicts.withColumns({name: F.when(is_held, F.col(name)) for name in _PAYLOADS if name in verdicts.columns})

@@ -70,7 +70,7 @@ def roll_up_old_readings(raw: DailyTable, summary: DailyTable, cutoff: datetime,
 
     commit_id = f"from-{raw.last_commit()}"
     if not summary.has_commit(commit_id):
-        value = finite(measure)
+        value, total = finite(measure), F.sum(F.col("mean_value") * F.col("value_count"))
         as_summaries = raw.read(days).where(is_old).select(
             *POINT, hour_start(TIME), F.lit(1).cast("long"), value.isNotNull().cast("long"), value, value, value
         )
@@ -83,9 +83,7 @@ def roll_up_old_readings(raw: DailyTable, summary: DailyTable, cutoff: datetime,
                 F.sum("value_count").alias("value_count"),
                 F.min("min_value").alias("min_value"),
                 F.max("max_value").alias("max_value"),
-                F.try_divide(
-                    F.sum(F.col("mean_value") * F.col("value_count")), F.sum("value_count")
-                ).alias("mean_value"),
+                F.try_divide(total, F.sum("value_count")).alias("mean_value"),
             )
         )
         summary.replace(merged, days, commit_id)

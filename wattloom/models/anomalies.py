@@ -57,7 +57,7 @@ def anomaly_scores(
     if (large := oversized_keys(rows, TYPED_POINT, rows_per_share)) is not None:
         readings = lookup(readings, large, TYPED_POINT, [TIME, *slots], "left")
         shares = F.coalesce(F.ceil(F.col("size") / rows_per_share), shares)
-    shared = readings.withColumn(SALT, salt(TIME, *slots, salts=shares))
+    shared, kept = readings.withColumn(SALT, salt(TIME, *slots, salts=shares)), [*TYPED_POINT, TIME, "copies"]
 
     def score_share(share: pa.Table) -> pa.Table:
         values = np.column_stack([share[slot].to_numpy() for slot in slots])
@@ -65,12 +65,10 @@ def anomaly_scores(
         if len(values) >= min_readings:
             scores, suspects = _scores(values, values)
             scores, suspects = _scores(values[scores <= threshold], values)
-        scored = share.select([*TYPED_POINT, TIME, "copies"]).append_column("score", pa.array(scores, from_pandas=True))
+        scored = share.select(kept).append_column("score", pa.array(scores, from_pandas=True))
         return scored.append_column("suspect", pa.array(suspects))
 
-    schema = readings.select(
-        *TYPED_POINT, TIME, "copies"
-    ).schema.toNullable().add("score", "double").add("suspect", "integer")
+    schema = readings.select(kept).schema.toNullable().add("score", "double").add("suspect", "integer")
     scored, score = shared.groupBy(*TYPED_POINT, SALT).applyInArrow(score_share, schema), F.col("score")
     names = switch(F.col("sensor_type"), {sensor.name: F.lit(list(WATCHED[sensor])) for sensor in tables})
     verdict = {

@@ -48,9 +48,8 @@ def shape_clusters(gems: DataFrame, clusters: int = 5, starts: int = 4) -> DataF
 
     def fit(seed: int) -> KMeansModel:
         # Every seeding step finds at least one new centre, even among very few shapes.
-        return KMeans(
-            k=clusters, seed=seed, initSteps=clusters - 1, maxIter=100, tol=1e-5, predictionCol="found"
-        ).fit(points)
+        search = KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=100, tol=1e-5, predictionCol="found")
+        return search.fit(points)
 
     model = min(concurrently(shapes.sparkSession, fit, range(starts)), key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(points)

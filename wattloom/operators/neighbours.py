@@ -31,9 +31,8 @@ def nearest_neighbours(
     """
     # A vector's own item will be among its finds.
     wanted = count + 1
-    twins = top_per_key(
-        items, ["vector"], ["id"], wanted, "_twin"
-    ).groupBy("vector").agg(F.collect_list("id").alias("ids"))
+    first_twins = top_per_key(items, ["vector"], ["id"], wanted, "_twin")
+    twins = first_twins.groupBy("vector").agg(F.collect_list("id").alias("ids"))
     key = F.unhex(F.md5(F.to_json("vector")))
     distinct, size = materialize_counted(twins.withColumn("key", key), "vectors")
     vectors = distinct.select("key", "vector")

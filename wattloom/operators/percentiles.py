@@ -28,10 +28,9 @@ def exact_percentiles(
     histogram = rows.groupBy(*keys, F.col(value).alias("bucket")).agg(F.sum(weight or F.lit(1)).alias("weight"))
     finer_levels = []
     for bits in sorted(leading_bits, reverse=True):
-        finer_levels.append(histogram.withColumn("parent", _truncated(bucket, bits)))
-        histogram = histogram.groupBy(
-            *keys, _truncated(bucket, bits).alias("bucket")
-        ).agg(F.sum("weight").alias("weight"))
+        parent = _truncated(bucket, bits)
+        finer_levels.append(histogram.withColumn("parent", parent))
+        histogram = histogram.groupBy(*keys, parent.alias("bucket")).agg(F.sum("weight").alias("weight"))
 
     places = {name: (total - 1) * fraction for name, fraction in fractions.items()}
     targets = [

@@ -131,12 +131,11 @@ def of_type(readings: DataFrame, sensor: SensorType) -> DataFrame:
 def measure_columns(sensors: Sequence[SensorType] = SENSORS) -> list[Column]:
     """A column for every measure of ``sensors``, null where a reading's type doesn't have it."""
     sensor_type, measures = F.col("sensor_type"), F.col("measures")
-    return [
-        switch(
-            sensor_type, {s.name: measures[s.measures.index(name)] for s in sensors if name in s.measures}
-        ).alias(name)
-        for name in all_measures(sensors)
-    ]
+
+    def places(name: str) -> dict[str, Column]:
+        return {sensor.name: measures[sensor.measures.index(name)] for sensor in sensors if name in sensor.measures}
+
+    return [switch(sensor_type, places(name)).alias(name) for name in all_measures(sensors)]
 
 
 def union_by_type(tables: Mapping[SensorType, DataFrame]) -> DataFrame:

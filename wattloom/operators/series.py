@@ -142,8 +142,8 @@ def with_nearest(series: DataFrame, keys: Sequence[str], value: Column, slice_le
     carried = (
         rows.groupBy(*keys, SLICE)
         .agg(F.max("_known").alias("before"), F.min("_known").alias("after"))
-        .select(*keys, SLICE, F.max("before").over(_earlier(forwards)).alias("before"),
-                F.min("after").over(_earlier(backwards)).alias("after"))
+        .withColumn("before", F.max("before").over(_earlier(forwards)))
+        .withColumn("after", F.min("after").over(_earlier(backwards)))
     )
     nearest = {
         "before": F.coalesce(F.max("_known").over(_earlier(_inside(keys))), "before"),
@@ -185,9 +185,8 @@ def with_session(rows: DataFrame, keys: Sequence[str], longest_gap: int) -> Data
     slices = rows.groupBy(*keys, SLICE).agg(F.min(TIME).alias("first_at"), F.max(TIME).alias("last_at"))
     carries_on = micros_between(F.lag("last_at").over(order), "first_at") <= longest_gap
     starts = slices.withColumn("start", F.when(carries_on, F.lit(None)).otherwise(F.col("first_at")))
-    return rows.join(
-        starts.select(*keys, SLICE, F.max("start").over(order).alias("started_at")), [*keys, SLICE]
-    ).drop(SLICE)
+    sessions = starts.select(*keys, SLICE, F.max("start").over(order).alias("started_at"))
+    return rows.join(sessions, [*keys, SLICE]).drop(SLICE)
 
 
 def with_trailing_stats(series: DataFrame, keys: Sequence[str], length: int) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ def onboard_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = Dataset(spark, data_dir).queue_messages().where(might_be_tagged(F.col("body"), WATER))
     Warehouse.at(spark, root, schemas.QUEUE_MESSAGES).commit(judge_queue(candidates).where(is_water))
     extended = Warehouse.at(spark, root, schemas.QUEUE_MESSAGES, sensors=(*SENSORS, WATER))
-    ingest.replay_held(extended, replace(ingest.QUEUE, identity="receipt_id"))
+    ingest.replay_held(extended, ingest.QUEUE.row_by_row())
     return extended.destinations[WATER.name].read()
 
 

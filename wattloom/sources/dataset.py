@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from wattloom.folders import Folder
 from wattloom.operators.records import is_known
 from wattloom.sensors import SENSORS, SensorType
+from wattloom.sinks import AppendTable
 from wattloom.sources import schemas
 from wattloom.sources.queue import stream_messages
 
@@ -24,7 +26,10 @@ _PARSE_SPLIT = 256 << 10
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables ``<name>.parquet`` below ``path``, each a file or a folder of files."""
+    """The tables ``<name>.parquet`` below ``path``, each a file or a folder of files.
+
+    ``path`` may also be a warehouse that ingestion has filled; its tables are then the stored readings.
+    """
 
     spark: SparkSession
     path: str
@@ -49,6 +54,8 @@ class Dataset:
         return self._feed("bulk_batches", schemas.BULK_BATCHES)
 
     def readings(self, sensor: SensorType) -> DataFrame:
+        if self._is_warehouse:
+            return AppendTable(self.spark, f"{self.path}/{sensor.name}", sensor.schema).read()
         return self._read(f"{sensor.name}_readings", sensor.schema)
 
     def stored(self, sensors: Sequence[SensorType] = SENSORS) -> dict[SensorType, DataFrame]:
@@ -59,6 +66,10 @@ class Dataset:
         routes = self._read("sensor_routes", schemas.SENSOR_ROUTES)
         return dict(routes.where(is_known(F.col("sensor_type"), sensors) & (F.col("table_name") != "")).collect())
 
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        return (Folder(self.spark, self.path) / "ledger").exists()
+
     def _location(self, name: str) -> str:
         return f"{str(self.path).rstrip('/')}/{name}.parquet"
 
