@@ -59,11 +59,8 @@ def test_distinct_count_estimates(data):
 
 
 def test_quantile_estimates(data):
-    values = dict(
-        connect(data.path).sql(
-            "SELECT building_id, list(total_w) FROM gems_readings WHERE isfinite(total_w) GROUP BY 1"
-        ).fetchall()
-    )
+    statement = "SELECT building_id, list(total_w) FROM gems_readings WHERE isfinite(total_w) GROUP BY 1"
+    values = dict(connect(data.path).sql(statement).fetchall())
     found = rows_of(analysis.approx_power_quantiles(data.spark, data.path))
     assert {row[:2] for row in found} == {(building, len(own)) for building, own in values.items()}
     for building, _, *estimates in found:
@@ -208,9 +205,8 @@ def test_the_forecast_beats_the_mean_of_the_hour_and_ignores_the_future(sample):
     power = samples_of(sample, "gems_readings", "total_w")
     loads = power.groupby([*POINT, power.time.dt.floor("h")]).value.mean().reset_index()
     past = loads[loads.time < start]
-    usual, overall = past.groupby(
-        [*POINT, past.time.dt.hour]
-    ).value.mean(), past.groupby(POINT).value.agg(["mean", "size"])
+    usual = past.groupby([*POINT, past.time.dt.hour]).value.mean()
+    overall = past.groupby(POINT).value.agg(["mean", "size"])
 
     found = forecast.forecast_load(gems, start)
     rows = rows_of(found)
@@ -289,9 +285,8 @@ def test_anomalies_are_broken_relations_not_just_extreme_values(spark, rows_per_
 
 def test_anomalies_are_rare_in_the_sample_data(sample):
     found = analysis.meter_anomaly_scores(sample.spark, sample.path).toPandas()
-    assert 0 < found.is_anomaly.mean() < 0.03 and found.score.notna().mean() > 0.95 and np.isfinite(
-        found.score.dropna()
-    ).all()
+    assert 0 < found.is_anomaly.mean() < 0.03
+    assert found.score.notna().mean() > 0.95 and np.isfinite(found.score.dropna()).all()
 
 
 def test_occupancy_finds_office_hours_and_lights_left_on(spark):
@@ -310,9 +305,8 @@ def test_occupancy_finds_office_hours_and_lights_left_on(spark):
     found = occupancy.occupancy(stored(spark, IAQ, air), stored(spark, GEMS, power))
     office = found.where("building_id = 'B'")
     assert dict(rows_of(office.select("hour_start", "occupied"))) == {at(hours=h): busy[h] for h in hours}
-    assert sorted(
-        rows_of(office.where("avoidable_wh > 3000").select("hour_start"))
-    ) == [(at(hours=h),) for h in lights_left_on]
+    wasteful = office.where("avoidable_wh > 3000").select("hour_start")
+    assert sorted(rows_of(wasteful)) == [(at(hours=h),) for h in lights_left_on]
     assert set(
         rows_of(found.where("building_id <> 'B'").select("building_id", "occupied"))
     ) == {("shed", False), ("solar", None)}

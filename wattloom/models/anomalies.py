@@ -57,7 +57,9 @@ def anomaly_scores(
     if (large := oversized_keys(rows, TYPED_POINT, rows_per_share)) is not None:
         readings = lookup(readings, large, TYPED_POINT, [TIME, *slots], "left")
         shares = F.coalesce(F.ceil(F.col("size") / rows_per_share), shares)
-    shared, kept = readings.withColumn(SALT, salt(TIME, *slots, salts=shares)), [*TYPED_POINT, TIME, "copies"]
+    # Times travel as numbers: Arrow hands them over in the session's zone, but takes them back in UTC only.
+    shared = readings.withColumns({SALT: salt(TIME, *slots, salts=shares), TIME: F.unix_micros(TIME)})
+    kept = [*TYPED_POINT, TIME, "copies"]
 
     def score_share(share: pa.Table) -> pa.Table:
         values = np.column_stack([share[slot].to_numpy() for slot in slots])
@@ -68,10 +70,11 @@ def anomaly_scores(
         scored = share.select(kept).append_column("score", pa.array(scores, from_pandas=True))
         return scored.append_column("suspect", pa.array(suspects))
 
-    schema = readings.select(kept).schema.toNullable().add("score", "double").add("suspect", "integer")
+    schema = shared.select(kept).schema.toNullable().add("score", "double").add("suspect", "integer")
     scored, score = shared.groupBy(*TYPED_POINT, SALT).applyInArrow(score_share, schema), F.col("score")
     names = switch(F.col("sensor_type"), {sensor.name: F.lit(list(WATCHED[sensor])) for sensor in tables})
     verdict = {
+        TIME: F.timestamp_micros(TIME),
         "suspect_measure": F.when(score > 0, F.get(names, "suspect")),
         "is_anomaly": F.coalesce(score > threshold, F.lit(False)),
     }
