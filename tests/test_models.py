@@ -307,6 +307,5 @@ def test_occupancy_finds_office_hours_and_lights_left_on(spark):
     assert dict(rows_of(office.select("hour_start", "occupied"))) == {at(hours=h): busy[h] for h in hours}
     wasteful = office.where("avoidable_wh > 3000").select("hour_start")
     assert sorted(rows_of(wasteful)) == [(at(hours=h),) for h in lights_left_on]
-    assert set(
-        rows_of(found.where("building_id <> 'B'").select("building_id", "occupied"))
-    ) == {("shed", False), ("solar", None)}
+    others = found.where("building_id <> 'B'").select("building_id", "occupied")
+    assert set(rows_of(others)) == {("shed", False), ("solar", None)}

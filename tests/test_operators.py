@@ -234,6 +234,5 @@ def test_a_salted_lookup_is_a_plain_join(spark, rows, how, only_crowded):
 
 def test_only_crowded_keys_are_cut_into_shares(rows):
     shares = deal_out(rows, KEYS, ["recorded_at"], crowded_keys(key_sizes(rows, KEYS), rows_per_share=100))
-    assert dict(
-        rows_of(shares.groupBy("key").agg(F.count_distinct(SALT)))
-    ) == {"dense": 4, "mixed": 2, "sparse": 1, "pair": 1, "one": 1}
+    share_counts = dict(rows_of(shares.groupBy("key").agg(F.count_distinct(SALT))))
+    assert share_counts == {"dense": 4, "mixed": 2, "sparse": 1, "pair": 1, "one": 1}
