@@ -22,6 +22,10 @@ class Folder:
         child._location = self._hadoop_path(child.path)
         return child
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
