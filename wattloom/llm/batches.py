@@ -28,7 +28,8 @@ def plain_text(column: str) -> Column:
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings end to end, and the offsets between which each lies."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
