@@ -9,7 +9,9 @@ from html.parser import HTMLParser
 
 # Groups of HTML elements, by how they take part in a page's text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote dl ol p pre ul".split())
 _PARAGRAPHS = _HEADINGS | frozenset("caption dt figcaption p pre summary".split())
@@ -19,7 +21,14 @@ _CONTAINERS = frozenset(
     " table tbody td tfoot th thead tr".split()
 )
 _BLOCKS = _PROSE | _PARAGRAPHS | _FURNITURE | _CONTAINERS
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words with which sites name their furniture in classes, ids and ARIA roles.
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
@@ -175,7 +184,8 @@ class _Builder(HTMLParser):
         run, text = self._run, " ".join("".join(self._parts).split())
         self._run, self._parts = Node("", self._node), []
         if text:
-            run.text, run.chars, run.link_chars, run.parent = text, len(text), min(run.link_chars, len(text)), self._node
+            run.text, run.parent = text, self._node
+            run.chars, run.link_chars = len(text), min(run.link_chars, len(text))
             _attach(run, own_tags=0)
 
     def _end_block(self) -> None:

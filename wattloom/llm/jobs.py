@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm import extraction, language, packing, simhash, token_store
+from wattloom.llm import cap_filters, extraction, language, mixing, packing, sharding, simhash, token_store, toxicity
 from wattloom.llm.tokens import tokenizer_path
 from wattloom.session import scratch_path
 
@@ -49,6 +49,42 @@ def pieces_of(documents: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of equal bytes, cut by language, source and length."""
+    documents = table(spark, data_dir, "documents")
+    documents = documents.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    placed = sharding.assign_shards(documents, ["lang", "source", "n_chars"], shards=40, keep=["text_crc32"])
+    # Shards follow the bytes, so there is no place that a document would keep if one were added.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four fifths of them."""
+    scored = toxicity.score_toxicity(table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return toxicity.fit_toxicity(table(spark, data_dir, "documents"), labels)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to near duplicates with its label, and the least one that it reaches."""
+    return cap_filters.near_duplicates(table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    return mix_of(table(spark, data_dir, "documents")).taken()
+
+
+def mix_of(documents: DataFrame) -> mixing.Mix:
+    return mixing.mix_sources(documents, mixing.repeating_weights(5, 2, 1), budget=1.0, max_epochs=3)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned from three quarters of them."""
     documents = table(spark, data_dir, "documents")

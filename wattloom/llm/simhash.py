@@ -97,8 +97,8 @@ def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame
 
     def signatures(bit: int, partners: Column) -> DataFrame:
         """Wildcard -1 stands for the segment itself, which a block emits once for each of its ``partners``."""
-        has_bit = lambda position: F.call_function("getbit", value, position) == bit
-        variants = blocks.select("*", F.explode(F.filter(F.sequence(F.lit(0), last_bit), has_bit)).alias("wildcard"))
+        positions = F.filter(F.sequence(F.lit(0), last_bit), lambda position: F.getbit(value, position) == bit)
+        variants = blocks.select("*", F.explode(positions).alias("wildcard"))
         cleared = value.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), "wildcard")))
         variants = variants.select(segment, "wildcard", cleared.alias("value"), F.lit(0).alias("partner"), members)
         shared = blocks.where((F.size(members) > 1) | (F.col("blocks") > 1))
