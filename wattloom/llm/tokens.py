@@ -17,7 +17,7 @@ from wattloom.llm.batches import WordMemo, offsets_of, raw_bytes, strings_betwee
 _RUN_BYTES = 8 << 20
 _BYTES_PER_CALL = 32 << 10
 # Joined in every order of three, these show whether a tokenizer ever reaches across a cut between words.
-_PROBE_PARTS = ["the", "Été", "12", " ", "\n", ".", ",", "'s", " ", "́", "字"]
+_PROBE_PARTS = ["the", "Été", "12", " ", "\n", ".", ",", "'s", "\u00a0", "\u0301", "字"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
