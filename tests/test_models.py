@@ -127,14 +127,15 @@ def test_clipped_baseline(data):
     assert_same_rows(baselines.clipped_baseline(data.readings(GEMS)), expected)
 
 
-@pytest.mark.parametrize("samples_per_task", [10, 60, 1000])
-def test_long_series_are_clipped_to_the_same_result(spark, samples_per_task):
+@pytest.mark.parametrize("samples_per_task, tail", [(10, 512), (60, 1), (1000, 3), (1000, 512)])
+def test_long_series_are_clipped_to_the_same_result(spark, samples_per_task, tail):
     series = {
         "tail": [float(n % 7) for n in range(80)] + [10.0**n for n in range(2, 6)] + [-500.0],
         "on the limit": [0.0] * 90 + [1.0] * 10,
         "constant": [0.1] * 40,
         "far from zero": [1e9 + n % 3 for n in range(50)] + [1e15],
         "short": [1.0] * 29,
+        "long": [n * 37 % 101 + 2000 / (1 + n % 499) ** 2 for n in range(3000)],
     }
     gems = stored(
         spark,
@@ -142,7 +143,7 @@ def test_long_series_are_clipped_to_the_same_result(spark, samples_per_task):
         ((name, at(hours=n), {"total_w": v}) for name, values in series.items() for n, v in enumerate(values)),
     )
     expected = [("B", name, *clipped(values)) for name, values in series.items() if len(values) >= 30]
-    assert_same_rows(baselines.clipped_baseline(gems, samples_per_task=samples_per_task), expected)
+    assert_same_rows(baselines.clipped_baseline(gems, samples_per_task=samples_per_task, tail=tail), expected)
 
 
 def segments(days):
@@ -283,6 +284,18 @@ def test_anomalies_are_broken_relations_not_just_extreme_values(spark, rows_per_
     assert 0.5 < found.agg(F.median("score")).first()[0] < 1.2
 
 
+def test_anomaly_scores_depend_neither_on_repeats_nor_on_the_size_of_shares(spark):
+    chance = random.Random(7)
+    rows = [("P", at(minutes=n), {"instant_flow": chance.random(), "temp": chance.gauss(9, 2)}) for n in range(100)]
+    once = stored(spark, GAS, [*rows, ("P", at(days=1), {"instant_flow": 0.5, "temp": 60.0})])
+    repeated = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+
+    expected = anomalies.anomaly_scores({GAS: once}).drop("copies")
+    found = anomalies.anomaly_scores({GAS: repeated}, rows_per_share=100)
+    assert rows_of(found.agg(F.min("copies"), F.count("score"), F.count_if("is_anomaly"))) == [(50, 101, 1)]
+    assert_same_rows(found.drop("copies"), expected)
+
+
 def test_anomalies_are_rare_in_the_sample_data(sample):
     found = analysis.meter_anomaly_scores(sample.spark, sample.path).toPandas()
     assert 0 < found.is_anomaly.mean() < 0.03

@@ -14,7 +14,7 @@ from wattloom.functions.times import DAY, HOUR, MINUTE
 from wattloom.operators import series
 from wattloom.operators.as_of import as_of_join
 from wattloom.operators.components import connected_components
-from wattloom.operators.neighbours import nearest_neighbours
+from wattloom.operators.neighbours import _tiled, nearest_neighbours
 from wattloom.operators.percentiles import exact_percentiles
 from wattloom.operators.skew import SALT, crowded_keys, deal_out, key_sizes, lookup
 
@@ -205,7 +205,7 @@ def test_nearest_neighbours_reach_their_recall_despite_a_crowd_of_equal_vectors(
     vectors[:1300] = vectors[0]
     items = table(spark, enumerate(vectors.tolist()), "id int, vector array<double>").repartition(4)
     ids, places, peers, distances = map(
-        np.array, zip(*sorted(rows_of(nearest_neighbours(items, 5, visitors_per_task=200))))
+        np.array, zip(*sorted(rows_of(nearest_neighbours(items, 5, vectors_per_task=200))))
     )
 
     assert (ids == np.repeat(np.arange(4000), 5)).all() and (places == np.tile(np.arange(1, 6), 4000)).all()
@@ -216,6 +216,30 @@ def test_nearest_neighbours_reach_their_recall_despite_a_crowd_of_equal_vectors(
     assert (distances <= fifth[ids] * (1 + 1e-9))[5 * 1300 :].mean() >= 0.93
 
 
+def test_a_cell_full_of_near_equal_vectors_is_searched_in_bounded_tiles(spark):
+    chance = np.random.default_rng(4)
+    vectors = np.vstack([chance.normal(scale=1e-4, size=(900, 8)), chance.normal(size=(300, 8))])
+    items = table(spark, enumerate(vectors.tolist()), "id int, vector array<double>")
+    found = np.array(rows_of(nearest_neighbours(items, 3, vectors_per_task=150, max_cells=6).select("id", "distance")))
+    third = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[3] for vector in vectors])
+    assert len(found) == 3600 and (found[:, 1] <= third[found[:, 0].astype(int)] * (1 + 1e-9)).mean() >= 0.9
+
+    one_cell = items.select(F.col("id").alias("key"), "vector", F.lit(0).alias("probe"), F.lit(0).alias("cell"))
+    sizes = _tiled(one_cell, 150).groupBy("row", "column", "is_visitor").count()
+    assert sizes.count() == 2 * 8 * 8 and sizes.agg(F.max("count")).first()[0] < 200
+
+
+def test_slices_shrink_to_fit_one_very_hot_point(spark):
+    burst = [("hot", at(seconds=n), float(n // 7 % 3)) for n in range(3000)]
+    rows = table(spark, [*burst, ("hot", at(days=3), 0.0), ("calm", at(), 1.0)], SERIES)
+    length = series.fitting_slice(rows, KEYS, rows_per_slice=200)
+    assert 100 * 10**6 < length <= 200 * 10**6 and series.fitting_slice(rows, KEYS) == DAY
+
+    steps = series.with_neighbours(rows, KEYS, {"last": ("value", -1)}, F.col("last") != F.col("value"), length)
+    expected = [(*row, before[2]) for before, row in zip(burst, burst[1:]) if row[2] != before[2]]
+    assert_same_rows(steps, [*expected, ("hot", at(days=3), 0.0, burst[-1][2])])
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_nearest_neighbours_of_few_vectors_are_all_the_others(spark, size):
     items = table(spark, ((n, [float(n), 0.0]) for n in range(size)), "id int, vector array<double>")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import finite, switch
 from wattloom.operators.records import union_by_type
-from wattloom.operators.skew import ROWS_PER_SHARE, SALT, lookup, oversized_keys, salt
+from wattloom.operators.skew import SALT, in_bounded_shares, key_sizes
 from wattloom.sensors import GAS, GEMS, HEAT, READING_KEY, TIME, TYPED_POINT, SensorType
+from wattloom.session import materialize
 
 # The momentary measures of each kind of meter. Counters only grow, so they have no normal level.
 WATCHED = {
@@ -31,7 +32,7 @@ def anomaly_scores(
     tables: Mapping[SensorType, DataFrame],
     threshold: float = 3,
     min_readings: int = 20,
-    rows_per_share: int = ROWS_PER_SHARE,
+    rows_per_share: int = 20_000,
 ) -> DataFrame:
     """Every distinct reading with its number of ``copies``, its ``score``, ``suspect_measure`` and ``is_anomaly``.
 
@@ -39,10 +40,10 @@ def anomaly_scores(
     without current stands out even if both values are common. The model is fitted twice, the
     second time without what the first found anomalous. The score is the Mahalanobis distance per
     measure present: about 1 for an ordinary reading. The suspect is the measure that the others
-    predict worst. Both are null for a meter with fewer than ``min_readings`` readings.
+    predict worst. Both are null for a meter with fewer than ``min_readings`` distinct readings.
 
-    A meter with more than ``rows_per_share`` readings is dealt out at random. Each share is so large
-    a sample that it learns the same model for itself, and no task has to hold the whole meter.
+    A meter has one model, derived from the summed moments of all its distinct readings. Tasks see
+    them in shares of about ``rows_per_share``, whose size has no bearing on the scores.
     """
     slots = [f"x{index}" for index in range(max(len(WATCHED[sensor]) for sensor in tables))]
     rows = union_by_type(
@@ -53,46 +54,89 @@ def anomaly_scores(
             for sensor, readings in tables.items()
         }
     )
-    readings, shares = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), F.lit(1)
-    if (large := oversized_keys(rows, TYPED_POINT, rows_per_share)) is not None:
-        readings = lookup(readings, large, TYPED_POINT, [TIME, *slots], "left")
-        shares = F.coalesce(F.ceil(F.col("size") / rows_per_share), shares)
-    # Times travel as numbers: Arrow hands them over in the session's zone, but takes them back in UTC only.
-    shared = readings.withColumns({SALT: salt(TIME, *slots, salts=shares), TIME: F.unix_micros(TIME)})
-    kept = [*TYPED_POINT, TIME, "copies"]
-
-    def score_share(share: pa.Table) -> pa.Table:
-        values = np.column_stack([share[slot].to_numpy() for slot in slots])
-        scores, suspects = np.full(len(values), math.nan), np.zeros(len(values), np.int32)
-        if len(values) >= min_readings:
-            scores, suspects = _scores(values, values)
-            scores, suspects = _scores(values[scores <= threshold], values)
-        scored = share.select(kept).append_column("score", pa.array(scores, from_pandas=True))
-        return scored.append_column("suspect", pa.array(suspects))
-
-    schema = shared.select(kept).schema.toNullable().add("score", "double").add("suspect", "integer")
-    scored, score = shared.groupBy(*TYPED_POINT, SALT).applyInArrow(score_share, schema), F.col("score")
+    readings = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    members = F.collect_list(F.struct(TIME, "copies", F.array(*slots).alias("values")))
+    shares = in_bounded_shares(readings, TYPED_POINT, [TIME, *slots], key_sizes(rows, TYPED_POINT), rows_per_share)
+    shares = materialize(shares.groupBy(*TYPED_POINT, SALT).agg(members.alias("members")), "meter-shares")
+
+    @F.arrow_udf("array<double>")
+    def moments_of(values: pa.Array) -> pa.Array:
+        return _lists([_moments(share) for share in _matrices(values, len(slots))], pa.float64())
+
+    @F.arrow_udf("array<double>")
+    def trimmed_moments_of(values: pa.Array, moments: pa.Array) -> pa.Array:
+        pairs = zip(_matrices(values, len(slots)), _unpacked(moments, len(slots)))
+        return _lists([_moments(share[_scores(model, share)[0] <= threshold]) for share, model in pairs], pa.float64())
+
+    @F.arrow_udf("score array<double>, suspect array<int>")
+    def verdicts_on(values: pa.Array, moments: pa.Array) -> pa.Array:
+        scores, suspects = zip(*map(_scores, _unpacked(moments, len(slots)), _matrices(values, len(slots))))
+        columns = [_lists(scores, pa.float64()), _lists(suspects, pa.int32())]
+        return pa.StructArray.from_arrays(columns, ["score", "suspect"])
+
+    first_fit = _with_meter_moments(shares, shares, moments_of("members.values"))
+    second_fit = _with_meter_moments(shares, first_fit, trimmed_moments_of("members.values", "moments"))
+    judged = second_fit.withColumn("verdicts", verdicts_on("members.values", "moments"))
+    each = F.arrays_zip(f"members.{TIME}", "members.copies", "verdicts.score", "verdicts.suspect")
+    scored = judged.select(*TYPED_POINT, "readings", F.inline(each).alias(TIME, "copies", "score", "suspect"))
+
+    score = F.when(F.col("readings") >= min_readings, finite("score"))
     names = switch(F.col("sensor_type"), {sensor.name: F.lit(list(WATCHED[sensor])) for sensor in tables})
-    verdict = {
-        TIME: F.timestamp_micros(TIME),
-        "suspect_measure": F.when(score > 0, F.get(names, "suspect")),
-        "is_anomaly": F.coalesce(score > threshold, F.lit(False)),
-    }
-    return scored.withColumns(verdict).drop("suspect")
+    return scored.select(
+        *TYPED_POINT,
+        TIME,
+        "copies",
+        score.alias("score"),
+        F.when(score > 0, F.get(names, "suspect")).alias("suspect_measure"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
+    )
+
+
+def _with_meter_moments(shares: DataFrame, source: DataFrame, moments: Column) -> DataFrame:
+    """Add to ``shares`` their meter's number of ``readings``, and the ``moments`` summed over ``source``."""
+    parts = source.select(*TYPED_POINT, SALT, F.size("members").alias("readings"), moments.alias("moments"))
+    meters = parts.groupBy(*TYPED_POINT).agg(
+        F.collect_list(SALT).alias(SALT),
+        F.sum("readings").alias("readings"),
+        F.sort_array(F.collect_list("moments")).alias("moments"),
+    )
+    first, others = F.col("moments")[0], F.slice("moments", 2, F.size("moments"))
+    total = F.aggregate(others, first, lambda so_far, more: F.zip_with(so_far, more, lambda one, other: one + other))
+    return shares.join(meters.withColumn("moments", total).withColumn(SALT, F.explode(SALT)), [*TYPED_POINT, SALT])
+
+
+def _matrices(shares: pa.Array, measures: int) -> Iterator[np.ndarray]:
+    """Each share's readings as rows, with NaN for a missing measure."""
+    for share in shares:
+        yield share.values.flatten().to_numpy(zero_copy_only=False).reshape(-1, measures)
+
+
+def _unpacked(moments: pa.Array, measures: int) -> np.ndarray:
+    return moments.flatten().to_numpy().reshape(-1, 3, measures, measures)
+
+
+def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    return pa.array([array.ravel() for array in arrays], pa.list_(kind))
+
+
+def _moments(values: np.ndarray) -> np.ndarray:
+    """For each two measures, over the readings that have both: their number, the first's sum, and the products' sum."""
+    known = np.isfinite(values)
+    filled, known = np.where(known, values, 0), known.astype(float)
+    return np.stack([known.T @ known, filled.T @ known, filled.T @ filled])
 
 
-def _scores(training: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _scores(moments: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The score and the index of the suspect measure for each row of ``values``; NaN marks a missing measure."""
-    known = np.isfinite(training)
-    counts = np.maximum(known.sum(axis=0), 1)
-    mean = np.where(known, training, 0).sum(axis=0) / counts
-    offsets = np.where(known, training - mean, 0)
-    spread = np.maximum(np.sqrt((offsets**2).sum(axis=0) / counts), _LEAST_SPREAD * np.maximum(np.abs(mean), 1))
-    correlation = (offsets / spread).T @ (offsets / spread) / np.maximum(known.T.astype(float) @ known, 1)
+    counts, sums, products = moments
+    mean = sums.diagonal() / np.maximum(counts.diagonal(), 1)
+    covariance = (products - sums * mean - (sums * mean).T + counts * np.outer(mean, mean)) / np.maximum(counts, 1)
+    spread = np.maximum(np.sqrt(np.abs(covariance.diagonal())), _LEAST_SPREAD * np.maximum(np.abs(mean), 1))
+    correlation = np.nan_to_num(covariance / np.outer(spread, spread), posinf=0, neginf=0)
     np.fill_diagonal(correlation, 1)
 
     # Rows that lack the same measures share one inverse, in which those measures stand apart and at zero.
-    present = np.isfinite(values) & known.any(axis=0)
+    present = np.isfinite(values) & (counts.diagonal() > 0)
     _, firsts, pattern = np.unique(present @ (1 << np.arange(len(mean))), return_index=True, return_inverse=True)
     both_present = present[firsts, :, None] & present[firsts, None, :]
     variances, axes = np.linalg.eigh(np.where(both_present, correlation, np.eye(len(mean))))

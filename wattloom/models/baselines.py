@@ -2,91 +2,103 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.demand import power_samples
 from wattloom.functions.times import utc_day
-from wattloom.operators.skew import lookup, oversized_keys
+from wattloom.operators.skew import SALT, in_bounded_shares, key_sizes
 from wattloom.sensors import POINT, TIME
 from wattloom.session import materialize
 
 # Keeps rounding noise from deciding a comparison that is a tie in exact arithmetic.
 _TIE = 1e-12
-_BASELINE = "samples long, kept long, rounds int, mean_w double, stddev_w double"
+_SUMMARY = "tails array<double>, count long, mean double, squares double, least double, greatest double"
+_PROGRESS = "kept long, rounds int, mean_w double, stddev_w double, least double, greatest double, is_final boolean"
 
 
 def clipped_baseline(
-    gems: DataFrame, sigmas: float = 3, min_samples: int = 30, samples_per_task: int = 250_000
+    gems: DataFrame, sigmas: float = 3, min_samples: int = 30, samples_per_task: int = 250_000, tail: int = 512
 ) -> DataFrame:
     """Each meter's mean power and spread after discarding outliers again and again until none is left.
 
-    A meter with up to ``samples_per_task`` samples is finished inside one task. Longer series are
-    never brought together: they are clipped by repeated distributed aggregation, to the same result.
+    What survives is always a range of values. So each share of about ``samples_per_task`` samples
+    reports only its ``tail`` least and greatest values, and the moments of those in between. That is
+    enough to clip exactly until the range cuts into a share's middle; then the shares report anew.
+    Neither size has any bearing on the result.
     """
     if sigmas < 1:
         raise ValueError("a limit below one standard deviation could discard every sample")
     limit = sigmas * (1 + _TIE)
 
-    def clip(values: np.ndarray) -> tuple[int, int, int, float, float]:
-        kept, passes = values, 0
-        while True:
-            mean, spread = kept.mean(), kept.std()
-            inside = kept[np.abs(kept - mean) <= limit * spread]
-            if len(inside) == len(kept):
-                return len(values), len(kept), passes, mean, spread
-            kept, passes = inside, passes + 1
-
-    @F.pandas_udf(_BASELINE)
-    def clip_each(series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(
-            [clip(values) for values in series], columns=["samples", "kept", "rounds", "mean_w", "stddev_w"]
-        )
-
-    def clip_in_tasks(power: DataFrame) -> DataFrame:
-        gathered = power.groupBy(*POINT).agg(F.collect_list("value").alias("values"))
-        return gathered.select(*POINT, F.inline(F.array(clip_each("values"))))
-
-    power, long_series = power_samples(gems), oversized_keys(gems, POINT, samples_per_task)
-    if long_series is None:
-        baselines = clip_in_tasks(power)
-    else:
-        short, long = (lookup(power, long_series, POINT, [TIME], how) for how in ("left_anti", "left_semi"))
-        baselines = clip_in_tasks(short).unionByName(_clip_by_aggregation(long, limit))
-    return baselines.where(F.col("samples") >= min_samples)
-
-
-def _clip_by_aggregation(power: DataFrame, limit: float) -> DataFrame:
-    """What survives clipping is always a range of values, so a pass only has to narrow that range."""
-    value, low, high, mean, spread = map(F.col, ("value", "low", "high", "mean_w", "stddev_w"))
-    has_outliers = (low < high) & (F.greatest(mean - low, high - mean) > limit * spread)
-    power = materialize(power, "long-series")
-    # Moments are taken about the median, so that a small spread on a high level keeps its digits.
-    centres = power.groupBy(*POINT).agg(F.count("*").alias("samples"), F.percentile_approx(value, 0.5).alias("centre"))
-    kept, finished = lookup(power, centres, POINT, [TIME]), []
-    for passes in count():
-        moments = kept.groupBy(*POINT, "samples", "centre").agg(
-            F.count("*").alias("kept"),
-            F.lit(passes).alias("rounds"),
-            (F.avg(value - F.col("centre")) + F.col("centre")).alias("mean_w"),
-            F.stddev_pop(value - F.col("centre")).alias("stddev_w"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        moments = materialize(moments, "moments")
-        finished.append(moments.where(~has_outliers).drop("centre", "low", "high"))
-        unfinished = moments.where(has_outliers)
+    @F.arrow_udf(_SUMMARY)
+    def summarise(shares: pa.Array) -> pa.Array:
+        return pa.array([_summary(share.values.to_numpy(), tail) for share in shares])
+
+    @F.arrow_udf(_PROGRESS)
+    def clip(meters: pa.Array) -> pa.Array:
+        return pa.array([_clip(summaries, limit) for summaries in meters.to_pylist()])
+
+    shares = in_bounded_shares(power_samples(gems), POINT, [TIME], key_sizes(gems, POINT), samples_per_task)
+    shares = shares.groupBy(*POINT, SALT).agg(F.sort_array(F.collect_list("value")).alias("values"))
+    shares, finished = shares.withColumns({"samples": F.size("values"), "rounds": F.lit(0)}), []
+    while True:
+        shares = materialize(shares, "power-shares")
+        meters = shares.withColumn("summary", summarise("values")).groupBy(*POINT, "rounds")
+        gathered = (F.sort_array(F.collect_list(name)).alias(name) for name in (SALT, "summary"))
+        meters = meters.agg(F.sum("samples").alias("samples"), *gathered).where(F.col("samples") >= min_samples)
+        progress = F.inline(F.array(clip("summary")))
+        meters = meters.select(*POINT, SALT, "samples", F.col("rounds").alias("earlier"), progress)
+        meters = materialize(meters.withColumn("rounds", F.col("earlier") + F.col("rounds")), "clipped")
+        finished.append(meters.where("is_final").select(*POINT, "samples", "kept", "rounds", "mean_w", "stddev_w"))
+        unfinished = meters.where("NOT is_final").withColumn(SALT, F.explode(SALT)).drop("samples")
         if unfinished.isEmpty():
-            break
-        kept = lookup(power, unfinished, POINT, [TIME]).where(
-            value.between(low, high) & (F.abs(value - mean) <= limit * spread)
-        )
-    return reduce(DataFrame.union, finished)
+            return reduce(DataFrame.union, finished)
+        least, greatest, mean, spread = map(F.col, ("least", "greatest", "mean_w", "stddev_w"))
+        kept = F.filter("values", lambda v: v.between(least, greatest) & (F.abs(v - mean) <= limit * spread))
+        shares = shares.drop("rounds").join(unfinished, [*POINT, SALT])
+        shares = shares.select(*POINT, SALT, kept.alias("values"), "samples", "rounds")
+
+
+def _summary(values: np.ndarray, tail: int) -> dict:
+    """Sorted ``values`` as their two tails, and the moments and extremes of the rest."""
+    middle = values[tail : max(tail, len(values) - tail)]
+    mean = middle.mean() if len(middle) else 0.0
+    return {
+        "tails": np.concatenate([values[:tail], values[tail + len(middle) :]]),
+        "count": len(middle),
+        "mean": mean,
+        "squares": ((middle - mean) ** 2).sum(),
+        "least": middle.min(initial=math.inf),
+        "greatest": middle.max(initial=-math.inf),
+    }
+
+
+def _clip(summaries: Sequence[dict], limit: float) -> dict:
+    """Clip until nothing is discarded, or until a round reaches beyond the tails and has to be left to the shares."""
+    tails = np.concatenate([summary["tails"] for summary in summaries])
+    counts, means, squares, lows, highs = (
+        np.array([summary[name] for summary in summaries]) for name in ("count", "mean", "squares", "least", "greatest")
+    )
+    rounds = 0
+    while True:
+        kept = len(tails) + counts.sum()
+        mean = (tails.sum() + counts @ means) / kept
+        spread = math.sqrt((((tails - mean) ** 2).sum() + squares.sum() + counts @ (means - mean) ** 2) / kept)
+        least, greatest = tails.min(initial=lows.min()), tails.max(initial=highs.max())
+        is_final = not (least < greatest and max(mean - least, greatest - mean) > limit * spread)
+        rounds += not is_final
+        if is_final or max(mean - lows.min(), highs.max() - mean) > limit * spread:
+            figures = {"kept": kept, "rounds": np.int32(rounds), "mean_w": mean, "stddev_w": spread}
+            return figures | {"least": least, "greatest": greatest, "is_final": is_final}
+        tails = tails[np.abs(tails - mean) <= limit * spread]
 
 
 def level_shifts(gems: DataFrame, min_daily_samples: int = 12, min_days: int = 3) -> DataFrame:

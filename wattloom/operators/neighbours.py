@@ -7,27 +7,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import SALT, salt, top_per_key
-from wattloom.session import materialize_counted
+from wattloom.operators.skew import salt, top_per_key
+from wattloom.session import materialize, materialize_counted
 
-# These two bound what is collected and broadcast, whatever the number of vectors.
-_MOST_CELLS = 65_536
-_TRIAL_QUERIES = 200
 _VECTORS_PER_CELL = 64
 _DISTANCES_AT_ONCE = 4_000_000
 
 
 def nearest_neighbours(
-    items: DataFrame, count: int, recall: float = 0.97, visitors_per_task: int = 20_000
+    items: DataFrame,
+    count: int,
+    recall: float = 0.97,
+    vectors_per_task: int = 20_000,
+    max_cells: int = 65_536,
+    trial_queries: int = 200,
 ) -> DataFrame:
     """For each ``id`` and ``vector`` of ``items``, the ``count`` nearest others: ``place``, ``peer``, ``distance``.
 
     Space is divided into cells around sampled vectors, and each vector is compared only with those
     in the cells nearest to it. How many cells that takes to reach ``recall`` is measured on a trial
     sample. Equal vectors are searched for once, so that no crowd of them can fill a cell.
+
+    ``max_cells`` and ``trial_queries`` bound the two samples, which are all that is collected and
+    broadcast; every vector is indexed and searched for. A cell with more than ``vectors_per_task``
+    residents or visitors is cut into tiles that are all compared.
     """
     # A vector's own item will be among its finds.
     wanted = count + 1
@@ -38,7 +44,8 @@ def nearest_neighbours(
     vectors = distinct.select("key", "vector")
 
     owners = distinct.select(F.col("key").alias("found"), F.explode("ids").alias("peer"))
-    finds = _search(vectors, size, wanted, recall, visitors_per_task).join(owners, "found")
+    visits = _visits(vectors, size, wanted, recall, max_cells, trial_queries)
+    finds = _search(_tiled(visits, vectors_per_task), wanted).join(owners, "found")
     finds = top_per_key(finds, ["key"], ["distance", "peer"], wanted, "_rank").groupBy("key")
     finds = finds.agg(F.array_sort(F.collect_list(F.struct("distance", "peer"))).alias("finds"))
 
@@ -51,20 +58,48 @@ def nearest_neighbours(
     )
 
 
-def _search(vectors: DataFrame, size: int, wanted: int, recall: float, visitors_per_task: int) -> DataFrame:
-    """Candidate rows of ``key``, ``found`` and ``distance``: at least ``wanted`` per vector, if there are that many."""
-    cells = max(1, min(_MOST_CELLS, size // _VECTORS_PER_CELL, int(2 * math.sqrt(size))))
+def _visits(vectors: DataFrame, size: int, wanted: int, recall: float, max_cells: int, trial_queries: int) -> DataFrame:
+    """Each vector once for every ``cell`` that it searches; it resides in that of ``probe`` 0."""
+    cells = max(1, min(max_cells, size // _VECTORS_PER_CELL, int(2 * math.sqrt(size))))
     centres = _sample(vectors, size, cells, seed=1)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     # Every cell holds at least its centre, so this many cells always have enough vectors.
-    probes = cells if cells <= wanted else max(wanted, _probes_needed(vectors, size, centres, wanted, recall))
+    probes = min(cells, wanted)
+    if cells > wanted:
+        trials = _sample(vectors, size, trial_queries, seed=2)
+        probes = max(probes, _probes_needed(vectors, trials, centres, wanted, recall))
 
     @F.pandas_udf("array<int>")
     def nearest_cells(column: pd.Series) -> pd.Series:
         return pd.Series(list(_nearest(np.stack(column), shared.value, probes).astype(np.int32)))
 
+    routed = materialize(vectors.withColumn("cells", nearest_cells("vector")), "routed-vectors")
+    return routed.select("key", "vector", F.posexplode("cells").alias("probe", "cell"))
+
+
+def _tiled(visits: DataFrame, vectors_per_task: int) -> DataFrame:
+    """Deal each cell's visitors into rows and its residents into columns, by their measured numbers."""
+    is_home = F.col("probe") == 0
+    loads = {"rows": F.count("*"), "columns": F.count_if(is_home)}
+    grids = visits.groupBy("cell").agg(*(F.ceil(load / vectors_per_task).alias(name) for name, load in loads.items()))
+    placed = visits.join(F.broadcast(grids.where(F.col("columns") > 0)), "cell")
+
+    def own(side: str) -> Column:
+        return salt("key", F.lit(side), salts=F.col(side))
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(side).cast("int") - 1))
+
+    visitors = placed.select("key", "vector", "cell", own("rows"), every("columns"), F.lit(True))
+    residents = placed.where(is_home).select("key", "vector", "cell", every("rows"), own("columns"), F.lit(False))
+    return visitors.union(residents).toDF("key", "vector", "cell", "row", "column", "is_visitor")
+
+
+def _search(tiled: DataFrame, wanted: int) -> DataFrame:
+    """Candidate rows of ``key``, ``found`` and ``distance``: at least ``wanted`` per vector, if there are that many."""
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        visitors, residents = group[group["is_visitor"]], group[group["probe"] == 0]
+        visitors, residents = group[group["is_visitor"]], group[~group["is_visitor"]]
         if visitors.empty or residents.empty:
             return pd.DataFrame(columns=["key", "found", "distance"])
         queries, members = np.stack(visitors["vector"]), np.stack(residents["vector"])
@@ -77,19 +112,12 @@ def _search(vectors: DataFrame, size: int, wanted: int, recall: float, visitors_
             }
         )
 
-    # The visitors of a cell are dealt out over shares, each of which gets all the cell's residents.
-    shares = math.ceil(size * probes / cells / visitors_per_task) or 1
-    own_share = salt("key", salts=shares)
-    visits = vectors.select("key", "vector", F.posexplode(nearest_cells("vector")).alias("probe", "cell"))
-    attended = F.when(F.col("probe") == 0, F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(own_share))
-    visits = visits.withColumn(SALT, F.explode(attended)).withColumn("is_visitor", F.col(SALT) == own_share)
-    found = visits.groupBy("cell", SALT).applyInPandas(compare, "key binary, found binary, distance double")
+    found = tiled.groupBy("cell", "row", "column").applyInPandas(compare, "key binary, found binary, distance double")
     return top_per_key(found, ["key"], ["distance"], wanted, "_rank").drop("_rank")
 
 
-def _probes_needed(vectors: DataFrame, size: int, centres: np.ndarray, wanted: int, recall: float) -> int:
+def _probes_needed(vectors: DataFrame, trials: np.ndarray, centres: np.ndarray, wanted: int, recall: float) -> int:
     """Find the true neighbours of a few vectors in one scan, and see how far down their lists of cells those lie."""
-    trials = _sample(vectors, size, _TRIAL_QUERIES, seed=2)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = np.empty((0, trials.shape[1]))

@@ -2,8 +2,8 @@
 
 A series is the rows that share their ``keys``, with at most one row per ``recorded_at``. One series
 may hold a large share of a table, so nothing here sorts a whole series in one task. The work is
-done per series and *slice* of time, a day unless ``slice_length`` says otherwise, and only a few
-rows per slice are then brought together to join the slices up.
+done per series and *slice* of time, and only a few rows per slice are then brought together to join
+the slices up. Without a ``slice_length``, the densest series decides it: see ``fitting_slice``.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import finite, is_finite
 from wattloom.functions.times import DAY, hour_start, micros_between, period_number, shifted, utc_day
 from wattloom.operators.records import union_by_type
+from wattloom.operators.skew import ROWS_PER_SHARE, key_sizes
 from wattloom.sensors import POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 SLICE = "_slice"
 # Decay is computed in slices of this many half-lives; after so many slices a weight is zero as a double.
 _HALF_LIVES_PER_SLICE = 24
 _SLICES_TO_FORGET = 46
+_SHORTEST_SLICE = DAY >> 13
 
 
 def samples(readings: DataFrame, measure: str, keys: Sequence[str] = POINT) -> DataFrame:
@@ -50,18 +52,31 @@ def hourly_means(series: DataFrame, keys: Sequence[str] = POINT) -> DataFrame:
     return series.groupBy(*keys, hour_start(TIME).alias("hour_start")).agg(F.avg("value").alias("value"))
 
 
+def fitting_slice(series: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SHARE) -> int:
+    """A day, halved until no series has more than ``rows_per_slice`` rows in a slice, or down to ten seconds."""
+    length = DAY
+    while length > _SHORTEST_SLICE:
+        crowded = key_sizes(_sliced(series, length), [*keys, SLICE], above=rows_per_slice)
+        largest = crowded.agg(F.max("size")).first()[0]
+        if largest is None:
+            break
+        length = max(_SHORTEST_SLICE, length >> ((largest - 1) // rows_per_slice).bit_length())
+    return length
+
+
 def with_neighbours(
     series: DataFrame,
     keys: Sequence[str],
     wanted: Mapping[str, tuple[str, int]],
     keep: Column,
-    slice_length: int = DAY,
+    slice_length: int | None = None,
 ) -> DataFrame:
     """The rows for which ``keep`` holds, with values of nearby rows that ``keep`` can refer to.
 
     ``wanted`` maps each new name to a column and an offset: -1 is the previous row. A row near the
     end of its slice is shuffled a second time to meet its neighbours; of the others only those kept.
     """
+    slice_length = slice_length or fitting_slice(series, keys)
     offsets = [0, *(offset for _, offset in wanted.values())]
     back, ahead = -min(offsets), max(offsets)
     inside, across = _inside(keys), Window.partitionBy(*keys, _seams_or_slice()).orderBy(TIME)
@@ -78,11 +93,12 @@ def with_neighbours(
     return rows.withColumns(mended).where(keep).drop(SLICE, *ends)
 
 
-def with_next(series: DataFrame, keys: Sequence[str], within: int, slice_length: int = DAY) -> DataFrame:
+def with_next(series: DataFrame, keys: Sequence[str], within: int, slice_length: int | None = None) -> DataFrame:
     """Add ``next_at`` and ``next_value``, the following sample, or nulls unless it is at most ``within`` later.
 
     The samples at the start of a slice also appear at the end of the one before, so one sort is enough.
     """
+    slice_length = slice_length or max(within, fitting_slice(series, keys))
     own, reached_from = period_number(TIME, slice_length), period_number(shifted(TIME, -within), slice_length)
     rows, inside = series.withColumn(SLICE, F.explode(F.sequence(reached_from, own))), _inside(keys)
     is_near = micros_between(TIME, F.lead(TIME).over(inside)) <= within
@@ -124,9 +140,10 @@ def daily_rises(counters: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def intervals(times: DataFrame, keys: Sequence[str], slice_length: int = DAY) -> DataFrame:
+def intervals(times: DataFrame, keys: Sequence[str], slice_length: int | None = None) -> DataFrame:
     """The ``interval`` in microseconds that ends at each distinct ``recorded_at`` but the first; times may repeat."""
-    rows = _sliced(times.select(*keys, TIME).where(F.col(TIME).isNotNull()), slice_length)
+    times = times.select(*keys, TIME).where(F.col(TIME).isNotNull())
+    rows = _sliced(times, slice_length or fitting_slice(times, keys))
     inner = rows.distinct().select(*keys, TIME, F.lag(TIME).over(_inside(keys)).alias("start"))
     slices = rows.groupBy(*keys, SLICE).agg(F.min(TIME).alias(TIME), F.max(TIME).alias("last_at"))
     seams = slices.select(*keys, TIME, F.lag("last_at").over(Window.partitionBy(*keys).orderBy(SLICE)))
@@ -134,10 +151,10 @@ def intervals(times: DataFrame, keys: Sequence[str], slice_length: int = DAY) ->
     return steps.select(*keys, TIME, micros_between("start", TIME).alias("interval"))
 
 
-def with_nearest(series: DataFrame, keys: Sequence[str], value: Column, slice_length: int = DAY) -> DataFrame:
+def with_nearest(series: DataFrame, keys: Sequence[str], value: Column, slice_length: int | None = None) -> DataFrame:
     """Add ``before`` and ``after``: the time and value of the nearest rows, however far, where ``value`` isn't null."""
     known = F.when(value.isNotNull(), F.struct(F.col(TIME).alias("time"), value.alias("value")))
-    rows = _sliced(series, slice_length).withColumn("_known", known)
+    rows = _sliced(series, slice_length or fitting_slice(series, keys)).withColumn("_known", known)
     forwards, backwards = (Window.partitionBy(*keys).orderBy(order) for order in (F.asc(SLICE), F.desc(SLICE)))
     carried = (
         rows.groupBy(*keys, SLICE)
@@ -152,7 +169,9 @@ def with_nearest(series: DataFrame, keys: Sequence[str], value: Column, slice_le
     return rows.join(carried, [*keys, SLICE]).withColumns(nearest).drop(SLICE, "_known")
 
 
-def runs(series: DataFrame, keys: Sequence[str], label: Column, keep: Column, slice_length: int = DAY) -> DataFrame:
+def runs(
+    series: DataFrame, keys: Sequence[str], label: Column, keep: Column, slice_length: int | None = None
+) -> DataFrame:
     """The maximal runs of consecutive samples with the same ``label``, as far as ``keep`` holds for them.
 
     A null label continues the current run. A run has its ``label``, ``started_at``, ``ended_at``,
@@ -160,7 +179,7 @@ def runs(series: DataFrame, keys: Sequence[str], label: Column, keep: Column, sl
     """
     times = (F.col(TIME).alias(name) for name in ("started_at", "ended_at"))
     values = (F.col("value").alias(name) for name in ("lowest", "highest"))
-    singles = _sliced(series, slice_length).select(
+    singles = _sliced(series, slice_length or fitting_slice(series, keys)).select(
         *keys, SLICE, label.alias("label"), *times, F.lit(1).alias("samples"), *values, F.lit(False).alias("_apart")
     )
     inside = _inside(keys, "started_at")

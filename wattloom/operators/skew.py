@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import utc_day
 from wattloom.sensors import TIME
-from wattloom.session import materialize_counted
+from wattloom.session import materialize
 
 SALTS = 32
 SALT = "_salt"
 ROWS_PER_SHARE = 200_000
-_MOST_SHARES = 4096
 
 
 def salt(*spread_by: Column | str, salts: Column | int = SALTS) -> Column:
@@ -27,13 +26,7 @@ def key_sizes(rows: DataFrame, keys: Sequence[str], above: int = 0) -> DataFrame
     return rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > above)
 
 
-def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The ``key_sizes`` above ``limit``, computed at once; None in the usual case that there are none."""
-    oversized, found = materialize_counted(key_sizes(rows, keys, limit), "oversized-keys")
-    return oversized if found else None
-
-
-def crowded_keys(sizes: DataFrame, rows_per_share: int = ROWS_PER_SHARE, most: int = 1000) -> DataFrame:
+def crowded_keys(sizes: DataFrame, rows_per_share: int = ROWS_PER_SHARE, most: int = 100_000) -> DataFrame:
     """Of some ``key_sizes``, the keys with more than ``rows_per_share`` rows and the ``shares`` to cut each into.
 
     Only the ``most`` largest are named, which makes the result safe to broadcast; any other key has
@@ -41,7 +34,7 @@ def crowded_keys(sizes: DataFrame, rows_per_share: int = ROWS_PER_SHARE, most: i
     """
     size, keys = F.col("size"), sizes.drop("size").columns
     largest = sizes.where(size > rows_per_share).orderBy(size.desc(), *keys).limit(most)
-    shares = F.least(F.ceil(size / rows_per_share), F.lit(_MOST_SHARES)).cast("int")
+    shares = F.ceil(size / rows_per_share).cast("int")
     return F.broadcast(largest.select(*keys, shares.alias("shares")))
 
 
@@ -59,6 +52,15 @@ def deal_out(
     return _with_shares(rows, keys, crowded).withColumn(SALT, salt(*spread_by, salts=F.col("shares"))).drop("shares")
 
 
+def in_bounded_shares(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], sizes: DataFrame, rows_per_share: int
+) -> DataFrame:
+    """Like ``deal_out``, but cut every key of these ``key_sizes`` down to ``rows_per_share``, however many need it."""
+    large = materialize(sizes.where(F.col("size") > rows_per_share), "large-keys")
+    shares = F.coalesce(F.ceil(F.col("size") / rows_per_share), F.lit(1))
+    return lookup(rows, large, keys, spread_by, "left").withColumn(SALT, salt(*spread_by, salts=shares)).drop("size")
+
+
 def copy_out(table: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> DataFrame:
     """Put a copy of each row into every share of its key; the counterpart of ``deal_out``."""
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
