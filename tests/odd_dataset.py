@@ -86,6 +86,10 @@ def tables(seed: int = 0) -> dict[str, list]:
     envelopes = (tag_and_records([]) for _ in range(120))
     return {
         "queue_messages": deliveries,
+        "relayed_messages": [
+            (number, message_id, received_at, text if number % 4 else text[1:])
+            for number, message_id, _, _, received_at, text in deliveries
+        ],
         "direct_envelopes": [(n, body() if n else None) for n in range(120)],
         "decoded_envelopes": [
             (n, tag, chance.choice(["B1"] * 9 + [""]), records) for n, (tag, records) in enumerate(envelopes)
@@ -101,7 +105,8 @@ def tables(seed: int = 0) -> dict[str, list]:
 def write(folder: Path, contents: dict[str, list]) -> Path:
     """Write all tables of a dataset; those that ``contents`` lacks are empty."""
     layouts = {f"{sensor.name}_readings": sensor.schema for sensor in SENSORS}
-    for name in ("queue_messages", "direct_envelopes", "decoded_envelopes", "bulk_batches", "sensor_routes"):
+    feeds = ("queue_messages", "relayed_messages", "direct_envelopes", "decoded_envelopes", "bulk_batches")
+    for name in (*feeds, "sensor_routes"):
         layouts[name] = getattr(schemas, name.upper())
     for name, schema in layouts.items():
         pq.write_table(arrow_table(contents.get(name, []), schema), folder / f"{name}.parquet")

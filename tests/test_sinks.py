@@ -82,7 +82,7 @@ def test_a_daily_table_changes_only_the_days_named(spark, tmp_path):
     table = DailyTable(spark, tmp_path / "t", IAQ.schema, TIME)
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Seoul"}):
         table.replace(air(spark, ("P", at(hours=23), 1), ("P", at(days=1), 2), ("P", at(days=2), 3), ("P", None, 4)))
-    assert table.days() == ["2024-03-04", "2024-03-05", "2024-03-06", "none"]
+    assert table.parts() == ["2024-03-04", "2024-03-05", "2024-03-06", "none"]
 
     table.replace(air(spark, ("P", at(), 5)), ["2024-03-04", "2024-03-05"])
     assert values(table) == [3, 4, 5]

@@ -7,13 +7,14 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, at, crashing, delivery, envelope, record
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
 from wattloom.ingest import Warehouse, replay_held
 from wattloom.plans.statements import statements
 from wattloom.sensors import GAS, GEMS
-from wattloom.sinks import CatalogTable, DailyTable
+from wattloom.sinks import AppendTable, CatalogTable, DailyTable
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
@@ -118,7 +119,7 @@ def test_redeliveries_are_dropped_across_batches_and_crashes(landing, warehouse)
     assert sorted(rows_of(warehouse.readings().select("value"))) == [(1,), (1,), (2,), (2,)]
 
 
-def test_a_stream_with_state_holds_the_bodies_that_a_table_refuses(spark, landing, warehouse):
+def test_a_stream_that_drops_redeliveries_holds_the_bodies_that_a_table_refuses(spark, landing, warehouse):
     gas, missing = envelope("gas", record(temp=2)), CatalogTable(spark, "no_such_table", GAS.schema)
     ailing = replace(warehouse, destinations={**warehouse.destinations, "gas": missing})
     landing.drop([delivery(1, AIR, message_id="a"), delivery(2, gas, message_id="b"), delivery(3, gas, message_id="b")])
@@ -195,6 +196,42 @@ def test_latest_readings_are_taken_whole_and_never_replaced_by_older_ones(spark,
     assert rows_of(latest) == [("P", 2.0, None, 5)]
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_points(spark, tmp_path, landing):
+    table = views.latest_readings_table(spark, tmp_path / "table", buckets=4)
+    landing.drop([delivery(1, envelope("gas", *(record(f"P{n}", temp=1) for n in range(40))))])
+    landing.run(views.keep_latest_readings, table)
+    before = set(table.read().inputFiles())
+    landing.drop([delivery(2, envelope("gas", record("P7", at(hours=1), temp=2)))])
+    landing.run(views.keep_latest_readings, table)
+
+    assert len(before) == 4 and len(before & set(table.read().inputFiles())) == 3
+    assert sorted(rows_of(table.read().groupBy("temp").count())) == [(1, 39), (2, 1)]
+
+
+@pytest.mark.parametrize("job", ["hourly", "once"])
+def test_a_batch_is_compared_only_with_the_days_it_is_about(spark, tmp_path, landing, warehouse, job, monkeypatch):
+    def air(number, day, message_id):
+        return delivery(number, envelope("iaq", record(time=at(days=day), value=1)), message_id=message_id)
+
+    days, read_matching = set(), AppendTable.read_matching
+
+    def watched(self, rows):
+        found = read_matching(self, rows)
+        days.update(name.split("/")[-2][-10:] for (name,) in found.select(F.input_file_name()).collect())
+        return found
+
+    table = views.hourly_iaq_table(spark, tmp_path / "table")
+    arguments = (views.keep_hourly_iaq, table) if job == "hourly" else (consume_queue_once, warehouse)
+    landing.drop([air(day, day, f"m{day}") for day in range(3)])
+    landing.run(*arguments)
+    landing.drop([air(9, 1, "m1")])
+    monkeypatch.setattr(AppendTable, "read_matching", watched)
+    landing.run(*arguments)
+
+    assert days == {"2024-03-05"} and not (tmp_path / "checkpoint/state").exists()
+    assert (table.read().agg(F.sum("readings")).first()[0] if job == "hourly" else warehouse.readings().count()) == 3
+
+
 def test_range_alerts_over_several_batches(spark, tmp_path, landing, odd_dir, thirds):
     history = Dataset(spark, odd_dir).readings(GEMS).where("total_w BETWEEN 0 AND 3 AND building_id = 'B1'")
     table = views.range_alerts_table(spark, tmp_path / "table")

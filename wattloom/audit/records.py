@@ -60,7 +60,7 @@ def invalid_records(messages: DataFrame, sensors: Sequence[SensorType] = SENSORS
         )
         return named_struct(reason=reason, field=js.text(F.get(keys, F.array_position(faults, reason) - 1)))
 
-    diagnosis = once(once(bind_fields(F.col("record"), keys), field_faults), diagnose)
+    diagnosis = once(once(bind_fields(F.col("record"), keys, F.col("sensor_type"), sensors), field_faults), diagnose)
     diagnosed = with_fields(_known_records(suspects, sensors), diagnosis)
     return diagnosed.where(F.col("reason").isNotNull()).select(*_ORIGIN, "sensor_type", "reason", "field")
 
@@ -143,7 +143,7 @@ def repaired_readings(messages: DataFrame, sensors: Sequence[SensorType] = SENSO
         return F.when(index == 0, F.coalesce(value, fallback)).when(quoted, js.text(value)).otherwise(value)
 
     def reading(record: Column) -> Column:
-        fields = bind_fields(record, keys)
+        fields = bind_fields(record, keys, F.col("sensor_type"), sensors)
         return once(F.when(js.is_object(record), F.transform(fields, repair)).otherwise(fields), reading_from_fields)
 
     readings = F.transform(payload_records(F.col("data")), reading).alias("readings")

@@ -43,8 +43,15 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _replay(options: argparse.Namespace) -> int:
-    feed = FEEDS[options.feed].row_by_row() if options.every_delivery else FEEDS[options.feed]
-    return _report(lambda: replay_held(_warehouse(build_session(), options), feed))
+    feed = FEEDS[options.feed]
+    if options.every_delivery and "message_id" not in feed.schema.names:
+        raise SystemExit("--every-delivery needs a feed with message ids")
+    return _report(lambda: replay_held(_warehouse(build_session(), options), feed, options.every_delivery))
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    print(json.dumps({"withdrawn_from": _warehouse(build_session(), options).withdraw(options.commit_id)}))
+    return 0
 
 
 def _status(options: argparse.Namespace) -> int:
@@ -121,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     consume = commands.add_parser("consume", parents=[source, target], help="ingest queue messages as they land")
-    consume.add_argument("--feed", default="queue", choices=["queue", "landed"])
+    consume.add_argument("--feed", default="queue", choices=["queue", "relayed", "landed"])
     consume.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     consume.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     consume.add_argument("--files-per-batch", type=int, default=1000)
@@ -137,9 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     replay = commands.add_parser("replay", parents=[target], help="try the held messages again")
     replay.add_argument("--feed", default="queue", choices=FEEDS)
     replay.add_argument("--every-delivery", action="store_true",
-                        help="try each held delivery, not just the first of every unacknowledged message")
+                        help="try all held deliveries of a message, not just its first, and write the first sound one")
     replay.set_defaults(command=_replay)
 
+    withdraw = commands.add_parser("withdraw", parents=[target], help="take one load back out of the tables")
+    withdraw.add_argument("commit_id", help="the id that the load was given, or that its receipt shows")
+    withdraw.add_argument("--feed", default="queue", choices=FEEDS)
+    withdraw.set_defaults(command=_withdraw)
+
     status = commands.add_parser("status", parents=[target], help="show what was written and what is still held")
     status.add_argument("--feed", default="queue", choices=FEEDS)
     status.set_defaults(command=_status)

@@ -2,54 +2,134 @@
 
 from __future__ import annotations
 
+import os
 from copy import copy
+from urllib.parse import quote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def is_remote(spark: SparkSession) -> bool:
+    """Whether this is a Spark Connect client, which has neither a JVM nor a ``SparkContext``."""
+    return type(spark).__module__.startswith("pyspark.sql.connect")
+
+
 class Folder:
-    """A path on a file system that Spark can reach: local, HDFS or an object store."""
+    """A path on a file system that Spark can reach: local, HDFS or an object store.
+
+    A Spark Connect client reaches it by itself, through PyArrow, so it must see the path as the cluster does.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._hadoop_path(self.path)
-        self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = _ArrowFiles(self.path) if is_remote(spark) else _HadoopFiles(spark, self.path)
 
     def __truediv__(self, name: str) -> Folder:
         child = copy(self)
         child.path = f"{self.path}/{name}"
-        child._location = self._hadoop_path(child.path)
         return child
 
     def uri(self) -> str:
         """The path with its file system, which means the same on every machine."""
-        return self._files.makeQualified(self._location).toUri().toASCIIString()
+        return self._files.uri(self.path)
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        return self._files.exists(self.path)
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._location)
+        return self._files.is_file(self.path)
 
     def size(self) -> int:
         """The bytes in and below this path."""
-        return self._files.getContentSummary(self._location).getLength()
+        return self._files.size(self.path)
 
     def names(self) -> list[str]:
         """The entries that Spark would read: those that don't start with a dot or an underscore."""
-        if not self.exists():
-            return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        entries = self._files.entries(self.path) if self.exists() else []
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
     def create(self) -> None:
-        if not self._files.mkdirs(self._location):
+        if not self._files.create(self.path):
             raise OSError(f"cannot create {self.path}")
 
     def rename(self, target: Folder) -> None:
-        if target.exists() or not self._files.rename(self._location, target._location):
+        if target.exists() or not self._files.rename(self.path, target.path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def delete(self) -> None:
-        self._files.delete(self._location, True)
+        self._files.delete(self.path)
+
+
+class _HadoopFiles:
+    """The session's own file systems, with its settings and credentials."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._at = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._at(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def uri(self, path: str) -> str:
+        return self._system.makeQualified(self._at(path)).toUri().toASCIIString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._at(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._at(path))
+
+    def size(self, path: str) -> int:
+        return self._system.getContentSummary(self._at(path)).getLength()
+
+    def entries(self, path: str) -> list[str]:
+        return [status.getPath().getName() for status in self._system.listStatus(self._at(path))]
+
+    def create(self, path: str) -> bool:
+        return self._system.mkdirs(self._at(path))
+
+    def rename(self, path: str, target: str) -> bool:
+        return self._system.rename(self._at(path), self._at(target))
+
+    def delete(self, path: str) -> None:
+        self._system.delete(self._at(path), True)
+
+
+class _ArrowFiles:
+    def __init__(self, root: str) -> None:
+        self._system = fs.FileSystem.from_uri(self.uri(root))[0]
+
+    def uri(self, path: str) -> str:
+        return quote(path if urlsplit(path).scheme else f"file://{os.path.abspath(path)}", safe=":/@=")
+
+    def exists(self, path: str) -> bool:
+        return self._info(path).type != fs.FileType.NotFound
+
+    def is_file(self, path: str) -> bool:
+        return self._info(path).is_file
+
+    def size(self, path: str) -> int:
+        found = [self._info(path)] if self.is_file(path) else self._listing(path, recursive=True)
+        return sum(info.size for info in found if info.is_file)
+
+    def entries(self, path: str) -> list[str]:
+        return [info.base_name for info in self._listing(path, recursive=False)]
+
+    def create(self, path: str) -> bool:
+        self._system.create_dir(self._at(path))
+        return True
+
+    def rename(self, path: str, target: str) -> bool:
+        self._system.move(self._at(path), self._at(target))
+        return True
+
+    def delete(self, path: str) -> None:
+        if self.exists(path):
+            self._system.delete_dir(self._at(path))
+
+    def _at(self, path: str) -> str:
+        return fs.FileSystem.from_uri(self.uri(path))[1]
+
+    def _info(self, path: str) -> fs.FileInfo:
+        return self._system.get_file_info(self._at(path))
+
+    def _listing(self, path: str, recursive: bool) -> list[fs.FileInfo]:
+        return self._system.get_file_info(fs.FileSelector(self._at(path), recursive=recursive))

@@ -105,6 +105,13 @@ def members(value: Column) -> Column:
     return once(F.from_json(value, "map<string,string>", _OPTIONS), last_of_each)
 
 
+def string_values(json_text: Column) -> Column:
+    """All strings that valid, unmarked JSON text has as values at any depth, unescaped; keys don't count."""
+    quoted = F.regexp_extract_all(_hide_escaped_quotes(json_text), F.lit(r'"[^"]*"\s*:?'), 0)
+    values = F.filter(quoted, lambda string: ~string.endswith(":"))
+    return elements(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")))
+
+
 def dumps(value: Column) -> Column:
     """Ordinary JSON text for a marked value."""
     in_a_list = F.to_json(F.array(text(value)))

@@ -9,6 +9,7 @@ from wattloom.ingest.batch import (
     ingest_polls,
     poll_outcomes,
 )
+from wattloom.ingest.deployment import ingest_into_catalog
 from wattloom.ingest.feeds import FEEDS, QUEUE, Feed
 from wattloom.ingest.replay import pending_by_reason, pending_messages, replay_held
 from wattloom.ingest.warehouse import Receipt, Warehouse, ledger_schema
@@ -23,6 +24,7 @@ __all__ = [
     "ingest_batches",
     "ingest_decoded",
     "ingest_envelopes",
+    "ingest_into_catalog",
     "ingest_messages",
     "ingest_polls",
     "ledger_schema",

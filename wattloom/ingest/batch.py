@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wattloom.ingest.warehouse import ACKED, Receipt, Warehouse
 from wattloom.operators.records import is_known
 from wattloom.operators.skew import SALT, salt
-from wattloom.operators.verdicts import judge_bulk, judge_decoded, judge_direct, judge_queue
-from wattloom.session import cached
+from wattloom.operators.verdicts import hold_unrouted, judge_bulk, judge_decoded, judge_direct, judge_queue
+from wattloom.session import cached, materialize
 
 _POLL_GROUP = ("poll_id", "sensor_type")
 
@@ -63,9 +63,9 @@ def ingest_polls(
 
     The sound deliveries of a group that fails are held with the reason 'group_failed'.
     """
-    with cached(judge_queue(messages, warehouse.sensors)) as verdicts:
-        # A group is cut into shares, so that even a huge poll never has to meet in one task.
-        shares = verdicts.withColumn(SALT, salt("receipt_id"))
+    # A group is cut into shares, so that even a huge poll never has to meet in one task.
+    shares = judge_queue(messages, warehouse.sensors).withColumn(SALT, salt("receipt_id"))
+    with cached(shares.repartition(*_POLL_GROUP, SALT)) as shares:
         faulty = F.bool_or(F.col("reason").isNotNull())
         failed = (
             shares.where(is_known(F.col("sensor_type"), warehouse.sensors))
@@ -75,8 +75,24 @@ def ingest_polls(
             .where("failed")
         )
         reason = F.coalesce("reason", F.when(F.col("failed"), "group_failed"))
-        grouped = shares.join(failed, [*_POLL_GROUP, SALT], "left").withColumn("reason", reason)
-        return _commit(grouped.drop(SALT, "failed"), warehouse, commit_id, strict)
+        grouped = shares.join(materialize(failed, "failed-polls"), [*_POLL_GROUP, SALT], "left")
+        receipt = warehouse.commit_snapshot(grouped.withColumn("reason", reason).drop(SALT, "failed"), commit_id)
+    return _checked(receipt, strict)
+
+
+def ingest_first_sound(
+    messages: DataFrame, warehouse: Warehouse, commit_id: str | None = None, identity: str = "message_id"
+) -> Receipt:
+    """Of the deliveries that share an ``identity``, write only the first that can be written.
+
+    The others that could have been are held with the reason 'superseded'.
+    """
+    with cached(hold_unrouted(judge_queue(messages, warehouse.sensors), warehouse.destinations)) as verdicts:
+        firsts = verdicts.where(F.col("reason").isNull()).groupBy(identity).agg(F.min("receipt_id").alias("receipt_id"))
+        chosen = materialize(firsts.select("receipt_id", F.lit(True).alias("is_chosen")), "first-sound")
+        reason = F.coalesce("reason", F.when(F.col("is_chosen").isNull(), "superseded"))
+        decided = verdicts.join(chosen, "receipt_id", "left").withColumn("reason", reason).drop("is_chosen")
+        return _checked(warehouse.commit_snapshot(decided, commit_id), strict=False)
 
 
 def poll_outcomes(warehouse: Warehouse, commit_id: str | None = None) -> DataFrame:
@@ -101,7 +117,10 @@ def poll_outcomes(warehouse: Warehouse, commit_id: str | None = None) -> DataFra
 
 
 def _commit(verdicts: DataFrame, warehouse: Warehouse, commit_id: str | None, strict: bool) -> Receipt:
-    receipt = warehouse.commit(verdicts, commit_id)
+    return _checked(warehouse.commit(verdicts, commit_id), strict)
+
+
+def _checked(receipt: Receipt, strict: bool) -> Receipt:
     if receipt.failed_tables or (strict and receipt.held):
         raise IngestError(receipt)
     return receipt

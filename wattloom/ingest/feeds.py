@@ -30,6 +30,7 @@ QUEUE = Feed(schemas.QUEUE_MESSAGES, batch.ingest_messages, "message_id")
 FEEDS = {
     "queue": QUEUE,
     "polls": Feed(schemas.QUEUE_MESSAGES, batch.ingest_polls, "message_id"),
+    "relayed": Feed(schemas.RELAYED_MESSAGES, batch.ingest_messages, "message_id"),
     "landed": Feed(schemas.LANDED_MESSAGES, batch.ingest_messages, "receipt_id"),
     "direct": Feed(schemas.DIRECT_ENVELOPES, batch.ingest_envelopes, "envelope_id"),
     "decoded": Feed(schemas.DECODED_ENVELOPES, batch.ingest_decoded, "envelope_id"),

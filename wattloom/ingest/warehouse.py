@@ -6,7 +6,6 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -16,7 +15,8 @@ from wattloom.operators.records import explode_readings, is_known, of_type, side
 from wattloom.operators.verdicts import error_class, hold_unrouted
 from wattloom.sensors import SENSORS, SensorType
 from wattloom.session import cached, concurrently
-from wattloom.sinks import AppendTable, Destination, SchemaMismatch, new_commit_id, no_rows
+from wattloom.sinks import AppendTable, CatalogTable, Destination, new_commit_id, no_rows
+from wattloom.sinks.commits import refusal
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +59,11 @@ class Warehouse:
     ``destinations`` maps a type's name to its table; a type of ``sensors`` without one is unrouted.
     The ``ledger`` gets a row for every input row and attempt: 'acked' once its readings are
     written, else 'held' with the reason and the content. Times without an offset are read in ``zone``.
+    Replays and withdrawals need a Parquet ledger.
     """
 
     destinations: Mapping[str, Destination]
-    ledger: AppendTable
+    ledger: AppendTable | CatalogTable
     sensors: Sequence[SensorType] = SENSORS
     zone: str = "Z"
 
@@ -75,8 +76,9 @@ class Warehouse:
         sensors: Sequence[SensorType] = SENSORS,
         routes: Mapping[str, str] | None = None,
         provenance: Sequence[StructField] = (),
+        ledger: str = "ledger",
     ) -> Warehouse:
-        """Parquet tables ``<root>/<type>`` and the ledger ``<root>/ledger`` for a feed with this schema.
+        """Parquet tables ``<root>/<type>`` and the ledger ``<root>/<ledger>`` for a feed with this schema.
 
         If ``routes`` is given, only the types in it get a table, which is reported under the name
         given there. ``provenance`` names columns of the feed, or ``position``, to store with each reading.
@@ -89,7 +91,7 @@ class Warehouse:
             for sensor in sensors
             if names.get(sensor.name)
         }
-        return cls(destinations, AppendTable(spark, f"{root}/ledger", ledger_schema(feed)), tuple(sensors))
+        return cls(destinations, AppendTable(spark, f"{root}/{ledger}", ledger_schema(feed)), tuple(sensors))
 
     def commit(self, verdicts: DataFrame, commit_id: str | None = None) -> Receipt:
         """Append the accepted rows of a judged feed to their tables, and only then acknowledge them.
@@ -98,24 +100,25 @@ class Warehouse:
         that refuses its append holds back only its own rows. Committing again under the same id,
         as after a crash, completes what is missing and repeats nothing.
         """
-        commit_id, verdicts = commit_id or new_commit_id(), hold_unrouted(verdicts, self.destinations)
-        with cached(_without_accepted_payloads(verdicts)) as batch:
-            accepted_type = F.when(F.col("reason").isNull() & (F.col("record_count") > 0), F.col("sensor_type"))
-            tally = batch.groupBy(accepted_type, "reason").agg(F.count("*"), F.sum("record_count")).collect()
-            due = {name: (rows, records) for name, _, rows, records in tally if name}
-            held = {reason: rows for _, reason, rows, _ in tally if reason}
-            # Asked only now, because a stateful stream must run its batch even if nothing is left to write.
-            if self.ledger.has_commit(commit_id):
-                return Receipt(commit_id)
-
-            readings = explode_readings(batch, self.zone) if due else None
-            present = [sensor for sensor in self.sensors if sensor.name in due]
-            errors = concurrently(batch.sparkSession, lambda sensor: self._append(readings, sensor, commit_id), present)
-            refused = {sensor.name: error for sensor, error in zip(present, errors) if error}
-
-            # The cache lacks the content of rows that a table has refused, so then the feed is read once more.
-            outcomes = self._outcomes(verdicts if refused else batch, accepted_type, refused, commit_id)
-            self.ledger.append(outcomes, commit_id)
+        with cached(verdicts) as snapshot:
+            return self.commit_snapshot(snapshot, commit_id)
+
+    def commit_snapshot(self, verdicts: DataFrame, commit_id: str | None = None) -> Receipt:
+        """``commit`` for rows that are cheap to read several times, and the same each time."""
+        commit_id, batch = commit_id or new_commit_id(), hold_unrouted(verdicts, self.destinations)
+        accepted_type = F.when(F.col("reason").isNull() & (F.col("record_count") > 0), F.col("sensor_type"))
+        tally = batch.groupBy(accepted_type, "reason").agg(F.count("*"), F.sum("record_count")).collect()
+        due = {name: (rows, records) for name, _, rows, records in tally if name}
+        held = {reason: rows for _, reason, rows, _ in tally if reason}
+        # Asked only now, because a stateful stream must run its batch even if nothing is left to write.
+        if self.ledger.has_commit(commit_id):
+            return Receipt(commit_id)
+
+        readings = explode_readings(batch, self.zone) if due else None
+        present = [sensor for sensor in self.sensors if sensor.name in due]
+        errors = concurrently(batch.sparkSession, lambda sensor: self._append(readings, sensor, commit_id), present)
+        refused = {sensor.name: error for sensor, error in zip(present, errors) if error}
+        self.ledger.append(self._outcomes(batch, accepted_type, refused, commit_id), commit_id)
 
         for name, reason in refused.items():
             held[reason] = held.get(reason, 0) + due[name][0]
@@ -123,6 +126,16 @@ class Warehouse:
         log.info("commit %s wrote %s and held %s", commit_id, written, held)
         return Receipt(commit_id, written, held, tuple(refused))
 
+    def withdraw(self, commit_id: str) -> list[str]:
+        """Undo one commit to Parquet tables, whatever came after it; return the types that lost rows.
+
+        Equal rows of other commits stay. Withdrawing again changes nothing, or finishes one that crashed.
+        """
+        if not all(isinstance(table, AppendTable) for table in (self.ledger, *self.destinations.values())):
+            raise TypeError("only a commit to Parquet tables can be withdrawn")
+        self.ledger.withdraw(commit_id)
+        return [name for name, table in self.destinations.items() if table.withdraw(commit_id)]
+
     def readings(self, commit_id: str | None = None) -> DataFrame:
         """The rows of all destinations, or of one commit, with a ``sensor_type`` and a column for every measure."""
 
@@ -154,9 +167,8 @@ class Warehouse:
         try:
             self.destinations[sensor.name].append(of_type(readings, sensor), commit_id)
         except Exception as error:
-            if "SPARK_JOB_CANCELLED" in str(error):
+            if not (reason := refusal(error)):
                 raise
-            reason = "sink_analysis" if isinstance(error, (SchemaMismatch, AnalysisException)) else "sink_failure"
             log.error("commit %s holds its %s rows (%s): %.500s", commit_id, sensor.name, reason, error)
             return reason
         return None

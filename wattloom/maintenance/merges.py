@@ -28,7 +28,7 @@ def upsert_readings(readings: DataFrame, table: DailyTable, undated: AppendTable
         undated.append(incoming.where(F.col(TIME).isNull()), commit_id)
         dated = incoming.where(F.col(TIME).isNotNull())
         winners = first_per_key(dated, key, [F.desc(name) for name in NEWEST_FIRST]).select(columns)
-        stored = table.read(table.days_of(dated)).groupBy(*key)
+        stored = table.read(table.parts_of(dated)).groupBy(*key)
         settled = stored.agg(F.count("*").alias("copies"), F.first(F.struct(*columns)).alias("row")).where("copies = 1")
         compared = winners.join(settled, key, "left")
         changes, changed = materialize_counted(

@@ -64,7 +64,7 @@ def roll_up_old_readings(raw: DailyTable, summary: DailyTable, cutoff: datetime,
     other change to ``raw``.
     """
     is_old, last_day = F.col(TIME) < F.lit(cutoff), cutoff.astimezone(UTC).date().isoformat()
-    days = raw.days_of(raw.read([day for day in raw.days() if day <= last_day]).where(is_old))
+    days = raw.parts_of(raw.read([day for day in raw.parts() if day <= last_day]).where(is_old))
     if not days:
         return days
 

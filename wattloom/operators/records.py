@@ -38,14 +38,23 @@ def field_keys(sensor_type: Column, sensors: Sequence[SensorType]) -> Column:
     return switch(sensor_type, {name: F.split(F.lit(joined), "\n") for name, joined in keys.items()})
 
 
-def bind_fields(record: Column, keys: Column) -> Column:
+def bind_fields(record: Column, keys: Column, sensor_type: Column, sensors: Sequence[SensorType]) -> Column:
     """A marked record's values in schema order: by name from an object, by position from a list.
 
-    Null if the record is neither an object nor a list of the right length.
+    Null if the record is neither an object nor a list of a length that its type has or once had.
     """
+
+    def by_position(values: Column) -> Column:
+        bound = F.when(F.size(values) == F.size(keys), values)
+        for sensor in sensors:
+            for width in sensor.former_widths:
+                absent = F.array_repeat(F.lit(None).cast("string"), len(sensor.measures) - width)
+                widened = F.concat(F.slice(values, 1, len(POINT) + width), absent, F.slice(values, -1, 1))
+                bound = bound.when((sensor_type == sensor.name) & (F.size(values) == len(READING_KEY) + width), widened)
+        return bound
+
     by_name = once(js.members(record), lambda members: F.transform(keys, lambda key: members[key]))
-    by_position = once(js.elements(record), lambda values: F.when(F.size(values) == F.size(keys), values))
-    return F.when(js.is_object(record), by_name).when(js.is_list(record), by_position)
+    return F.when(js.is_object(record), by_name).when(js.is_list(record), once(js.elements(record), by_position))
 
 
 def is_measure(index: Column, fields: Column) -> Column:
@@ -78,12 +87,12 @@ def reading_from_fields(fields: Column) -> Column:
 
 def readings_from_values(records: Column, sensor_type: Column, sensors: Sequence[SensorType]) -> Column:
     """The readings of an array of marked records; null for an unknown type."""
-    return once(
-        field_keys(sensor_type, sensors),
-        lambda keys: F.when(
-            keys.isNotNull(), F.transform(records, lambda record: once(bind_fields(record, keys), reading_from_fields))
-        ),
-    )
+
+    def readings(keys: Column) -> Column:
+        bound = F.transform(records, lambda record: bind_fields(record, keys, sensor_type, sensors))
+        return F.when(keys.isNotNull(), F.transform(bound, reading_from_fields))
+
+    return once(field_keys(sensor_type, sensors), readings)
 
 
 def readings_from_structs(records: Column, sensor_type: Column, sensors: Sequence[SensorType]) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.plans import analysis, ingestion, inspection, live, upkeep
+from wattloom.plans import analysis, ingestion, inspection, lifecycle, live, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +21,7 @@ def jobs() -> dict[str, Job]:
     """All ready-made jobs by name."""
     return {
         name: job
-        for module in (ingestion, inspection, upkeep, live, analysis)
+        for module in (ingestion, lifecycle, inspection, upkeep, live, analysis)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

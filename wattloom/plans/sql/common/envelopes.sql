@@ -10,4 +10,5 @@ envelopes AS (
   FROM (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc
     FROM (SELECT 'queue' AS feed, receipt_id AS id, body FROM queue_messages
+          UNION ALL SELECT 'relayed', receipt_id, body FROM relayed_messages
           UNION ALL SELECT 'direct', envelope_id, body FROM direct_envelopes)))

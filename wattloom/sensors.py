@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -19,13 +19,15 @@ class SensorType:
     """A kind of sensor. Declaring one and giving it a destination is all that ingestion needs.
 
     ``counters`` are the measures that only ever run up, and ``signal`` is the one that best
-    shows what the sensor is doing at a given moment.
+    shows what the sensor is doing at a given moment. ``former_widths`` are the numbers of measures
+    that the type had before it was ``extended``.
     """
 
     name: str
     measures: tuple[str, ...]
     counters: tuple[str, ...] = ()
     signal: str | None = None
+    former_widths: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.name[:1].isalpha() or self.name in ("true", "false"):
@@ -33,6 +35,11 @@ class SensorType:
         if not self.measures or len(set(self.fields)) < len(self.fields):
             raise ValueError(f"{self.name} needs measures with names of their own")
 
+    def extended(self, *measures: str) -> SensorType:
+        """This type with further measures at the end. Positional records without them stay valid."""
+        widths = (*self.former_widths, len(self.measures))
+        return replace(self, measures=(*self.measures, *measures), former_widths=widths)
+
     @property
     def fields(self) -> tuple[str, ...]:
         """The fields of a record, in the order in which a positional record lists them."""

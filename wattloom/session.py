@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -13,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom import folders
 from wattloom.folders import Folder
 
 Item = TypeVar("Item")
@@ -43,8 +45,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
+    context = None if folders.is_remote(spark) else spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or (context and context.getCheckpointDir())
+    if not shared and not (context and re.fullmatch(r"local(\[.*])?", context.master)):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if shared not in _run_folders:
         base = shared.rstrip("/") if shared else tempfile.gettempdir()

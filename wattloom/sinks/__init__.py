@@ -4,8 +4,18 @@ No table deletes or overwrites a file. A write to a Parquet table goes to a hidd
 published by one rename, so that readers never see half of it and a failed job leaves no trace.
 """
 
-from wattloom.sinks.append import AppendTable, CatalogTable, Destination, no_rows
+from wattloom.sinks.append import AppendTable, Destination, no_rows
+from wattloom.sinks.catalog import CatalogTable
 from wattloom.sinks.commits import SchemaMismatch, new_commit_id
-from wattloom.sinks.daily import DailyTable
+from wattloom.sinks.versioned import BucketedTable, DailyTable
 
-__all__ = ["AppendTable", "CatalogTable", "DailyTable", "Destination", "SchemaMismatch", "new_commit_id", "no_rows"]
+__all__ = [
+    "AppendTable",
+    "BucketedTable",
+    "CatalogTable",
+    "DailyTable",
+    "Destination",
+    "SchemaMismatch",
+    "new_commit_id",
+    "no_rows",
+]

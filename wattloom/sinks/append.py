@@ -1,19 +1,19 @@
-"""Append-only destinations: a Parquet folder, or a table in a catalog."""
+"""Append-only Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from wattloom.folders import Folder
-from wattloom.session import counted
 from wattloom.sinks.commits import as_schema, check_commit_id, check_schema, conform, new_commit_id, stage
 
 _COMMIT = "commit="
+_WITHDRAWN, _SCHEMAS = "_withdrawn", "_schemas"
 
 
 class Destination(Protocol):
@@ -49,16 +49,40 @@ class AppendTable:
         self._schema_is_checked = False
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> int:
-        target = self._commit_folder(commit_id or new_commit_id())
-        if target.exists():
+        commit_id = commit_id or new_commit_id()
+        if self.has_commit(commit_id):
             return 0
         self._check_stored_schema()
         staged, row_count = stage(conform(rows, self.schema, self.name), self.folder, self.partition_by)
-        staged.rename(target)
+        staged.rename(self._commit_folder(commit_id))
         return row_count
 
+    def withdraw(self, commit_id: str) -> bool:
+        """Take the rows of one append out of the table, without reading any; tell whether they were still there.
+
+        Its files wait in ``_withdrawn``, and its id stays used, so that a late retry cannot bring it back.
+        """
+        if not (folder := self._commit_folder(commit_id)).exists():
+            return False
+        (self.folder / _WITHDRAWN).create()
+        folder.rename(self._commit_folder(commit_id, _WITHDRAWN))
+        return True
+
+    def widen(self, schema: StructType) -> None:
+        """Give the table further columns, which are null in its rows so far. No file is rewritten.
+
+        From then on it refuses appends in the former schema.
+        """
+        stored = self._stored_schema() or self._in_files(self.schema)
+        check_schema(stored, StructType([field for field in schema if field.name in stored.names]), self.name)
+        if len(stored) < len(self._in_files(schema)):
+            (schemas := self.folder / _SCHEMAS).create()
+            staged, _ = stage(no_rows(self.spark, self._in_files(schema)), self.folder)
+            staged.rename(schemas / f"{len(schemas.names()):06d}")
+        self.schema = schema
+
     def has_commit(self, commit_id: str) -> bool:
-        return self._commit_folder(commit_id).exists()
+        return self._commit_folder(commit_id).exists() or self._commit_folder(commit_id, _WITHDRAWN).exists()
 
     def commit_ids(self) -> list[str]:
         return [name.removeprefix(_COMMIT) for name in self.folder.names() if name.startswith(_COMMIT)]
@@ -70,47 +94,38 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
         return reader.parquet(folder.path).select(self.schema.names)
 
-    def _commit_folder(self, commit_id: str) -> Folder:
-        return self.folder / (_COMMIT + check_commit_id(commit_id))
-
-    def _check_stored_schema(self) -> None:
-        """Parquet folders accept any file, so compare with one that is there before adding more."""
-        if not self._schema_is_checked:
-            sample = _any_file(self.folder) if self.folder.exists() else None
-            if sample:
-                in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
-                check_schema(self.spark.read.parquet(sample.path).schema, in_files, self.name)
-            self._schema_is_checked = True
-
+    def read_commits(self, commit_ids: Collection[str]) -> DataFrame:
+        """The rows of some of the ``commit_ids()``; the files of the others are not even listed."""
+        if not commit_ids:
+            return no_rows(self.spark, self.schema)
+        paths = [self._commit_folder(commit_id).path for commit_id in sorted(commit_ids)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
-class CatalogTable:
-    """An existing table in a Spark catalog, in any format that the cluster supports, such as Iceberg.
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions to which ``rows`` belong, of which there must be a bounded number."""
+        (column,) = self.partition_by
+        values = [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+        return self.read().where(F.col(column).cast("string").isin(values))
 
-    If the table has an extra string column ``commit_id``, a repeated append is recognised by it.
-    Without one, a retry after a crash can write rows twice.
-    """
+    def _commit_folder(self, commit_id: str, below: str | None = None) -> Folder:
+        return (self.folder / below if below else self.folder) / (_COMMIT + check_commit_id(commit_id))
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
-        self.spark, self.name, self.schema = spark, name, schema
+    def _in_files(self, schema: StructType) -> StructType:
+        return StructType([field for field in schema if field.name not in self.partition_by])
 
-    def append(self, rows: DataFrame, commit_id: str | None = None) -> int:
-        # A micro-batch has a session of its own, whose cached file listings may be out of date.
-        rows.sparkSession.catalog.refreshTable(self.name)
-        table, schema = rows.sparkSession.table(self.name), self.schema
-        if "commit_id" in table.columns and "commit_id" not in schema.names:
-            schema = StructType(list(schema)).add("commit_id", StringType())
-            rows = rows.withColumn("commit_id", F.lit(commit_id or new_commit_id()))
-        check_schema(table.schema, schema, self.name)
-        if commit_id and "commit_id" in schema.names and not table.where(F.col("commit_id") == commit_id).isEmpty():
-            return 0
-        rows, row_count = counted(conform(rows, schema, self.name).select(table.columns))
-        rows.write.insertInto(self.name)
-        return row_count()
+    def _stored_schema(self) -> StructType | None:
+        """That of the last widening, or else of any file."""
+        widenings = (self.folder / _SCHEMAS).names()
+        sample = _any_file(self.folder / f"{_SCHEMAS}/{widenings[-1]}" if widenings else self.folder)
+        return self.spark.read.parquet(sample.path).schema if sample else None
 
-    def read(self, commit_id: str | None = None) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        table = self.spark.table(self.name)
-        return (table.where(F.col("commit_id") == commit_id) if commit_id else table).select(self.schema.names)
+    def _check_stored_schema(self) -> None:
+        """Parquet folders accept any file, so compare with one that is there before adding more."""
+        if not self._schema_is_checked:
+            if stored := self._stored_schema():
+                check_schema(stored, self._in_files(self.schema), self.name)
+            self._schema_is_checked = True
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all tables share: schema checks and publishing a write in one step."""
+"""What all tables share: schema checks, refusals, and publishing a write in one step."""
 
 from __future__ import annotations
 
@@ -6,17 +6,45 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException, PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wattloom.folders import Folder
 from wattloom.session import counted
 
+# Spark's conditions and Java's exceptions that mean that somebody stopped the work.
+_STOPPED = {"SPARK_JOB_CANCELLED", "java.lang.InterruptedException", "java.nio.channels.ClosedByInterruptException"}
+# PySpark's own errors about wrong use also derive from one of these.
+_MISTAKES = (AssertionError, AttributeError, LookupError, RuntimeError, TypeError, ValueError)
+
 
 class SchemaMismatch(Exception):
     """Rows and their destination disagree about columns or types."""
 
 
+def refusal(error: Exception) -> str | None:
+    """Why a table refused a write; None if ``error`` is not its doing, but a mistake in Python or a cancellation."""
+    if isinstance(error, (SchemaMismatch, AnalysisException)):
+        return "sink_analysis"
+    if isinstance(error, (PythonException, *_MISTAKES)) or _STOPPED & _causes(error):
+        return None
+    return "sink_failure" if isinstance(error, (PySparkException, Py4JJavaError, OSError)) else None
+
+
+def _causes(error: Exception) -> set[str | None]:
+    """The error conditions and Java classes of an error and of its causes."""
+    names = {error.getCondition()} if isinstance(error, PySparkException) else set()
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else None
+    while cause is not None:
+        names.add(cause.getClass().getName())
+        if "getCondition" in dir(cause):
+            names.add(cause.getCondition())
+        cause = cause.getCause()
+    return names
+
+
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom import folders
 from wattloom.folders import Folder
 from wattloom.operators.records import is_known
 from wattloom.sensors import SENSORS, SensorType
@@ -44,6 +45,9 @@ class Dataset:
     def queue_stream(self) -> DataFrame:
         return self._spread(stream_messages(self.spark, self._location("queue_messages")), "queue_messages")
 
+    def relayed_messages(self) -> DataFrame:
+        return self._feed("relayed_messages", schemas.RELAYED_MESSAGES)
+
     def direct_envelopes(self) -> DataFrame:
         return self._feed("direct_envelopes", schemas.DIRECT_ENVELOPES)
 
@@ -81,6 +85,8 @@ class Dataset:
 
     def _spread(self, feed: DataFrame, name: str) -> DataFrame:
         """Deal a feed out over the cores if it is too small for its scan to keep them busy."""
+        if folders.is_remote(self.spark):
+            return feed
         cores, size = self.spark.sparkContext.defaultParallelism, Folder(self.spark, self._location(name)).size()
         if not _PARSE_SPLIT < size < cores * _SMALLEST_SPLIT:
             return feed

@@ -1,4 +1,4 @@
-"""The schemas of the four feeds and of the routes table."""
+"""The schemas of the feeds and of the routes table."""
 
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType, TimestampType
 
@@ -14,6 +14,7 @@ QUEUE_MESSAGES = (
     .add("received_at", TimestampType())
     .add("body", StringType())
 )
+RELAYED_MESSAGES = StructType([field for field in QUEUE_MESSAGES if field.name not in ("poll_id", "sent_at")])
 LANDED_MESSAGES = StructType().add("receipt_id", LongType()).add("body", StringType())
 DIRECT_ENVELOPES = StructType().add("envelope_id", LongType()).add("body", StringType())
 DECODED_ENVELOPES = (

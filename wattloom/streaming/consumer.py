@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.ingest import Warehouse
 from wattloom.operators.verdicts import judge_queue
-from wattloom.streaming.runner import drop_repeats, start
+from wattloom.streaming.redeliveries import SeenMessages
+from wattloom.streaming.runner import start
 
 
 def consume_queue(
@@ -28,8 +28,12 @@ def consume_queue_once(
 ) -> StreamingQuery:
     """Like ``consume_queue``, but drop deliveries whose message id and body have come before.
 
-    The stream's state holds a digest of each body, never the body.
+    The stream has no state. A table beside the checkpoint holds a digest of each message, never its body.
     """
-    digested = messages.withColumn("_digest", F.unhex(F.sha2("body", 256)))
-    first_deliveries = drop_repeats(digested, ["message_id", "_digest"], "receipt_id").drop("_digest")
-    return consume_queue(first_deliveries, warehouse, checkpoint, every)
+    seen = SeenMessages(messages.sparkSession, f"{checkpoint}/seen")
+
+    def commit(batch: DataFrame, commit_id: str) -> None:
+        with seen.first_deliveries(batch, commit_id) as new:
+            warehouse.commit(judge_queue(new, warehouse.sensors), commit_id)
+
+    return start(messages, commit, checkpoint, every)

@@ -74,7 +74,7 @@ def _revise(table: DailyTable, episodes: Episodes, log: AppendTable, commit_id:
         relevant = lookup(recent, scope, keys, [TIME]).where(F.col(TIME) >= F.col("_read_from"))
         derived = episodes.derive(relevant).join(scope, keys).where(episodes.starts_at >= keep_until)
         with cached(derived.select(table.schema.names)) as fresh:
-            days = table.days_of(fresh, affected)
+            days = table.parts_of(fresh, affected)
             if days:
                 kept = table.read(days).join(scope, keys, "left").where(
                     keep_until.isNull() | (episodes.starts_at < keep_until)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.analytics.air import alerts
 from wattloom.functions.columns import is_finite
-from wattloom.functions.times import MINUTE, hour_start, shifted
+from wattloom.functions.times import MINUTE, hour_start, shifted, utc_day
 from wattloom.maintenance.merges import NEWEST_FIRST
 from wattloom.operators.records import explode_readings, is_known, measure_columns
 from wattloom.operators.series import daily_rises, samples, with_session
@@ -16,29 +16,30 @@ from wattloom.operators.skew import first_per_key, lookup
 from wattloom.operators.verdicts import judge_queue, queue_readings
 from wattloom.sensors import BUILDING, GEMS, IAQ, POINT, READING_KEY, SENSORS, TIME, TYPED_POINT, all_measures
 from wattloom.session import materialize
-from wattloom.sinks import AppendTable, DailyTable
+from wattloom.sinks import AppendTable, BucketedTable, DailyTable
 from wattloom.streaming.revision import Episodes, maintain
-from wattloom.streaming.runner import drop_repeats, start
+from wattloom.streaming.runner import start
 
 _POINT = "building_id string, measurement_point_id string"
 
 
-def latest_readings_table(spark: SparkSession, path: str) -> DailyTable:
+def latest_readings_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTable:
     measures = ", ".join(f"{name} double" for name in all_measures(SENSORS))
     origin = "receipt_id long, sent_at timestamp, position int"
-    return DailyTable(spark, path, f"sensor_type string, {_POINT}, {measures}, recorded_at timestamp, {origin}")
+    schema = f"sensor_type string, {_POINT}, {measures}, recorded_at timestamp, {origin}"
+    return BucketedTable(spark, path, schema, TYPED_POINT, buckets)
 
 
 def keep_latest_readings(
-    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+    messages: DataFrame, table: BucketedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Each point's most recent reading. The table is the only state: its rows compete with each batch's."""
+    """Each point's most recent reading. The table is the only state: a batch competes with the buckets it touches."""
     readings = explode_readings(judge_queue(messages)).where(F.col(TIME).isNotNull())
     order = [F.desc(name) for name in (TIME, *NEWEST_FIRST)]
 
     def commit(batch: DataFrame, commit_id: str) -> None:
         newest = first_per_key(batch, TYPED_POINT, order).select("*", *measure_columns()).select(table.schema.names)
-        table.replace(first_per_key(newest.union(table.read()), TYPED_POINT, order), commit_id=commit_id)
+        table.merge(newest, lambda stored, new: first_per_key(new.union(stored), TYPED_POINT, order), commit_id)
 
     return start(readings.select(*TYPED_POINT, "measures", TIME, *NEWEST_FIRST), commit, checkpoint, every)
 
@@ -51,21 +52,35 @@ def hourly_iaq_table(spark: SparkSession, path: str) -> DailyTable:
 def keep_hourly_iaq(
     messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Hourly statistics of each air-quality point's distinct readings; a late one corrects its hour."""
-    readings = queue_readings(messages, IAQ).where(F.col(TIME).isNotNull() & is_finite("value"))
-    # Adding zero turns -0.0 into 0.0, which the stream's state would otherwise tell apart.
-    readings = readings.select(*READING_KEY, (F.col("value") + 0.0).alias("value"), "receipt_id")
-    hours = (
-        drop_repeats(readings, [*READING_KEY, "value"], "receipt_id")
-        .groupBy(*POINT, hour_start(TIME).alias("hour_start"))
-        .agg(
+    """Hourly statistics of each air-quality point's distinct readings; a late one corrects its hour.
+
+    The stream has no state. Readings are logged by day beside the checkpoint, and a batch computes the
+    hours that it touches again, from the log of their days alone.
+    """
+    log_schema, key = f"{_POINT}, recorded_at timestamp, value double, day date", [*POINT, "hour_start"]
+    log = AppendTable(table.spark, f"{checkpoint}/readings", log_schema, partition_by=["day"])
+
+    def by_hour(readings: DataFrame) -> DataFrame:
+        return readings.withColumn("hour_start", hour_start(TIME))
+
+    def commit(batch: DataFrame, commit_id: str) -> None:
+        log.append(batch.distinct().withColumn("day", utc_day(TIME)).hint("rebalance", "day"), commit_id)
+        if table.has_commit(commit_id):
+            return
+        readings = by_hour(log.read(commit_id))
+        if table.last_commit() is not None:
+            touched = readings.select(*key).distinct()
+            readings = by_hour(log.read_matching(readings)).distinct().join(touched, key, "left_semi")
+        hours = readings.groupBy(*key).agg(
             F.count("*").alias("readings"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
         )
-    )
-    return _upsert_changes(hours, table, [*POINT, "hour_start"], checkpoint, every)
+        table.upsert(hours, key, commit_id)
+
+    usable = queue_readings(messages, IAQ).where(F.col(TIME).isNotNull() & is_finite("value"))
+    return start(usable.select(*READING_KEY, "value"), commit, checkpoint, every)
 
 
 def ingest_health_table(spark: SparkSession, path: str) -> DailyTable:
@@ -90,7 +105,8 @@ def keep_ingest_health(
     health = windows.withColumns(
         {"window_start": F.col("window.start"), "held_share": F.col("held") / F.col("deliveries")}
     )
-    return _upsert_changes(health, table, ["window_start", "sensor_type"], checkpoint, every)
+    key = ["window_start", "sensor_type"]
+    return start(health, lambda changed, commit_id: table.upsert(changed, key, commit_id), checkpoint, every, "update")
 
 
 def daily_energy_table(spark: SparkSession, path: str) -> DailyTable:
@@ -176,10 +192,3 @@ def flag_out_of_range(
     )
     compared = lookup(readings, limits, POINT, ["receipt_id"], "left").withColumn("alert", alert)
     return start(compared.dropna(subset="alert").select(table.schema.names), table.append, checkpoint, every)
-
-
-def _upsert_changes(
-    totals: DataFrame, table: DailyTable, key: list[str], checkpoint: str, every: str | None
-) -> StreamingQuery:
-    """Write the groups of a streaming aggregation that each batch changes."""
-    return start(totals, lambda changed, commit_id: table.upsert(changed, key, commit_id), checkpoint, every, "update")
