@@ -21,8 +21,8 @@ SYLLABLES = {
     "el": "κα το μη ρος λι θε πα νου".split(),
 }
 ODD_TEXTS = [
-    None, "", " \t\n", "...", "one", "Two WORDS", "a\x00b", "İß ǅ 👩\u200d👩\u200d👧 é 字字", "x y   z\x1c\x85 w",
-    "it's <|endoftext|> <|startoftext|>,  \n\n 'd", "z" * 3000,
+    None, "", " \t\n", "...", "one", "Two WORDS", "a\x00b", "İß ǅ 👩\u200d👩\u200d👧 e\u0301 字字",
+    "x\u00a0y \u2003 z\x1c\x85 w", "it's <|endoftext|> <|startoftext|>,  \n\n 'd", "z" * 3000,
 ]
 # Names that operators use for columns of their own.
 CLASHING = "size shard slot fingerprint component_id node row score toxicity lang_pred weight block ids label".split()
@@ -33,7 +33,8 @@ def word(chance: random.Random, lang: str = "en") -> str:
 
 
 def prose(chance: random.Random, words: int, lang: str = "en") -> str:
-    return "".join(word(chance, lang) + chance.choices([" ", ", ", ". ", ".\n"], [16, 1, 2, 1])[0] for _ in range(words))
+    marks, weights = [" ", ", ", ". ", ".\n"], [16, 1, 2, 1]
+    return "".join(word(chance, lang) + chance.choices(marks, weights)[0] for _ in range(words))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

@@ -63,7 +63,8 @@ def test_crowds_are_counted_exactly_whether_or_not_they_are_tiled(spark, tile_si
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 0) for n, vector in enumerate(lonely + lonely)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 1), (23, [1.0, 2.0, 0.0], 0), (24, [-2.0], 0)]
+    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 1)]
+    rows += [(23, [1.0, 2.0, 0.0], 0), (24, [-2.0], 0)]
     alone = [(n, 0, n, True) for n, _, _ in rows]
     rows += [(30, [1e300, 2e300], 0), (31, [1e-300, 2e-300], 0), (31, [1e-300, 2e-300], 0), (None, [1.0, 2.0], 0)]
     rows += [(40, [1.0], 0), (41, [5.0], 0)]

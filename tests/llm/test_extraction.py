@@ -12,23 +12,26 @@ from tests.llm.corpus import with_clashing_columns
 from wattloom.llm import dom, jobs
 from wattloom.llm.extraction import composite_density, extract_main_text, main_text
 
-PARAGRAPHS = [f"Paragraph {n} tells at some length what happened, and why it mattered to those who were there." for n in range(5)]
+PARAGRAPHS = [f"Paragraph {n} tells at some length what happened, and why it mattered to all there." for n in range(5)]
 STORY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TEXT = " ".join(["The title", *PARAGRAPHS])
 TITLE = "<h1>The title</h1>"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(12))
-CHATTER = "".join(f"<div><b>Reader {n}</b><p>{'I have a great deal to say about this. ' * 9}</p></div>" for n in range(9))
+CHATTER = "".join(f"<div><b>Reader {n}</b><p>{'I have a great deal to say here. ' * 9}</p></div>" for n in range(9))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{TITLE}{STORY}"
     f"<footer>Filed under news</footer></article><aside><p>{PARAGRAPHS[0]}</p></aside></main><footer>Ours</footer>",
-    "named divisions": f'<div id="header">A site</div><div class="cookieBanner">We use cookies, to which you agree.</div>'
-    f'<div class="page has-sidebar"><div class="post">{TITLE}{STORY}</div><div class="left-sidebar">About us</div></div>',
+    "named divisions": f'<div id="header">A site</div><div class="cookieBanner">We use cookies here.</div>'
+    f'<div class="page has-sidebar"><div class="post">{TITLE}{STORY}</div><div class="left-sidebar">About</div></div>',
     "unnamed divisions": f"<div><ul>{LINKS}</ul></div><div>We use cookies, to which you agree by staying here.</div>"
     f"<div><div>{TITLE}{STORY}</div><div><ul>{LINKS}</ul></div></div><div>All rights are reserved by us.</div>",
     "title beside the text": f"<div><ul>{LINKS}</ul></div><div>{TITLE}<div>{STORY}</div></div><div>Imprint</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{STORY}<tr><td>Printed on recycled pixels</table>",
     "longer comments": f'<div>{TITLE}{STORY}</div><section id="comments"><h2>Comments</h2>{CHATTER}</section>',
+    "unnamed comments": f"<div><div>{TITLE}{STORY}</div><div><h3>What you said</h3>{CHATTER}</div></div>",
+    "lesser heading": f"<div><h1>A site</h1>Its motto</div><div><div><h2>The title</h2>{STORY}</div>"
+    f"<div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}<p>{PARAGRAPHS[2]}</div></div>",
     "comments inside": f'<article>{TITLE}{STORY}<div class="comment-list">{CHATTER}</div></article>',
     "form around all": f"<form><ul>{LINKS}</ul><div>{TITLE}{STORY}<form><label>Mail</label><input></form></div></form>",
     "sections": f"<div><ul>{LINKS}</ul></div><div>{TITLE}<section><p>{PARAGRAPHS[0]}</section>"
@@ -51,12 +54,13 @@ def test_the_article_is_found_in_any_layout(layout):
         ("", ""),
         ("just  text", "just text"),
         ("<p>a &amp;lt; b&#x21;&nbsp; caf&eacute;\n\t<b>un</b>broken<br>next", "a &lt; b! café unbroken next"),
-        ('<article><p>See <a href="x">this</a>.<p><a href="y">One</a> <a href="z">two</a><ul><li>x<li>y', "See this. One two x y"),
+        ('<article><p>See <a href="x">this</a>.<p><a href="y">One</a> <a href="z">two</a>', "See this. One two"),
+        ("<article><ul><li>x<li hidden>no<li>y</ul><div><button>never closed</div><p hidden>no<p>z", "x y z"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("</div></p><![bogus[x]]><p>1 < 2</span></article>", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_odd_pages(page, text):
     assert main_text(page) == text
@@ -74,13 +78,15 @@ def test_null_repeated_and_very_long_pages_keep_their_other_columns(spark):
     pages = with_clashing_columns(table(spark, rows, "page_id long, html string, text string"))
     found = extract_main_text(pages, "\n")
     assert found.columns == pages.columns
-    assert_same_rows(found.select("page_id", "text"), [(1, ""), (2, "a"), (2, "a"), (None, "\n".join(PARAGRAPHS * 3000))])
+    expected = [(1, ""), (2, "a"), (2, "a"), (None, "\n".join(PARAGRAPHS * 3000))]
+    assert_same_rows(found.select("page_id", "text"), expected)
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
 def test_the_sample_pages_give_their_article_elements(spark, data_root):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", page, re.S)[0])).split())
+        element = re.search("<article>.*</article>", page, re.S)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", element)).split())
 
     pages = rows_of(jobs.table(spark, data_root / "sf0.01", "pages").select("page_id", "url", "html"))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]

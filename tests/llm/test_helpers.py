@@ -58,7 +58,7 @@ def encoded(encoder, texts):
     return [ids[low:high].tolist() for _, ids, offsets in parts for low, high in zip(offsets, offsets[1:])]
 
 
-PARTS = st.sampled_from([*"ab Z.,'\n\t\r1éΣ×字  \x85\x1c\u0301", " ", "'ll", *filter(None, ODD_TEXTS[:-1])])
+PARTS = st.sampled_from([*"ab Z.,'\n\t\r1éΣ×字\u00a0\u2003\x85\x1c\u0301", " ", "'ll", *filter(None, ODD_TEXTS[:-1])])
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -92,7 +92,8 @@ def test_running_totals_run_through_the_sections_of_each_key(spark):
 
 def test_chains_stars_and_tangles_are_joined_across_partitions(spark):
     chance = random.Random(1)
-    links = [(n, n + 1) for n in range(600)] + [(5000, n) for n in range(4000, 4400)] + [(-1, -1), (-(2**63), 2**63 - 1)]
+    links = [(n, n + 1) for n in range(600)] + [(5000, n) for n in range(4000, 4400)]
+    links += [(-1, -1), (-(2**63), 2**63 - 1)]
     links += [(chance.randrange(1000, 1500), chance.randrange(1000, 1500)) for _ in range(400)]
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = dict(rows_of(graph.least_linked(builders.table(spark, links, "a long, b long").repartition(4))))

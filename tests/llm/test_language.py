@@ -36,7 +36,8 @@ def test_scores_are_those_of_plain_naive_bayes(examples, model):
 
     def logit(text, lang):
         total = counts[lang].total() + 0.1 * len(known)
-        terms = [n * math.log((counts[lang][gram] + 0.1) / total) for gram, n in plain_ngrams(text).items() if gram in known]
+        grams = [gram for gram in plain_ngrams(text).elements() if gram in known]
+        terms = [math.log((counts[lang][gram] + 0.1) / total) for gram in grams]
         return sum(terms) / 4 + math.log(sum(own == lang for _, own in examples))
 
     texts = ["in", "Ein, 12 th!", "ü ly", "κα ing", "qqq"]
@@ -70,7 +71,8 @@ def test_odd_texts_and_the_whole_of_a_long_one(spark, model):
     predicted = identify_languages(corpus, model)
     assert predicted.columns == [*corpus.columns, "lang_score"]
     found = sorted(rows_of(predicted.select("doc_id", "lang_pred", "lang_score")))
-    assert [(n, score) for n, lang, score in found if lang == "und"] == [(n, 0) for n in (0, 0, 1, 2, 3, len(ODD_TEXTS))]
+    undetermined = [(n, score) for n, lang, score in found if lang == "und"]
+    assert undetermined == [(n, 0) for n in (0, 0, 1, 2, 3, len(ODD_TEXTS))]
     assert found[-1][1:] == ("de", 1) and all(0 <= score <= 1 for _, _, score in found)
 
 

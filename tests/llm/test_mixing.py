@@ -46,7 +46,8 @@ def test_sources_come_near_their_capped_targets(rows, mix):
     targets = plain_targets(sizes, dict(zip(["Z", "a", "b", "empty", "é", "𝒜", "null"], [5, 2, 1] * 3)))
     assert targets["Z"] == 3 * sizes["Z"]
     for source, own in found.groupby("source"):
-        assert set(own.source_size) == {sizes[source]} and own.target.tolist() == pytest.approx([targets[source]] * len(own))
+        assert set(own.source_size) == {sizes[source]}
+        assert own.target.tolist() == pytest.approx([targets[source]] * len(own))
         assert abs(own.taken.sum() - targets[source]) <= 40
         repeats = (own.taken / own["size"]).dropna()
         assert (repeats <= 3).all() and (repeats.empty or repeats.max() - repeats.min() <= 1)

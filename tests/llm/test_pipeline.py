@@ -9,6 +9,7 @@ import corpus_pipeline
 from tests.builders import table
 from tests.comparison import rows_of
 from tests.llm.corpus import WORD_BPE, documents, ids_of, prose, with_clashing_columns
+from wattloom.llm.__main__ import main
 from wattloom.session import materialize
 
 CLEAN, TOXIC, COPIES, WORDLESS = range(200), range(200, 260), range(300, 320), range(400, 403)
@@ -47,7 +48,7 @@ def ids(rows):
 def test_each_filter_drops_what_it_is_for_and_nothing_else(results):
     assert set(ids(results["toxicity"])) == {*CLEAN, *COPIES, *WORDLESS}
     assert set(ids(results["language"])) == {*CLEAN, *COPIES}
-    assert set(ids(results["near_duplicates"])) == set(CLEAN)
+    assert ids(results["near_duplicates"]) == Counter(CLEAN)
 
 
 def test_rows_pass_unchanged_until_they_are_packed(results):
@@ -64,5 +65,12 @@ def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_packed(results):
     assert dict(rows_of(results["packing"].groupBy("doc_id").sum("length"))) == tokens
 
 
+def test_a_job_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattloom.llm.__main__.drop_scratch", lambda spark: None)
+    folder = write(spark, tmp_path, [(1, "same"), (2, "same"), (3, "other")], [])
+    main(["document_fingerprints", "--data", folder, "--output", f"{folder}/result"])
+    assert spark.read.parquet(f"{folder}/result").select("fingerprint").distinct().count() == 2
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path, [], [])).count() == 0

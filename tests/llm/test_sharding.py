@@ -19,7 +19,8 @@ def assert_gapless(placed):
 
 def test_a_hot_source_and_a_crowd_of_copies_still_give_equal_shards(spark):
     chance = random.Random(4)
-    rows = [(n, f"{n // 2} " + "x" * (n // 2 % 40), chance.choice(["en", "de", None]), f"s{n // 2 % 9}") for n in range(4000)]
+    twins = [(f"{n} " + "x" * (n % 40), f"s{n % 9}") for n in range(2000) for _ in range(2)]
+    rows = [(n, text, chance.choice(["en", "de", None]), source) for n, (text, source) in enumerate(twins)]
     rows += [(n, "the same text", "en", "hot") for n in range(4000, 6500)]
     corpus = documents(spark, rows)
     placed = assign_shards(corpus, ["lang", "source", "n_chars"], shards=7, keep=["text"]).toPandas()
@@ -62,7 +63,8 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     corpus = documents(spark, [(n, f"text {n}") for n in range(30)])
     write_shards(corpus, assign_shards(corpus, ["doc_id"], shards=2), str(tmp_path / "shards"))
     for shard in (0, 1):
-        assert rows_of(spark.read.parquet(str(tmp_path / f"shards/shard={shard}")).select("slot")) == [(n,) for n in range(15)]
+        written = spark.read.parquet(str(tmp_path / f"shards/shard={shard}"))
+        assert rows_of(written.select("slot")) == [(n,) for n in range(15)]
 
 
 def test_the_sample_documents(spark, data_root):

@@ -27,7 +27,9 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d e", "ÉCOLE École", "p q r s " * 9000 + "t"], ids=lambda t: repr(t)[:12])
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "a b c d e", "ÉCOLE École", "p q r s " * 9000 + "t"], ids=lambda text: repr(text)[:12]
+)
 def test_fingerprints(text):
     assert simhash.fingerprint((text or "").encode(), 4) == signed(plain_fingerprint(text))
 
@@ -58,7 +60,7 @@ def test_copies_near_copies_and_odd_rows(spark):
     assert_same_rows(simhash.near_duplicates(corpus), [(n, signed(prints[n]), groups[n]) for n, _ in rows])
     kept = simhash.drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(n, text) for n, text in rows if groups[n] == n])
+    assert_same_rows(kept.select("doc_id", "text"), {(n, text) for n, text in rows if groups[n] == n})
 
 
 def test_an_empty_table(spark):

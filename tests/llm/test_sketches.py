@@ -7,7 +7,14 @@ import pytest
 from tests.builders import table
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from wattloom.llm.sketches import CELLS, Sketches, compare_versions, fingerprint_documents, paragraph_digests, paragraphs
+from wattloom.llm.sketches import (
+    CELLS,
+    Sketches,
+    compare_versions,
+    fingerprint_documents,
+    paragraph_digests,
+    paragraphs,
+)
 
 
 def lines(numbers):

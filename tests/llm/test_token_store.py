@@ -51,7 +51,7 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, plane_bits
     rows = [(10 * n - 50, text) for n, text in enumerate([*ODD_TEXTS, prose(chance, 30_000), *["same"] * 40])]
     rows += [(2**62, "a"), (2**62, "a"), (2**62, "b")]
     corpus = with_clashing_columns(documents(spark, [*rows[::-1], (None, "no id")]))
-    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    small = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
     with settings(spark, small):
         token_store.write_tokens(corpus, path, tokenizer_path(BYTE_BPE), 2, 1000, plane_bits, file_ids=5)
     # What a failed attempt of a task might leave behind.

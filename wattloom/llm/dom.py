@@ -41,6 +41,7 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 # A class that starts like this describes a layout or a topic, not what the element is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONGEST_TITLE = 200
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -75,7 +76,14 @@ class Node:
     @property
     def is_title(self) -> bool:
         """Whether it is the main heading, or little more than that."""
-        return self.has_title and not self.link_tags and len(self.children) <= 3
+        return self.has_title and not self.link_tags and (self.tag == "h1" or self.chars <= _LONGEST_TITLE)
+
+    @property
+    def opens_with_heading(self) -> bool:
+        node = self
+        while node.children and node.tag not in _HEADINGS:
+            node = node.children[0]
+        return node.tag in _HEADINGS
 
     @property
     def is_link_list(self) -> bool:
@@ -117,23 +125,24 @@ class _Builder(HTMLParser):
         self._open_blocks: Counter[str] = Counter()
         self._run, self._parts = Node("", self._body), []
         self._in_link = False
-        self._unseen_tag, self._unseen_depth = "", 0
+        self._skipped = ""
+        self._open_in_skipped: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth and not (self._unseen_tag == tag and tag in ("p", "li")):
-            self._unseen_depth += tag == self._unseen_tag
+        if self._skipped and not _ends(self._skipped, tag):
+            self._open_in_skipped[tag] += 1
             return
-        self._unseen_depth, attributes = 0, dict(attrs)
+        self._skipped, attributes = "", dict(attrs)
         if tag in ("html", "head", "body"):
             return
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self._parts.append(" ")
         elif tag in _UNSEEN or _is_hidden(attributes) or (tag not in _BLOCKS and self._is_loose_furniture(attributes)):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._skipped, self._open_in_skipped = tag, Counter([tag])
         elif tag in _BLOCKS:
             self._end_run()
-            while self._node.tag == "p" or tag in _ENDED_BY.get(self._node.tag, ()):
+            while _ends(self._node.tag, tag):
                 self._end_block()
             self._node = Node(tag, self._node, attributes)
             self._open_blocks[tag] += 1
@@ -144,12 +153,14 @@ class _Builder(HTMLParser):
                 self._in_link = True
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
-            left_open = self._unseen_tag not in _UNSEEN | _CONTAINERS - {"li"} and tag == self._node.tag
-            if tag == self._unseen_tag or not left_open:
+        if self._skipped:
+            if self._open_in_skipped[tag]:
+                self._open_in_skipped[tag] -= 1
+                self._skipped = self._skipped if self._open_in_skipped[self._skipped] else ""
                 return
-            self._unseen_depth = 0
+            if not self._open_blocks[tag]:
+                return
+            self._skipped = ""
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
@@ -159,7 +170,7 @@ class _Builder(HTMLParser):
                 self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._skipped:
             self._parts.append(data)
             if self._in_link:
                 self._run.link_chars += len(data.strip())
@@ -197,6 +208,11 @@ class _Builder(HTMLParser):
         _attach(node, own_tags=1)
 
 
+def _ends(open_tag: str, new_tag: str) -> bool:
+    """Whether the start of one element closes another, whose end tag HTML lets authors leave out."""
+    return new_tag in (_BLOCKS if open_tag == "p" else _ENDED_BY.get(open_tag, ()))
+
+
 def _attach(node: Node, own_tags: int) -> None:
     parent = node.parent
     parent.children.append(node)

@@ -13,6 +13,8 @@ from wattloom.llm.dom import Node, parse
 
 # A neighbour of the densest subtree belongs to the article if its density sum is this share of the maximum.
 _NEIGHBOUR_SHARE = 0.4
+# A heading with less text than this around it is taken for a site's name and motto.
+_LEAST_ARTICLE_CHARS = 250
 
 
 def extract_main_text(pages: DataFrame, block_separator: str = " ") -> DataFrame:
@@ -38,7 +40,7 @@ def main_text(html: str, block_separator: str = " ") -> str:
     """
     body = parse(html)
     nodes = _score(body)
-    core = max((node for node in nodes if node.holds_blocks), key=lambda node: node.density_sum)
+    core = max(_candidates(nodes), key=lambda node: node.density_sum)
     path = [core, *core.ancestors()]
     threshold = min(node.density for node in path)
 
@@ -77,6 +79,25 @@ def _score(body: Node) -> list[Node]:
     return nodes
 
 
+def _candidates(nodes: list[Node]) -> list[Node]:
+    """The containers that may be the core. Where the page shows which holds its title and text, only those in it.
+
+    That keeps a long thread of unmarked comments from outweighing a short article.
+    """
+    containers = [node for node in nodes if node.holds_blocks]
+    scopes = {node for node in containers if node.has_title and (node.is_article or _is_titled_text(node))}
+    for node in containers:
+        if node.parent in scopes:
+            scopes.add(node)
+    return [node for node in containers if node in scopes] or containers
+
+
+def _is_titled_text(node: Node) -> bool:
+    """Whether an element below the body has the main heading as a child, and several times as much text."""
+    title = next((child for child in node.children if child.is_title), None)
+    return bool(title and node.parent) and node.chars - node.link_chars > max(3 * title.chars, _LEAST_ARTICLE_CHARS)
+
+
 def _article(path: list[Node], threshold: float) -> list[Node]:
     """The core at the start of ``path``, with the neighbours along the path that continue it, in page order."""
     core = path[0]
@@ -96,7 +117,9 @@ def _article(path: list[Node], threshold: float) -> list[Node]:
 
     chosen = [core]
     for node, parent in zip(path, path[1:]):
-        if any(part.has_title for part in chosen) and not any(other.is_like(node) for other in parent.children):
+        is_headed = chosen[0].opens_with_heading and not _is_titled_text(parent)
+        is_whole = is_headed or any(part.has_title for part in chosen)
+        if is_whole and not any(other.is_like(node) for other in parent.children):
             continue
         place = parent.children.index(node)
         before = [other for other in parent.children[:place] if other.is_title or continues(other, node)]

@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm import cap_filters, extraction, language, mixing, packing, sharding, simhash, token_store, toxicity
+from wattloom.llm import (
+    cap_filters,
+    extraction,
+    language,
+    mixing,
+    packing,
+    sharding,
+    simhash,
+    sketches,
+    token_store,
+    toxicity,
+)
 from wattloom.llm.tokens import tokenizer_path
 from wattloom.session import scratch_path
 
@@ -71,6 +82,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(table(spark, data_dir, "documents"), labels)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, from which that of a later version can be subtracted."""
+    return sketches.fingerprint_documents(table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links to near duplicates with its label, and the least one that it reaches."""
     return cap_filters.near_duplicates(table(spark, data_dir, "embeddings"), min_cosine=0.98)
@@ -102,3 +118,17 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_store.write_tokens(table(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
     n_tokens = (F.length("ids") / packing.ID_BYTES).cast("long").alias("n_tokens")
     return token_store.read_tokens(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+JOBS = [
+    page_texts,
+    simhash_groups,
+    packed_pieces,
+    document_shards,
+    toxicity_scores,
+    document_fingerprints,
+    embedding_groups,
+    source_mix,
+    document_languages,
+    stored_tokens,
+]

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from wattloom.llm.batches import in_small_batches, offsets_of, positions_within, runs
 from wattloom.llm.graph import least_linked, least_reachable
-from wattloom.operators.skew import crowded_keys, lookup
+from wattloom.operators.skew import crowded_keys, first_per_key, lookup
 from wattloom.session import materialize
 
 SEED = 42
@@ -78,10 +78,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is the least of its group of ``near_duplicates``."""
+    """One row, with all its columns, of each group of ``near_duplicates``: that with the least ``doc_id``."""
     groups = near_duplicates(documents, shingle_words, max_distance)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*(documents[f"`{name}`"] for name in documents.columns))
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    return first_per_key(rows, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
 
 
 def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:

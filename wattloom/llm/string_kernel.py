@@ -57,7 +57,7 @@ class SubsequenceKernel:
         """The kernel between each word and a sum of landmarks, given as a weight for every hash."""
         kernel = np.zeros(len(words), np.float32)
         for rows, occurrences in self._occurrences(words):
-            kernel[rows] = sum(weight * combined[features].sum(axis=0) for features, weight in occurrences)
+            kernel[rows] = sum(weight * combined[features].sum(axis=0, dtype=float) for features, weight in occurrences)
         return kernel
 
     def _sparse(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

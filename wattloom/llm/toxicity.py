@@ -30,6 +30,7 @@ from wattloom.llm.batches import (
     text_runs,
 )
 from wattloom.llm.string_kernel import KernelMachine, SubsequenceKernel
+from wattloom.operators.skew import first_per_key
 from wattloom.session import materialize
 
 THRESHOLD = 0.5
@@ -74,8 +75,8 @@ def fit_toxicity(
     and on clean words: each of the ``rounds`` adds the ``hard_negatives`` that the last fit found most
     insulting. ``cost`` is the price of a word inside the margin.
 
-    Null labels are ignored, an id with both labels is toxic, and near copies count once. If no word
-    stands out, as without examples of either kind, the model finds nothing toxic.
+    Null labels are ignored, an id with both labels is toxic, and repeated rows and near copies count
+    once. If no word stands out, as without examples of either kind, the model finds nothing toxic.
     """
     examples = _examples(documents, labels, max_toxic, max_clean)
     vocabulary = materialize(_vocabulary(examples), "toxicity-words")
@@ -221,9 +222,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_toxic: int, max_clean
     )
     texts = in_small_batches(documents).select("doc_id", plain_text("text").alias("text"))
     texts = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    example = F.xxhash64("doc_id", "text").alias("example")
-    texts = texts.select(example, "toxic", "text", F.arrow_udf(_signatures, "array<long>")("text").alias("signatures"))
-    texts = materialize(texts.repartition("example"), "toxicity-examples")
+    texts = first_per_key(texts, ["doc_id"], [F.xxhash64("text")])
+    signatures = F.arrow_udf(_signatures, "array<long>")("text").alias("signatures")
+    texts = texts.select(F.xxhash64("doc_id").alias("example"), "toxic", "text", signatures)
+    texts = materialize(texts, "toxicity-examples")
 
     signed = texts.select("example", "toxic", F.posexplode("signatures").alias("number", "signature"))
     firsts = signed.groupBy("toxic", "number", "signature").agg(F.min("example").alias("example"))
