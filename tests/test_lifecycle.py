@@ -84,7 +84,8 @@ def test_a_withdrawal_leaves_equal_rows_of_other_loads_and_is_final(spark, tmp_p
 
 def test_erasure_finds_a_building_however_a_body_spells_it(spark, tmp_path):
     escaped = "\\u00427"
-    erased = ['{"a": [[{"b": " b7 "}]]}', f'["{escaped}"]', '"B7"', "broken xb7x", '{"cut": "B7', r'["\\", "B7" , "\""]']
+    erased = ['{"a": [[{"b": " b7 "}]]}', f'["{escaped}"]', '"B7"', "broken xb7x", '{"cut": "B7']
+    erased += [r'["\\", "B7" , "\""]']
     kept = ['{"B7": 1}', '{"B7" : "B77"}', r'["\"B7\""]', r'["B7\t"]', '["Ｂ7"]', "B 7", f'["{escaped}', None]
     rows = table(spark, enumerate([*erased, *kept, kept[0]]), schemas.LANDED_MESSAGES)
     archive = AppendTable(spark, tmp_path / "old", schemas.LANDED_MESSAGES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -47,7 +46,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     context = None if folders.is_remote(spark) else spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or (context and context.getCheckpointDir())
-    if not shared and not (context and re.fullmatch(r"local(\[.*])?", context.master)):
+    if not shared and not (context and context.master.startswith("local")):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if shared not in _run_folders:
         base = shared.rstrip("/") if shared else tempfile.gettempdir()
