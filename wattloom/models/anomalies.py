@@ -77,16 +77,16 @@ def anomaly_scores(
     first_fit = _with_meter_moments(shares, shares, moments_of("members.values"))
     second_fit = _with_meter_moments(shares, first_fit, trimmed_moments_of("members.values", "moments"))
     judged = second_fit.withColumn("verdicts", verdicts_on("members.values", "moments"))
-    each = F.arrays_zip(f"members.{TIME}", "members.copies", "verdicts.score", "verdicts.suspect")
-    scored = judged.select(*TYPED_POINT, "readings", F.inline(each).alias(TIME, "copies", "score", "suspect"))
-
-    score = F.when(F.col("readings") >= min_readings, finite("score"))
+    scores = F.transform("verdicts.score", lambda score: F.when(F.col("readings") >= min_readings, finite(score)))
+    zipped = F.arrays_zip(f"members.{TIME}", "members.copies", scores, "verdicts.suspect").alias("zipped")
+    each = F.inline("zipped").alias(TIME, "copies", "score", "suspect")
+    scored, score = judged.select(*TYPED_POINT, zipped).select(*TYPED_POINT, each), F.col("score")
     names = switch(F.col("sensor_type"), {sensor.name: F.lit(list(WATCHED[sensor])) for sensor in tables})
     return scored.select(
         *TYPED_POINT,
         TIME,
         "copies",
-        score.alias("score"),
+        score,
         F.when(score > 0, F.get(names, "suspect")).alias("suspect_measure"),
         F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )
