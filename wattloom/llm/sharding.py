@@ -155,8 +155,8 @@ def _grow(points: DataFrame, dimensions: int, shards: int, slack: float) -> KdTr
     for level in range(tree.depth):
         spans = {(low + high) // 2: (low, high) for low, high in nodes if high - low > 1}
         everything = {(border, dimension): (0, _LARGEST_KEY) for border in spans for dimension in range(dimensions)}
-        surveyed, histograms, wanted = _histograms(points, dimensions, tree, level, everything), {}, {}
-        for border, probes in groupby(surveyed.items(), lambda item: item[0][0]):
+        coarse, histograms, wanted = _histograms(points, dimensions, tree, level, everything), {}, {}
+        for border, probes in groupby(coarse.items(), lambda item: item[0][0]):
             probe, bins = max(probes, key=lambda item: _width(item[1]))
             low, high = spans[border]
             tree.dimension[border] = probe[1]
