@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.batches import in_small_batches, offsets_of
 from wattloom.llm.graph import least_linked, least_reachable
-from wattloom.operators.skew import crowded_keys, lookup
+from wattloom.operators.skew import crowded_keys, key_sizes, lookup
 from wattloom.session import materialize
 
 _LEAST_BLOCK_WIDTH = 16
 _SCORES_AT_ONCE = 1 << 20
 _TRIAL_PAIRS = 2000
+_SIGN_BITS = 128
 _BUCKET = ["label", "dimension", "filter"]
 
 
@@ -130,8 +131,9 @@ def near_duplicates(
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     words = max(4, math.ceil((largest / bucket_size) ** (1 / blocks)))
     make_codes = partial(codes_for, blocks=blocks, words=words, min_cosine=min_cosine, recall=recall, seed=seed)
+    listed = materialize(_list_filters(distinct, make_codes, seed), "vector-filters")
 
-    tiles = _tiles(distinct, materialize(_list_filters(distinct, make_codes), "vector-filters"), tile_size)
+    tiles = _tiles(distinct, _routes(listed, tile_size, _most_sign_flips(min_cosine, (1 - recall) / 100)))
     found = tiles.mapInArrow(partial(_verified, min_cosine=min_cosine), "a long, b long, links long")
     found = materialize(found, "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -158,37 +160,71 @@ def _passed(vectors: np.ndarray, codes: list[ProductCode]) -> tuple[np.ndarray,
     return rows[order], filters[order]
 
 
-def _list_filters(distinct: DataFrame, make_codes: Callable[[int], list[ProductCode]]) -> DataFrame:
-    """Each vector's ``filters``, beside what identifies it."""
+def _list_filters(distinct: DataFrame, make_codes: Callable[[int], list[ProductCode]], seed: int) -> DataFrame:
+    """Each vector's ``filters`` and its ``signs`` against random hyperplanes, beside what identifies it."""
 
-    @F.arrow_udf("array<long>")
-    def filters_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("filters array<long>, signs array<long>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes: dict[int, list[ProductCode]] = {}
         for vectors in batches:
-            lengths, lists = vectors.value_lengths().to_numpy(), []
+            lengths, parts = vectors.value_lengths().to_numpy(), []
             for dimension in np.unique(lengths).tolist():
                 if dimension not in codes:
                     codes[dimension] = make_codes(dimension)
                 values = vectors.filter(lengths == dimension).flatten().to_numpy().astype(np.float64)
-                rows, filters = _passed(unit_rows(values.reshape(-1, dimension)), codes[dimension])
-                lists.append(pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), filters))
-            yield pa.concat_arrays(lists).take(np.argsort(np.argsort(lengths, kind="stable")))
+                units = unit_rows(values.reshape(-1, dimension))
+                rows, filters = _passed(units, codes[dimension])
+                planes = np.random.default_rng([seed, dimension, _SIGN_BITS]).standard_normal((dimension, _SIGN_BITS))
+                signs = np.packbits(units @ planes > 0).view(np.int64)
+                columns = [
+                    pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), filters),
+                    pa.ListArray.from_arrays(np.arange(len(units) + 1) * (_SIGN_BITS // 64), signs),
+                ]
+                parts.append(pa.StructArray.from_arrays(columns, ["filters", "signs"]))
+            yield pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
-    dimension = F.size("embedding").alias("dimension")
-    return distinct.select("content", "label", dimension, filters_of("embedding").alias("filters"))
+    dimension, described = F.size("embedding").alias("dimension"), describe("embedding").alias("described")
+    return distinct.select("content", "label", dimension, described).select("*", "described.*").drop("described")
 
 
-def _tiles(distinct: DataFrame, listed: DataFrame, tile_size: int) -> DataFrame:
-    """The ``members`` of each filter; of a crowded one, those of each two of its blocks.
+def _most_sign_flips(min_cosine: float, miss: float) -> int:
+    """How many signs may differ, so that vectors at ``min_cosine`` exceed that with a chance below ``miss``."""
+    flip = math.acos(min_cosine) / math.pi
+    chances = [math.comb(_SIGN_BITS, k) * flip**k * (1 - flip) ** (_SIGN_BITS - k) for k in range(_SIGN_BITS + 1)]
+    return min(_SIGN_BITS, int(np.searchsorted(np.cumsum(chances), 1 - miss)))
 
-    Buckets are measured on keys alone, so that no vector travels to a filter that it has to itself.
+
+def _routes(listed: DataFrame, tile_size: int, most_flips: int) -> DataFrame:
+    """The ``buckets`` that each vector must be sent to: a ``filter``, and into how many ``blocks`` that is cut.
+
+    Vectors meet by their signs first, so that only those that may have a partner there travel to a filter.
+    All of a crowded filter do.
     """
-    entries = listed.select("content", "label", "dimension", F.explode("filters").alias("filter"))
-    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = lookup(entries, sizes, _BUCKET, ["content"], crowded=crowded_keys(sizes))
-    bucket = F.struct("filter", F.ceil(F.col("size") / tile_size).cast("int").alias("blocks"))
-    routes = shared.groupBy("content").agg(F.collect_list(bucket).alias("buckets"))
 
+    @F.arrow_udf("array<boolean>")
+    def has_partner(buckets: pa.Array) -> pa.Array:
+        signs = buckets.flatten().flatten().to_numpy().view(np.uint64).reshape(-1, _SIGN_BITS // 64)
+        offsets, found = offsets_of(buckets.value_lengths().to_numpy()), np.empty(len(signs), bool)
+        for low, high in zip(offsets, offsets[1:]):
+            flips = sum(np.bitwise_count(word[:, None] ^ word) for word in signs[low:high].T)
+            found[low:high] = (flips <= most_flips).sum(axis=1) > 1
+        return pa.ListArray.from_arrays(offsets, found)
+
+    entries = listed.select("content", "signs", "label", "dimension", F.explode("filters").alias("filter"))
+    crowded = materialize(key_sizes(entries, _BUCKET, above=tile_size), "crowded-filters")
+    sized, size = lookup(entries, crowded, _BUCKET, ["content"], "left"), F.col("size")
+
+    met = F.collect_list(F.struct("content", "signs")).alias("met")
+    buckets = sized.where(size.isNull()).groupBy(*_BUCKET).agg(met)
+    judged = buckets.where(F.size("met") > 1).withColumn("has_partner", has_partner("met.signs"))
+    suspects = F.explode(F.filter("met.content", lambda _, place: F.col("has_partner")[place]))
+    routes = judged.select(suspects.alias("content"), "filter", F.lit(1).alias("blocks"))
+    routes = routes.union(sized.dropna(subset="size").select("content", "filter", F.ceil(size / tile_size).cast("int")))
+    return routes.groupBy("content").agg(F.collect_list(F.struct("filter", "blocks")).alias("buckets"))
+
+
+def _tiles(distinct: DataFrame, routes: DataFrame) -> DataFrame:
+    """The ``members`` of each filter; of a crowded one, those of each two of its blocks."""
     placed = distinct.join(routes, "content").select("*", F.inline("buckets"))
     block = F.pmod(F.col("content.half0"), F.col("blocks")).cast("int")
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
