@@ -2,10 +2,11 @@ import math
 import random
 from bisect import bisect_right
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 
+from tests.builders import settings
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, with_clashing_columns
 from wattloom.llm import jobs
@@ -86,8 +87,25 @@ def test_named_weights_and_a_budget_that_the_caps_cannot_meet(spark):
     mixed = mix_sources(corpus, named_weights({"x": 1, "y": -1}), budget=10, max_epochs=2)
     assert_same_rows(mixed.taken().select("doc_id", "target"), [(0, 4.0), (1, 0.0), (2, 0.0)])
     assert_same_rows(mixed.whole_documents(corpus).select("doc_id"), [(0,), (0,)])
-    with pytest.raises(ValueError, match="sources"):
-        mix_sources(corpus, repeating_weights(1), max_sources=2)
+
+
+def test_thousands_of_sources_and_a_hot_one_without_broadcasts(spark):
+    chance = random.Random(4)
+    names = [f"site-{n}" for n in range(5000)]
+    rows = [(n, "w " * int(chance.paretovariate(1)), None, name) for n, name in enumerate(names + [""] * 2500)]
+    sizes = Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(text.split())
+    targets = plain_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
+
+    spread = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
+        mixed = mix_sources(documents(spark, rows), repeating_weights(5, 2, 1))
+        found = mixed.taken().toPandas()
+    assert mixed.sources.select("range").distinct().count() > 1 and len(found) == len(rows)
+    by_source = found.groupby("source").agg({"target": "first", "taken": "sum"})
+    assert by_source.target.to_dict() == pytest.approx(targets)
+    assert (by_source.taken - by_source.target).abs().max() <= 6 and (found.taken <= 3 * found["size"]).all()
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -12,15 +12,17 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.ordering import total_before
-from wattloom.operators.skew import first_per_key
+from wattloom.llm.ordering import in_ranges, total_before
+from wattloom.operators.skew import crowded_keys, first_per_key, lookup
 from wattloom.session import materialize
 
 _GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
-_CELLS = 4096
+_FEWEST_CELLS, _MOST_CELLS = 1 << 12, 1 << 20
+# Targets are summed as whole numbers of these parts of a word, so the order of summing cannot matter.
+_PARTS_PER_WORD = 1 << 12
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -32,7 +34,7 @@ def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
 
 def repeating_weights(*weights: float) -> Column:
     """``weights`` over and over, for the sources in order of their code points, the null source last."""
-    return F.array(*map(F.lit, weights))[F.col("source_number") % len(weights)]
+    return F.array(*map(F.lit, weights))[(F.col("source_number") % len(weights)).cast("int")]
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,6 @@ def mix_sources(
     block_words: int = 2048,
     blocks_per_source: int = 2048,
     seed: int = 0,
-    max_sources: int = 100_000,
 ) -> Mix:
     """Mix ``documents`` so that their sources share ``budget`` times all words according to ``weight``.
 
@@ -82,9 +83,9 @@ def mix_sources(
     than ``blocks_per_source`` of them. The result depends on the rows and the ``seed`` alone.
 
     Words are separated by ASCII white space. A null or empty text has size 0 and is never taken. Null is
-    a source like any other, and a null or negative weight counts as 0. Rows with one ``doc_id`` are one
-    document, chosen by a hash; rows without an id are left out, and other columns are ignored. The table
-    of sources is broadcast, so more than ``max_sources`` are refused.
+    a source like any other, and a null, NaN or negative weight counts as 0. Rows with one ``doc_id`` are one
+    document, chosen by a hash; rows without an id are left out, and other columns are ignored. There may
+    be any number of sources, and one may hold most of the documents: no task sorts either whole.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sizes = documents.where(F.col("doc_id").isNotNull()).select(
@@ -93,15 +94,16 @@ def mix_sources(
     sizes = sizes.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.source", "row.size")
     sizes = materialize(sizes, "document-sizes")
 
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    n_sources, n_documents, n_words = totals.agg(F.count("*"), F.sum("documents"), F.sum("source_size")).first()
-    if n_sources > max_sources:
-        raise ValueError(f"{n_sources} sources are more than the {max_sources} allowed")
-    sources = materialize(_targets(totals, weight, budget * (n_words or 0), max_epochs), "source-targets")
+    sources = _weighted_sources(sizes, weight)
+    n_sources, n_documents, n_words = sources.agg(F.count("*"), F.sum("documents"), F.sum("source_size")).first()
+    cap = F.col("source_size") * max_epochs
+    level = _water_level(sources, cap, budget * (n_words or 0))
+    sources = sources.withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
 
-    mixed_words = round(sources.agg(F.sum("target")).first()[0] or 0)
+    mixed_parts = sources.agg(F.sum(_target_parts())).first()[0] or 0
+    mixed_words = round(mixed_parts / _PARTS_PER_WORD)
     block = max(1, min(block_words, mixed_words // max(1, blocks_per_source * n_sources)))
-    slots = _schedule(sources, round(mixed_words / block))
+    slots = _schedule(sources, n_sources, mixed_parts, round(mixed_words / block))
     blocks = _blocks(_with_source(sizes, sources), block, max_epochs, math.isqrt(n_documents or 0) + 1, seed)
     spans = slots.join(blocks, ["source_number", "block"]).select("slot", "doc_id", "epoch", "start", "length")
     return Mix(sizes, sources, spans)
@@ -111,45 +113,59 @@ def _version() -> Column:
     return F.xxhash64("source", "text")
 
 
+def _target_parts() -> Column:
+    return F.round(F.col("target") * _PARTS_PER_WORD).cast("long")
+
+
 def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    named = F.broadcast(sources.withColumnRenamed("source", "name"))
-    return sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    """Each document beside its source's figures. A source with many documents is joined in shares."""
+    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    named = sources.withColumn("name", name).drop("source")
+    crowded = crowded_keys(named.select("name", F.col("documents").alias("size")))
+    return lookup(sizes.withColumn("name", name), named, ["name"], ["doc_id"], crowded=crowded).drop("name")
+
+
+def _weighted_sources(sizes: DataFrame, weight: Column) -> DataFrame:
+    """Each source's size, ``source_number`` and ``weight``, and the ``range`` of names that it is in."""
+    by_name = [F.asc_nulls_last("source")]
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    totals = in_ranges(totals, by_name, "range")
+    numbered = total_before(totals, [], F.col("range"), by_name, F.lit(1), "source_number")
+    usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    return materialize(numbered.withColumn("weight", usable), "sources")
 
 
-def _targets(totals: DataFrame, weight: Column, words: float, max_epochs: int) -> DataFrame:
-    """Each source's ``target``, by water filling.
+def _water_level(sources: DataFrame, cap: Column, words: float) -> float:
+    """The words per weight at which sources that stop at their ``cap`` take all ``words``, or all that they can.
 
-    Sources reach their caps in order of cap per weight. Supposing that the first few are capped gives a
-    level of words per weight for the rest; none is too high, so the true level is the greatest of them.
+    A pass shares what the capped sources leave among the others. That is Newton's method on a concave
+    function, so the level only rises and few passes are needed.
     """
-    numbered = totals.withColumn("source_number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-    weighted = numbered.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    cap = (F.col("source_size") * max_epochs).cast("double")
-    by_saturation = Window.orderBy(F.try_divide(cap, F.col("weight")).asc_nulls_last(), "source_number")
-    earlier = by_saturation.rowsBetween(Window.unboundedPreceding, -1)
-    free_words = words - F.coalesce(F.sum(cap).over(earlier), F.lit(0))
-    free_weight = F.sum("weight").over(Window.partitionBy()) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
-    levels = weighted.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(free_words, free_weight)))
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    target = F.least(cap, level * F.col("weight")).alias("target")
-    return levels.select("source", "source_number", "source_size", "weight", target)
-
-
-def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
+    level, n_capped = 0.0, None
+    while True:
+        capped = cap <= level * F.col("weight")
+        free_weight = F.sum(F.when(~capped, F.col("weight").cast("decimal(38,18)")))
+        count, used, free = sources.agg(F.count_if(capped), F.sum(F.when(capped, cap)), free_weight).first()
+        if count == n_capped or not free:
+            return level
+        level, n_capped = max(level, (words - (used or 0)) / float(free)), count
+
+
+def _schedule(sources: DataFrame, n_sources: int, n_parts: int, n_slots: int) -> DataFrame:
     """Every ``slot`` with its ``source_number``, and its rank among that source's slots as ``block``."""
-    in_order = Window.orderBy("source_number")
-    stretches = sources.where(F.col("target") > 0).withColumn("high", F.sum("target").over(in_order))
-    stretches = stretches.withColumn("high", F.col("high") / F.max("high").over(Window.partitionBy()))
-    stretches = stretches.withColumn("low", F.lag("high", 1, 0.0).over(in_order))
+    parts, before = _target_parts(), F.col("before")
+    stretches = total_before(sources.where(parts > 0), [], F.col("range"), ["source_number"], parts, "before")
+    stretches = stretches.withColumns({"low": before / n_parts, "high": (before + parts) / n_parts})
 
     # Cutting the unit interval into cells turns the search for a point's stretch into an equality join.
-    cells = F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))
+    n_cells = min(max(n_sources, _FEWEST_CELLS), _MOST_CELLS)
+    cells = F.sequence(F.floor(F.col("low") * n_cells), F.floor(F.col("high") * n_cells))
     stretches = stretches.select("source_number", "low", "high", F.explode(cells).alias("cell"))
     point = (F.col("id") + 1) * _GOLDEN_RATIO % 1
     points = sources.sparkSession.range(n_slots).select(
-        F.col("id").alias("slot"), point.alias("point"), F.floor(point * _CELLS).alias("cell")
+        F.col("id").alias("slot"), point.alias("point"), F.floor(point * n_cells).alias("cell")
     )
-    slots = points.join(F.broadcast(stretches), "cell").where("low <= point AND point < high")
+    slots = points.join(materialize(stretches, "stretches"), "cell").where("low <= point AND point < high")
     section = F.floor(F.col("slot") / (math.isqrt(n_slots) + 1))
     return total_before(slots.select("slot", "source_number"), ["source_number"], section, ["slot"], F.lit(1), "block")
 

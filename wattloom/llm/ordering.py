@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.session import materialize
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add as ``name`` a section for ``total_before`` where the ``order`` suggests none, as that of strings.
+
+    Its borders come from a sample, so the rows are written down and every later reading sees the same.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "ranges")
+
 
 def total_before(
     rows: DataFrame, keys: Sequence[str], section: Column, order: Sequence[Column | str], amount: Column, name: str
