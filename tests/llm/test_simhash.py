@@ -47,6 +47,17 @@ def test_no_link_is_missed_wherever_the_bits_differ(spark, distance, block_size)
     assert least_linked(prints, links) == plain_groups(prints, distance)
 
 
+def test_two_crowds_that_meet_only_under_a_wildcard(spark):
+    chance, prints = random.Random(5), []
+    one_bit_in_the_first_segment_and_two_in_the_others = (1 << 63) | (3 << 30) | 3
+    for origin in (chance.getrandbits(43) for _ in range(120)):
+        prints += [origin, origin ^ one_bit_in_the_first_segment_and_two_in_the_others]
+    prints = dict(enumerate(prints))
+    distinct = table(spark, [(node, signed(value)) for node, value in prints.items()], "node long, fingerprint long")
+    groups = least_linked(prints, rows_of(simhash._links(distinct, 5, 8)))
+    assert groups == plain_groups(prints, 5) and len(set(groups.values())) <= 120
+
+
 def test_copies_near_copies_and_odd_rows(spark):
     chance = random.Random(2)
     original = prose(chance, 3000)

@@ -23,6 +23,7 @@ _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 20
 # Blocks that make at most this many pairs are verified inside the join.
 _FEW_PAIRS = 64
+_SEGMENT = ["segment", "value"]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -92,47 +93,59 @@ def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame
     equal segment, or share a variant of it with one wildcard, under which they have opposite bits.
     """
     segments = max_distance // 2 + 1
-    blocks = materialize(_blocks(distinct, segments, block_size), "segment-blocks")
-    segment, value, block, members = map(F.col, ("segment", "value", "block", "members"))
-    last_bit = F.lit(math.ceil(64 / segments) - 1)
-
-    def signatures(bit: int, partners: Column) -> DataFrame:
-        """Wildcard -1 stands for the segment itself, which a block emits once for each of its ``partners``."""
-        positions = F.filter(F.sequence(F.lit(0), last_bit), lambda position: F.getbit(value, position) == bit)
-        variants = blocks.select("*", F.explode(positions).alias("wildcard"))
-        cleared = value.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), "wildcard")))
-        variants = variants.select(segment, "wildcard", cleared.alias("value"), F.lit(0).alias("partner"), members)
-        shared = blocks.where((F.size(members) > 1) | (F.col("blocks") > 1))
-        return variants.union(shared.select(segment, F.lit(-1), value, F.explode(partners), members))
-
-    left = signatures(0, F.sequence(block, F.col("blocks") - 1)).withColumnRenamed("members", "left")
-    right = signatures(1, F.array(block)).withColumnRenamed("members", "right")
+    rows = _segment_values(distinct, segments)
+    sizes = rows.groupBy(*_SEGMENT).count().where(F.col("count") > block_size)
+    crowded = sizes.select(*_SEGMENT, F.ceil(F.col("count") / block_size).cast("int").alias("blocks"))
+    crowded = materialize(crowded, "crowded-segments")
+    left, right = _signatures(materialize(_blocks(rows, crowded), "segment-blocks"), crowded, math.ceil(64 / segments))
 
     def is_close(one: Column, other: Column) -> Column:
         return F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"])).between(1, max_distance)
 
     any_close = F.exists("left", lambda one: F.exists("right", lambda other: is_close(one, other)))
     worth_verifying = (F.size("left") * F.size("right") > _FEW_PAIRS) | any_close
-    pairs = left.join(right, ["segment", "wildcard", "value", "partner"]).where(worth_verifying)
+    pairs = left.join(right, [*_SEGMENT, "wildcard", "partner"]).where(worth_verifying)
     pairs = pairs.select("left", "right").repartition(F.xxhash64(F.col("left")[0], F.col("right")[0]))
     pairs = pairs.sortWithinPartitions(F.col("left")[0], F.col("right")[0], F.xxhash64("left", "right"))
     return pairs.mapInArrow(partial(_verified, max_distance=max_distance), "a long, b long")
 
 
-def _blocks(distinct: DataFrame, segments: int, block_size: int) -> DataFrame:
-    """The ``members`` with each ``value`` of each ``segment``, dealt into ``blocks`` of about ``block_size``."""
+def _segment_values(distinct: DataFrame, segments: int) -> DataFrame:
     edges = [64 * index // segments for index in range(segments + 1)]
     values = [
         F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - (high - low)) for low, high in zip(edges, edges[1:])
     ]
-    keys = ["segment", "value"]
-    rows = distinct.select("fingerprint", "node", F.posexplode(F.array(*values)).alias(*keys))
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > block_size)
-    crowded = sizes.select(*keys, F.ceil(F.col("count") / block_size).cast("int").alias("blocks"))
-    rows = rows.join(crowded, keys, "left").fillna({"blocks": 1})
+    return distinct.select("fingerprint", "node", F.posexplode(F.array(*values)).alias(*_SEGMENT))
+
+
+def _blocks(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The ``members`` with each ``value`` of each ``segment``, dealt into as many ``blocks`` as ``crowded`` says."""
+    rows = rows.join(crowded, _SEGMENT, "left").fillna({"blocks": 1})
     rows = rows.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int"))
     members = F.sort_array(F.collect_list(F.struct("fingerprint", "node")))
-    return rows.groupBy(*keys, "blocks", "block").agg(members.alias("members"))
+    return rows.groupBy(*_SEGMENT, "blocks", "block").agg(members.alias("members"))
+
+
+def _signatures(blocks: DataFrame, crowded: DataFrame, segment_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``left`` and ``right`` blocks under the keys at which they meet. Wildcard -1 stands for no wildcard.
+
+    A variant is written with its wildcard bit set. A left block is sent once for each ``partner``, the
+    number of a right block, so a key holds one right block however many fingerprints share its variant.
+    """
+    value, block = F.col("value"), F.col("block")
+
+    def variants(bit: int) -> DataFrame:
+        positions = F.filter(F.sequence(F.lit(0), F.lit(segment_bits - 1)), lambda at: F.getbit(value, at) == bit)
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), "wildcard")
+        return blocks.withColumn("wildcard", F.explode(positions)).withColumn("value", value.bitwiseOR(mask))
+
+    equal = blocks.where((F.size("members") > 1) | (F.col("blocks") > 1)).withColumn("wildcard", F.lit(-1))
+    flipped = variants(0).drop("blocks").join(crowded, _SEGMENT, "left").fillna({"blocks": 1})
+    left = flipped.withColumn("block", F.lit(0)).unionByName(equal)
+    left = left.withColumn("partner", F.explode(F.sequence(block, F.col("blocks") - 1)))
+    right = variants(1).unionByName(equal).withColumn("partner", block)
+    keys = [*_SEGMENT, "wildcard", "partner"]
+    return left.select(*keys, F.col("members").alias("left")), right.select(*keys, F.col("members").alias("right"))
 
 
 def _verified(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
