@@ -18,8 +18,26 @@ TEXT = " ".join(["The title", *PARAGRAPHS])
 TITLE = "<h1>The title</h1>"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(12))
 CHATTER = "".join(f"<div><b>Reader {n}</b><p>{'I have a great deal to say here. ' * 9}</p></div>" for n in range(9))
+THREAD = "".join(
+    f'<div class="c7"><a href="/u/{n}">Reader {n}</a> today<p>{"So I say. " * 20 * n}Yes.<p><a href="#">Reply</a></div>'
+    for n in range(9)
+)
+TEASERS = "".join(f'<div><h3><a href="/{n}">Story {n}</a></h3><p>A little about it.</p></div>' for n in range(5))
+ADVERT = '<div class="x4"><a href="/shoes">Buy the best shoes now at half price</a></div>'
+NOTICE = "<div><p>We use cookies to improve this site. By continuing you agree to this.</p></div>"
+OPENING, ENDING = STORY[: STORY.rindex("<p>")], STORY[STORY.rindex("<p>") :]
 
 LAYOUTS = {
+    "thread beside the text": f"<div>{TITLE}<div>{STORY}</div><div>{THREAD}</div></div>",
+    "thread after the paragraphs": f"<article>{TITLE}{STORY}<h3>Your turn</h3>{THREAD}</article>",
+    "thread and no main heading": f"<div><div><h2>The title</h2>{STORY}</div><div>{THREAD}</div></div>",
+    "comments known by their heading": f"<article>{TITLE}{STORY}<div><h3>9 Comments</h3>{CHATTER}</div></article>",
+    "nested articles": f"<article>{TITLE}{STORY}<section>{'<article><p>I agree.</article>' * 3}</section></article>",
+    "teasers inside": f"<div>{TITLE}{STORY}<div><h3>More</h3>{TEASERS}</div></div>",
+    "unnamed advert": f"<div>{TITLE}{OPENING}{ADVERT}{ENDING}</div>",
+    "text in two boxes": f"<div>{TITLE}<div>{OPENING}</div>{ADVERT}<div>{ENDING}</div></div>",
+    "nothing around the text": f"{NOTICE}<ul>{LINKS}</ul>{TITLE}{STORY}<div>All rights are reserved by us.</div>",
+    "wrapper named for its layout": f'<div class="content sidebar-right"><h2>The title</h2>{STORY}</div><p>Ours',
     "semantic": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{TITLE}{STORY}"
     f"<footer>Filed under news</footer></article><aside><p>{PARAGRAPHS[0]}</p></aside></main><footer>Ours</footer>",
     "named divisions": f'<div id="header">A site</div><div class="cookieBanner">We use cookies here.</div>'
@@ -66,6 +84,32 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+def test_a_short_article_beats_a_longer_notice():
+    page = f"{NOTICE}<div><div>{TITLE}<p>Just a few words.</p></div><div>{TEASERS}</div></div>"
+    assert main_text(page) == "The title Just a few words."
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section><h2><a href="#{n}">Step {n}</a></h2><p>Do this next.</p></section>',
+        '<section><h2><a href="/{n}">Shoe {n}</a></h2>' + STORY + "</section>",
+        '<section><h2>Comments</h2><p>They start with a hash in listing {n}.</p></section>',
+        '<div><p>See <a href="/{n}">the report</a>.</p><p>It says more.</p></div>',
+        '<table><tr><td><a href="/{n}">Town</a><td>It lies by a river<tr><td><a href="/">City</a><td>By the sea</table>',
+    ],
+    ids=["anchored headings", "linked chapters", "chapter on comments", "linked sentences", "linked rows"],
+)
+def test_repeated_parts_of_an_article_are_no_listing(part):
+    article = f"<article>{TITLE}{STORY}{''.join(part.format(n=n) for n in range(3))}</article>"
+    assert main_text(article).replace(" ", "") == re.sub("<[^>]*>| ", "", article)
+
+
+def test_a_page_of_nothing_but_posts_keeps_them():
+    posts = "".join(f'<div class="c7"><a href="/u/{n}">Reader {n}</a><p>{PARAGRAPHS[n]}</p></div>' for n in range(5))
+    assert main_text(f"<div>{posts}</div>") == " ".join(f"Reader {n} {PARAGRAPHS[n]}" for n in range(5))
+
+
 def test_density_follows_the_published_formula():
     node = dom.parse('<div><p>twelve chars</p><p>and <a href="x">link</a></p></div>').children[0]
     assert (node.chars, node.tags, node.link_chars, node.link_tags) == (20, 3, 4, 1)

@@ -16,9 +16,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote dl ol p pre ul".split())
 _PARAGRAPHS = _HEADINGS | frozenset("caption dt figcaption p pre summary".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
-_CONTAINERS = frozenset(
-    "address article center dd details div fieldset figure header hgroup li main section"
-    " table tbody td tfoot th thead tr".split()
+_TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
+_CONTAINERS = _TABLE_PARTS | frozenset(
+    "address article center dd details div fieldset figure header hgroup li main section".split()
 )
 _BLOCKS = _PROSE | _PARAGRAPHS | _FURNITURE | _CONTAINERS
 _ENDED_BY = {
@@ -38,10 +38,12 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     " modal nav navbar navigation newsletter notice pager pagination popup promo recommended related search"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_WRAPPER_WORDS = frozenset("container content layout main page wrapper".split())
+_COMMENT_HEADING = re.compile(r"(\d+ |readers?'? |user )?(comments?|replies|responses)\W*\d*\W*", re.IGNORECASE)
 # A class that starts like this describes a layout or a topic, not what the element is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LONGEST_TITLE = 200
+_LONGEST_TITLE, _LONGEST_BYLINE, _LONGEST_TEASER = 200, 120, 400
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -52,12 +54,14 @@ class Node:
     chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
     has_title = has_main = has_article = False
+    first_run: Node | None = None
 
     def __init__(self, tag: str, parent: Node | None, attributes: dict[str, str | None] | None = None) -> None:
         attributes = attributes or {}
         self.tag, self.parent, self.children = tag, parent, []
         self.classes, self.names = attributes.get("class") or "", _names(attributes)
         self.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        self.in_article = parent is not None and (parent.is_article or parent.in_article)
         self.in_content = self.is_article or tag == "main" or (parent is not None and parent.in_content)
 
     def ancestors(self) -> Iterator[Node]:
@@ -73,6 +77,14 @@ class Node:
     def is_prose(self) -> bool:
         return self.tag in _PROSE
 
+    @property
+    def is_text_box(self) -> bool:
+        return bool(self.children) and all(child.is_prose for child in self.children)
+
+    @property
+    def is_subheading(self) -> bool:
+        return self.tag in _HEADINGS and not self.has_title
+
     @property
     def is_title(self) -> bool:
         """Whether it is the main heading, or little more than that."""
@@ -80,14 +92,27 @@ class Node:
 
     @property
     def opens_with_heading(self) -> bool:
-        node = self
-        while node.children and node.tag not in _HEADINGS:
-            node = node.children[0]
-        return node.tag in _HEADINGS
+        return self.first_run is not None and self.first_run.parent.tag in _HEADINGS
 
     @property
     def is_link_list(self) -> bool:
-        return self.tag not in _PARAGRAPHS and self.link_tags > 1 and 3 * self.link_chars > 2 * self.chars
+        """Whether it is mostly links. One is enough in a box of its own, as for an advert."""
+        is_box = self.holds_blocks and self.tag not in _TABLE_PARTS and self.tag not in ("dd", "li")
+        return self.tag not in _PARAGRAPHS and (is_box or self.link_tags > 1) and 3 * self.link_chars > 2 * self.chars
+
+    @property
+    def entry_kind(self) -> tuple[str, ...] | None:
+        """Its shape, if it reads like a comment or teaser: a linked byline or headline, and then some text."""
+        lead = self.first_run
+        if lead is None or self.has_title or not self.holds_blocks or self.tag in _TABLE_PARTS:
+            return None
+        if self.tag == "article" and self.in_article:
+            return self.tag, self.classes
+        is_lead = lead.chars <= min(_LONGEST_BYLINE, 5 * lead.link_chars) and not lead.text.endswith(".")
+        is_chapter = self.opens_with_heading and self.chars > _LONGEST_TEASER
+        if is_lead and not is_chapter and self.chars - self.link_chars > lead.chars - lead.link_chars:
+            return self.tag, self.classes, lead.parent.tag
+        return None
 
     def is_like(self, other: Node) -> bool:
         """Whether the markup makes this another part of the same kind."""
@@ -100,15 +125,21 @@ class Node:
             return False
         if self.tag in _FURNITURE and self.tag != "form":
             return True
-        if self.names & _COMMENT_WORDS:
+        if self.names & _COMMENT_WORDS or self._is_headed_as_comments():
             return not self.has_title
         if self.tag == "form" or self.names & _FURNITURE_WORDS:
             is_most = 2 * (self.chars - self.link_chars) > body.chars - body.link_chars
-            return not (is_most and (self.has_title or (self.tag == "form" and self.has_article)))
+            is_only_wrapper = self.names & _WRAPPER_WORDS and not (body.has_title or body.has_article or body.has_main)
+            return not (is_most and (self.has_title or is_only_wrapper or (self.tag == "form" and self.has_article)))
         if self.tag == "header" or "header" in self.names:
             return not self.in_content and not (self.is_title and self.parent is not body)
         return False
 
+    def _is_headed_as_comments(self) -> bool:
+        """A chapter may have that heading too, but then paragraphs follow it and no boxes."""
+        is_headed = self.opens_with_heading and _COMMENT_HEADING.fullmatch(self.first_run.text)
+        return bool(is_headed) and self.children[0].is_prose and any(child.holds_blocks for child in self.children)
+
 
 def parse(html: str) -> Node:
     """The body of any text read as HTML. Unclosed elements end where they must, and stray end tags are ignored."""
@@ -148,7 +179,7 @@ class _Builder(HTMLParser):
             self._open_blocks[tag] += 1
         else:
             self._run.tags += 1
-            if tag == "a" and "href" in attributes:
+            if tag == "a" and "href" in attributes and not self._is_own_anchor(attributes["href"]):
                 self._run.link_tags += 1
                 self._in_link = True
 
@@ -185,6 +216,9 @@ class _Builder(HTMLParser):
             self._end_block()
         return self._body
 
+    def _is_own_anchor(self, target: str | None) -> bool:
+        return self._node.tag in _HEADINGS and (target or "").startswith("#")
+
     def _is_loose_furniture(self, attributes: dict[str, str | None]) -> bool:
         """Whether an inline element outside any paragraph is named as furniture."""
         return self._node.tag not in _PARAGRAPHS and bool(_names(attributes) & _FURNITURE_WORDS)
@@ -216,6 +250,7 @@ def _ends(open_tag: str, new_tag: str) -> bool:
 def _attach(node: Node, own_tags: int) -> None:
     parent = node.parent
     parent.children.append(node)
+    parent.first_run = parent.first_run or (node if node.text else node.first_run)
     parent.chars += node.chars
     parent.link_chars += node.link_chars
     parent.tags += node.tags + own_tags

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,9 +35,10 @@ def extract_main_text(pages: DataFrame, block_separator: str = " ") -> DataFrame
 def main_text(html: str, block_separator: str = " ") -> str:
     """The blocks of a page's article in page order, each with its white space collapsed.
 
-    What the markup declares as furniture is set aside. Of the rest, the node whose children have the
-    greatest sum of densities is the core of the article, the first if there is a tie. The least density
-    on the path from there to the body is the threshold that anything else must reach.
+    Furniture, which the markup names or which repeats like comments and teasers, is set aside. Of the
+    rest, the node whose children have the greatest sum of densities is the core of the article, the first
+    if there is a tie. The least density on the path from there to the body is the threshold that anything
+    else must reach.
     """
     body = parse(html)
     nodes = _score(body)
@@ -70,15 +72,29 @@ def _score(body: Node) -> list[Node]:
     nodes, waiting = [], [body]
     while waiting:
         node = waiting.pop()
-        node.children = [child for child in node.children if not child.is_furniture(body)]
+        node.children = _without_listing([child for child in node.children if not child.is_furniture(body)], body)
         nodes.append(node)
         waiting += node.children[::-1]
     for node in reversed(nodes):
-        node.density = composite_density(node, page_link_share)
+        node.density = composite_density(node, page_link_share) if node.text or node.children else 0.0
         node.density_sum = sum(child.density for child in node.children)
     return nodes
 
 
+def _without_listing(siblings: list[Node], body: Node) -> list[Node]:
+    """``siblings`` without entries that repeat in one shape, and their heading, unless they are all that a page has."""
+    if len(siblings) < 2:
+        return siblings
+    kinds = [sibling.entry_kind for sibling in siblings]
+    counts = Counter(filter(None, kinds))
+    listed = {sibling for sibling, kind in zip(siblings, kinds) if counts[kind] > 1}
+    elsewhere = body.chars - body.link_chars - sum(entry.chars - entry.link_chars for entry in listed)
+    if not listed or not (body.has_title or elsewhere > _LEAST_ARTICLE_CHARS):
+        return siblings
+    heads = {head for head, entry in zip(siblings, siblings[1:]) if entry in listed and head.is_subheading}
+    return [sibling for sibling in siblings if sibling not in listed and sibling not in heads]
+
+
 def _candidates(nodes: list[Node]) -> list[Node]:
     """The containers that may be the core. Where the page shows which holds its title and text, only those in it.
 
@@ -86,15 +102,31 @@ def _candidates(nodes: list[Node]) -> list[Node]:
     """
     containers = [node for node in nodes if node.holds_blocks]
     scopes = {node for node in containers if node.has_title and (node.is_article or _is_titled_text(node))}
+    if not scopes and sum(node.chars - node.link_chars for node in nodes if node.text) < 2 * _LEAST_ARTICLE_CHARS:
+        scopes = {node for node in containers if node.parent and _own_title(node) and _prose_after_title(node)}
     for node in containers:
         if node.parent in scopes:
             scopes.add(node)
     return [node for node in containers if node in scopes] or containers
 
 
+def _own_title(node: Node) -> Node | None:
+    return next((child for child in node.children if child.is_title), None)
+
+
+def _prose_after_title(node: Node) -> list[Node]:
+    """The children from the title to the last paragraph, if the title is a child and paragraphs follow it."""
+    title = _own_title(node)
+    following = node.children[node.children.index(title) :] if title else []
+    last = max((place for place, child in enumerate(following) if child.tag == "p"), default=-1)
+    while 0 <= last < len(following) - 1 and (following[last + 1].is_prose or following[last + 1].tag == "table"):
+        last += 1
+    return following[: last + 1]
+
+
 def _is_titled_text(node: Node) -> bool:
     """Whether an element below the body has the main heading as a child, and several times as much text."""
-    title = next((child for child in node.children if child.is_title), None)
+    title = _own_title(node)
     return bool(title and node.parent) and node.chars - node.link_chars > max(3 * title.chars, _LEAST_ARTICLE_CHARS)
 
 
@@ -107,8 +139,12 @@ def _article(path: list[Node], threshold: float) -> list[Node]:
     while inner.children and 2 * (largest := max(inner.children, key=lambda node: node.chars)).chars > inner.chars:
         if (inner := largest).is_article:
             return [inner]
+    if core.parent is None:
+        return _prose_after_title(core) or [core]
 
-    def continues(neighbour: Node, node: Node) -> bool:
+    def continues(neighbour: Node, node: Node, under_title: bool) -> bool:
+        if under_title and neighbour.is_text_box and (neighbour.tag, neighbour.classes) == (node.tag, node.classes):
+            return True
         if neighbour.density < threshold:
             return False
         if neighbour.is_prose:
@@ -117,11 +153,13 @@ def _article(path: list[Node], threshold: float) -> list[Node]:
 
     chosen = [core]
     for node, parent in zip(path, path[1:]):
-        is_headed = chosen[0].opens_with_heading and not _is_titled_text(parent)
+        under_title = _is_titled_text(parent)
+        is_headed = chosen[0].opens_with_heading and not under_title
         is_whole = is_headed or any(part.has_title for part in chosen)
         if is_whole and not any(other.is_like(node) for other in parent.children):
             continue
         place = parent.children.index(node)
-        before = [other for other in parent.children[:place] if other.is_title or continues(other, node)]
-        chosen = [*before, *chosen, *(other for other in parent.children[place + 1 :] if continues(other, node))]
+        before = [other for other in parent.children[:place] if other.is_title or continues(other, node, under_title)]
+        after = [other for other in parent.children[place + 1 :] if continues(other, node, under_title)]
+        chosen = [*before, *chosen, *after]
     return chosen
