@@ -128,6 +128,20 @@ def test_smoothing(rows, half_life):
     assert_same_rows(series.with_smoothed(rows, KEYS, half_life), expected)
 
 
+@pytest.mark.parametrize("slice_length", [None, 15 * MINUTE])
+def test_daily_rises(rows, slice_length):
+    expected = []
+    for key, samples in ALL.items():
+        for day, places in groupby(range(len(samples)), lambda place: samples[place][0].date()):
+            places = list(places)
+            first, after = places[0], places[-1] + 1
+            steps = [samples[place][1] - samples[place - 1][1] for place in places if place]
+            rise = sum(max(step, 0.0) for step in steps) if steps else None
+            around = (samples[first - 1][0] if first else None, samples[after][0] if after < len(samples) else None)
+            expected.append((key, day, len(places), rise, sum(step < 0 for step in steps), samples[first][0], *around))
+    assert_same_rows(series.daily_rises(rows, KEYS, slice_length), expected)
+
+
 def test_sessions(rows):
     expected = []
     for key, samples in ALL.items():

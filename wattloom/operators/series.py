@@ -107,18 +107,20 @@ def with_next(series: DataFrame, keys: Sequence[str], within: int, slice_length:
     return rows.where(F.col(SLICE) == own).drop(SLICE)
 
 
-def daily_rises(counters: DataFrame, keys: Sequence[str]) -> DataFrame:
+def daily_rises(counters: DataFrame, keys: Sequence[str], slice_length: int | None = None) -> DataFrame:
     """How far running counters ran on each ``day``: its ``samples``, their summed ``rise``, and the ``resets``.
 
     A step belongs to the day of its later sample, and a step down is a reset that counts as zero.
     ``rise`` is null if the day has only the first sample of all. ``first_at`` is the day's first
-    time, and ``previous_at`` and ``next_at`` are the nearest times on other days.
+    time, and ``previous_at`` and ``next_at`` are the nearest times on other days. Slices must divide a day.
     """
+    slice_length = slice_length or fitting_slice(counters, keys)
+    if DAY % slice_length:
+        raise ValueError("slice_length must divide a day")
     value, step = F.col("value"), F.col("step")
-    rows = counters.withColumn("day", utc_day(TIME))
-    rows = rows.withColumn("step", value - F.lag(value).over(Window.partitionBy(*keys, "day").orderBy(TIME)))
+    rows = _sliced(counters, slice_length).withColumn("step", value - F.lag(value).over(_inside(keys)))
     rise = F.when(step < 0, 0.0).otherwise(step)
-    days = rows.groupBy(*keys, "day").agg(
+    slices = rows.groupBy(*keys, SLICE).agg(
         F.count("*").alias("samples"),
         F.sum(rise).alias("rise"),
         F.count_if(step < 0).alias("resets"),
@@ -127,16 +129,19 @@ def daily_rises(counters: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min_by(value, TIME).alias("first_value"),
         F.max_by(value, TIME).alias("last_value"),
     )
-    order = Window.partitionBy(*keys).orderBy("day")
-    return days.withColumn("step", F.col("first_value") - F.lag("last_value").over(order)).select(
-        *keys,
-        "day",
-        "samples",
-        F.coalesce(F.col("rise") + rise, "rise", rise).alias("rise"),
-        (F.col("resets") + F.when(step < 0, 1).otherwise(0)).alias("resets"),
-        "first_at",
-        F.lag("last_at").over(order).alias("previous_at"),
-        F.lead("first_at").over(order).alias("next_at"),
+    order = Window.partitionBy(*keys).orderBy(SLICE)
+    seams = {
+        "step": F.col("first_value") - F.lag("last_value").over(order),
+        "previous_at": F.lag("last_at").over(order),
+        "next_at": F.lead("first_at").over(order),
+    }
+    return slices.withColumns(seams).groupBy(*keys, utc_day("first_at").alias("day")).agg(
+        F.sum("samples").alias("samples"),
+        F.sum(F.coalesce(F.col("rise") + rise, "rise", rise)).alias("rise"),
+        (F.sum("resets") + F.count_if(step < 0)).alias("resets"),
+        F.min("first_at").alias("first_at"),
+        F.min_by("previous_at", SLICE).alias("previous_at"),
+        F.max_by("next_at", SLICE).alias("next_at"),
     )
 
 
