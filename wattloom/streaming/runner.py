@@ -12,11 +12,7 @@ from wattloom.sinks import new_commit_id
 
 
 def start(
-    stream: DataFrame,
-    commit: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, commit: Callable[[DataFrame, str], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``commit(batch, commit_id)`` for each batch, at the interval ``every`` or until the input runs out.
 
@@ -31,6 +27,6 @@ def start(
     def commit_batch(batch: DataFrame, number: int) -> None:
         commit(batch, f"{stream_id}-{number:010d}")
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(commit_batch).trigger(**trigger).start()

@@ -91,22 +91,30 @@ def ingest_health_table(spark: SparkSession, path: str) -> DailyTable:
 def keep_ingest_health(
     messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Deliveries, held share and rows per sensor type, over an hour that slides by quarters."""
+    """Deliveries, held share and rows per sensor type, over an hour that slides by quarters.
+
+    The table is the only state: a batch adds its counts to those of the days that it touches, once.
+    """
     tag, is_held = F.col("sensor_type"), F.col("reason").isNotNull()
     deliveries = judge_queue(messages).select(
         "received_at",
         F.when(is_known(tag, SENSORS), tag).otherwise("unknown").alias("sensor_type"),
-        is_held.alias("is_held"),
-        F.when(is_held, 0).otherwise(F.col("record_count")).alias("rows"),
-    )
-    windows = deliveries.groupBy(F.window("received_at", "1 hour", "15 minutes"), "sensor_type").agg(
-        F.count("*").alias("deliveries"), F.count_if("is_held").alias("held"), F.sum("rows").alias("rows_written")
-    )
-    health = windows.withColumns(
-        {"window_start": F.col("window.start"), "held_share": F.col("held") / F.col("deliveries")}
+        F.lit(1).alias("deliveries"),
+        is_held.cast("int").alias("held"),
+        F.when(is_held, 0).otherwise(F.col("record_count")).alias("rows_written"),
     )
-    key = ["window_start", "sensor_type"]
-    return start(health, lambda changed, commit_id: table.upsert(changed, key, commit_id), checkpoint, every, "update")
+
+    def summed(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("deliveries", "held", "rows_written"))
+        windows = counts.groupBy("window_start", "sensor_type").agg(*sums)
+        return windows.withColumn("held_share", F.col("held") / F.col("deliveries"))
+
+    def commit(batch: DataFrame, commit_id: str) -> None:
+        if not table.has_commit(commit_id):
+            in_windows = batch.withColumn("window_start", F.window("received_at", "1 hour", "15 minutes")["start"])
+            table.merge(summed(in_windows), lambda stored, new: summed(stored.unionByName(new)), commit_id)
+
+    return start(deliveries, commit, checkpoint, every)
 
 
 def daily_energy_table(spark: SparkSession, path: str) -> DailyTable:
