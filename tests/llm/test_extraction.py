@@ -77,8 +77,11 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("</div></p><![bogus[x]]><p>1 < 2</span></article>", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<article>" + "<div>" * 20000 + "deep", "deep"),
+        (f'<p title="&#{"1" * 5000};">a&#{"9" * 5000};b', "a\ufffdb"),
+        (f"<p>&#{'0' * 5000}65;&#{'0' * 5000};&#000128512;", "A\ufffd\U0001f600"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_odd_pages(page, text):
     assert main_text(page) == text

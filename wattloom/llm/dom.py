@@ -45,6 +45,8 @@ _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONGEST_TITLE, _LONGEST_BYLINE, _LONGEST_TEASER = 200, 120, 400
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight significant ones are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
@@ -144,7 +146,7 @@ class Node:
 def parse(html: str) -> Node:
     """The body of any text read as HTML. Unclosed elements end where they must, and stray end tags are ignored."""
     builder = _Builder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.finish()
 

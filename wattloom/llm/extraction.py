@@ -21,8 +21,8 @@ _LEAST_ARTICLE_CHARS = 250
 def extract_main_text(pages: DataFrame, block_separator: str = " ") -> DataFrame:
     """Add to each row the ``text`` of the article in its ``html``; see ``main_text``.
 
-    It is empty if the page is null or has no article. A column of that name is replaced, and all others
-    stay. Pages are independent, so nothing is shuffled.
+    It is empty if the page is null or has no article. A character reference beyond Unicode becomes U+FFFD.
+    A column of that name is replaced, and all others stay. Pages are independent, so nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -44,14 +44,14 @@ def main_text(html: str, block_separator: str = " ") -> str:
     nodes = _score(body)
     core = max(_candidates(nodes), key=lambda node: node.density_sum)
     path = [core, *core.ancestors()]
-    threshold = min(node.density for node in path)
+    threshold, on_path = min(node.density for node in path), set(path)
 
     blocks, waiting = [], _article(path, threshold)[::-1]
     while waiting:
         node = waiting.pop()
         if node.text:
             blocks.append(node.text)
-        elif node in path or node.density >= threshold or not node.is_link_list:
+        elif node in on_path or node.density >= threshold or not node.is_link_list:
             waiting += node.children[::-1]
     return block_separator.join(blocks)
 
