@@ -7,25 +7,34 @@ outputs are reported by their checksums; call the operators to get the outputs t
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import (
     cap_filters,
     extraction,
+    infilling,
     language,
+    likelihood,
     mixing,
     packing,
+    periodic,
+    ppm,
     sharding,
     simhash,
     sketches,
     token_store,
     toxicity,
+    unigrams,
 )
 from wattloom.llm.tokens import tokenizer_path
-from wattloom.session import scratch_path
+from wattloom.session import concurrently, scratch_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+# Statements in DuckDB's dialect of what some of the jobs return, each under the job's name.
+SQL = Path(__file__).parent / "sql"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,6 +129,49 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example cut between lines, and the text that it turns back into."""
+    examples = infilling.fill_in_middle(table(spark, data_dir, "documents"), seed=7, percent=100, spm_percent=50)
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored(), 256).alias("restored_sha256")
+    return examples.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by partial matching and by word counts, learned from nine tenths of them."""
+    documents, held_out = table(spark, data_dir, "documents"), in_fold(0, 10)
+    fits = unigrams.fit_unigrams, ppm.fit_partial_matching
+    words, contexts = concurrently(spark, lambda fit: fit(documents.where(~held_out)), fits)
+    return likelihood.score_texts(documents, {"words": words, "bytes": contexts}).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.keys").alias("n_tokens"),
+        F.col("words.known").alias("n_known"),
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("bytes.log10_p").alias("score"),
+        (-F.log2(F.lit(10)) * F.col("bytes.log10_p") / F.col("bytes.keys")).alias("bits_per_byte"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's loops of 24 words or more, the most repeated of them, and its text without the repeats."""
+    return runs_of(table(spark, data_dir, "documents"))
+
+
+def runs_of(documents: DataFrame) -> DataFrame:
+    found = periodic.find_runs(documents.select("doc_id", "text"), min_words=24, min_repeats=3)
+    fields, top = ("start", "length", "period"), F.col("top")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(run[name] for name in fields)), F.lit("\n")))
+    return found.withColumn("top", periodic.most_repeated()).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(top[name].alias(name) for name in fields),
+        F.call_function("div", 1000 * top["length"], top["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 JOBS = [
     page_texts,
     simhash_groups,
@@ -131,4 +183,7 @@ JOBS = [
     source_mix,
     document_languages,
     stored_tokens,
+    infill_examples,
+    text_likelihoods,
+    periodic_runs,
 ]
