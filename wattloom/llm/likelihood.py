@@ -41,7 +41,7 @@ class CountModel(Protocol):
 
 
 def count_keys(documents: DataFrame, cut: Cutter, key_type: str) -> DataFrame:
-    """The ``count`` of every ``key`` in all texts, as a table in the shared folder. Tasks add up before they shuffle."""
+    """The ``count`` of every ``key`` in all texts, as a table in the shared folder. Tasks add up before shuffling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +61,7 @@ def score_texts(
 ) -> DataFrame:
     """For every row, the columns to ``keep``, and under each model's name a struct about its whole ``text``:
 
-    - ``log10_p``: the logarithm of its probability.
+    - ``log10_p``: the logarithm of its probability, to within 2^-33 per key.
     - ``keys``: how many things were predicted, its end included; ``known``: how many of them occurred in training.
 
     A null text is empty, and has only its end to predict. Rows need no id: repeated ones each get their own

@@ -27,7 +27,7 @@ from wattloom.session import materialize
 
 # A symbol is a byte plus one. Zero is the end of a text, and also fills the context before its start.
 SYMBOLS, _BITS = 257, 9
-ORDER, MAX_ORDER = 4, 63 // _BITS - 1
+ORDER, MAX_ORDER = 5, 63 // _BITS - 1
 # Escape estimators, by Moffat (C) and Howard (D): what each distinct symbol gives up, and what the escape gains by it.
 _ESCAPES = {"C": (0.0, 1.0), "D": (0.5, 0.5)}
 # Down to this depth a level has at most 257 nodes of 257 counts, and is broadcast.
