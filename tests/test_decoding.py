@@ -67,6 +67,12 @@ ODD_TEXTS = [
     GOOD + ",",
     GOOD + ",null]}",
     GOOD + '],"x":[1',
+    *(
+        f"{GOOD},{last}]{rest}"
+        for last in ("null", "{}", '""')
+        for rest in (',"__end__":true} junk', "} junk", ',"x":[1')
+    ),
+    *(f'1],"{key}":[{first}{GOOD}' for key in ("__value__", "list") for first in ("", "null,", "{},")),
     GOOD.replace('"', "'"), GOOD.replace("1.5", "01"), GOOD.replace("1.5", "1."), GOOD.replace("1.5", "+1"),
     GOOD.replace("1.5", "tru"), GOOD.replace("1.5", "nan"), GOOD.replace("}]", "},]"), GOOD.replace("}]", "}}"),
     GOOD.replace('"P"', '"P\n"'), GOOD.replace('"P"', '"\\x"'), GOOD.replace('"P"', '"P\\"'), GOOD + " // note",

@@ -8,9 +8,11 @@ functions take and return, the first character then tells the kind, and SQL null
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from wattloom.functions.columns import once
 
@@ -19,23 +21,29 @@ MARK = " "
 # Passing options also stops the optimizer from pruning fields, which would hide their type errors.
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "__corrupt__"}
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# Drawn anew by every process and never stored, so no sender can spell it. It has no effect on any result.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 
-def parse_one(text: Column, data_type: DataType, non_finite: bool = True) -> Column:
-    """An array starting with the value of ``text``; null unless that is exactly one JSON value of ``data_type``.
+def parse_one(text: Column, data_type: StructType | StringType, non_finite: bool = True) -> Column:
+    """An array of just the value of ``text``; null unless that is exactly one JSON value of ``data_type``.
 
-    Spark stops reading after the first value. Framing the text makes it read to the end, so that
-    trailing text and doubled bodies are noticed.
+    Spark stops reading after the first value. So the text is read as the middle one of three elements
+    of a list, between two seals. A text that adds an element, or closes the list to start another, cannot
+    put a seal in the right place. A struct comes back with one further field, which is null.
     """
-    frame = StructType().add("__value__", ArrayType(data_type)).add("__end__", BooleanType())
-    framed = F.concat(F.lit('{"__value__":['), text, F.lit(',null],"__end__":true}'))
-    options = {**_OPTIONS, "allowNonNumericNumbers": str(non_finite).lower()}
-    return once(
-        F.from_json(framed, frame.add("__corrupt__", StringType()), options),
-        lambda read: F.when(
-            read["__corrupt__"].isNull() & read["__end__"] & (F.size(read["__value__"]) == 2), read["__value__"]
-        ),
-    )
+    is_struct = isinstance(data_type, StructType)
+    seal = f'{{"{_SEAL}":true}}' if is_struct else f'"{_SEAL}"'
+    element = StructType(list(data_type)).add(_SEAL, BooleanType()) if is_struct else data_type
+    frame = StructType().add("list", ArrayType(element)).add("__corrupt__", StringType())
+    framed = F.concat(F.lit(f'{{"list":[{seal},'), text, F.lit(f",{seal}]}}"))
+
+    def unframed(read: Column) -> Column:
+        first, last = (F.get(read["list"], place) for place in (0, 2))
+        is_sealed = first[_SEAL] & last[_SEAL] if is_struct else (first == _SEAL) & (last == _SEAL)
+        return F.when(read["__corrupt__"].isNull() & is_sealed, F.slice(read["list"], 2, 1))
+
+    return once(F.from_json(framed, frame, {**_OPTIONS, "allowNonNumericNumbers": str(non_finite).lower()}), unframed)
 
 
 def mark(text: Column) -> Column:
