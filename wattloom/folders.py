@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 16
+
 
 def is_remote(spark: SparkSession) -> bool:
     """Whether this is a Spark Connect client, which has neither a JVM nor a ``SparkContext``."""
@@ -30,6 +34,12 @@ class Folder:
         child.path = f"{self.path}/{name}"
         return child
 
+    @property
+    def parent(self) -> Folder:
+        parent = copy(self)
+        parent.path = self.path.rpartition("/")[0]
+        return parent
+
     def uri(self) -> str:
         """The path with its file system, which means the same on every machine."""
         return self._files.uri(self.path)
@@ -46,8 +56,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark would read: those that don't start with a dot or an underscore."""
-        entries = self._files.entries(self.path) if self.exists() else []
-        return sorted(name for name in entries if not name.startswith((".", "_")))
+        return sorted(self._visible())
+
+    def any_name(self) -> str | None:
+        """One of the ``names``, found without going through them all."""
+        return next(self._visible(), None)
+
+    def file_names(self) -> list[str]:
+        """The files that Spark would read in and below this folder, as paths from here."""
+        found = []
+        for name in self.names():
+            found += [name] if (self / name).is_file() else [f"{name}/{below}" for below in (self / name).file_names()]
+        return found
 
     def create(self) -> None:
         if not self._files.create(self.path):
@@ -60,6 +80,17 @@ class Folder:
     def delete(self) -> None:
         self._files.delete(self.path)
 
+    def _visible(self) -> Iterator[str]:
+        entries = self._files.entries(self.path) if self.exists() else []
+        return (name for name in entries if not name.startswith((".", "_")))
+
+
+def rename_all(moves: Iterable[tuple[Folder, Folder]]) -> None:
+    """Rename each source to its target, several at a time, since an object store does that by copying."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for done in [pool.submit(source.rename, target) for source, target in moves]:
+            done.result()
+
 
 class _HadoopFiles:
     """The session's own file systems, with its settings and credentials."""
@@ -80,8 +111,8 @@ class _HadoopFiles:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._at(path)).getLength()
 
-    def entries(self, path: str) -> list[str]:
-        return [status.getPath().getName() for status in self._system.listStatus(self._at(path))]
+    def entries(self, path: str) -> Iterable[str]:
+        return (status.getPath().getName() for status in self._system.listStatus(self._at(path)))
 
     def create(self, path: str) -> bool:
         return self._system.mkdirs(self._at(path))

@@ -1,4 +1,4 @@
-"""Ingesting several feeds into the named tables of a catalog, as a deployed service does."""
+"""Ingesting several feeds into tables that others own, by name or by path, as a deployed service does."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.ingest.feeds import FEEDS
 from wattloom.ingest.warehouse import Receipt, Warehouse, ledger_schema
 from wattloom.sensors import SENSORS, SensorType
-from wattloom.sinks import CatalogTable, no_rows
+from wattloom.sinks import AppendTable, CatalogTable, no_rows, path_table
 
 
 def ingest_into_catalog(
@@ -38,3 +38,32 @@ def ingest_into_catalog(
         no_rows(spark, ledger.schema).write.saveAsTable(ledger.name, table_format, mode="ignore")
         receipts[name] = FEEDS[name].ingest(rows, Warehouse(destinations, ledger, tuple(sensors)), f"{load_id}-{name}")
     return receipts
+
+
+def ingest_into_paths(
+    spark: SparkSession,
+    feeds: Mapping[str, DataFrame],
+    paths: Mapping[str, str],
+    ledger_root: str,
+    load_id: str,
+    table_format: str = "parquet",
+    sensors: Sequence[SensorType] = SENSORS,
+) -> dict[str, Receipt]:
+    """Ingest ``feeds``, each named as in ``FEEDS``, into the tables in ``table_format`` at the sensor types' ``paths``.
+
+    If a path holds another schema or format, this raises before anything is written. A feed is committed as
+    ``<load_id>-<feed>``, so running a load again finishes it and repeats nothing. Its ledger is the Parquet
+    table ``<ledger_root>/<feed>``.
+    """
+    declared = {sensor.name: sensor for sensor in sensors}
+    destinations = {name: path_table(spark, paths[name], declared[name].schema, table_format) for name in paths}
+    if len({destination.name for destination in destinations.values()}) < len(destinations):
+        raise ValueError("every sensor type needs a path of its own")
+    for destination in destinations.values():
+        destination.check()
+
+    receipts = {}
+    for name, rows in feeds.items():
+        ledger = AppendTable(spark, f"{ledger_root}/{name}", ledger_schema(FEEDS[name].schema))
+        receipts[name] = FEEDS[name].ingest(rows, Warehouse(destinations, ledger, tuple(sensors)), f"{load_id}-{name}")
+    return receipts

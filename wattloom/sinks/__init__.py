@@ -1,21 +1,25 @@
 """Tables that jobs write to.
 
-No table deletes or overwrites a file. A write to a Parquet table goes to a hidden folder and is
-published by one rename, so that readers never see half of it and a failed job leaves no trace.
+No table deletes or overwrites a file. A write to a folder goes to a hidden place first and is
+published by renaming, so that readers never see half a file and a failed job shows nothing.
 """
 
 from wattloom.sinks.append import AppendTable, Destination, no_rows
 from wattloom.sinks.catalog import CatalogTable
 from wattloom.sinks.commits import SchemaMismatch, new_commit_id
+from wattloom.sinks.paths import ConnectorTable, FileTable, path_table
 from wattloom.sinks.versioned import BucketedTable, DailyTable
 
 __all__ = [
     "AppendTable",
     "BucketedTable",
     "CatalogTable",
+    "ConnectorTable",
     "DailyTable",
     "Destination",
+    "FileTable",
     "SchemaMismatch",
     "new_commit_id",
     "no_rows",
+    "path_table",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -15,6 +16,9 @@ COMMIT_ID = "commit_id"
 class CatalogTable:
     """An existing table in any format that the cluster supports, such as Iceberg.
 
+    A table of a DataSource V2 catalog is written with ``writeTo(name).append()``, which binds columns by name and
+    commits through the catalog. Spark's older tables refuse that, and get ``insertInto`` with their column order.
+
     If the table has an extra string column ``commit_id``, a repeated append is recognised by it.
     Without one, a retry after a crash can write rows twice. Each id is first noted in the small table
     ``<name>_commits``, made in ``table_format``, so the table itself is searched only on a retry.
@@ -23,28 +27,24 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, name: str, schema: StructType, table_format: str | None = None) -> None:
         self.spark, self.name, self.schema, self.table_format = spark, name, schema, table_format
         self.journal = f"{name[:-1]}_commits`" if name.endswith("`") else f"{name}_commits"
+        self.is_v2: bool | None = None
 
     def check(self) -> StructType:
         """Raise unless the table exists and has this schema; return the schema with ``commit_id`` if it has that."""
-        found, schema = _fresh(self.spark, self.name).schema, self.schema
-        if COMMIT_ID in found.names and COMMIT_ID not in schema.names:
-            schema = StructType(list(schema)).add(COMMIT_ID, StringType())
-        check_schema(found, schema, self.name)
-        return StructType([schema[name] for name in found.names])
+        return stored_layout(_fresh(self.spark, self.name).schema, self.schema, self.name)
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> int:
         schema, commit_id = self.check(), commit_id or new_commit_id()
         if COMMIT_ID not in self.schema.names:
             rows = rows.withColumn(COMMIT_ID, F.lit(commit_id))
-        rows, row_count = counted(conform(rows, schema, self.name))
+        rows = conform(rows, schema, self.name)
         if COMMIT_ID in schema.names:
             if self.has_commit(commit_id):
                 return 0
             self._note(commit_id)
         # A micro-batch has a session of its own, whose cached file listings may be out of date.
         rows.sparkSession.catalog.refreshTable(self.name)
-        rows.write.insertInto(self.name)
-        return row_count()
+        return self._insert(rows)
 
     def has_commit(self, commit_id: str) -> bool:
         """Whether rows were appended under this id. Before there is a journal, only the table can tell."""
@@ -55,6 +55,22 @@ class CatalogTable:
         table = _fresh(self.spark, self.name)
         return (table.where(F.col(COMMIT_ID) == commit_id) if commit_id else table).select(self.schema.names)
 
+    def _insert(self, rows: DataFrame) -> int:
+        """The first append finds out which kind of table this is. A write that fails analysis has written nothing."""
+        observed, row_count = counted(rows)
+        if self.is_v2 is False:
+            observed.write.insertInto(self.name)
+            return row_count()
+        try:
+            observed.writeTo(self.name).append()
+        except AnalysisException:
+            if self.is_v2:
+                raise
+            self.is_v2 = False
+            return self._insert(rows)
+        self.is_v2 = True
+        return row_count()
+
     def _note(self, commit_id: str) -> None:
         noted = self.spark.range(1, numPartitions=1).select(F.lit(commit_id).alias(COMMIT_ID))
         if self.spark.catalog.tableExists(self.journal):
@@ -64,6 +80,14 @@ class CatalogTable:
             noted.union(earlier).distinct().write.saveAsTable(self.journal, self.table_format)
 
 
+def stored_layout(found: StructType, schema: StructType, table: str) -> StructType:
+    """``schema`` in the order ``found`` in a table, with its ``commit_id`` if it has one; raise if they differ."""
+    if COMMIT_ID in found.names and COMMIT_ID not in schema.names:
+        schema = StructType(list(schema)).add(COMMIT_ID, StringType())
+    check_schema(found, schema, table)
+    return StructType([schema[name] for name in found.names])
+
+
 def _fresh(spark: SparkSession, name: str) -> DataFrame:
     spark.catalog.refreshTable(name)
     return spark.table(name)

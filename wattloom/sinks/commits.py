@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException, PythonException
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from wattloom.folders import Folder
 from wattloom.session import counted
 
+STAGING = "_staging"
 # Spark's conditions and Java's exceptions that mean that somebody stopped the work.
 _STOPPED = {"SPARK_JOB_CANCELLED", "java.lang.InterruptedException", "java.nio.channels.ClosedByInterruptException"}
 # PySpark's own errors about wrong use also derive from one of these.
@@ -76,9 +77,15 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     return rows
 
 
-def stage(rows: DataFrame, table: Folder, partition_by: Sequence[str] = ()) -> tuple[Folder, int]:
+def stage(
+    rows: DataFrame,
+    table: Folder,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> tuple[Folder, int]:
     """Write ``rows`` where the table's readers don't look; return that folder and the row count."""
-    staged = table / f"_staging/{uuid.uuid4().hex}"
+    staged = table / f"{STAGING}/{uuid.uuid4().hex}"
     rows, row_count = counted(rows)
-    rows.write.partitionBy(*partition_by).parquet(staged.path)
+    rows.write.partitionBy(*partition_by).format(file_format).options(**(options or {})).save(staged.path)
     return staged, row_count()
