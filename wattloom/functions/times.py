@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ def parse_time(text: Column, zone: str = "Z") -> Column:
     )
 
 
+def micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division that rounds down, also for negative numbers."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
@@ -44,8 +50,8 @@ def period_number(time: Column | str, length: int) -> Column:
 
 
 def period_start(time: Column | str, length: int) -> Column:
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))
+    since_epoch = F.unix_micros(time)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(length)))
 
 
 def hour_start(time: Column | str) -> Column:
@@ -69,8 +75,8 @@ def hour_slot(time: Column | str) -> Column:
     return hour_of_day(time) + F.when(is_weekend(time), 24).otherwise(0)
 
 
-def shifted(time: Column | str, micros: Column | int) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + micros)
+def shifted(time: Column | str, duration: Column | int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + duration)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Jobs that turn feeds into one table per sensor type, and record what became of every input row."""
 
+from wattloom.ingest.backoff import RetrySchedule
 from wattloom.ingest.batch import (
     IngestError,
     ingest_batches,
@@ -9,7 +10,7 @@ from wattloom.ingest.batch import (
     ingest_polls,
     poll_outcomes,
 )
-from wattloom.ingest.deployment import ingest_into_catalog
+from wattloom.ingest.deployment import ingest_into_catalog, ingest_into_paths
 from wattloom.ingest.feeds import FEEDS, QUEUE, Feed
 from wattloom.ingest.replay import pending_by_reason, pending_messages, replay_held
 from wattloom.ingest.warehouse import Receipt, Warehouse, ledger_schema
@@ -20,11 +21,13 @@ __all__ = [
     "Feed",
     "IngestError",
     "Receipt",
+    "RetrySchedule",
     "Warehouse",
     "ingest_batches",
     "ingest_decoded",
     "ingest_envelopes",
     "ingest_into_catalog",
+    "ingest_into_paths",
     "ingest_messages",
     "ingest_polls",
     "ledger_schema",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -21,6 +22,10 @@ from wattloom.sinks.commits import refusal
 log = logging.getLogger(__name__)
 
 ACKED, HELD = "acked", "held"
+# The reasons for which a sound row waits for its table.
+SINK_REASONS = ("sink_analysis", "sink_failure", "sink_paused")
+# A column of judged rows that is true where the ledger holds one already. It is booked again only if it is written.
+ALREADY_HELD = "_already_held"
 # The columns in which the feeds carry their content. The ledger keeps them for held rows only.
 _PAYLOADS = ("body", "data", "records")
 OUTCOME = (
@@ -42,6 +47,11 @@ def ledger_schema(feed: StructType) -> StructType:
     return StructType([*(own for own in feed if own.name not in OUTCOME.names), *OUTCOME])
 
 
+def feed_columns(ledger: StructType) -> list[str]:
+    """The columns of a queue's ledger that are the queue's own."""
+    return [name for name in ledger.names if name not in OUTCOME.names]
+
+
 @dataclass(frozen=True)
 class Receipt:
     """What one commit did: rows written per type, input rows held per reason, and the types whose table failed."""
@@ -107,9 +117,9 @@ class Warehouse:
         """``commit`` for rows that are cheap to read several times, and the same each time."""
         commit_id, batch = commit_id or new_commit_id(), hold_unrouted(verdicts, self.destinations)
         accepted_type = F.when(F.col("reason").isNull() & (F.col("record_count") > 0), F.col("sensor_type"))
-        tally = batch.groupBy(accepted_type, "reason").agg(F.count("*"), F.sum("record_count")).collect()
+        tally = batch.groupBy(accepted_type, "reason").agg(F.count_if(_is_new(batch)), F.sum("record_count")).collect()
         due = {name: (rows, records) for name, _, rows, records in tally if name}
-        held = {reason: rows for _, reason, rows, _ in tally if reason}
+        held = {reason: rows for _, reason, rows, _ in tally if reason and rows}
         # Asked only now, because a stateful stream must run its batch even if nothing is left to write.
         if self.ledger.has_commit(commit_id):
             return Receipt(commit_id)
@@ -121,11 +131,24 @@ class Warehouse:
         self.ledger.append(self._outcomes(batch, accepted_type, refused, commit_id), commit_id)
 
         for name, reason in refused.items():
-            held[reason] = held.get(reason, 0) + due[name][0]
+            if due[name][0]:
+                held[reason] = held.get(reason, 0) + due[name][0]
         written = {name: due[name][1] for name in sorted(due) if name not in refused}
         log.info("commit %s wrote %s and held %s", commit_id, written, held)
         return Receipt(commit_id, written, held, tuple(refused))
 
+    def receipt(self, commit_id: str) -> Receipt:
+        """What an earlier commit did, as far as the ledger shows it."""
+        reason = F.col("reason")
+        sound_type = F.when(reason.isNull() | reason.isin(*SINK_REASONS), F.col("sensor_type"))
+        tally = self.ledger.read(commit_id).groupBy(sound_type, reason).agg(F.count("*"), F.sum("row_count")).collect()
+        held: Counter[str] = Counter()
+        for _, why, rows, _ in tally:
+            held.update({why: rows} if why else {})
+        failed = {name for name, why, _, _ in tally if why in SINK_REASONS and why != "sink_paused"}
+        written = dict(sorted((name, records) for name, _, _, records in tally if records))
+        return Receipt(commit_id, written, dict(held), tuple(one.name for one in self.sensors if one.name in failed))
+
     def withdraw(self, commit_id: str) -> list[str]:
         """Undo one commit to Parquet tables, whatever came after it; return the types that lost rows.
 
@@ -180,7 +203,7 @@ class Warehouse:
             return switch(accepted_type, {name: F.lit(text) for name, text in texts.items()}).cast("string")
 
         reason, record_count = F.col("reason"), F.col("record_count").cast("long")
-        final = batch.withColumn("reason", F.coalesce(reason, by_type(refused)))
+        final = batch.withColumn("reason", F.coalesce(reason, by_type(refused))).where(_is_new(batch) | reason.isNull())
         return _without_accepted_payloads(final).withColumns(
             {
                 "commit_id": F.lit(commit_id),
@@ -193,6 +216,10 @@ class Warehouse:
         )
 
 
+def _is_new(verdicts: DataFrame) -> Column:
+    return ~F.col(ALREADY_HELD).eqNullSafe(True) if ALREADY_HELD in verdicts.columns else F.lit(True)
+
+
 def _without_accepted_payloads(verdicts: DataFrame) -> DataFrame:
     """Blank the raw content of the accepted rows, which takes more room than their readings."""
     is_held = F.col("reason").isNotNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from wattloom.folders import Folder
 from wattloom.sinks.commits import as_schema, check_commit_id, check_schema, conform, new_commit_id, stage
 
 _COMMIT = "commit="
-_WITHDRAWN, _SCHEMAS = "_withdrawn", "_schemas"
+WITHDRAWN, _SCHEMAS = "_withdrawn", "_schemas"
 
 
 class Destination(Protocol):
@@ -64,8 +64,8 @@ class AppendTable:
         """
         if not (folder := self._commit_folder(commit_id)).exists():
             return False
-        (self.folder / _WITHDRAWN).create()
-        folder.rename(self._commit_folder(commit_id, _WITHDRAWN))
+        (self.folder / WITHDRAWN).create()
+        folder.rename(self._commit_folder(commit_id, WITHDRAWN))
         return True
 
     def widen(self, schema: StructType) -> None:
@@ -81,11 +81,35 @@ class AppendTable:
             staged.rename(schemas / f"{len(schemas.names()):06d}")
         self.schema = schema
 
+    def copy_to(self, path: str, keep: Column) -> AppendTable:
+        """Write the rows to ``keep`` as a new table at ``path``, which appears whole or not at all.
+
+        Each row stays in its commit, and every id stays used, withdrawn ones too. No hidden file is copied.
+        """
+        copy = AppendTable(self.spark, path, self.schema, partition_by=self.partition_by)
+        if copy.folder.exists():
+            raise FileExistsError(copy.folder.path)
+        below_commit = "[^/]*/" * len(self.partition_by)
+        commit_id = F.regexp_extract(F.input_file_name(), rf"/{_COMMIT}([\w-]+)/{below_commit}[^/]*$", 1)
+        commit_id = F.when(commit_id == "", "inherited").otherwise(commit_id)
+        rows = self.read().where(keep).withColumn("commit", commit_id)
+        staged = Folder(self.spark, f"{copy.folder.path}.{new_commit_id()}")
+        rows.write.partitionBy("commit", *self.partition_by).parquet(staged.path)
+        for name in set(self.commit_ids()) - set(_commit_ids(staged)):
+            (staged / (_COMMIT + name)).create()
+        for name in self.withdrawn_ids():
+            (staged / f"{WITHDRAWN}/{_COMMIT}{name}").create()
+        staged.rename(copy.folder)
+        return copy
+
     def has_commit(self, commit_id: str) -> bool:
-        return self._commit_folder(commit_id).exists() or self._commit_folder(commit_id, _WITHDRAWN).exists()
+        return self._commit_folder(commit_id).exists() or self._commit_folder(commit_id, WITHDRAWN).exists()
 
     def commit_ids(self) -> list[str]:
-        return [name.removeprefix(_COMMIT) for name in self.folder.names() if name.startswith(_COMMIT)]
+        return _commit_ids(self.folder)
+
+    def withdrawn_ids(self) -> list[str]:
+        return _commit_ids(self.folder / WITHDRAWN)
 
     def read(self, commit_id: str | None = None) -> DataFrame:
         folder = self._commit_folder(commit_id) if commit_id else self.folder
@@ -133,6 +157,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _commit_ids(folder: Folder) -> list[str]:
+    return [name.removeprefix(_COMMIT) for name in folder.names() if name.startswith(_COMMIT)]
+
+
 def _any_file(folder: Folder) -> Folder | None:
     for name in folder.names():
         entry = folder / name
