@@ -96,6 +96,33 @@ def test_erasure_finds_a_building_however_a_body_spells_it(spark, tmp_path):
     assert erase_building(cleaned, "B7", tmp_path / "newer") is cleaned and not (tmp_path / "newer").exists()
 
 
+def test_an_erased_building_does_not_come_back_with_a_retried_load(spark, tmp_path):
+    rows = stored(spark, IAQ, [("P", at(), {"building_id": building}) for building in ("B7", "B8")])
+    old = AppendTable(spark, tmp_path / "commit=above/old", IAQ.schema)
+    rows.write.parquet(old.folder.path)
+    for commit_id, load in {"both": rows, "only": rows.where("building_id = 'B7'"), "mistake": rows}.items():
+        old.append(load, commit_id)
+    old.withdraw("mistake")
+
+    cleaned = erase_building(old, "B7", tmp_path / "new")
+    assert [cleaned.append(rows, commit_id) for commit_id in ("both", "only", "mistake")] == [0, 0, 0]
+    assert rows_of(cleaned.read().select("building_id")) == [("B8",), ("B8",)]
+    assert cleaned.withdraw("both") and cleaned.read().count() == 1
+    with pytest.raises(FileExistsError):
+        erase_building(old, "B7", tmp_path / "new")
+
+
+@pytest.mark.parametrize("place", ["_withdrawn/commit=a", "_replays/commit=a", "_staging/a/_temporary/0"])
+def test_erasure_also_leaves_behind_the_files_that_readers_do_not_see(spark, tmp_path, place):
+    old = AppendTable(spark, tmp_path / "old", IAQ.schema)
+    old.append(stored(spark, IAQ, [("P", at(), {})]))
+    stored(spark, IAQ, [("P", at(), {"building_id": "B7-erased"})]).write.parquet(str(tmp_path / "old" / place))
+
+    cleaned = erase_building(old, "B7-erased", tmp_path / "new")
+    files = [path for path in Path(cleaned.folder.path).rglob("*") if path.is_file()]
+    assert cleaned.read().count() == 1 and not any(b"B7-erased" in path.read_bytes() for path in files)
+
+
 def test_a_widened_table_keeps_its_files_and_takes_every_form_of_record(spark, tmp_path):
     old = Warehouse.at(spark, tmp_path, schemas.QUEUE_MESSAGES, sensors=[IAQ])
     ingest.ingest_messages(queue(spark, [AIR]), old)
