@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from wattloom.folders import Folder
 from wattloom.sources.schemas import QUEUE_MESSAGES
 
+BYTES_PER_BATCH = 4 << 30
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -18,17 +19,31 @@ def stream_messages(
     path: str,
     file_format: str = "parquet",
     schema: StructType = QUEUE_MESSAGES,
-    files_per_batch: int = 1000,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
-    """Read the message files that land in ``path``, each once and at most ``files_per_batch`` at a time.
+    """Read the message files that land in ``path``, or if ``nested`` anywhere below it, each once and oldest first.
+
+    A batch takes whole files of ``bytes_per_batch`` together at most, 4 GiB by default, and a larger file goes
+    alone. That bounds what a consumer caches, however large the backlog. The size is that on disk, so allow
+    for compression. Give ``files_per_batch`` instead to count files.
 
     A line of a JSON-lines file that cannot be read arrives with a null body and is held like any
     other unusable message.
     """
+    if files_per_batch is not None and bytes_per_batch is not None:
+        raise ValueError("a batch is bounded by files or by bytes, not by both")
+    if files_per_batch is None:
+        limit, most = "maxBytesPerTrigger", BYTES_PER_BATCH if bytes_per_batch is None else bytes_per_batch
+    else:
+        limit, most = "maxFilesPerTrigger", files_per_batch
+    if most < 1:
+        raise ValueError(f"a batch cannot be bounded by {most}")
     if Folder(spark, path).is_file():
         # A stream watches a folder or a pattern; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    options = {limit: most, "maxFileAge": _ANY_AGE, "recursiveFileLookup": nested}
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 

@@ -2,38 +2,133 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.ingest import Warehouse
-from wattloom.operators.verdicts import judge_queue
+from wattloom.ingest import Receipt, Warehouse
+from wattloom.operators.verdicts import hold_unrouted, judge_queue
+from wattloom.session import cached
+from wattloom.streaming.landing import LandingFolder
+from wattloom.streaming.outages import Breaker, GuardedWarehouse
 from wattloom.streaming.redeliveries import SeenMessages
 from wattloom.streaming.runner import start
 
+METRICS = "ingest"
+OnCommit = Callable[[Receipt], object]
+
 
 def consume_queue(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
+    breaker: Breaker | None = None,
+    on_commit: OnCommit | None = None,
 ) -> StreamingQuery:
     """Append the readings of a stream of deliveries to the warehouse's tables, one append per type and batch.
 
     The checkpoint moves on only after a batch's readings and then its ledger rows are written.
     Neither a bad message nor a failing table stops the stream: their deliveries wait in the ledger
-    for ``replay_held``. The queue's own redeliveries are written each time.
+    for ``replay_held``. With a ``breaker``, a table that keeps failing is rested, and the stream itself
+    catches it up. The queue's own redeliveries are written each time.
+
+    The stream's progress reports have the observed metrics 'ingest': a batch's ``deliveries``, how many of them
+    are ``refused`` as unsound or unrouted, and the ``<type>_rows`` that the others bring. These equal the ledger's
+    counts. Whether a table then took its rows is in the ``Receipt`` that ``on_commit`` gets after each batch.
     """
-    return start(judge_queue(messages, warehouse.sensors), warehouse.commit, checkpoint, every)
+    write = _writer(warehouse, breaker, on_commit)
+
+    def commit(verdicts: DataFrame, commit_id: str) -> None:
+        with cached(verdicts):
+            write(verdicts, commit_id)
+
+    return start(_observed_verdicts(messages, warehouse), commit, checkpoint, every)
 
 
 def consume_queue_once(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
+    breaker: Breaker | None = None,
+    on_commit: OnCommit | None = None,
 ) -> StreamingQuery:
     """Like ``consume_queue``, but drop deliveries whose message id and body have come before.
 
     The stream has no state. A table beside the checkpoint holds a digest of each message, never its body.
+    Dropped deliveries are not parsed, so counts per type go to ``on_commit`` only.
     """
-    seen = SeenMessages(messages.sparkSession, f"{checkpoint}/seen")
+    seen, write = SeenMessages(messages.sparkSession, f"{checkpoint}/seen"), _writer(warehouse, breaker, on_commit)
 
     def commit(batch: DataFrame, commit_id: str) -> None:
-        with seen.first_deliveries(batch, commit_id) as new:
-            warehouse.commit(judge_queue(new, warehouse.sensors), commit_id)
+        with seen.first_deliveries(batch, commit_id) as new, cached(judge_queue(new, warehouse.sensors)) as verdicts:
+            write(verdicts, commit_id)
 
     return start(messages, commit, checkpoint, every)
+
+
+def consume_landing(
+    landing: LandingFolder,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
+    breaker: Breaker | None = None,
+    on_commit: OnCommit | None = None,
+) -> StreamingQuery:
+    """Like ``consume_queue`` for the files of a landing folder, each of which is archived once its batch is stored.
+
+    A failure before that leaves a batch's files in place. After one that comes later, the restarted stream
+    writes nothing again and moves the files that are left.
+    """
+    write = _writer(warehouse, breaker, on_commit)
+
+    def commit(verdicts: DataFrame, commit_id: str) -> None:
+        if not landing.manifest.has_commit(commit_id):
+            with cached(verdicts):
+                landing.record(verdicts, write(verdicts, commit_id))
+        landing.release(commit_id)
+
+    return start(_observed_verdicts(landing.stream(), warehouse), commit, checkpoint, every)
+
+
+def drain_landing(
+    landing: LandingFolder,
+    warehouse: Warehouse,
+    checkpoint: str,
+    breaker: Breaker | None = None,
+    on_commit: OnCommit | None = None,
+) -> DataFrame:
+    """Work off the files that are there, those without any message too, and return ``landing.files()``."""
+    consume_landing(landing, warehouse, checkpoint, None, breaker, on_commit).awaitTermination()
+    landing.release_empty()
+    return landing.files()
+
+
+def _observed_verdicts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    verdicts = hold_unrouted(judge_queue(messages, warehouse.sensors), warehouse.destinations)
+    accepted_type = F.when(F.col("reason").isNull(), F.col("sensor_type"))
+    rows = (
+        F.coalesce(F.sum(F.when(accepted_type == name, F.col("record_count"))), F.lit(0)).alias(f"{name}_rows")
+        for name in warehouse.destinations
+    )
+    return verdicts.observe(METRICS, F.count("*").alias("deliveries"), F.count("reason").alias("refused"), *rows)
+
+
+def _writer(
+    warehouse: Warehouse, breaker: Breaker | None, on_commit: OnCommit | None
+) -> Callable[[DataFrame, str], Receipt]:
+    """Commits a cached batch and reports it. One that was committed before a crash is reported from the ledger."""
+    target = GuardedWarehouse(warehouse, breaker) if breaker else warehouse
+
+    def write(verdicts: DataFrame, commit_id: str) -> Receipt:
+        receipt = target.commit_snapshot(verdicts, commit_id)
+        if not (receipt.rows_written or receipt.held):
+            receipt = warehouse.receipt(commit_id)
+        if on_commit:
+            on_commit(receipt)
+        return receipt
+
+    return write

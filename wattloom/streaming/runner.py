@@ -30,3 +30,8 @@ def start(
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(commit_batch).trigger(**trigger).start()
+
+
+def batch_number(commit_id: str) -> int:
+    """Spark's number, from 0, of the batch to which ``start`` gave this id."""
+    return int(commit_id.rpartition("-")[2])
