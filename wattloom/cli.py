@@ -7,16 +7,21 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from wattloom.ingest import FEEDS, IngestError, Receipt, Warehouse, pending_by_reason, replay_held
+from wattloom.ingest import FEEDS, IngestError, Receipt, RetrySchedule, Warehouse, pending_by_reason, replay_held
+from wattloom.ingest.backoff import DEFAULT_WAITS
+from wattloom.maintenance.republishing import as_messages, publish
 from wattloom.plans import jobs
 from wattloom.sensors import SENSORS, SensorType
 from wattloom.session import build_session, drop_scratch
-from wattloom.sinks import CatalogTable
-from wattloom.sources.queue import stream_messages
-from wattloom.streaming.consumer import consume_queue, consume_queue_once
+from wattloom.sinks import CatalogTable, path_table
+from wattloom.sources.queue import BYTES_PER_BATCH, stream_messages
+from wattloom.streaming.consumer import consume_landing, consume_queue, consume_queue_once
+from wattloom.streaming.landing import LandingFolder
+from wattloom.streaming.outages import Breaker, outage_journal
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -30,9 +35,21 @@ def _consume(options: argparse.Namespace) -> int:
     spark, schema = build_session(), FEEDS[options.feed].schema
     if options.drop_redeliveries and "message_id" not in schema.names:
         raise SystemExit("--drop-redeliveries needs a feed with message ids")
-    messages = stream_messages(spark, options.source, options.format, schema, options.files_per_batch)
-    consume = consume_queue_once if options.drop_redeliveries else consume_queue
-    consume(messages, _warehouse(spark, options), options.checkpoint, options.every).awaitTermination()
+    if options.archive and (options.drop_redeliveries or options.files_per_batch):
+        raise SystemExit("--archive goes with neither --drop-redeliveries nor --files-per-batch")
+    if options.archive:
+        limit = options.bytes_per_batch or BYTES_PER_BATCH
+        source = LandingFolder(spark, options.source, options.archive, options.format, schema, limit)
+        consume = consume_landing
+    else:
+        source = stream_messages(
+            spark, options.source, options.format, schema, options.files_per_batch, options.bytes_per_batch
+        )
+        consume = consume_queue_once if options.drop_redeliveries else consume_queue
+    breaker = Breaker(options.pause_after, options.rest) if options.pause_after else None
+    consume(source, _warehouse(spark, options), options.checkpoint, options.every, breaker, _print).awaitTermination()
+    if options.archive:
+        source.release_empty()
     return 0
 
 
@@ -46,7 +63,28 @@ def _replay(options: argparse.Namespace) -> int:
     feed = FEEDS[options.feed]
     if options.every_delivery and "message_id" not in feed.schema.names:
         raise SystemExit("--every-delivery needs a feed with message ids")
-    return _report(lambda: replay_held(_warehouse(build_session(), options), feed, options.every_delivery))
+    warehouse = _warehouse(build_session(), options)
+    return _report(lambda: replay_held(warehouse, feed, options.every_delivery, options.redelivered_within))
+
+
+def _retry(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(build_session(), options)
+    schedule = RetrySchedule(warehouse.ledger, options.waits, options.redelivered_within)
+    receipt = schedule.replay(warehouse, options.as_of or datetime.now(UTC), options.include_parked)
+    _print(receipt)
+    return 1 if receipt.failed_tables else 0
+
+
+def _republish(options: argparse.Namespace) -> int:
+    spark = build_session()
+    warehouse = _warehouse(spark, options)
+    routed = (sensor for sensor in warehouse.sensors if sensor.name in warehouse.destinations)
+    tables = {sensor: warehouse.destinations[sensor.name].read() for sensor in routed}
+    try:
+        publish(as_messages(tables, options.records_per_message), options.landing, options.format, options.export_id)
+    finally:
+        drop_scratch(spark)
+    return 0
 
 
 def _withdraw(options: argparse.Namespace) -> int:
@@ -55,11 +93,13 @@ def _withdraw(options: argparse.Namespace) -> int:
 
 
 def _status(options: argparse.Namespace) -> int:
-    """Print as JSON the balance of each type and the waiting messages per reason, which are a few rows each."""
+    """Print as JSON the balance of each type, the waiting messages per reason and any outages: a few rows each."""
     warehouse = _warehouse(build_session(), options)
+    journal = outage_journal(warehouse)
     reports = {
         "tables": warehouse.balance().orderBy("sensor_type"),
         "pending": pending_by_reason(warehouse.ledger.read(), FEEDS[options.feed]).orderBy("reason"),
+        "outages": journal.read_commits(journal.commit_ids()[-1:]).where("rows_waiting > 0").orderBy("sensor_type"),
     }
     print(json.dumps({name: [row.asDict() for row in rows.collect()] for name, rows in reports.items()}, indent=2))
     return 0
@@ -71,10 +111,14 @@ def _report(commit: Callable[[], Receipt]) -> int:
         receipt, status = commit(), 0
     except IngestError as error:
         receipt, status = error.receipt, 1
-    print(json.dumps(asdict(receipt)))
+    _print(receipt)
     return status
 
 
+def _print(receipt: Receipt) -> None:
+    print(json.dumps(asdict(receipt)), flush=True)
+
+
 def _run(options: argparse.Namespace) -> int:
     spark = build_session()
     try:
@@ -97,11 +141,12 @@ def _list(_: argparse.Namespace) -> int:
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     sensors = {sensor.name: sensor for sensor in SENSORS}
     sensors |= {name: SensorType(name, tuple(measures.split(","))) for name, measures in options.sensor}
-    unknown = sorted(name for name, _ in options.table if name not in sensors)
+    unknown = sorted(name for name, _ in options.table + options.path if name not in sensors)
     if unknown:
-        raise SystemExit(f"--table names undeclared sensor types: {', '.join(unknown)}")
+        raise SystemExit(f"--table or --path names undeclared sensor types: {', '.join(unknown)}")
     warehouse = Warehouse.at(spark, options.warehouse, FEEDS[options.feed].schema, list(sensors.values()))
     tables = {name: CatalogTable(spark, table, sensors[name].schema) for name, table in options.table}
+    tables |= {name: path_table(spark, path, sensors[name].schema, options.table_format) for name, path in options.path}
     return replace(warehouse, destinations=tables or warehouse.destinations, zone=options.zone)
 
 
@@ -112,17 +157,33 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="folder of the ledger and of one Parquet table per type")
     target.add_argument("--table", action="append", default=[], type=_assignment, metavar="TYPE=TABLE",
                         help="write to catalog tables instead; a type without one is held as unrouted")
+    target.add_argument("--path", action="append", default=[], type=_assignment, metavar="TYPE=PATH",
+                        help="like --table, for a table that is addressed by path")
+    target.add_argument("--table-format", default="parquet",
+                        help="format of those: parquet, orc, avro, json, csv, or a connector such as iceberg")
     target.add_argument("--sensor", action="append", default=[], type=_assignment, metavar="TYPE=MEASURE,...",
                         help="declare a further sensor type")
     target.add_argument("--zone", default="UTC", help="time zone of time texts without an offset (default: UTC)")
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="file, folder or pattern to read")
     source.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
+    history = argparse.ArgumentParser(add_help=False)
+    history.add_argument("--redelivered-within", type=_hours, metavar="HOURS",
+                         help="how long the queue keeps a message at most; older acknowledgements are then skipped")
 
     parser = argparse.ArgumentParser(prog="wattloom", description="Building-sensor telemetry on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -131,7 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--feed", default="queue", choices=["queue", "relayed", "landed"])
     consume.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     consume.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
-    consume.add_argument("--files-per-batch", type=int, default=1000)
+    limit = consume.add_mutually_exclusive_group()
+    limit.add_argument("--bytes-per-batch", type=int, help="size of a batch's files together at most (default: 4 GiB)")
+    limit.add_argument("--files-per-batch", type=int, help="bound a batch by its number of files instead")
+    consume.add_argument("--archive", help="folder to which each file moves once its messages are stored")
+    consume.add_argument("--pause-after", type=int, metavar="FAILURES",
+                         help="rest a table that fails so often in a row, and catch it up once it works again")
+    consume.add_argument("--rest", type=int, default=Breaker.rest, metavar="BATCHES", help="length of such a rest")
     consume.add_argument("--drop-redeliveries", action="store_true", help="write each message only once")
     consume.set_defaults(command=_consume)
 
@@ -141,12 +208,27 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="exit with status 1 if anything was held")
     load.set_defaults(command=_load)
 
-    replay = commands.add_parser("replay", parents=[target], help="try the held messages again")
+    replay = commands.add_parser("replay", parents=[target, history], help="try the held messages again")
     replay.add_argument("--feed", default="queue", choices=FEEDS)
     replay.add_argument("--every-delivery", action="store_true",
                         help="try all held deliveries of a message, not just its first, and write the first sound one")
     replay.set_defaults(command=_replay)
 
+    retry = commands.add_parser("retry", parents=[target, history], help="replay the held messages that are due")
+    retry.add_argument("--feed", default="queue", choices=["queue", "relayed"])
+    retry.add_argument("--waits", nargs="*", type=_hours, default=DEFAULT_WAITS, metavar="HOURS",
+                       help="the wait after each failed try; one more failure parks a message (default: 24 48)")
+    retry.add_argument("--as-of", type=_instant, help="the time of this replay (default: now)")
+    retry.add_argument("--include-parked", action="store_true", help="give the parked messages another try")
+    retry.set_defaults(command=_retry)
+
+    republish = commands.add_parser("republish", parents=[target], help="turn the tables back into queue messages")
+    republish.add_argument("landing", help="folder for the message files")
+    republish.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
+    republish.add_argument("--records-per-message", type=int, default=500)
+    republish.add_argument("--export-id", help="a name for the export; repeating it adds nothing")
+    republish.set_defaults(command=_republish, feed="queue")
+
     withdraw = commands.add_parser("withdraw", parents=[target], help="take one load back out of the tables")
     withdraw.add_argument("commit_id", help="the id that the load was given, or that its receipt shows")
     withdraw.add_argument("--feed", default="queue", choices=FEEDS)

@@ -2,6 +2,7 @@
 
 ``sql/<job>.sql`` reads the tables by name, in a session whose time zone is UTC. A first line
 ``-- uses: a, b`` makes the common table expressions in ``sql/common/a.sql`` and ``b.sql`` available.
+``sql/partial/`` states some columns of results that SQL cannot state whole.
 """
 
 from __future__ import annotations
