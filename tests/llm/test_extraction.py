@@ -2,14 +2,17 @@
 
 import html
 import math
+import random
 import re
+from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import with_clashing_columns
-from wattloom.llm import dom, jobs
+from wattloom.llm import dom, extraction, jobs
 from wattloom.llm.extraction import composite_density, extract_main_text, main_text
 
 PARAGRAPHS = [f"Paragraph {n} tells at some length what happened, and why it mattered to all there." for n in range(5)]
@@ -60,6 +63,11 @@ LAYOUTS = {
 }
 
 
+def article_element(page):
+    element = re.search("<article>.*</article>", page, re.S)[0]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", element)).split())
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
     head = "<head><title>Not this</title><style>p {}</style></head>"
@@ -99,7 +107,8 @@ def test_a_short_article_beats_a_longer_notice():
         '<section><h2><a href="/{n}">Shoe {n}</a></h2>' + STORY + "</section>",
         '<section><h2>Comments</h2><p>They start with a hash in listing {n}.</p></section>',
         '<div><p>See <a href="/{n}">the report</a>.</p><p>It says more.</p></div>',
-        '<table><tr><td><a href="/{n}">Town</a><td>It lies by a river<tr><td><a href="/">City</a><td>By the sea</table>',
+        '<table><tr><td><a href="/{n}">Town</a><td>It lies by a river'
+        '<tr><td><a href="/">City</a><td>By the sea</table>',
     ],
     ids=["anchored headings", "linked chapters", "chapter on comments", "linked sentences", "linked rows"],
 )
@@ -108,6 +117,101 @@ def test_repeated_parts_of_an_article_are_no_listing(part):
     assert main_text(article).replace(" ", "") == re.sub("<[^>]*>| ", "", article)
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="related-work"><h2>Related work</h2><p>Others have tried.</p></section>',
+        '<section id="social-impact" class="social-impact"><p>It changed the town.</p></section>',
+        '<section id="discussion"><h2>Discussion</h2><p>We may be wrong.</p></section>',
+        '<h2 id="binary-search">Binary search</h2><p>Halve it.</p><h2 id="cookies">Cookies</h2><p>Bake them.</p>',
+        "<ul>" + '<li><a href="/x">A tool</a> for cutting wood</li>' * 3 + "</ul>",
+        "<ol>" + '<li><h3><a href="/x">A tool</a></h3><p>It cuts wood.</p></li>' * 3 + "</ol>",
+        f"<p>We drew on these:</p><ul>{LINKS}</ul>",
+        *(
+            f'<{tag}><h2><a href="/x">A chapter</a></h2><p>{"So it went. " * sentences}</p></{tag}>' * 2
+            for tag in ("section", "div")
+            for sentences in (2, 26, 45)
+        ),
+    ],
+    ids=range(13),
+)
+def test_no_part_of_an_article_is_lost_for_its_anchor_its_links_or_its_length(wrapper, part):
+    article = f"<{wrapper}>{TITLE}{STORY}{part}</{wrapper}>"
+    page = f"<div><ul>{LINKS}</ul></div>{article}<div>All rights are reserved by us.</div>"
+    assert main_text(page).replace(" ", "") == re.sub("<[^>]*>| ", "", article)
+
+
+@pytest.mark.parametrize(
+    "intruder",
+    [
+        '<div>We use cookies, to which you agree by staying here. <a href="/ok">Accept</a></div>',
+        "<div><p>We use cookies, to which you agree by staying here.</p><button>Accept</button></div>",
+        "<div><p>Get our letter every week.</p><input name=mail></div>",
+        CHATTER,
+        f"<div><h3>What you said</h3>{CHATTER}</div>",
+    ],
+    ids=range(5),
+)
+def test_unnamed_notices_and_comments_inside_an_article_go(intruder):
+    assert main_text(f"<article>{TITLE}{STORY}{intruder}</article>") == TEXT
+
+
+def random_box(chance, depth):
+    """Nested divisions without any name or heading, so that only density can tell them apart."""
+    words = " ".join(f"w{chance.randrange(1000)}" for _ in range(chance.choice([2, 5, 40])))
+    linked = [f'<div><a href="/">{words}</a></div>', f'<div>{words}. <a href="/">On</a></div>']
+    leaves = [f"<p>{words}.</p>"] * 4 + linked
+    if depth == 0 or chance.random() < 0.3:
+        return chance.choice(leaves)
+    return "<div>" + "".join(random_box(chance, depth - 1) for _ in range(chance.randint(2, 5))) + "</div>"
+
+
+def plain_main_text(page):
+    body = ElementTree.fromstring(page)
+
+    def text(element):
+        return "".join(element.itertext())
+
+    def linked(element):
+        return sum(len(text(link)) for link in element.iter("a"))
+
+    def blocks(element):
+        return [child for child in element if child.tag != "a"]
+
+    def density(element):
+        chars, links = len(text(element)), linked(element)
+        tags, link_tags = max(len(list(element.iter())) - 1, 1), max(len(list(element.iter("a"))), 1)
+        share = max(linked(body) / len(text(body)), extraction.LEAST_LINK_SHARE)
+        base = math.log(chars / max(chars - links, 1) * links + share * chars + math.e)
+        return chars / tags * math.log(chars / max(links, 1) * tags / link_tags) / math.log(base)
+
+    def kept(element):
+        if element.find(".//a") is not None and not 0 < density(element) >= density(core):
+            return []
+        return [block for child in blocks(element) for block in kept(child)] if blocks(element) else [text(element)]
+
+    core = max(filter(blocks, body.iter()), key=lambda element: sum(map(density, blocks(element))))
+    return " ".join(block for child in blocks(core) for block in kept(child))
+
+
+def test_pages_without_hints_equal_a_plain_recursive_version():
+    chance = random.Random(1)
+    for _ in range(200):
+        page = f"<body>{''.join(random_box(chance, 3) for _ in range(3))}</body>"
+        assert main_text(page) == plain_main_text(page)
+
+
+def test_the_sample_pages_need_density_and_no_semantic_markup(data_root, monkeypatch):
+    pages = pq.read_table(data_root / "sf0.1/pages.parquet")["html"].to_pylist()
+    bare = [re.sub(r"<(/?)(?:article|footer|nav|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    assert list(map(main_text, pages)) == list(map(main_text, bare)) == list(map(article_element, pages))
+    monkeypatch.setattr(extraction, "composite_density", lambda node, share: 1.0)
+    assert sum(main_text(layout) == TEXT for layout in LAYOUTS.values()) < len(LAYOUTS) * 2 / 3
+    monkeypatch.setattr(extraction, "composite_density", lambda node, share: 0.0)
+    assert not any(main_text(page) == article_element(page) for page in pages)
+
+
 def test_a_page_of_nothing_but_posts_keeps_them():
     posts = "".join(f'<div class="c7"><a href="/u/{n}">Reader {n}</a><p>{PARAGRAPHS[n]}</p></div>' for n in range(5))
     assert main_text(f"<div>{posts}</div>") == " ".join(f"Reader {n} {PARAGRAPHS[n]}" for n in range(5))
@@ -131,10 +235,6 @@ def test_null_repeated_and_very_long_pages_keep_their_other_columns(spark):
 
 
 def test_the_sample_pages_give_their_article_elements(spark, data_root):
-    def article(page):
-        element = re.search("<article>.*</article>", page, re.S)[0]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", element)).split())
-
     pages = rows_of(jobs.table(spark, data_root / "sf0.01", "pages").select("page_id", "url", "html"))
-    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    expected = [(page_id, url, article_element(page), len(article_element(page))) for page_id, url, page in pages]
     assert_same_rows(jobs.page_texts(spark, data_root / "sf0.01"), expected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 # Groups of HTML elements, by how they take part in a page's text.
@@ -12,15 +12,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("blockquote dl ol p pre ul".split())
-_PARAGRAPHS = _HEADINGS | frozenset("caption dt figcaption p pre summary".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
-_TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
-_CONTAINERS = _TABLE_PARTS | frozenset(
-    "address article center dd details div fieldset figure header hgroup li main section".split()
-)
-_BLOCKS = _PROSE | _PARAGRAPHS | _FURNITURE | _CONTAINERS
+_CONTROLS = frozenset("button input select textarea".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("dl ol ul".split())
+ASIDES = frozenset("aside dialog footer menu nav".split())
+_PROSE = HEADINGS | LISTS | frozenset("blockquote p pre".split())
+_PARAGRAPHS = HEADINGS | frozenset("caption dt figcaption p pre summary".split())
+_EXHIBITS = frozenset("blockquote figure pre table".split())
+_BOXES = ASIDES | frozenset("article center div fieldset form header".split())
+_PARTS = frozenset("address dd details hgroup li main section tbody td tfoot th thead tr".split())
+_BLOCKS = _PROSE | _PARAGRAPHS | _EXHIBITS | _BOXES | _PARTS
 _ENDED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -30,39 +31,28 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words with which sites name their furniture in classes, ids and ARIA roles.
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs"
-    " complementary consent contentinfo cookie cookies copyright dialog footer gdpr login masthead menu menubar"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended related search"
-    " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_WRAPPER_WORDS = frozenset("container content layout main page wrapper".split())
-_COMMENT_HEADING = re.compile(r"(\d+ |readers?'? |user )?(comments?|replies|responses)\W*\d*\W*", re.IGNORECASE)
-# A class that starts like this describes a layout or a topic, not what the element is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LONGEST_TITLE, _LONGEST_BYLINE, _LONGEST_TEASER = 200, 120, 400
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight significant ones are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
-    """A block element, or with ``text`` a run of text. Inline elements count towards the run that they are in."""
+    """A block element, or with ``text`` a run of text. Inline elements count towards the run that they are in.
+
+    The counts and the ``has_`` flags cover all that is below a node. Form controls count as links, and a *bare*
+    link is one that no sentence goes on after.
+    """
 
     text = ""
     chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
-    has_title = has_main = has_article = False
+    has_title = has_main = has_article = has_exhibit = has_bare_link = has_running_text = False
+    is_furniture = False
     first_run: Node | None = None
 
     def __init__(self, tag: str, parent: Node | None, attributes: dict[str, str | None] | None = None) -> None:
-        attributes = attributes or {}
-        self.tag, self.parent, self.children = tag, parent, []
-        self.classes, self.names = attributes.get("class") or "", _names(attributes)
-        self.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        self.tag, self.parent, self.children, self.attributes = tag, parent, [], attributes or {}
+        self.is_article = tag == "article" or self.attributes.get("itemprop") == "articleBody"
         self.in_article = parent is not None and (parent.is_article or parent.in_article)
         self.in_content = self.is_article or tag == "main" or (parent is not None and parent.in_content)
 
@@ -71,89 +61,58 @@ class Node:
         while node := node.parent:
             yield node
 
+    def walk(self, enters: Callable[[Node], bool] = lambda node: True) -> Iterator[Node]:
+        """This node and those below it in page order, but for the subtrees that it never ``enters``."""
+        waiting = [self]
+        while waiting:
+            if enters(node := waiting.pop()):
+                yield node
+                waiting += node.children[::-1]
+
     @property
-    def holds_blocks(self) -> bool:
-        return not self.text and self.tag not in _PROSE and self.tag not in _PARAGRAPHS
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.attributes.get("class") or ""
 
     @property
     def is_prose(self) -> bool:
         return self.tag in _PROSE
 
     @property
-    def is_text_box(self) -> bool:
-        return bool(self.children) and all(child.is_prose for child in self.children)
+    def is_box(self) -> bool:
+        """Whether it only groups things, and could be a part of the layout as well as of a text."""
+        return self.tag in _BOXES
 
     @property
-    def is_subheading(self) -> bool:
-        return self.tag in _HEADINGS and not self.has_title
+    def holds_blocks(self) -> bool:
+        return not self.text and self.tag not in _PROSE and self.tag not in _PARAGRAPHS
 
     @property
-    def is_title(self) -> bool:
-        """Whether it is the main heading, or little more than that."""
-        return self.has_title and not self.link_tags and (self.tag == "h1" or self.chars <= _LONGEST_TITLE)
+    def heading(self) -> str | None:
+        """The tag of the heading with which it opens, if it does."""
+        tag = self.first_run.parent.tag if self.first_run else None
+        return tag if tag in HEADINGS else None
 
-    @property
-    def opens_with_heading(self) -> bool:
-        return self.first_run is not None and self.first_run.parent.tag in _HEADINGS
 
-    @property
-    def is_link_list(self) -> bool:
-        """Whether it is mostly links. One is enough in a box of its own, as for an advert."""
-        is_box = self.holds_blocks and self.tag not in _TABLE_PARTS and self.tag not in ("dd", "li")
-        return self.tag not in _PARAGRAPHS and (is_box or self.link_tags > 1) and 3 * self.link_chars > 2 * self.chars
+def parse(html: str, is_loose_furniture: Callable[[str], bool] = lambda classes: False) -> Node:
+    """The body of any text read as HTML. Unclosed elements end where they must, and stray end tags are ignored.
 
-    @property
-    def entry_kind(self) -> tuple[str, ...] | None:
-        """Its shape, if it reads like a comment or teaser: a linked byline or headline, and then some text."""
-        lead = self.first_run
-        if lead is None or self.has_title or not self.holds_blocks or self.tag in _TABLE_PARTS:
-            return None
-        if self.tag == "article" and self.in_article:
-            return self.tag, self.classes
-        is_lead = lead.chars <= min(_LONGEST_BYLINE, 5 * lead.link_chars) and not lead.text.endswith(".")
-        is_chapter = self.opens_with_heading and self.chars > _LONGEST_TEASER
-        if is_lead and not is_chapter and self.chars - self.link_chars > lead.chars - lead.link_chars:
-            return self.tag, self.classes, lead.parent.tag
-        return None
-
-    def is_like(self, other: Node) -> bool:
-        """Whether the markup makes this another part of the same kind."""
-        same = self is not other and (self.tag, self.classes) == (other.tag, other.classes)
-        return same and (self.tag == "section" or bool(self.classes) and self.parent.parent is not None)
-
-    def is_furniture(self, body: Node) -> bool:
-        """Whether the markup calls it a menu, notice, comment or the like, and it does not wrap the article."""
-        if self.text or self.has_main:
-            return False
-        if self.tag in _FURNITURE and self.tag != "form":
-            return True
-        if self.names & _COMMENT_WORDS or self._is_headed_as_comments():
-            return not self.has_title
-        if self.tag == "form" or self.names & _FURNITURE_WORDS:
-            is_most = 2 * (self.chars - self.link_chars) > body.chars - body.link_chars
-            is_only_wrapper = self.names & _WRAPPER_WORDS and not (body.has_title or body.has_article or body.has_main)
-            return not (is_most and (self.has_title or is_only_wrapper or (self.tag == "form" and self.has_article)))
-        if self.tag == "header" or "header" in self.names:
-            return not self.in_content and not (self.is_title and self.parent is not body)
-        return False
-
-    def _is_headed_as_comments(self) -> bool:
-        """A chapter may have that heading too, but then paragraphs follow it and no boxes."""
-        is_headed = self.opens_with_heading and _COMMENT_HEADING.fullmatch(self.first_run.text)
-        return bool(is_headed) and self.children[0].is_prose and any(child.holds_blocks for child in self.children)
-
-
-def parse(html: str) -> Node:
-    """The body of any text read as HTML. Unclosed elements end where they must, and stray end tags are ignored."""
-    builder = _Builder()
+    What a reader would not see is left out, and so is an inline element outside any paragraph whose classes say
+    that it ``is_loose_furniture``.
+    """
+    builder = _Builder(is_loose_furniture)
     builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.finish()
 
 
 class _Builder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_loose_furniture: Callable[[str], bool]) -> None:
         super().__init__()
+        self._is_loose_furniture = is_loose_furniture
         self._node = self._body = Node("body", None)
         self._open_blocks: Counter[str] = Counter()
         self._run, self._parts = Node("", self._body), []
@@ -168,10 +127,16 @@ class _Builder(HTMLParser):
         self._skipped, attributes = "", dict(attrs)
         if tag in ("html", "head", "body"):
             return
+        if tag in _CONTROLS:
+            self._node.tags += 1
+            self._node.link_tags += 1
+            self._node.has_bare_link = True
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self._parts.append(" ")
-        elif tag in _UNSEEN or _is_hidden(attributes) or (tag not in _BLOCKS and self._is_loose_furniture(attributes)):
+                if self._node.holds_blocks:
+                    self._end_run()
+        elif tag in _UNSEEN or _is_hidden(attributes) or self._is_loose(tag, attributes.get("class") or ""):
             self._skipped, self._open_in_skipped = tag, Counter([tag])
         elif tag in _BLOCKS:
             self._end_run()
@@ -205,8 +170,9 @@ class _Builder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._skipped:
             self._parts.append(data)
-            if self._in_link:
-                self._run.link_chars += len(data.strip())
+            if visible := len(data.strip()):
+                self._run.link_chars += visible * self._in_link
+                self._run.has_bare_link = self._in_link
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Read ``<![...>`` as browsers do, as a comment; the base class raises on kinds that it does not know."""
@@ -219,11 +185,10 @@ class _Builder(HTMLParser):
         return self._body
 
     def _is_own_anchor(self, target: str | None) -> bool:
-        return self._node.tag in _HEADINGS and (target or "").startswith("#")
+        return self._node.tag in HEADINGS and (target or "").startswith("#")
 
-    def _is_loose_furniture(self, attributes: dict[str, str | None]) -> bool:
-        """Whether an inline element outside any paragraph is named as furniture."""
-        return self._node.tag not in _PARAGRAPHS and bool(_names(attributes) & _FURNITURE_WORDS)
+    def _is_loose(self, tag: str, classes: str) -> bool:
+        return tag not in _BLOCKS and self._node.holds_blocks and self._is_loose_furniture(classes)
 
     def _end_run(self) -> None:
         if not self._parts:
@@ -231,7 +196,7 @@ class _Builder(HTMLParser):
         run, text = self._run, " ".join("".join(self._parts).split())
         self._run, self._parts = Node("", self._node), []
         if text:
-            run.text, run.parent = text, self._node
+            run.text, run.parent, run.has_running_text = text, self._node, self._node.tag not in HEADINGS
             run.chars, run.link_chars = len(text), min(run.link_chars, len(text))
             _attach(run, own_tags=0)
 
@@ -241,6 +206,7 @@ class _Builder(HTMLParser):
         node.has_title |= node.tag == "h1"
         node.has_main |= node.tag == "main"
         node.has_article |= node.is_article
+        node.has_exhibit |= node.tag in _EXHIBITS
         _attach(node, own_tags=1)
 
 
@@ -260,13 +226,9 @@ def _attach(node: Node, own_tags: int) -> None:
     parent.has_title |= node.has_title
     parent.has_main |= node.has_main
     parent.has_article |= node.has_article
-
-
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    if not attributes:
-        return frozenset()
-    named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return frozenset(map(str.lower, _WORD.findall(_QUALIFIER.sub("", named))))
+    parent.has_exhibit |= node.has_exhibit
+    parent.has_bare_link |= node.has_bare_link
+    parent.has_running_text |= node.has_running_text
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -1,28 +1,35 @@
-"""The main text of web pages, by composite text density (Sun, Song and Liao, 2011)."""
+"""The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
+
+Every node gets a density, its characters per tag discounted for links, and the sum of its children's densities.
+The node with the greatest sum is the core of the article. Whatever else might belong to it must reach a threshold:
+the least density on the path from the core towards the body, as far as the place where that thing hangs.
+No rule depends on how long a text is, only on how it compares with the rest of its page.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import in_small_batches, plain_text
-from wattloom.llm.dom import Node, parse
+from wattloom.llm.dom import HEADINGS, LISTS, Node, parse
+from wattloom.llm.furniture import discount_furniture, is_furniture_class
 
-# A neighbour of the densest subtree belongs to the article if its density sum is this share of the maximum.
-_NEIGHBOUR_SHARE = 0.4
-# A heading with less text than this around it is taken for a site's name and motto.
-_LEAST_ARTICLE_CHARS = 250
+# On a page with fewer links than this, the formula would rate a word nearly as high as a paragraph.
+LEAST_LINK_SHARE = 0.2
+# A density sum counts this many times under the page's main heading, and again in its declared content.
+_HINT_WEIGHT = 8
 
 
 def extract_main_text(pages: DataFrame, block_separator: str = " ") -> DataFrame:
     """Add to each row the ``text`` of the article in its ``html``; see ``main_text``.
 
-    It is empty if the page is null or has no article. A character reference beyond Unicode becomes U+FFFD.
-    A column of that name is replaced, and all others stay. Pages are independent, so nothing is shuffled.
+    It is empty if the page is null, or all links and furniture. A character reference beyond Unicode becomes U+FFFD.
+    A column of that name is replaced, and all others stay. Pages are independent, so repeated rows stay,
+    an empty table stays empty, and nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -33,27 +40,19 @@ def extract_main_text(pages: DataFrame, block_separator: str = " ") -> DataFrame
 
 
 def main_text(html: str, block_separator: str = " ") -> str:
-    """The blocks of a page's article in page order, each with its white space collapsed.
-
-    Furniture, which the markup names or which repeats like comments and teasers, is set aside. Of the
-    rest, the node whose children have the greatest sum of densities is the core of the article, the first
-    if there is a tie. The least density on the path from there to the body is the threshold that anything
-    else must reach.
-    """
-    body = parse(html)
-    nodes = _score(body)
-    core = max(_candidates(nodes), key=lambda node: node.density_sum)
-    path = [core, *core.ancestors()]
-    threshold, on_path = min(node.density for node in path), set(path)
-
-    blocks, waiting = [], _article(path, threshold)[::-1]
-    while waiting:
-        node = waiting.pop()
-        if node.text:
-            blocks.append(node.text)
-        elif node in on_path or node.density >= threshold or not node.is_link_list:
-            waiting += node.children[::-1]
-    return block_separator.join(blocks)
+    """The blocks of a page's article in page order, their white space collapsed. Of tied cores the first wins."""
+    body = parse(html, is_furniture_class)
+    discount_furniture(body)
+    if not body.plain_chars:
+        return ""
+    nodes, page_link_share = list(body.walk()), max(body.link_chars / body.chars, LEAST_LINK_SHARE)
+    for node in reversed(nodes):
+        node.density = composite_density(node, page_link_share)
+        # A lone run is an element's own text, and no child.
+        if len(node.children) > 1 or (node.children and not node.children[0].text):
+            node.density_sum = sum(child.density for child in node.children)
+    parts = _article(_core(nodes), body)
+    return block_separator.join(block for part, threshold in parts for block in _blocks(part, threshold))
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -66,100 +65,135 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(plainness) / math.log(base)
 
 
-def _score(body: Node) -> list[Node]:
-    """Detach the furniture, and return the remaining nodes in page order with their densities."""
-    page_link_share = max(body.link_chars, 1) / max(body.chars, 1)
-    nodes, waiting = [], [body]
-    while waiting:
-        node = waiting.pop()
-        node.children = _without_listing([child for child in node.children if not child.is_furniture(body)], body)
-        nodes.append(node)
-        waiting += node.children[::-1]
+def _core(nodes: list[Node]) -> Node:
+    """The container with the greatest weighted density sum.
+
+    One that has no prose of its own and holds a headed text is a layout, whose sum adds up unrelated things.
+    """
+    layouts, titled = set(), set()
     for node in reversed(nodes):
-        node.density = composite_density(node, page_link_share) if node.text or node.children else 0.0
-        node.density_sum = sum(child.density for child in node.children)
-    return nodes
+        if node in layouts or _heading_of_text(node):
+            layouts.add(node.parent)
+    for node in nodes:
+        if node.parent in titled or _heading_of_text(node) == "h1":
+            titled.add(node)
+
+    def weighted_sum(node: Node) -> float:
+        if node in layouts and not any(child.is_prose and child.plain_chars for child in node.children):
+            return 0.0
+        return node.density_sum * _HINT_WEIGHT ** ((node in titled) + node.in_content)
+
+    return max((node for node in nodes if node.holds_blocks), key=weighted_sum)
+
+
+def _heading_of_text(node: Node) -> str | None:
+    """The highest heading among a node's children that has running text after it."""
+    found, has_text = None, False
+    if node.tag not in ("header", "hgroup"):
+        for child in reversed(node.children):
+            if has_text and _is_head(child):
+                found = min(found or child.heading, child.heading)
+            has_text |= child.has_running_text and child.plain_chars > 0
+    return found
+
+
+def _is_head(node: Node) -> bool:
+    """Whether it is a heading, or only wraps one."""
+    is_bare = node.tag in ("header", "hgroup") or not node.has_running_text
+    return bool(node.heading) and is_bare and not node.is_furniture
+
+
+def _article(core: Node, body: Node) -> list[tuple[Node, float]]:
+    """The core's children and the neighbours along its path that continue it, in page order, with their thresholds."""
+    threshold, heading, has_title = core.density, core.heading, core.has_title
+    before, after = [], [(child, threshold) for child in _dense_children(core, threshold, _span(core, None, body))]
+    for node in [core, *core.ancestors()][:-1]:
+        parent, threshold = node.parent, min(threshold, node.parent.density)
+        place = parent.children.index(node)
+        heads = [other for other in parent.children[:place] if _heads(other, heading, has_title, body)]
+        if parent.is_article or parent.in_article or any(other.is_prose for other in heads):
+            chosen = _span(parent, node, body)
+        else:
+            chosen = {*heads, *(other for other in parent.children if _continues(other, node, core, threshold))}
+        dense = set(_dense_children(parent, threshold, chosen))
+        earlier = [(other, threshold) for other in parent.children[:place] if other in dense]
+        before += earlier[::-1]
+        after += [(other, threshold) for other in parent.children[place + 1 :] if other in dense]
+        heading = min(filter(None, [heading, *(other.heading for other, _ in earlier)]), default=None)
+        has_title |= any(other.has_title for other, _ in earlier)
+    return before[::-1] + after
+
+
+def _heads(other: Node, heading: str | None, has_title: bool, body: Node) -> bool:
+    """Whether an earlier neighbour has a heading for a text whose highest so far is ``heading``.
+
+    A main heading at the top of the page may be the site's name, so there it goes only to a text without any.
+    """
+    if other.is_furniture or has_title or (heading and _is_page(other.parent, body) and not other.is_prose):
+        return False
+    return other.has_title if not _is_head(other) else heading is None or other.heading < heading
 
 
-def _without_listing(siblings: list[Node], body: Node) -> list[Node]:
-    """``siblings`` without entries that repeat in one shape, and their heading, unless they are all that a page has."""
-    if len(siblings) < 2:
-        return siblings
-    kinds = [sibling.entry_kind for sibling in siblings]
-    counts = Counter(filter(None, kinds))
-    listed = {sibling for sibling, kind in zip(siblings, kinds) if counts[kind] > 1}
-    elsewhere = body.chars - body.link_chars - sum(entry.chars - entry.link_chars for entry in listed)
-    if not listed or not (body.has_title or elsewhere > _LEAST_ARTICLE_CHARS):
-        return siblings
-    heads = {head for head, entry in zip(siblings, siblings[1:]) if entry in listed and head.is_subheading}
-    return [sibling for sibling in siblings if sibling not in listed and sibling not in heads]
+def _continues(other: Node, node: Node, core: Node, threshold: float) -> bool:
+    """Whether a neighbour is another part of the same kind, or the paragraphs to which the core is only a header."""
+    if other.kind == node.kind and (node.tag == "section" or (node.kind[1] and node.parent.parent)):
+        return node.tag == "section" or other.density >= threshold
+    if other is node or not node.has_title or other.heading or other.density < threshold:
+        return False
+    texts = (inner.parent for inner in other.walk() if inner.tag == "p")
+    return any(len(text.children) > 1 and text.density_sum > core.density_sum for text in texts)
 
 
-def _candidates(nodes: list[Node]) -> list[Node]:
-    """The containers that may be the core. Where the page shows which holds its title and text, only those in it.
+def _span(parent: Node, inner: Node | None, body: Node) -> set[Node]:
+    """The children of an article's container that are in question.
 
-    That keeps a long thread of unmarked comments from outweighing a short article.
+    If it is the whole page, only those from the main heading to the last that is prose, ``inner`` or like it.
     """
-    containers = [node for node in nodes if node.holds_blocks]
-    scopes = {node for node in containers if node.has_title and (node.is_article or _is_titled_text(node))}
-    if not scopes and sum(node.chars - node.link_chars for node in nodes if node.text) < 2 * _LEAST_ARTICLE_CHARS:
-        scopes = {node for node in containers if node.parent and _own_title(node) and _prose_after_title(node)}
-    for node in containers:
-        if node.parent in scopes:
-            scopes.add(node)
-    return [node for node in containers if node in scopes] or containers
-
-
-def _own_title(node: Node) -> Node | None:
-    return next((child for child in node.children if child.is_title), None)
-
-
-def _prose_after_title(node: Node) -> list[Node]:
-    """The children from the title to the last paragraph, if the title is a child and paragraphs follow it."""
-    title = _own_title(node)
-    following = node.children[node.children.index(title) :] if title else []
-    last = max((place for place, child in enumerate(following) if child.tag == "p"), default=-1)
-    while 0 <= last < len(following) - 1 and (following[last + 1].is_prose or following[last + 1].tag == "table"):
-        last += 1
-    return following[: last + 1]
-
-
-def _is_titled_text(node: Node) -> bool:
-    """Whether an element below the body has the main heading as a child, and several times as much text."""
-    title = _own_title(node)
-    return bool(title and node.parent) and node.chars - node.link_chars > max(3 * title.chars, _LEAST_ARTICLE_CHARS)
-
-
-def _article(path: list[Node], threshold: float) -> list[Node]:
-    """The core at the start of ``path``, with the neighbours along the path that continue it, in page order."""
-    core = path[0]
-    if declared := next((node for node in path if node.is_article), None):
-        return [declared]
-    inner = core
-    while inner.children and 2 * (largest := max(inner.children, key=lambda node: node.chars)).chars > inner.chars:
-        if (inner := largest).is_article:
-            return [inner]
-    if core.parent is None:
-        return _prose_after_title(core) or [core]
-
-    def continues(neighbour: Node, node: Node, under_title: bool) -> bool:
-        if under_title and neighbour.is_text_box and (neighbour.tag, neighbour.classes) == (node.tag, node.classes):
-            return True
-        if neighbour.density < threshold:
-            return False
-        if neighbour.is_prose:
-            return node.parent.parent is not None and node.parent.has_title
-        return neighbour.is_like(node) or neighbour.density_sum >= _NEIGHBOUR_SHARE * core.density_sum
-
-    chosen = [core]
-    for node, parent in zip(path, path[1:]):
-        under_title = _is_titled_text(parent)
-        is_headed = chosen[0].opens_with_heading and not under_title
-        is_whole = is_headed or any(part.has_title for part in chosen)
-        if is_whole and not any(other.is_like(node) for other in parent.children):
-            continue
-        place = parent.children.index(node)
-        before = [other for other in parent.children[:place] if other.is_title or continues(other, node, under_title)]
-        after = [other for other in parent.children[place + 1 :] if continues(other, node, under_title)]
-        chosen = [*before, *chosen, *after]
-    return chosen
+    children = parent.children
+    first = next((place for place, child in enumerate(children) if child.has_title or child is inner), None)
+    if first is None or not _is_page(parent, body):
+        return set(children)
+
+    def is_text(child: Node) -> bool:
+        is_alike = inner is not None and child.kind == inner.kind and all(part.is_prose for part in child.children)
+        return child is inner or is_alike or not (child.is_box or child.tag in HEADINGS)
+
+    last = max((place for place in range(first, len(children)) if is_text(children[place])), default=len(children))
+    return set(children[first : last + 1])
+
+
+def _is_page(node: Node, body: Node) -> bool:
+    return node.chars == body.chars and not node.in_content
+
+
+def _dense_children(parent: Node, threshold: float, among: set[Node] | None = None) -> list[Node]:
+    """The children that reach the ``threshold``, and the plain prose, of which a short line never would."""
+    children = parent.children
+    return [
+        child
+        for before, child, after in zip([None, *children], children, [*children[1:], None])
+        if (among is None or child in among) and (child.density >= threshold or not _is_doubtful(before, child, after))
+    ]
+
+
+def _is_doubtful(before: Node | None, node: Node, after: Node | None) -> bool:
+    if node.is_furniture or not node.has_bare_link or node.has_title:
+        return node.is_furniture
+    if node.tag in LISTS or node.tag == "section":
+        # A list of links is the article's own if a sentence announces it, or if it lies between paragraphs.
+        introduction = before.children[-1].text if before and before.tag == "p" and before.children else None
+        is_own = introduction is not None and (introduction.endswith(":") or bool(after and after.is_prose))
+        return node.link_chars > 2 * node.plain_chars and not is_own
+    is_chapter = node.heading and all(child.is_prose for child in node.children) and node.plain_chars > node.link_chars
+    return node.is_box and not (is_chapter or node.has_exhibit)
+
+
+def _blocks(part: Node, threshold: float) -> list[str]:
+    blocks, waiting = [], [part]
+    while waiting:
+        node = waiting.pop()
+        blocks += [node.text] if node.text else []
+        # A wrapper's only child has been judged with it.
+        is_wrapper = len(node.children) == 1 and not node.children[0].is_furniture
+        waiting += (node.children if is_wrapper else _dense_children(node, threshold))[::-1]
+    return blocks
