@@ -50,9 +50,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 @cache
 def tokenizer(name: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(tokenizer_path(name))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def ids_of(text: str | None, name: str, end_id: int) -> list[int]:

@@ -69,6 +69,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(named_encoder, texts)
     assert encoded(encoder, texts) == [ids_of(text, name, 7) for text in texts]
 
 
+def test_a_special_token_that_a_text_spells_gets_its_id_unless_it_is_to_be_plain():
+    definition, texts = Path(tokens.tokenizer_path(BYTE_BPE)).read_text(), ["a <|endoftext|> b"]
+    assert encoded(tokens.Encoder(definition), texts) == [[64, 220, 50256, 275, 7]]
+    assert 50256 not in encoded(tokens.Encoder(definition, plain_specials=True), texts)[0]
+
+
 def test_a_batch_larger_than_a_run(named_encoder, monkeypatch):
     name, encoder = named_encoder
     monkeypatch.setattr(tokens, "_RUN_BYTES", 100)

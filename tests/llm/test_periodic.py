@@ -128,6 +128,7 @@ def test_the_operator_returns_the_runs_and_the_collapsed_text(spark):
     looping = documents(spark, [(1, "Well,\n" + "buy now " * 12 + "buy it")])
     found = periodic.find_runs(looping.withColumns({"runs": F.lit(0), "collapsed": F.lit(0)}))
     assert found.columns == [*looping.columns, "runs", "collapsed"]
-    assert rows_of(found.select("runs", "collapsed")) == [([{"start": 1, "length": 25, "period": 2}], "Well, buy now it")]
+    runs = [{"start": 1, "length": 25, "period": 2}]
+    assert rows_of(found.select("runs", "collapsed")) == [(runs, "Well, buy now it")]
     with pytest.raises(ValueError):
         periodic.find_runs(looping, min_repeats=2)

@@ -111,6 +111,7 @@ def pack(
     capacity: int = 2048,
     classes: int = 20,
     max_padding: float = 0.02,
+    plain_specials: bool = False,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``size_class``, ``ids`` and the ``pieces`` it is made of.
 
@@ -121,9 +122,9 @@ def pack(
 
     Every partition is packed on its own, so nothing is shuffled and a lost task is simply run again.
     Sequence ids are unique but have gaps. Every row is packed, also if its id is null or repeated, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no sequence. For ``plain_specials`` see ``tokens.Encoder``.
     """
-    encoder = shared_encoder(documents.sparkSession, tokenizer)
+    encoder = shared_encoder(documents.sparkSession, tokenizer, plain_specials)
     settings = HarmonicPacker(capacity, min(classes, capacity), max_padding)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

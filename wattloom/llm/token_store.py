@@ -130,12 +130,14 @@ def write_tokens(
     plane_bits: int = 8,
     level: int = 3,
     file_ids: int = 1 << 27,
+    plain_specials: bool = False,
 ) -> None:
     """Encode each ``text`` with the ``tokenizer`` file, add ``end_id``, and store the ids in order of ``doc_id``.
 
     A null or empty text is the end id alone. Rows with one id are all stored, in order of their texts;
     rows without an id are left out, and other columns are ignored. A file is closed after about
     ``file_ids`` ids, between two documents. ``path`` must not exist, and every executor must reach it.
+    An empty table gives a store without documents. For ``plain_specials`` see ``tokens.Encoder``.
 
     Each attempt of a task writes files of new names. The manifest is written last and lists those of the
     attempts that Spark accepted, so a lost executor leaves nothing that a reader would see.
@@ -146,7 +148,7 @@ def write_tokens(
     if (folder := Folder(spark, path)).exists():
         raise FileExistsError(path)
     folder.create()
-    encoder, location = shared_encoder(spark, tokenizer), folder.uri()
+    encoder, location = shared_encoder(spark, tokenizer, plain_specials), folder.uri()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(location)

@@ -28,17 +28,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only once for each distinct word.
 
-    No special tokens are added, and their spellings in a text are ordinary text. A tokenizer whose
-    tokens can span words is detected, and gets whole texts instead.
+    No special tokens are added. A text that spells one gets its id, as from the tokenizer itself; with
+    ``plain_specials`` such a spelling is ordinary text, so that no document can forge an end. A tokenizer
+    whose tokens can span words is detected, and gets whole texts instead.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, plain_specials: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo = WordMemo(self._encode_each)
-        probe = pa.array(map("".join, product(_PROBE_PARTS, repeat=3)), pa.string())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array(map("".join, product(_PROBE_PARTS, _PROBE_PARTS + added, _PROBE_PARTS)), pa.string())
         self.by_words = self._encode_by_words(probe).equals(self._encode_each(probe))
 
     def documents(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -66,7 +68,7 @@ class Encoder:
         return pa.ListArray.from_arrays(words.offsets.take(np.searchsorted(cuts, offsets)), words.values)
 
 
-def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+def shared_encoder(spark: SparkSession, path: str, plain_specials: bool = False) -> Callable[[], Encoder]:
     """A function for tasks to get an ``Encoder``. Only this process needs to see the file at ``path``.
 
     A worker keeps a broadcast value from task to task, and with it the encoder and the words it knows.
@@ -77,7 +79,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
         held = shared.value
         if "encoder" not in held:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            held["encoder"] = Encoder(held["definition"])
+            held["encoder"] = Encoder(held["definition"], plain_specials)
         return held["encoder"]
 
     return encoder
