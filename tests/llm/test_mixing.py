@@ -36,7 +36,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return mix_sources(with_clashing_columns(documents(spark, rows)), repeating_weights(5, 2, 1), blocks_per_source=256)
+    return mix_sources(with_clashing_columns(documents(spark, rows)), repeating_weights(5, 2, 1), block_words=8)
 
 
 def test_sources_come_near_their_capped_targets(rows, mix):
@@ -49,20 +49,22 @@ def test_sources_come_near_their_capped_targets(rows, mix):
     for source, own in found.groupby("source"):
         assert set(own.source_size) == {sizes[source]}
         assert own.target.tolist() == pytest.approx([targets[source]] * len(own))
-        assert abs(own.taken.sum() - targets[source]) <= 40
+        assert abs(own.taken.sum() - targets[source]) <= 0.5
         repeats = (own.taken / own["size"]).dropna()
         assert (repeats <= 3).all() and (repeats.empty or repeats.max() - repeats.min() <= 1)
 
 
 def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(rows, mix):
     sources = mix.sources.where("target > 0").orderBy("source_number").collect()
-    edges = [edge / sum(row.target for row in sources) for edge in accumulate(row.target for row in sources)]
+    blocks = [math.ceil(round(row.target) / 8) for row in sources]
+    edges = [edge / sum(blocks) for edge in accumulate(blocks)]
     source_of, words, used = {n: source for n, _, _, source in rows}, Counter(), Counter()
     for slot, doc_id, epoch, start, length in rows_of(mix.spans):
         assert source_of[doc_id] == sources[bisect_right(edges, (slot + 1) * (math.sqrt(5) - 1) / 2 % 1)].source
         words[slot] += length
         used.update((doc_id, epoch, word) for word in range(start, start + length))
     assert set(used.values()) == {1}
+    assert len(words) == sum(blocks) and sum(slot >= len(words) for slot in words) <= len(sources)
     assert Counter(words.values()).most_common(1)[0][1] >= len(words) - len(sources)
 
 
@@ -76,7 +78,7 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(spark, rows, mix):
 
 def test_reruns_agree_and_stay_in_the_jvm(spark, rows, mix):
     corpus = documents(spark, [*rows, rows[0], (None, "no id")], partitions=7)
-    again = mix_sources(corpus, repeating_weights(5, 2, 1), blocks_per_source=256)
+    again = mix_sources(corpus, repeating_weights(5, 2, 1), block_words=8)
     assert_same_rows(again.spans, mix.spans)
     plan = again.whole_documents(corpus)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
@@ -89,6 +91,13 @@ def test_named_weights_and_a_budget_that_the_caps_cannot_meet(spark):
     assert_same_rows(mixed.whole_documents(corpus).select("doc_id"), [(0,), (0,)])
 
 
+def test_sources_far_smaller_than_a_block_get_their_words(spark):
+    rows = [(n, "w " * 5000, None, "large") for n in range(100)]
+    rows += [(100 + n, "a b c d e", None, f"t{n}") for n in range(6)]
+    taken = mix_sources(documents(spark, rows), repeating_weights(5, 2, 1)).taken().groupBy("source").sum("taken")
+    assert dict(rows_of(taken)) == {"large": 500_030 - 90, **{f"t{n}": 15 for n in range(6)}}
+
+
 def test_thousands_of_sources_and_a_hot_one_without_broadcasts(spark):
     chance = random.Random(4)
     names = [f"site-{n}" for n in range(5000)]
@@ -105,7 +114,7 @@ def test_thousands_of_sources_and_a_hot_one_without_broadcasts(spark):
     assert mixed.sources.select("range").distinct().count() > 1 and len(found) == len(rows)
     by_source = found.groupby("source").agg({"target": "first", "taken": "sum"})
     assert by_source.target.to_dict() == pytest.approx(targets)
-    assert (by_source.taken - by_source.target).abs().max() <= 6 and (found.taken <= 3 * found["size"]).all()
+    assert (by_source.taken - by_source.target).abs().max() <= 0.5 and (found.taken <= 3 * found["size"]).all()
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -3,7 +3,8 @@
 The mix is a row of slots, each holding one block of words. Slot ``i`` has the point ``(i + 1) * phi``
 modulo 1, and belongs to the source whose stretch of the cumulative weights holds that point. Such
 points are spread so evenly that any stretch of the mix has each source's share to within a few blocks.
-A source's ``k``-th slot gets the ``k``-th block of its documents, shuffled anew for each epoch.
+A source's ``k``-th slot gets the ``k``-th block of its documents, shuffled anew for each epoch. Its last
+block ends at its target, and its later slots stay empty while the other sources get their last few blocks.
 """
 
 from __future__ import annotations
@@ -11,19 +12,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.times import floor_div
 from wattloom.llm.ordering import in_ranges, total_before
+from wattloom.llm.words import WORD
 from wattloom.operators.skew import crowded_keys, first_per_key, lookup
 from wattloom.session import materialize
 
-_GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
+# A double would leave the points of late slots too coarse to fall into a small source's stretch.
+_GOLDEN_RATIO = round((Decimal(5).sqrt() - 1) / 2, 24)
 _FEWEST_CELLS, _MOST_CELLS = 1 << 12, 1 << 20
-# Targets are summed as whole numbers of these parts of a word, so the order of summing cannot matter.
-_PARTS_PER_WORD = 1 << 12
-_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -73,21 +75,20 @@ def mix_sources(
     budget: float = 1.0,
     max_epochs: int = 3,
     block_words: int = 2048,
-    blocks_per_source: int = 2048,
     seed: int = 0,
 ) -> Mix:
     """Mix ``documents`` so that their sources share ``budget`` times all words according to ``weight``.
 
     A target stops at ``max_epochs`` times its source's size, and the excess is shared among the others
-    by weight. Blocks have ``block_words`` words, or fewer if the average source would otherwise get less
-    than ``blocks_per_source`` of them. The result depends on the rows and the ``seed`` alone.
+    by weight. Blocks have ``block_words`` words, and every source gets its target to the nearest word,
+    however small it is. The result depends on the rows and the ``seed`` alone; an empty table gives an empty mix.
 
     Words are separated by ASCII white space. A null or empty text has size 0 and is never taken. Null is
     a source like any other, and a null, NaN or negative weight counts as 0. Rows with one ``doc_id`` are one
     document, chosen by a hash; rows without an id are left out, and other columns are ignored. There may
     be any number of sources, and one may hold most of the documents: no task sorts either whole.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.struct(_version().alias("version"), "source", size.alias("size")).alias("row")
     )
@@ -100,11 +101,8 @@ def mix_sources(
     level = _water_level(sources, cap, budget * (n_words or 0))
     sources = sources.withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
 
-    mixed_parts = sources.agg(F.sum(_target_parts())).first()[0] or 0
-    mixed_words = round(mixed_parts / _PARTS_PER_WORD)
-    block = max(1, min(block_words, mixed_words // max(1, blocks_per_source * n_sources)))
-    slots = _schedule(sources, n_sources, mixed_parts, round(mixed_words / block))
-    blocks = _blocks(_with_source(sizes, sources), block, max_epochs, math.isqrt(n_documents or 0) + 1, seed)
+    slots = _schedule(sources, n_sources, block_words)
+    blocks = _blocks(_with_source(sizes, sources), block_words, max_epochs, math.isqrt(n_documents or 0) + 1, seed)
     spans = slots.join(blocks, ["source_number", "block"]).select("slot", "doc_id", "epoch", "start", "length")
     return Mix(sizes, sources, spans)
 
@@ -113,8 +111,8 @@ def _version() -> Column:
     return F.xxhash64("source", "text")
 
 
-def _target_parts() -> Column:
-    return F.round(F.col("target") * _PARTS_PER_WORD).cast("long")
+def _target_words() -> Column:
+    return F.round("target").cast("long")
 
 
 def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
@@ -151,17 +149,20 @@ def _water_level(sources: DataFrame, cap: Column, words: float) -> float:
         level, n_capped = max(level, (words - (used or 0)) / float(free)), count
 
 
-def _schedule(sources: DataFrame, n_sources: int, n_parts: int, n_slots: int) -> DataFrame:
+def _schedule(sources: DataFrame, n_sources: int, block_words: int) -> DataFrame:
     """Every ``slot`` with its ``source_number``, and its rank among that source's slots as ``block``."""
-    parts, before = _target_parts(), F.col("before")
-    stretches = total_before(sources.where(parts > 0), [], F.col("range"), ["source_number"], parts, "before")
-    stretches = stretches.withColumns({"low": before / n_parts, "high": (before + parts) / n_parts})
+    blocks, before = floor_div(_target_words() + block_words - 1, block_words), F.col("before")
+    n_blocks = sources.agg(F.sum(blocks)).first()[0] or 0
+    stretches = total_before(sources.where(blocks > 0), [], F.col("range"), ["source_number"], blocks, "before")
+    stretches = stretches.withColumns({"low": before / n_blocks, "high": (before + blocks) / n_blocks})
+    # No gap between n such points is as wide as 2 / n, so twice as many give every source all its blocks.
+    n_slots = 2 * n_blocks
 
     # Cutting the unit interval into cells turns the search for a point's stretch into an equality join.
     n_cells = min(max(n_sources, _FEWEST_CELLS), _MOST_CELLS)
     cells = F.sequence(F.floor(F.col("low") * n_cells), F.floor(F.col("high") * n_cells))
     stretches = stretches.select("source_number", "low", "high", F.explode(cells).alias("cell"))
-    point = (F.col("id") + 1) * _GOLDEN_RATIO % 1
+    point = ((F.col("id") + 1).cast("decimal(13,0)") * _GOLDEN_RATIO % 1).cast("double")
     points = sources.sparkSession.range(n_slots).select(
         F.col("id").alias("slot"), point.alias("point"), F.floor(point * n_cells).alias("cell")
     )
@@ -172,18 +173,19 @@ def _schedule(sources: DataFrame, n_sources: int, n_parts: int, n_slots: int) ->
 
 def _blocks(sizes: DataFrame, block_words: int, max_epochs: int, sections: int, seed: int) -> DataFrame:
     """Lay each source's shuffled documents end to end, epoch after epoch, and cut them into equal blocks."""
-    size, epoch = F.col("size"), F.col("epoch")
+    size, epoch, limit = F.col("size"), F.col("epoch"), F.col("limit")
     epochs = F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(max_epochs)).cast("int")
-    repeats = sizes.where((size > 0) & (F.col("target") > 0)).select(
-        "doc_id", "source_number", "size", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch")
+    repeats = sizes.withColumn("limit", _target_words()).where((size > 0) & (limit > 0)).select(
+        "doc_id", "source_number", "size", "limit", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch")
     )
     draw = F.xxhash64(F.lit(seed), epoch, "doc_id")
     section = epoch.cast("long") * sections + F.pmod(draw, F.lit(sections))
     laid = total_before(repeats, ["source_number"], section, [draw, "doc_id"], size, "position")
 
     position, block = F.col("position"), F.col("block")
-    touched = F.sequence(F.expr(f"position div {block_words}"), F.expr(f"(position + size - 1) div {block_words}"))
-    first, end = F.greatest(position, block * block_words), F.least(position + size, (block + 1) * block_words)
-    return laid.withColumn("block", F.explode(touched)).select(
+    stop = F.least(position + size, limit)
+    touched = F.sequence(floor_div(position, block_words), floor_div(stop - 1, block_words))
+    first, end = F.greatest(position, block * block_words), F.least(stop, (block + 1) * block_words)
+    return laid.where(position < limit).withColumn("block", F.explode(touched)).select(
         "source_number", "block", "doc_id", "epoch", (first - position).alias("start"), (end - first).alias("length")
     )
