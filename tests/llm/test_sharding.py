@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from datetime import date
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,39 @@ def test_nodes_are_cut_along_their_widest_dimension_until_leaves_reach_the_targe
     assert_same_rows(boxes, [(0, 0, 7, 1, 8), (1, 0, 7, 9, 16), (2, 8, 15, 1, 8), (3, 8, 15, 9, 16)])
 
 
+def plain_tree(points, low, high):
+    """Each id's shard, from points of id, size and coordinates. A cut falls on the nearer side of the median point."""
+    if high - low == 1:
+        return {point[0]: low for point in points}
+    axis = max(range(2, len(points[0])), key=lambda at: max(p[at] for p in points) - min(p[at] for p in points))
+    points, border = sorted(points, key=lambda point: point[axis]), (low + high) // 2
+    totals = [0, *accumulate(point[1] for point in points)]
+    cut = min(range(len(totals))[::-1], key=lambda at: abs(totals[at] - totals[-1] * (border - low) / (high - low)))
+    return plain_tree(points[:cut], low, border) | plain_tree(points[cut:], border, high)
+
+
+def test_the_tree_equals_a_plain_recursive_one(spark):
+    chance = random.Random(2)
+    axes = [chance.sample([0, 500_000, *chance.sample(range(1, 500_000), 898)], 900) for _ in range(3)]
+    rows = [(n, f"{n} " + "x" * chance.randrange(300), *place) for n, place in enumerate(zip(*axes))]
+    corpus = table(spark, rows, "doc_id long, text string, x long, y long, z long").repartition(4)
+    placed = assign_shards(corpus, ["x", "y", "z"], shards=11, tolerance=0).select("doc_id", "shard")
+    assert dict(rows_of(placed)) == plain_tree([(n, len(text) + 16, *place) for n, text, *place in rows], 0, 11)
+
+
+def test_a_group_on_the_median_stays_whole_and_the_shards_equal(spark):
+    rows = [(n, "same" if 400 <= n < 700 else f"{n:04}") for n in range(1000)]
+    placed = assign_shards(documents(spark, rows), ["doc_id"], shards=2, keep=["text"], tolerance=0).toPandas()
+    assert placed.shard.value_counts().tolist() == [500, 500] and placed[placed.text == "same"].shard.nunique() == 1
+
+
+def test_names_that_differ_only_at_their_end_are_told_apart(spark):
+    sources = [f"{start}{'-' * 30}{end}" for start in "az" for end in "12"]
+    corpus = documents(spark, [(n, f"{n:03}", None, sources[n % 4]) for n in range(400)])
+    placed = assign_shards(corpus, ["source"], shards=4, keep=["source"])
+    assert placed.select("source", "shard").distinct().count() == 4
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id"), (50, "long " * 100_000)]
     oddity = F.array(*map(F.lit, [math.nan, math.inf, -1e308, 1e308]))[F.coalesce("doc_id", F.lit(0)) % 4]

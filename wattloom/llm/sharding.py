@@ -8,7 +8,6 @@ are found by refining histograms of these keys, so no rows are sorted or shuffle
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -34,11 +33,13 @@ _BINS_PER_PASS = 1 << 18
 class KdTree:
     """Shards ``low`` to ``high`` are split at ``(low + high) // 2``, so each border between two shards is one node.
 
-    At border ``s``, the keys of ``dimension[s]`` above ``threshold[s]`` go to the right.
+    At border ``s``, the keys of ``dimension[s]`` above ``threshold[s]`` go to the right, except for
+    ``pivot[s]``: a group of equal texts that lay on the median, and goes to the left whole.
     """
 
     dimension: np.ndarray
     threshold: np.ndarray
+    pivot: np.ndarray
 
     @property
     def shards(self) -> int:
@@ -53,7 +54,8 @@ class KdTree:
         low, high = np.zeros(len(keys), np.int32), np.full(len(keys), self.shards, np.int32)
         for _ in range(levels):
             border = (low + high) // 2
-            right = (keys[np.arange(len(keys)), self.dimension[border]] > self.threshold[border]) | (border == low)
+            key = keys[np.arange(len(keys)), self.dimension[border]]
+            right = (key > self.threshold[border]) & (key != self.pivot[border]) | (border == low)
             low, high = np.where(right, border, low), np.where(right, high, border)
         return low, high
 
@@ -72,10 +74,11 @@ def assign_shards(
     (0 if null) plus ``ROW_OVERHEAD``. Each node is cut along the widest of the metadata ``dimensions``,
     in proportion to the shards on either side, to within ``tolerance`` of a shard or else one document.
 
-    Equal texts go by the metadata of the one with the least id, and so lie side by side. A cut parts them
-    only if together they exceed the tolerance. Null and NaN sort before all values. Repeated rows share a
-    shard and get a slot each. Slots are in random but repeatable order. With fewer documents than shards,
-    some shards stay empty.
+    Equal texts go by the metadata of the one with the least id, and share a shard unless together they exceed
+    one. Where such a group lies on a median it goes to one side whole, and the cut moves to make up for it; only
+    if it then meets a second group is it off by up to half of that. Null and NaN sort before all values. Strings
+    are categories, placed by a hash of all their bytes. Repeated rows share a shard and get a slot each. Slots
+    are in random but repeatable order. With fewer documents than shards some stay empty, and with none all do.
     """
     if (shards is None) == (target_bytes is None) or not dimensions or (shards or target_bytes or 0) < 1:
         raise ValueError("give at least one dimension, and a positive number of either shards or target_bytes")
@@ -91,7 +94,7 @@ def assign_shards(
     shards = shards or max(1, math.ceil((total or 0) / target_bytes))
     slack = tolerance * (total or 0) / shards
     coordinates = [_coordinate(column, *bounds[2 * index : 2 * index + 2]) for index, column in enumerate(columns)]
-    points = materialize(_points(rows, coordinates, slack), "shard-keys")
+    points = materialize(_points(rows, coordinates, (total or 0) / shards), "shard-keys")
     tree = _grow(points.select("keys", "size"), len(dimensions), shards, slack)
 
     @F.arrow_udf("int")
@@ -106,35 +109,32 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard of a ``placement`` by unique ids, its rows in order of their slots."""
+    """Write a folder per shard of a ``placement`` by unique ids. Its files, by name, have its rows in slot order."""
     placed = documents.drop("shard", "slot").join(placement.select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _sortable(documents: DataFrame, name: str) -> Column:
-    """A metadata column as a finite number, or else as bytes."""
+    """A metadata column as a finite number."""
     column, kind = F.col(name), documents.schema[name].dataType
     if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return column.cast("timestamp").cast("double")
     if isinstance(kind, (T.NumericType, T.BooleanType)):
         return F.when(F.abs(column.cast("double")) < math.inf, column.cast("double"))
-    return column.cast("string").cast("binary")
+    return F.when(column.isNotNull(), F.xxhash64(column.cast("string")).cast("double"))
 
 
-def _coordinate(value: Column, least: float | bytes | None, greatest: float | bytes | None) -> Column:
-    """``value`` scaled from its range to ``_VALUE_BITS`` bits. Text goes by what follows the common prefix."""
+def _coordinate(value: Column, least: float | None, greatest: float | None) -> Column:
+    """``value`` scaled from its range to ``_VALUE_BITS`` bits."""
     if least is None or least == greatest:
         return F.lit(0).cast("long")
-    if not isinstance(least, float):
-        skipped = len(os.path.commonprefix([least, greatest]))
-        least, greatest = (int.from_bytes(bytes(end[skipped:][:6]).ljust(6, b"\0")) for end in (least, greatest))
-        value = F.conv(F.rpad(F.hex(F.substring(value, skipped + 1, 6)), 12, "0"), 16, 10).cast("double")
     scaled = F.try_divide(value / 2 - least / 2, F.lit(greatest / 2 - least / 2)) * (2**_VALUE_BITS - 2)
     return F.coalesce(F.floor(scaled) + 1, F.lit(0))
 
 
-def _points(rows: DataFrame, coordinates: Sequence[Column], slack: float) -> DataFrame:
-    """``rows`` with their ``keys``. Equal texts have equal keys unless they weigh more than ``slack`` together."""
+def _points(rows: DataFrame, coordinates: Sequence[Column], shard_bytes: float) -> DataFrame:
+    """``rows`` with their ``keys``. Equal texts have equal keys unless together they don't fit into a shard."""
     groups = rows.groupBy("digest").agg(
         F.min(F.struct("kept.doc_id", "values"))["values"].alias("values"),
         F.sum("size").alias("bytes"),
@@ -142,7 +142,7 @@ def _points(rows: DataFrame, coordinates: Sequence[Column], slack: float) -> Dat
     )
     crowded = crowded_keys(groups.select("digest", "size"))
     rows = lookup(rows.drop("values"), groups.drop("size"), ["digest"], ["kept.doc_id"], crowded=crowded)
-    member = F.when(F.col("bytes") > slack, F.col("kept.doc_id"))
+    member = F.when(F.col("bytes") > shard_bytes, F.col("kept.doc_id"))
     by_text = F.shiftleft(F.shiftrightunsigned("digest", 64 - _TEXT_BITS), _ID_BITS)
     tie = by_text + F.shiftrightunsigned(F.xxhash64("digest", member), 64 - _ID_BITS)
     keys = F.array(*(F.shiftleft(coordinate, _TIE_BITS) + tie for coordinate in coordinates))
@@ -151,7 +151,8 @@ def _points(rows: DataFrame, coordinates: Sequence[Column], slack: float) -> Dat
 
 def _grow(points: DataFrame, dimensions: int, shards: int, slack: float) -> KdTree:
     """Split all nodes of a level at once. Only histograms reach this process, of a size bound by ``shards``."""
-    tree, nodes = KdTree(np.zeros(shards, np.intp), np.full(shards, _LARGEST_KEY)), [(0, shards)]
+    tree = KdTree(np.zeros(shards, np.intp), np.full(shards, _LARGEST_KEY), np.full(shards, -1))
+    nodes = [(0, shards)]
     for level in range(tree.depth):
         spans = {(low + high) // 2: (low, high) for low, high in nodes if high - low > 1}
         everything = {(border, dimension): (0, _LARGEST_KEY) for border in spans for dimension in range(dimensions)}
@@ -162,18 +163,22 @@ def _grow(points: DataFrame, dimensions: int, shards: int, slack: float) -> KdTr
             tree.dimension[border] = probe[1]
             histograms[probe], wanted[probe] = bins, bins[:, 2].sum() * (border - low) / (high - low)
 
+        left = dict(wanted)
         while histograms:
-            narrower = {}
+            narrower, again = {}, {}
             for probe, bins in histograms.items():
-                totals = np.cumsum(bins[:, 2])
+                totals, border = np.cumsum(bins[:, 2]), probe[0]
                 median = min(int(np.searchsorted(totals, wanted[probe])), len(bins) - 1)
-                least, greatest, weight = bins[median].tolist()
+                least, greatest, weight, count = bins[median].tolist()
                 wanted[probe] -= totals[median] - weight
+                cuts_a_group = count > 1 and slack < wanted[probe] < weight - slack
                 if least < greatest and weight > slack:
                     narrower[probe] = (least, greatest)
+                elif cuts_a_group and tree.pivot[border] < 0 and weight <= left[probe]:
+                    tree.pivot[border], wanted[probe], again[probe] = least, left[probe] - weight, coarse[probe]
                 else:
-                    tree.threshold[probe[0]] = greatest if 2 * wanted[probe] >= weight else least - 1
-            histograms = _histograms(points, dimensions, tree, level, narrower) if narrower else {}
+                    tree.threshold[border] = greatest if 2 * wanted[probe] >= weight else least - 1
+            histograms = again | (_histograms(points, dimensions, tree, level, narrower) if narrower else {})
         nodes = [half for border, (low, high) in spans.items() for half in ((low, border), (border, high))]
     return tree
 
@@ -185,7 +190,7 @@ def _width(bins: np.ndarray) -> int:
 def _histograms(
     points: DataFrame, dimensions: int, tree: KdTree, level: int, ranges: dict[tuple[int, int], tuple[int, int]]
 ) -> dict[tuple[int, int], np.ndarray]:
-    """For some (border, dimension) at a level, the keys in a range: per bin, their least, greatest and weight."""
+    """For some (border, dimension) at a level, the keys in a range: each bin's least, greatest, weight and count."""
     bins = max(16, min(4096, _BINS_PER_PASS // len(ranges)))
     least, greatest = np.zeros((tree.shards, dimensions), np.int64), np.full((tree.shards, dimensions), -1)
     for probe, (low, high) in ranges.items():
@@ -204,7 +209,8 @@ def _histograms(
             yield pa.record_batch(columns, ["border", "dimension", "bin", "key", "size"])
 
     counted = points.mapInArrow(binned, "border int, dimension long, bin long, key long, size long")
-    counted = counted.groupBy("border", "dimension", "bin").agg(F.min("key"), F.max("key"), F.sum("size")).toArrow()
+    figures = F.min("key"), F.max("key"), F.sum("size"), F.count("*")
+    counted = counted.groupBy("border", "dimension", "bin").agg(*figures).toArrow()
     table = np.column_stack([column.to_numpy() for column in counted.columns]).astype(np.int64)
     table = table[np.lexsort(table[:, 2::-1].T)]
     probes, firsts = np.unique(table[:, :2], axis=0, return_index=True)
