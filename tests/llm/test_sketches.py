@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.comparison import rows_of
@@ -10,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from wattloom.llm.sketches import (
     CELLS,
     Sketches,
+    changes,
     compare_versions,
     fingerprint_documents,
     paragraph_digests,
@@ -35,6 +37,24 @@ def test_stored_fingerprints_of_long_texts_give_away_their_difference(spark):
     assert emptied.all() and dict(zip(digests.tolist(), counts.tolist())) == expected
 
 
+def test_likeness_follows_from_stored_fingerprints_of_any_two_sizes(spark, tmp_path):
+    spans = [range(0), range(3), range(2, 40), range(30, 700), range(5000)]
+    found = fingerprint_documents(documents(spark, enumerate(map(lines, spans))))
+    found.drop("text").write.parquet(str(tmp_path / "t"))
+    stored = dict(rows_of(spark.read.parquet(str(tmp_path / "t")).select("doc_id", "fingerprint"))) | {0: None}
+    rows = [(a, b, stored[a], stored[b]) for a in stored for b in stored]
+    pairs = table(spark, rows, "a int, b int, x string, y string")
+    for a, b, likeness in rows_of(pairs.select("a", "b", changes(F.col("x"), F.col("y"))["likeness"])):
+        either = len({*spans[a], *spans[b]})
+        assert likeness == pytest.approx(len(set(spans[a]) & set(spans[b])) / either if either else 1)
+
+
+def test_folding_a_table_gives_the_smaller_one():
+    digests = [range(1, 500), [7]]
+    folded = Sketches.parse(Sketches.of(digests, 8 * CELLS).fingerprints(), CELLS)
+    assert folded.fingerprints() == Sketches.of(digests, CELLS).fingerprints()
+
+
 def test_an_overfull_table_says_so_and_yields_nothing():
     emptied, tables, _, _ = Sketches.of([range(1, 100), [5]], CELLS).peel()
     assert emptied.tolist() == [False, True] and tables.tolist() == [1]
@@ -47,15 +67,15 @@ def test_changes_equal_the_plain_difference_however_many_they_are(spark):
     pairs = [*zip(texts, texts[1:]), *zip(texts, texts), *((text, text and text[: len(text) // 2]) for text in texts)]
     versions = table(spark, [(*pair, "theirs") for pair in pairs], "old string, new string, changes string")
     found = rows_of(compare_versions(versions, "old", "new"))
-    assert len(found) == len(pairs) and max(changes["cells"] for _, _, changes in found) > 3000
+    assert len(found) == len(pairs) and max(change["cells"] for _, _, change in found) > 3000
 
-    for old, new, changes in found:
+    for old, new, change in found:
         before, after = (set(np.array(paragraph_digests(text or ""), np.uint64).view(np.int64)) for text in (old, new))
-        assert (changes["removed"], changes["added"]) == (sorted(before - after), sorted(after - before))
+        assert (change["removed"], change["added"]) == (sorted(before - after), sorted(after - before))
         counts = [Counter(paragraphs(text or "")) for text in (old, new)]
         shared, either = (counts[0] & counts[1]).total(), (counts[0] | counts[1]).total()
-        assert changes["likeness"] == pytest.approx(shared / either if either else 1)
-        assert (changes["old_fingerprint"] == changes["new_fingerprint"]) == (before == after)
+        assert change["likeness"] == pytest.approx(shared / either if either else 1)
+        assert (change["old_fingerprint"] == change["new_fingerprint"]) == (before == after)
 
 
 def test_an_empty_table_and_bad_settings(spark):

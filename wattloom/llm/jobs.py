@@ -29,6 +29,7 @@ from wattloom.llm import (
     toxicity,
     unigrams,
 )
+from wattloom.llm.batches import in_small_batches
 from wattloom.llm.tokens import tokenizer_path
 from wattloom.session import concurrently, scratch_path
 
@@ -60,13 +61,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
-    return pieces_of(table(spark, data_dir, "documents"))
+    return pieces_of(table(spark, data_dir, "documents")).drop("ids")
 
 
 def pieces_of(documents: DataFrame) -> DataFrame:
+    """Every piece with its place and its token ``ids``, which are little-endian unsigned 32-bit numbers."""
     pieces = packing.unpack(packing.pack(documents, tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=2048))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
+    place = "sequence_id", "offset", "size_class"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.fingerprint_documents(table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
 
 
+def likeness_of(versions: DataFrame) -> DataFrame:
+    """The fingerprints of each ``text`` and ``edited`` text, and the first's likeness to that and ``next_text``."""
+    columns = {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"}
+    prints = in_small_batches(versions).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *(sketches.fingerprint(text).alias(name) for name, text in columns.items()),
+    )
+    edit, step = (sketches.changes("fingerprint", other) for other in ("edited_fingerprint", "next_fingerprint"))
+    return prints.select(
+        *prints.columns[:-1],
+        edit["likeness"].alias("near_edited"),
+        step["likeness"].alias("near_next"),
+        F.size(edit["removed"]).alias("paragraphs_removed"),
+        F.size(edit["added"]).alias("paragraphs_added"),
+        edit["cells"].alias("cells"),
+    )
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links to near duplicates with its label, and the least one that it reaches."""
     return cap_filters.near_duplicates(table(spark, data_dir, "embeddings"), min_cosine=0.98)

@@ -3,6 +3,10 @@
 Every paragraph's digest is added to three cells of a small table. Subtracting the tables of two versions
 cancels all that they share, however long they are, and the digests that differ can be peeled off as
 long as there are fewer of them than about two thirds of the cells.
+
+A fingerprint is the smallest table of a ladder, each twice the last, from which its own text's digests can be
+peeled. Adding a table's halves gives the one below it, so it stands for the whole ladder. Two fingerprints are
+compared on the lowest rung first, and on higher ones until their difference peels. The texts are not needed again.
 """
 
 from __future__ import annotations
@@ -25,9 +29,7 @@ HASHES = 3
 CELLS = 24
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u8")])
 _PARAGRAPH = re.compile(r"\S(?:.{160,}?[.!?](?=\s)|.*)")
-_CHANGES = (
-    "old_fingerprint string, new_fingerprint string, removed array<long>, added array<long>, likeness double, cells int"
-)
+_CHANGES = "removed array<long>, added array<long>, likeness double, cells int"
 
 
 def paragraphs(text: str) -> list[str]:
@@ -55,8 +57,18 @@ class Sketches:
         return sketches
 
     @classmethod
-    def parse(cls, fingerprints: Sequence[str]) -> Sketches:
-        return cls(np.stack([np.frombuffer(base64.b64decode(fingerprint), _CELL) for fingerprint in fingerprints]))
+    def parse(cls, fingerprints: Sequence[str], size: int | None = None) -> Sketches:
+        """The tables of ``fingerprints``, folded down to one ``size`` that divides theirs if that is given."""
+        tables = [np.frombuffer(base64.b64decode(fingerprint), _CELL) for fingerprint in fingerprints]
+        lengths = np.array([len(table) for table in tables])
+        cells = np.zeros((len(tables), size or lengths[0]), _CELL)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            parts = np.frombuffer(b"".join(tables[row].tobytes() for row in rows), _CELL)
+            parts = parts.reshape(len(rows), HASHES, -1, cells.shape[1] // HASHES)
+            for name, combine in (("count", np.add), ("digests", np.bitwise_xor), ("checks", np.bitwise_xor)):
+                cells[name][rows] = combine.reduce(parts[name], axis=2).reshape(len(rows), -1)
+        return cls(cells)
 
     def fingerprints(self) -> list[str]:
         return [base64.b64encode(table.tobytes()).decode() for table in self.cells]
@@ -99,41 +111,52 @@ class Sketches:
         return np.concatenate(touched)
 
 
-def fingerprint_documents(documents: DataFrame, cells: int = CELLS) -> DataFrame:
-    """Add to each row the ``fingerprint`` of its whole ``text``: a table of so many ``cells``, in Base64.
+def fingerprint(text: str, cells: int = CELLS) -> Column:
+    """The fingerprint of the whole text in a column, in Base64, on a ladder that starts at so many ``cells``.
 
     A null text is empty. Equal texts have equal fingerprints, as do texts that differ only in the order of
-    their lines or in blank ones. A column of that name is replaced, and all others stay.
+    their lines or in blank ones. A cell takes 20 bytes, and a paragraph about two cells.
     """
     _check_size(cells)
 
     @F.arrow_udf("string")
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(Sketches.of(_digests(texts), cells).fingerprints(), pa.string())
+        return pa.array(_fitted([paragraph_digests(one.as_py()) for one in texts], cells), pa.string())
 
-    return in_small_batches(documents).withColumn("fingerprint", of_texts(plain_text("text")))
+    return of_texts(plain_text(text))
 
 
-def changes(old: str, new: str, cells: int = CELLS) -> Column:
-    """How the whole texts in the columns ``old`` and ``new`` differ, as a struct.
+def fingerprint_documents(documents: DataFrame, cells: int = CELLS) -> DataFrame:
+    """Add to each row the ``fingerprint`` of its ``text``, replacing a column of that name.
 
-    It has both fingerprints, the sorted digests of the paragraphs ``removed`` and ``added`` (as signed
-    numbers), and the ``likeness``: the share of all paragraphs that both texts have, 1 if neither has any.
-    Where the fingerprints differ too much to be peeled, tables twice as large are tried until they do, so
-    the result is always complete; ``cells`` tells the size that sufficed. A null text is empty.
+    Rows are independent, so repeated ones stay, an empty table stays empty, and nothing is shuffled.
+    """
+    return in_small_batches(documents).withColumn("fingerprint", fingerprint("text", cells))
+
+
+def changes(old: Column | str, new: Column | str, cells: int = CELLS) -> Column:
+    """How two texts differ, from their fingerprints ``old`` and ``new`` alone, as a struct.
+
+    It has the sorted digests of the paragraphs ``removed`` and ``added`` (as signed numbers), and the
+    ``likeness``: the share of all paragraphs that both texts have, 1 if neither has any. The result is always
+    complete; ``cells`` tells the size of table that sufficed. A null fingerprint is that of an empty text.
     """
     _check_size(cells)
 
     @F.arrow_udf(_CHANGES)
-    def of_versions(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
-        return _reconcile(_digests(old_texts), _digests(new_texts), cells)
+    def of_fingerprints(before: pa.Array, after: pa.Array) -> pa.Array:
+        (empty,) = _fitted([[]], cells)
+        return _reconcile(before.fill_null(empty).to_pylist(), after.fill_null(empty).to_pylist(), cells)
 
-    return of_versions(plain_text(old), plain_text(new))
+    return of_fingerprints(old, new)
 
 
 def compare_versions(versions: DataFrame, old: str, new: str, name: str = "changes", cells: int = CELLS) -> DataFrame:
-    """Add the ``changes`` between two text columns as ``name``, replacing a column of that name."""
-    return in_small_batches(versions).withColumn(name, changes(old, new, cells))
+    """Add as ``name`` the ``changes`` between two text columns, and their fingerprints as further fields."""
+    both = F.struct(fingerprint(old, cells).alias("old_fingerprint"), fingerprint(new, cells).alias("new_fingerprint"))
+    before, after = F.col(name)["old_fingerprint"], F.col(name)["new_fingerprint"]
+    compared = changes(before, after, cells).withField("old_fingerprint", before).withField("new_fingerprint", after)
+    return in_small_batches(versions).withColumn(name, both).withColumn(name, compared)
 
 
 def _check_size(cells: int) -> None:
@@ -145,29 +168,47 @@ def _checksum(digests: np.ndarray) -> np.ndarray:
     return mix(~digests)
 
 
-def _digests(texts: pa.Array) -> list[list[int]]:
-    return [paragraph_digests(text.as_py()) for text in texts]
-
-
-def _reconcile(old: list[list[int]], new: list[list[int]], size: int) -> pa.StructArray:
-    before, after = Sketches.of(old, size), Sketches.of(new, size)
-    fingerprints = [pa.array(sketches.fingerprints(), pa.string()) for sketches in (before, after)]
+def _fitted(digests: list[list[int]], size: int) -> list[str]:
+    """For each list of digests, the first table of the ladder that gives them all back."""
+    fingerprints, pending = np.empty(len(digests), object), np.arange(len(digests))
+    lengths = np.array([len(some) for some in digests])
+    while len(pending):
+        tried = pending[lengths[pending] <= size]
+        sketches = Sketches.of([digests[row] for row in tried], size)
+        emptied = sketches.peel()[0]
+        fingerprints[tried[emptied]] = Sketches(sketches.cells[emptied]).fingerprints()
+        pending, size = np.setdiff1d(pending, tried[emptied]), 2 * size
+    return fingerprints.tolist()
+
+
+def _on_rung(fingerprints: list[str], size: int) -> Sketches:
+    """Fingerprints as tables of one size. A larger one is folded; a smaller one is peeled, and its digests added."""
+    sizes = np.array([len(fingerprint) * 3 // 4 // _CELL.itemsize for fingerprint in fingerprints])
+    sketches, larger = Sketches(np.zeros((len(sizes), size), _CELL)), np.flatnonzero(sizes >= size)
+    sketches.cells[larger] = Sketches.parse([fingerprints[row] for row in larger], size).cells
+    for smaller in np.unique(sizes[sizes < size]):
+        rows = np.flatnonzero(sizes == smaller)
+        emptied, tables, digests, counts = Sketches.parse([fingerprints[row] for row in rows]).peel()
+        if not emptied.all():
+            raise ValueError("a fingerprint is damaged")
+        sketches._add(rows[tables], digests, counts)
+    return sketches
+
+
+def _reconcile(old: list[str], new: list[str], size: int) -> pa.StructArray:
     pending, sufficed, found = np.arange(len(old)), np.empty(len(old), np.int32), []
-    while True:
+    n_old = np.zeros(len(old), np.int64)
+    while len(pending):
+        before, after = (_on_rung([side[row] for row in pending], size) for side in (old, new))
         emptied, tables, digests, counts = (before - after).peel()
         found.append((pending[tables], digests.view(np.int64), counts))
-        sufficed[pending[emptied]] = size
+        n_old[pending], sufficed[pending] = before.cells["count"].sum(axis=1) // HASHES, size
         pending, size = pending[~emptied], 2 * size
-        if not len(pending):
-            break
-        before, after = (Sketches.of([side[row] for row in pending], size) for side in (old, new))
 
     rows, digests, counts = map(np.concatenate, zip(*found))
     order = np.lexsort([digests, rows])
     sides = [order[counts[order] == count] for count in (1, -1)]
     n_removed, n_added = lengths = [np.bincount(rows[side], minlength=len(old)) for side in sides]
     lists = [pa.ListArray.from_arrays(offsets_of(length), digests[side]) for length, side in zip(lengths, sides)]
-    n_old = np.array([len(some) for some in old])
     likeness = np.divide(n_old - n_removed, n_old + n_added, out=np.ones(len(old)), where=n_old + n_added > 0)
-    names = ["old_fingerprint", "new_fingerprint", "removed", "added", "likeness", "cells"]
-    return pa.StructArray.from_arrays([*fingerprints, *lists, likeness, sufficed], names)
+    return pa.StructArray.from_arrays([*lists, likeness, sufficed], ["removed", "added", "likeness", "cells"])
