@@ -3,12 +3,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from wattloom.llm import jobs, ppm
+from wattloom.llm import jobs, key_tables, ppm
 from wattloom.llm.likelihood import score_texts
 from wattloom.llm.unigrams import fit_unigrams
 
@@ -45,7 +47,7 @@ class PlainMatcher:
             if offered:
                 probability *= distinct / (total + distinct) if self.escape == "C" else distinct / (2 * total)
             excluded |= offered.keys()
-        return probability / (257 - len(excluded))
+        return probability / (256 - len(excluded))
 
     def score(self, text):
         """Each symbol's price is rounded to 32 binary places, as the operator states."""
@@ -75,10 +77,10 @@ def test_scores_equal_the_textbook_version(spark, order, escape, verbatim):
 
 
 def test_the_symbols_of_any_context_have_probability_one_together(spark, model):
-    contexts = [0, *(sum((byte + 1) << 9 * age for age, byte in enumerate(s[::-1])) for s in (b"tio", b"qin", b"qqq"))]
+    contexts = [0, *(sum((byte + 1) << 8 * age for age, byte in enumerate(s[::-1])) for s in (b"tio", b"qin", b"qqq"))]
     keys = spark.range(ppm.SYMBOLS).select("id", F.explode(F.lit(contexts)).alias("context"))
-    prices = model.price(keys.select((F.col("context").cast("long") * 512 + F.col("id")).alias("key")))
-    totals = prices.groupBy(F.shiftright("key", 9)).agg(F.sum(F.pow(10.0, "log10_p")))
+    prices = model.price(keys.select((F.col("context").cast("long") * 256 + F.col("id")).alias("key")))
+    totals = prices.groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(10.0, "log10_p")))
     assert_same_rows(totals, [(context, 1.0) for context in contexts])
 
 
@@ -98,6 +100,21 @@ def test_unseen_prose_is_likelier_than_the_same_bytes_scrambled(spark, model):
     assert 2 * max(per_byte[: len(texts)]) < min(per_byte[len(texts) :])
 
 
+@pytest.mark.parametrize("kind", [int, str])
+@pytest.mark.parametrize("size", [0, 1, 1024])
+def test_tasks_count_and_look_up_keys_as_dictionaries_do(kind, size, monkeypatch):
+    monkeypatch.setattr(key_tables, "_MOST_TALLIED", 900)
+    chance, counted = random.Random(size), Counter()
+    keys = [kind(chance.randrange(2000) << 40) for _ in range(5000)]
+    for sums in key_tables.tally(pa.array(keys[at : at + 700]) for at in range(0, 5000, 700)):
+        counted.update(dict(zip(*sums.to_pydict().values())))
+    assert counted == Counter(keys)
+
+    known = dict(counted.most_common(size))
+    find = key_tables.lookup_table(pa.array(list(known), pa.array(keys).type), np.array(list(known.values()), float))
+    assert np.nan_to_num(find(pa.array(keys))).tolist() == [known.get(key, 0) for key in keys]
+
+
 def odd_rows():
     texts = [*texts_of(7, 60), *ODD_TEXTS * 4, "The THE the É é", "end"]
     return [*enumerate(texts), (3, "twice the same"), (3, "twice the same"), (None, "no id")]
@@ -118,4 +135,5 @@ def test_the_job_learns_from_the_training_rows_and_scores_all(spark, tmp_path, r
         base = sum(math.log10((count + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for count in found)
         return doc_id, is_held_out(doc_id), len(found), sum(map(bool, found)), counts.total(), base, plain.score(text)
 
-    assert_same_rows(jobs.text_likelihoods(spark, str(tmp_path)).drop("bits_per_byte"), [expected(*row) for row in rows])
+    scored = jobs.text_likelihoods(spark, str(tmp_path))
+    assert_same_rows(scored.drop("bits_per_byte"), [expected(*row) for row in rows])

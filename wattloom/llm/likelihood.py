@@ -12,12 +12,12 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import named_struct
 from wattloom.llm.batches import in_small_batches, plain_text, text_runs
+from wattloom.llm.key_tables import lookup_table, tally
 from wattloom.operators.skew import crowded_keys, key_sizes, lookup
 from wattloom.session import concurrently, materialize
 
@@ -39,14 +39,16 @@ class CountModel(Protocol):
     def price(self, keys: DataFrame) -> DataFrame:
         """Each distinct ``key`` with its ``log10_p``, and whether it ``is_known`` from training."""
 
+    def price_counted(self, counts: DataFrame) -> DataFrame:
+        """The same ``log10_p`` for some rows of ``counts``, which takes less work."""
+
 
 def count_keys(documents: DataFrame, cut: Cutter, key_type: str) -> DataFrame:
     """The ``count`` of every ``key`` in all texts, as a table in the shared folder. Tasks add up before shuffling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_runs(batch["text"], _RUN_BYTES):
-                yield pa.record_batch(pc.value_counts(cut(batch["text"][run]).values).flatten(), ["key", "count"])
+        columns = (batch["text"] for batch in batches)
+        return tally(cut(texts[run]).values for texts in columns for run in text_runs(texts, _RUN_BYTES))
 
     texts = in_small_batches(documents).select(plain_text("text").alias("text"))
     partial = texts.mapInArrow(count, f"key {key_type}, count long")
@@ -77,7 +79,7 @@ def score_texts(
     def rare_part(number: int) -> DataFrame:
         rare = scanned.select("row", F.explode(F.col("parts")[names[number]]["rare"]).alias("key"))
         uses = materialize(key_sizes(rare, ["key"]), "rare-keys")
-        prices = materialize(_prices(models[names[number]], uses), "rare-prices")
+        prices = materialize(_rounded(models[names[number]].price(uses.select("key"))), "rare-prices")
         priced = lookup(rare, prices, ["key"], ["row"], crowded=crowded_keys(uses))
         sums = F.sum("log10_p").alias(f"rare_{number}"), F.count_if(~F.col("is_known")).alias(f"unknown_{number}")
         return priced.groupBy("row").agg(*sums)
@@ -94,8 +96,8 @@ def score_texts(
     return scored.select(*(F.col("kept")[name].alias(name) for name in keep), *map(total, range(len(names))))
 
 
-def _prices(model: CountModel, keys: DataFrame) -> DataFrame:
-    return model.price(keys.select("key")).withColumn("log10_p", F.rint(F.col("log10_p") / _RESOLUTION) * _RESOLUTION)
+def _rounded(prices: DataFrame) -> DataFrame:
+    return prices.withColumn("log10_p", F.rint(F.col("log10_p") / _RESOLUTION) * _RESOLUTION)
 
 
 def _commonest(counts: DataFrame, most: int) -> DataFrame:
@@ -111,24 +113,19 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
 
 def _common_part(model: CountModel, common_keys: int) -> Column:
     """A text's number of ``keys``, the ``log10_p`` of the common ones, and the ``rare`` ones themselves."""
-    common, cut = _prices(model, _commonest(model.counts, common_keys)).toArrow(), model.cut
-    context = model.counts.sparkSession.sparkContext
-    shared = context.broadcast((common["key"].combine_chunks(), common["log10_p"].to_numpy()))
+    common, cut = _rounded(model.price_counted(_commonest(model.counts, common_keys))).toArrow(), model.cut
+    prices = lookup_table(common["key"].combine_chunks(), common["log10_p"].to_numpy())
+    shared = model.counts.sparkSession.sparkContext.broadcast(prices)
 
     @F.arrow_udf(f"keys long, log10_p double, rare array<{model.counts.schema['key'].dataType.simpleString()}>")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_sum_common(cut(texts[run]), *shared.value) for run in text_runs(texts, _RUN_BYTES)])
+        return pa.concat_arrays([_sum_common(cut(texts[run]), shared.value) for run in text_runs(texts, _RUN_BYTES)])
 
     return score(plain_text("text"))
 
 
-def _sum_common(keys: pa.ListArray, common: pa.Array, prices: np.ndarray) -> pa.StructArray:
-    offsets, encoded = keys.offsets.to_numpy().astype(np.int64), keys.values.dictionary_encode()
-    # Hashing the texts' keys and probing with the common ones keeps the hash table small.
-    places = pc.index_in(common, encoded.dictionary).fill_null(-1).to_numpy()
-    by_place = np.full(len(encoded.dictionary) + 1, np.nan)
-    by_place[places] = prices
-    each = by_place[encoded.indices.to_numpy()]
+def _sum_common(keys: pa.ListArray, prices: Callable[[pa.Array], np.ndarray]) -> pa.StructArray:
+    offsets, each = keys.offsets.to_numpy().astype(np.int64), prices(keys.values)
     rare = np.flatnonzero(np.isnan(each))
     each[rare] = 0
     left_over = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), keys.values.take(rare))

@@ -25,12 +25,12 @@ from wattloom.llm.likelihood import Cutter, count_keys
 from wattloom.llm.unigrams import lowered_tokens
 from wattloom.session import materialize
 
-# A symbol is a byte plus one. Zero is the end of a text, and also fills the context before its start.
-SYMBOLS, _BITS = 257, 9
+# A symbol is a byte plus one; UTF-8 has no byte 255. Zero ends a text, and also fills the context before its start.
+SYMBOLS, _BITS = 256, 8
 ORDER, MAX_ORDER = 5, 63 // _BITS - 1
 # Escape estimators, by Moffat (C) and Howard (D): what each distinct symbol gives up, and what the escape gains by it.
 _ESCAPES = {"C": (0.0, 1.0), "D": (0.5, 0.5)}
-# Down to this depth a level has at most 257 nodes of 257 counts, and is broadcast.
+# Down to this depth a level has at most 256 nodes of 256 counts, and is broadcast.
 _SHALLOW = 1
 
 
@@ -73,6 +73,14 @@ class PartialMatchModel:
         is_known = F.col("matched_at") == self.order
         return walk.select("key", (log10_p + never_seen).alias("log10_p"), is_known.alias("is_known"))
 
+    def price_counted(self, counts: DataFrame) -> DataFrame:
+        """These grams match in their longest context, with nothing excluded."""
+        discount, gain = _ESCAPES[self.escape]
+        leaves = self.trie.where(F.col("depth") == self.order)
+        probability = (F.col("count") - discount) / (F.col("total") + (gain - discount) * F.col("distinct"))
+        matched = counts.join(leaves, F.col("context") == F.shiftright("key", _BITS))
+        return matched.select("key", F.log10(probability).alias("log10_p"))
+
 
 def fit_partial_matching(
     documents: DataFrame, order: int = ORDER, escape: str = "D", verbatim: bool = False
@@ -94,19 +102,16 @@ def fit_partial_matching(
 def grams(texts: pa.Array, order: int, verbatim: bool) -> pa.ListArray:
     """For each text, each of its symbols packed with the ``order`` before it, the latest in the lowest bits."""
     data, offsets = raw_bytes(texts if verbatim else pc.binary_join(lowered_tokens(texts), " "))
-    symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
+    symbols = np.pad(np.insert(data + 1, offsets[1:], 0), (7, 0))
     offsets = offsets + np.arange(len(offsets))
-    padded, packed = np.pad(symbols, (order, 0)), np.zeros(len(symbols), np.int64)
-    for age in range(order + 1):
-        packed <<= _BITS
-        packed |= padded[age : age + len(symbols)]
+    packed = np.ndarray(offsets[-1], ">i8", symbols, strides=1) & _mask(order + 1)
     for place in range(order):
         packed[offsets[:-1][np.diff(offsets) > place] + place] &= _mask(place + 1)
     return pa.ListArray.from_arrays(offsets, packed)
 
 
 def _trie(counts: DataFrame, order: int) -> DataFrame:
-    """The nodes of all contexts. A node has at most 257 followers and as many children, so no key is ever hot."""
+    """The nodes of all contexts. A node has at most 256 followers and as many children, so no key is ever hot."""
     endings = F.array(*(_last(F.col("key"), depth + 1) for depth in range(order + 1)))
     edges = counts.select(F.posexplode(endings).alias("depth", "gram"), "count")
     edges = edges.groupBy("depth", "gram").agg(F.sum("count").alias("count"))

@@ -33,10 +33,12 @@ class UnigramModel:
     cut = staticmethod(lowered_tokens)
 
     def price(self, keys: DataFrame) -> DataFrame:
-        count = F.coalesce("count", F.lit(0))
+        return self.price_counted(keys.join(self.counts, "key", "left").fillna({"count": 0}))
+
+    def price_counted(self, counts: DataFrame) -> DataFrame:
+        count = F.col("count")
         log10_p = F.log10((count + self.smoothing) / (self.tokens + self.smoothing * (self.distinct + 1)))
-        priced = keys.join(self.counts, "key", "left")
-        return priced.select("key", log10_p.alias("log10_p"), (count > 0).alias("is_known"))
+        return counts.select("key", log10_p.alias("log10_p"), (count > 0).alias("is_known"))
 
 
 def fit_unigrams(documents: DataFrame, smoothing: float = 0.1) -> UnigramModel:
