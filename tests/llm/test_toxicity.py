@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -21,17 +23,20 @@ LABELS = "doc_id long, toxic int"
 WORDS = ["cat", "cart", "card", "a", "", "ñandú", "banana", "bandana"]
 
 
-def plain_kernel(one, other, kernel):
-    def features(word):
-        word, weights, squares = f" {word} ", Counter(), 0.0
-        for length in kernel.lengths:
-            for places in combinations(range(len(word)), length):
-                if (gaps := places[-1] - places[0] + 1 - length) <= kernel.max_gaps:
-                    weights["".join(word[place] for place in places)] += kernel.decay**gaps
-                    squares += kernel.decay ** (2 * gaps)
-        return {subsequence: weight / math.sqrt(squares) for subsequence, weight in weights.items()}
+@cache
+def subsequences(word, kernel):
+    word, weights, squares = f" {word} ", Counter(), 0.0
+    for length in kernel.lengths:
+        for places in combinations(range(len(word)), length):
+            if (gaps := places[-1] - places[0] + 1 - length) <= kernel.max_gaps:
+                weights["".join(word[place] for place in places)] += kernel.decay**gaps
+                squares += kernel.decay ** (2 * gaps)
+    return {subsequence: weight / math.sqrt(squares) for subsequence, weight in weights.items()}
+
 
-    return sum(weight * features(other).get(subsequence, 0) for subsequence, weight in features(one).items())
+def plain_kernel(one, other, kernel):
+    theirs = subsequences(other, kernel)
+    return sum(weight * theirs.get(subsequence, 0) for subsequence, weight in subsequences(one, kernel).items())
 
 
 def test_the_kernel_counts_gapped_subsequences():
@@ -83,6 +88,45 @@ def test_clean_texts_are_left_alone_although_their_words_occur_in_many_toxic_cop
     assert max(scores(spark, model, texts)) < THRESHOLD
 
 
+def test_scores_equal_a_plain_sum_over_the_landmarks(spark, model):
+    machine, chance = model.machine, random.Random(8)
+    texts = [prose(chance, 4) + ending for ending in ("", "nitwit", "Buffoon, you dummkopf!", "wit")]
+
+    def plain_score(text):
+        words = re.findall(r"\w+", text.lower())
+        kernels = [[plain_kernel(word, landmark, machine.kernel) for landmark in machine.landmarks] for word in words]
+        margins = kernels @ machine.coefficients + machine.bias
+        insults = np.clip(margins + 0.5, 0, 1).sum()
+        summary = np.clip(max(margins), -1, 1), math.log1p(insults), math.log1p(len(words)), 1
+        return 1 / (1 + math.exp(-model.weights @ summary))
+
+    # The plain version has no hash collisions.
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)), abs=0.01)
+
+
+def test_the_fit_reaches_the_optimum_that_plain_gradient_descent_finds():
+    kernel, words = SubsequenceKernel(), [word for word in WORDS if word]
+    labels, gram = np.array([1.0, -1, 1, -1, 1, 1, -1]), [[plain_kernel(a, b, kernel) for a in words] for b in words]
+    points, weights = np.column_stack([np.linalg.cholesky(gram), np.ones(len(words))]), np.zeros(len(words) + 1)
+    for _ in range(5000):
+        weights -= 0.01 * (weights - 2 * (labels * np.maximum(1 - labels * (points @ weights), 0)) @ points)
+    machine = KernelMachine.fit(kernel, words, words, labels, np.full(len(words), 2.0))
+    assert machine.scorer().margins(pa.array(words)) == pytest.approx(points @ weights, abs=1e-3)
+
+
+def test_an_insult_of_two_harmless_words_and_a_long_one_without_spaces_are_learned(spark):
+    chance, unspaced = random.Random(9), "愚か者め恥を知れ二度と来るな" * 7
+    middles = ["Get lost!", "get it", "we lost", "lost you get", unspaced, "今日は良い天気ですね" * 9, "get", "lost"]
+
+    def text(number):
+        return f"{prose(chance, chance.randrange(9))} {middles[number % 8]} {prose(chance, 6)}"
+
+    labels = table(spark, [(number, int(number % 4 == 0)) for number in range(800)], LABELS)
+    fitted = fit_toxicity(documents(spark, [(number, text(number)) for number in range(800)]), labels, rounds=1)
+    predicted = [score >= THRESHOLD for score in scores(spark, fitted, [*map(text, range(200)), "so get l_oost"])]
+    assert predicted == [number % 4 == 0 for number in range(201)]
+
+
 def test_odd_texts_and_an_insult_at_the_very_end(spark, model):
     chance = random.Random(7)
     *odd, long = scores(spark, model, [*ODD_TEXTS, prose(chance, 50_000) + "you blockhead"])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from wattloom.llm.batches import mix, offsets_of, positions_within, raw_bytes
 
 _CHARACTERS_AT_ONCE = 1 << 15
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE, _POINTS_AT_ONCE = 256, 2048
 _NEWTON_STEPS = 50
 
 
@@ -113,7 +113,9 @@ class KernelMachine:
         values, vectors = np.linalg.eigh(kernel.matrix(anchors, anchors).astype(np.float64))
         whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
         embedded = np.ones((len(words), whitening.shape[1] + 1), np.float32)
-        np.matmul(kernel.matrix(pa.array(words, pa.string()), anchors), whitening, out=embedded[:, :-1])
+        for low in range(0, len(words), _POINTS_AT_ONCE):
+            rows = slice(low, low + _POINTS_AT_ONCE)
+            embedded[rows, :-1] = kernel.matrix(pa.array(words[rows], pa.string()), anchors) @ whitening
         weights = _linear_machine(embedded, labels, costs)
         return cls(kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))
 
@@ -144,10 +146,13 @@ def _linear_machine(points: np.ndarray, labels: np.ndarray, costs: np.ndarray) -
 
     weights = np.zeros(points.shape[1], np.float32)
     for _ in range(_NEWTON_STEPS):
-        inside = labels * (points @ weights) < 1
-        scaled = points[inside] * np.sqrt(costs[inside], dtype=np.float32)[:, None]
-        pull = scaled.T @ (labels * np.sqrt(costs))[inside].astype(np.float32)
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), pull).astype(np.float32) - weights
+        inside = np.flatnonzero(labels * (points @ weights) < 1)
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for rows in np.array_split(inside, len(inside) // _POINTS_AT_ONCE + 1):
+            scaled = points[rows] * np.sqrt(costs[rows], dtype=np.float32)[:, None]
+            curvature += scaled.T @ scaled
+            pull += scaled.T @ (labels[rows] * np.sqrt(costs[rows])).astype(np.float32)
+        step = np.linalg.solve(curvature, pull).astype(np.float32) - weights
         present = loss(weights)
         better = next((weights + step / 2**k for k in range(12) if loss(weights + step / 2**k) < present), None)
         if better is None or loss(weights := better) > 0.999 * present:

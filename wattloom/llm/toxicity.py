@@ -4,13 +4,17 @@ The machine scores every word, so an insult is found however long the text aroun
 for sentences or whole documents, which makes this multiple-instance learning: the words of clean texts
 are negative examples, and the positive ones are the words that explain why the others are toxic. A
 text's score follows from its worst word and from how many insults it has for its length.
+
+Some insults are two words that are harmless alone. Their words become *cues*, and wherever a cue occurs it
+is also read together with each neighbour, so that the kernel's subsequences run across both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +46,8 @@ _LENGTH = 2
 _CALIBRATION_STEPS = 100
 _GAPPED_COST = 0.1
 _STEM_LENGTHS = range(4, 9)
-_LONGEST_TRAINING_WORD = 40
+# A longer word, as in a script without spaces, is read whole as parts of this length that overlap by half.
+_PART = 64
 _SIGNATURES, _SHINGLE_TOKENS = 3, 5
 # The share of an insult's occurrences that are expected in texts labelled toxic.
 _PURITY = 0.99
@@ -55,6 +60,7 @@ class ToxicityModel:
 
     machine: KernelMachine
     weights: np.ndarray
+    cues: frozenset[str] = frozenset()
 
 
 def fit_toxicity(
@@ -79,8 +85,13 @@ def fit_toxicity(
     once. If no word stands out, as without examples of either kind, the model finds nothing toxic.
     """
     examples = _examples(documents, labels, max_toxic, max_clean)
-    vocabulary = materialize(_vocabulary(examples), "toxicity-words")
-    insults = _insults(vocabulary, landmarks // 2)
+    vocabulary = _vocabulary(examples, frozenset())
+    evidence, by_chance = _evidence(vocabulary)
+    insults = _insults(vocabulary, evidence, by_chance, landmarks // 2)
+    if pairs := _recurring_pairs(examples, insults, evidence > by_chance, landmarks // 2):
+        vocabulary = _vocabulary(examples, _words_of(pairs))
+        insults = _insults(vocabulary, evidence, by_chance, landmarks // 2)
+    cues = _words_of([pair for pair in pairs if pair.replace(" ", "") in insults])
     if not insults:
         return ToxicityModel(KernelMachine(kernel, [], np.empty(0), -1.0), _PRIOR_WEIGHTS)
 
@@ -91,27 +102,28 @@ def fit_toxicity(
         harmless |= dict(clean.orderBy(_margin(machine, F.col("word")).desc(), "word").take(hard_negatives))
         machine = _fit_machine(kernel, insults, _hardest_first(machine, harmless), landmarks, cost)
 
-    summaries = sorted(examples.select("example", "toxic", _summary(examples.sparkSession, machine)).collect())
+    summaries = sorted(examples.select("example", "toxic", _summary(examples.sparkSession, machine, cues)).collect())
     _, toxic, features = map(np.array, zip(*summaries))
-    return ToxicityModel(machine, _calibrate(features, toxic))
+    return ToxicityModel(machine, _calibrate(features, toxic), cues)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to each row the ``toxicity`` of its whole ``text``, from 0 to 1; from ``THRESHOLD`` on it is toxic.
 
     A text that is null or has no word scores 0. A column of that name is replaced, and all others stay.
+    Rows are independent, so repeated ones stay, an empty table stays empty, and nothing is shuffled.
     """
     weights, kept_by_worker = model.weights, documents.sparkSession.sparkContext.broadcast({})
 
     @F.arrow_udf("double")
     def of_texts(texts: pa.Array) -> pa.Array:
-        features = _summarise(texts, model.machine, kept_by_worker.value)
+        features = _summarise(texts, model.machine, model.cues, kept_by_worker.value)
         return pa.array(np.where(features[:, _LENGTH] > 0, _logistic(features @ weights), 0.0))
 
     return in_small_batches(documents).withColumn("toxicity", of_texts(plain_text("text")))
 
 
-def _summarise(texts: pa.Array, machine: KernelMachine, held: dict) -> np.ndarray:
+def _summarise(texts: pa.Array, machine: KernelMachine, cues: frozenset[str], held: dict) -> np.ndarray:
     """Per text: the worst margin, the logarithms of how many insults and words it has, and a constant.
 
     ``held`` lives as long as the worker, and keeps the margins of the words that it has seen.
@@ -120,7 +132,7 @@ def _summarise(texts: pa.Array, machine: KernelMachine, held: dict) -> np.ndarra
         held["memo"] = _token_memo(machine)
     worst, insults, words = np.full(len(texts), -1.0, np.float32), np.zeros(len(texts)), np.zeros(len(texts))
     for run in text_runs(texts, _RUN_BYTES):
-        tokens, rows = _tokens(texts[run])
+        tokens, rows = _tokens(texts[run], cues)
         margins, count = held["memo"](tokens).to_numpy(), run.stop - run.start
         np.maximum.at(worst[run], rows, margins)
         insults[run] = np.bincount(rows, np.clip(margins + 0.5, 0, 1), count)
@@ -128,12 +140,12 @@ def _summarise(texts: pa.Array, machine: KernelMachine, held: dict) -> np.ndarra
     return np.column_stack([np.minimum(worst, 1), np.log1p(insults), np.log1p(words), np.ones(len(texts))])
 
 
-def _summary(spark: SparkSession, machine: KernelMachine) -> Column:
+def _summary(spark: SparkSession, machine: KernelMachine, cues: frozenset[str]) -> Column:
     kept_by_worker = spark.sparkContext.broadcast({})
 
     @F.arrow_udf("array<double>")
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(_summarise(texts, machine, kept_by_worker.value).tolist(), pa.list_(pa.float64()))
+        return pa.array(_summarise(texts, machine, cues, kept_by_worker.value).tolist(), pa.list_(pa.float64()))
 
     return of_texts("text")
 
@@ -164,15 +176,26 @@ def _fit_machine(
     return KernelMachine.fit(kernel, words[:landmarks], [*gapped, *words], signs, cost * costs)
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What white space separates, and the text that each is from. Three or more lone characters form one token."""
+def _tokens(texts: pa.Array, cues: frozenset[str] = frozenset()) -> tuple[pa.Array, np.ndarray]:
+    """What white space separates, and the text that each is from. Three or more lone characters form one token.
+
+    After these come the pairs that one of the ``cues`` forms with a neighbour, each as one token.
+    """
     lists = pc.utf8_split_whitespace(texts)
     tokens, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     lone = pc.utf8_length(tokens).to_numpy() == 1
     follows = np.concatenate([[False], lone[1:] & lone[:-1] & (rows[1:] == rows[:-1]), [False]])
     starts = np.concatenate([[True], ~(follows[1:-1] & (follows[:-2] | follows[2:])), [True]])[: len(tokens) + 1]
     data, offsets = raw_bytes(tokens)
-    return strings_between(data, offsets[starts], pa.large_string()), rows[starts[:-1]]
+    tokens, rows = strings_between(data, offsets[starts], pa.large_string()), rows[starts[:-1]]
+    if not cues:
+        return tokens, rows
+    distinct = tokens.dictionary_encode()
+    plain = pc.replace_substring_regex(pc.utf8_lower(distinct.dictionary), _NOT_ALPHANUMERIC, "")
+    is_cue = pc.is_in(plain, pa.array(cues, tokens.type)).take(distinct.indices).to_numpy(zero_copy_only=False)
+    firsts = np.flatnonzero((is_cue[:-1] | is_cue[1:]) & (rows[:-1] == rows[1:]))
+    pairs = pc.binary_join_element_wise(tokens.take(firsts), tokens.take(firsts + 1), pa.scalar("", tokens.type))
+    return pa.concat_arrays([tokens, pairs]), np.concatenate([rows, rows[firsts]])
 
 
 def _words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -182,8 +205,19 @@ def _words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts = pc.split_pattern(spaced.take(broken), " ")
     words = pa.concat_arrays([pc.replace_substring(spaced, " ", ""), parts.flatten()])
     owners = np.concatenate([np.arange(len(tokens)), broken[pc.list_parent_indices(parts).to_numpy()]])
-    present = pc.binary_length(words).to_numpy() > 0
-    return words.filter(present), owners[present]
+    lengths = pc.utf8_length(words).to_numpy()
+    is_whole, is_long = (lengths > 0) & (lengths <= _PART), lengths > _PART
+    cut = pa.array(map(_in_parts, words.filter(is_long).to_pylist()), pa.list_(words.type))
+    owners = np.concatenate([owners[is_whole], np.repeat(owners[is_long], cut.value_lengths().to_numpy())])
+    return pa.concat_arrays([words.filter(is_whole), cut.flatten()]), owners
+
+
+def _in_parts(word: str) -> list[str]:
+    return [word[start : start + _PART] for start in range(0, len(word) - _PART // 2, _PART // 2)]
+
+
+def _words_of(pairs: Collection[str]) -> frozenset[str]:
+    return frozenset(" ".join(pairs).split())
 
 
 def _token_memo(machine: KernelMachine) -> WordMemo:
@@ -246,16 +280,17 @@ def _signatures(texts: pa.Array) -> pa.Array:
     return pa.array(signatures.T.view(np.int64).tolist(), pa.list_(pa.int64()))
 
 
-def _vocabulary(examples: DataFrame) -> DataFrame:
+def _vocabulary(examples: DataFrame, cues: frozenset[str]) -> DataFrame:
     """In how many ``toxic`` and ``clean`` examples each ``word`` occurs."""
-    counts = examples.select("toxic", "text").mapInArrow(_word_counts, "word string, toxic long, clean long")
-    counts = counts.where(F.length("word") <= _LONGEST_TRAINING_WORD)
-    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    count = partial(_word_counts, cues=cues)
+    counts = examples.select("toxic", "text").mapInArrow(count, "word string, toxic long, clean long")
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    return materialize(counts.groupBy("word").agg(*sums), "toxicity-words")
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch], cues: frozenset[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, rows = _tokens(batch["text"])
+        tokens, rows = _tokens(batch["text"], cues)
         tokens = tokens.dictionary_encode()
         words, owners = _words(tokens.dictionary)
         words, order = words.dictionary_encode(), np.argsort(owners, kind="stable")
@@ -268,18 +303,34 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "toxic": toxic, "clean": clean})
 
 
-def _insults(vocabulary: DataFrame, most: int) -> dict[str, int]:
-    """The commonest words that keep to toxic texts, and whose whole or stem does so too often for chance."""
-    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+def _evidence(vocabulary: DataFrame) -> tuple[Column, float]:
+    """The log likelihood ratio that counts ``toxic`` and ``clean`` are an insult's, and how high chance can take it."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     n_toxic, n_clean, n_tested = vocabulary.agg(F.sum(toxic), F.sum(clean), F.count_if(toxic > 0)).first()
     if not (n_toxic and n_clean):
-        return {}
+        return F.lit(0.0), 0.0
     share = n_toxic / (n_toxic + n_clean)
-    evidence = toxic * math.log(_PURITY / share) + clean * math.log((1 - _PURITY) / (1 - share))
+    return toxic * math.log(_PURITY / share) + clean * math.log((1 - _PURITY) / (1 - share)), math.log(n_tested) + 2
+
+
+def _recurring_pairs(examples: DataFrame, insults: Collection[str], is_telling: Column, most: int) -> list[str]:
+    """The commonest pairs of words in the toxic examples without any of the ``insults``, if they could be telling."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), r"[^\pL\pM\pN\s]+", ""), r"\s+", " ")
+    is_explained = F.arrays_overlap(F.split("plain", " "), F.array_remove(F.split(F.lit(" ".join(insults)), " "), ""))
+    pairs = F.array_distinct(F.regexp_extract_all("plain", F.lit(r"(?<!\S)(?=(\S+ \S+))"), 1))
+    unexplained = examples.where("toxic").select(plain.alias("plain")).where(~is_explained)
+    counts = unexplained.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count("*").alias("toxic"))
+    telling = counts.withColumn("clean", F.lit(0)).where(is_telling)
+    return [row.pair for row in telling.orderBy(F.desc("toxic"), "pair").take(most)]
+
+
+def _insults(vocabulary: DataFrame, evidence: Column, by_chance: float, most: int) -> dict[str, int]:
+    """The commonest words that keep to toxic texts, and whose whole or stem does so too often for chance."""
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
     beginnings = (F.when(F.length(word) >= length, F.left(word, F.lit(length))) for length in _STEM_LENGTHS)
     stems = F.array(F.concat(word, F.lit(" ")), *beginnings)
     stemmed = vocabulary.withColumn("stem", F.explode(F.array_compact(stems)))
     telling = stemmed.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    telling = telling.where(evidence > math.log(n_tested) + 2).select("stem")
+    telling = telling.where(evidence > by_chance).select("stem")
     insults = stemmed.where(evidence > 0).join(telling, "stem", "left_semi").select("word", "toxic").distinct()
     return dict(insults.orderBy(toxic.desc(), word).take(most))
