@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.builders import table
 from tests.comparison import rows_of
-from tests.llm.corpus import WORD_BPE, documents, ids_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, WORD_BPE, documents, ids_of, prose, with_clashing_columns
 from wattloom.llm.__main__ import main
 from wattloom.session import materialize
 
@@ -35,7 +36,7 @@ def results(spark, tmp_path_factory):
     labels = [(number, int(number in TOXIC)) for number in texts if number % 3]
     folder = write(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[1]], labels)
 
-    found = {"input": (docs := spark.read.parquet(f"{folder}/documents.parquet"))}
+    found = {"folder": folder, "input": (docs := spark.read.parquet(f"{folder}/documents.parquet"))}
     for name, stage in corpus_pipeline.STAGES:
         found[name] = docs = materialize(stage(spark, docs, folder), name)
     return found
@@ -65,6 +66,32 @@ def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_packed(results):
     assert dict(rows_of(results["packing"].groupBy("doc_id").sum("length"))) == tokens
 
 
+def test_the_result_has_the_ids_to_train_on(results):
+    ids = {doc_id: ids_of(text, WORD_BPE, 1) for doc_id, text in rows_of(results["mixing"].select("doc_id", "text"))}
+    for doc_id, start, length, packed in rows_of(results["packing"].select("doc_id", "start", "length", "ids")):
+        assert np.frombuffer(packed, "<u4").tolist() == ids[doc_id][start : start + length]
+
+
+@pytest.mark.parametrize(
+    "stage, wordless, repeated, nameless",
+    [
+        ("toxicity", 3, 2, 1),
+        ("language", 0, 2, 1),
+        ("near_duplicates", 1, 1, 0),
+        ("mixing", 0, 1, 0),
+        ("packing", 3, 2, 1),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, results, stage, wordless, repeated, nameless):
+    chance = random.Random(14)
+    twice, unnamed = (50, prose(chance, 30), "en"), (None, prose(chance, 30), "en")
+    rows = [*((number, text, "en") for number, text in enumerate(ODD_TEXTS)), twice, twice, unnamed]
+    docs = with_clashing_columns(documents(spark, [*rows, (51, prose(chance, 30_000))]))
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, results["folder"])
+    found = ids(kept.where("start = 0") if stage == "packing" else kept)
+    assert (found[0] + found[1] + found[2], found[50], found[None], found[51]) == (wordless, repeated, nameless, 1)
+
+
 def test_a_job_from_the_command_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wattloom.llm.__main__.drop_scratch", lambda spark: None)
     folder = write(spark, tmp_path, [(1, "same"), (2, "same"), (3, "other")], [])
