@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet and read again
 as the next stage's ``docs``, so a lost executor never costs more than tasks of the running stage. All
-but the last return rows of ``docs`` as they are. An empty input gives an empty result.
+but the last return rows of ``docs`` as they are, with whatever further columns. Texts of any length are
+read whole, and an empty input gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,29 +18,45 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep what a classifier trained on the labelled documents does not find toxic, null and empty texts included."""
+    """Keep what a classifier trained on the labelled documents does not find toxic, null and empty texts included.
+
+    Each row is judged by its text alone, so repeated rows and null ids make no difference.
+    """
     scored = toxicity.score_toxicity(_whole_rows(docs), jobs.toxicity_model(spark, data_dir))
     return _rows_where(scored, F.col("toxicity") < toxicity.THRESHOLD)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep what is likelier than not in one language of the corpus. Texts without a letter go, null ones too."""
+    """Keep what is likelier than not in one language of the corpus. Texts without a letter go, null ones too.
+
+    Each row is judged by its text alone, so repeated rows and null ids make no difference.
+    """
     predicted = language.identify_languages(_whole_rows(docs), jobs.language_model(docs))
     return _rows_where(predicted, F.col("lang_score") >= MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null, empty and blank texts form one group. Of rows with one id, one stays; rows without an id go.
+    """
     return simhash.drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat each document as often as the mix takes it: not at all, or up to three times under the same id."""
+    """Repeat each document as often as the mix takes it: not at all, or up to three times under the same id.
+
+    Texts without a word and rows without an id are never taken, and rows with one id are one document.
+    Null is a source like any other. Each file of the result is in the order of the mix's schedule.
+    """
     return jobs.mix_of(docs).whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and return where each piece lies."""
+    """Pack every row into sequences of 2048 tokens, and return each piece's ``ids`` and where it lies.
+
+    A null or empty text is its end id alone. Repeated rows and those without an id are packed like any other.
+    """
     return jobs.pieces_of(docs)
 
 
