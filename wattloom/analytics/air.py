@@ -9,7 +9,15 @@ from wattloom.analytics.demand import building_demand
 from wattloom.functions.columns import is_finite, once, varies
 from wattloom.functions.times import HOUR, shifted
 from wattloom.operators.as_of import as_of_join
-from wattloom.operators.series import hourly_means, runs, samples, with_neighbours, with_smoothed, with_trailing_stats
+from wattloom.operators.series import (
+    hourly_means,
+    runs,
+    samples,
+    slice_for,
+    with_neighbours,
+    with_smoothed,
+    with_trailing_stats,
+)
 from wattloom.sensors import BUILDING, POINT, TIME
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
@@ -45,7 +53,7 @@ def spikes(iaq: DataFrame, reach: int = 3, sigmas: float = 5) -> DataFrame:
 
     window = once(middle(F.array(value, *neighbours)), deviation_from)
     is_spike = neighbours[0].isNotNull() & neighbours[-1].isNotNull() & once(window, stands_out)
-    found = with_neighbours(samples(iaq, "value"), POINT, around, is_spike)
+    found = with_neighbours(samples(iaq, "value"), POINT, around, is_spike, slice_for(iaq))
     return found.select(*POINT, TIME, value, F.inline(F.array(window)))
 
 
@@ -53,7 +61,7 @@ def alerts(iaq: DataFrame, open_above: float = 1000, close_below: float = 800) -
     """The periods from a value above one limit until the next value below a lower one."""
     value = F.col("value")
     is_open = F.when(value > open_above, True).when(value < close_below, False)
-    return runs(samples(iaq, "value"), POINT, is_open, F.col("label")).select(
+    return runs(samples(iaq, "value"), POINT, is_open, F.col("label"), slice_for(iaq)).select(
         *POINT, F.col("started_at").alias("opened_at"), F.col("next_at").alias("closed_at"),
         "samples", F.col("highest").alias("peak_value"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.records import union_by_type
-from wattloom.operators.series import daily_rises, samples, samples_by_measure
+from wattloom.operators.series import daily_rises, samples, samples_by_measure, slice_for
 from wattloom.operators.skew import top_per_key
 from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, POINT, SensorType
 
@@ -23,7 +23,8 @@ _REPORTED = {
 def daily_consumption(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
     """Electricity, export, heat and gas per building and day. A rise belongs to the day on which it was seen."""
     counters = {sensor: samples_by_measure(tables[sensor], list(names)) for sensor, names in _REPORTED.items()}
-    days = daily_rises(union_by_type(counters), [*POINT, "measure"]).where(F.col("rise").isNotNull())
+    slice_length = slice_for(*(tables[sensor] for sensor in _REPORTED))
+    days = daily_rises(union_by_type(counters), [*POINT, "measure"], slice_length).where(F.col("rise").isNotNull())
     totals = (
         F.sum(F.when(F.col("measure") == counter, F.col("rise"))).alias(name)
         for names in _REPORTED.values()
@@ -34,7 +35,7 @@ def daily_consumption(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
 
 def top_consumers(gems: DataFrame, places: int = 10) -> DataFrame:
     """The buildings that used the most electricity each day, with their share of that day's total."""
-    kwh, days = F.col("kwh"), daily_rises(samples(gems, "kwh_sum"), POINT)
+    kwh, days = F.col("kwh"), daily_rises(samples(gems, "kwh_sum"), POINT, slice_for(gems))
     used = days.groupBy(BUILDING, "day").agg(F.sum("rise").alias("kwh")).where(kwh > 0)
     leaders = top_per_key(used, ["day"], [F.round(kwh, 3).desc(), BUILDING], places, "place")
     totals = used.groupBy("day").agg(F.sum(kwh).alias("total"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite, named_struct
 from wattloom.functions.times import HOUR, SECOND, hour_of_day, hour_start, is_weekend, period_number, shifted, utc_day
-from wattloom.operators.series import hourly_means, samples, signal_samples, with_next
+from wattloom.operators.series import hourly_means, samples, signal_samples, slice_for, with_next
 from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, IAQ, POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 _ROLLUP_LEVELS = {
@@ -62,7 +62,7 @@ def load_profile(gems: DataFrame) -> DataFrame:
 
 def time_weighted_power(gems: DataFrame, longest_hold: int = HOUR) -> DataFrame:
     """Energy and mean power per meter and hour, taking each sample to hold until the next, up to ``longest_hold``."""
-    steps = with_next(power_samples(gems), POINT, longest_hold)
+    steps = with_next(power_samples(gems), POINT, longest_hold, max(longest_hold, slice_for(gems)))
     holds = steps.withColumn("until", F.least("next_at", shifted(TIME, longest_hold)))
     hours = F.sequence(period_number(TIME, HOUR), period_number(shifted("until", -1), HOUR))
     start = F.col("hour") * HOUR

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite
 from wattloom.functions.times import HOUR, MINUTE, hour_of_day, micros_between, period_number, shifted, utc_day
-from wattloom.operators.series import samples, with_next
+from wattloom.operators.series import samples, slice_for, with_next
 from wattloom.sensors import POINT, TIME
 
 
@@ -30,7 +30,7 @@ def temperature_spread(heat: DataFrame) -> DataFrame:
 
 def resample(readings: DataFrame, measure: str, step: int = 15 * MINUTE, longest_gap: int = 2 * HOUR) -> DataFrame:
     """A measure on a regular grid, interpolated linearly between samples at most ``longest_gap`` apart."""
-    pairs = with_next(samples(readings, measure), POINT, longest_gap)
+    pairs = with_next(samples(readings, measure), POINT, longest_gap, max(longest_gap, slice_for(readings)))
     gap = micros_between(TIME, "next_at")
     first = period_number(shifted(TIME, -1), step) + 1
     last = period_number(F.coalesce(shifted("next_at", -1), TIME), step)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite
 from wattloom.functions.times import utc_day
-from wattloom.operators.series import runs, samples_by_measure
+from wattloom.operators.series import runs, samples_by_measure, slice_for
 from wattloom.sensors import POINT, TIME
 
 _VOLTAGES = ("r_v", "s_v", "t_v")
@@ -46,7 +46,7 @@ def voltage_excursions(gems: DataFrame, lowest: float = 198, highest: float = 24
     voltages = samples_by_measure(gems, _VOLTAGES).withColumn("phase", F.substring("measure", 1, 1))
     value, kind = F.col("value"), F.col("label")
     label = F.when(value < lowest, "dip").when(value > highest, "swell").otherwise("normal")
-    return runs(voltages, [*POINT, "phase"], label, kind != "normal").select(
+    return runs(voltages, [*POINT, "phase"], label, kind != "normal", slice_for(gems)).select(
         *POINT,
         "phase",
         "started_at",

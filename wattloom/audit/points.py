@@ -9,7 +9,7 @@ from wattloom.audit.tables import Tables
 from wattloom.functions.times import DAY, SECOND, micros_between, shifted
 from wattloom.operators.percentiles import exact_percentiles
 from wattloom.operators.records import union_by_type
-from wattloom.operators.series import intervals, runs, samples_by_measure, signal_samples, with_neighbours
+from wattloom.operators.series import intervals, runs, samples_by_measure, signal_samples, slice_for, with_neighbours
 from wattloom.operators.skew import lookup
 from wattloom.sensors import POINT, READING_KEY, TIME, TYPED_POINT
 from wattloom.session import materialize
@@ -51,7 +51,7 @@ def reporting_gaps(tables: Tables, factor: int = 3) -> DataFrame:
 def stuck_runs(tables: Tables, min_samples: int = 6) -> DataFrame:
     """Runs in which a point's signal repeats exactly the same value, other than zero."""
     is_frozen = (F.col("samples") >= min_samples) & (F.col("label") != 0)
-    frozen = runs(signal_samples(tables), TYPED_POINT, F.col("value"), is_frozen)
+    frozen = runs(signal_samples(tables), TYPED_POINT, F.col("value"), is_frozen, slice_for(*tables.values()))
     return frozen.select(*TYPED_POINT, "started_at", "ended_at", "samples", F.col("label").alias("value"))
 
 
@@ -59,7 +59,8 @@ def counter_resets(tables: Tables) -> DataFrame:
     """Every sample of a running counter that is lower than the one before it."""
     counters = union_by_type({sensor: samples_by_measure(rows, sensor.counters) for sensor, rows in tables.items()})
     previous = {"previous_at": (TIME, -1), "previous_value": ("value", -1)}
-    falls = with_neighbours(counters, [*TYPED_POINT, "measure"], previous, F.col("value") < F.col("previous_value"))
+    has_fallen = F.col("value") < F.col("previous_value")
+    falls = with_neighbours(counters, [*TYPED_POINT, "measure"], previous, has_fallen, slice_for(*tables.values()))
     return falls.select(*TYPED_POINT, "measure", TIME, "value", *previous)
 
 

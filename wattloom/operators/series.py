@@ -9,6 +9,7 @@ the slices up. Without a ``slice_length``, the densest series decides it: see ``
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,6 +65,12 @@ def fitting_slice(series: DataFrame, keys: Sequence[str], rows_per_slice: int =
     return length
 
 
+def slice_for(*readings: DataFrame) -> int:
+    """A ``fitting_slice`` for the samples of these readings. It counts raw rows, so they aren't shuffled twice."""
+    times = reduce(DataFrame.union, (rows.select(*READING_KEY) for rows in readings))
+    return fitting_slice(times.where(F.col(TIME).isNotNull()), POINT)
+
+
 def with_neighbours(
     series: DataFrame,
     keys: Sequence[str],
