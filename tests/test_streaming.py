@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, at, crashing, delivery, envelope, record
+from tests.builders import arrow_table, at, crashing, delivery, envelope, record, stored
+from tests.builders import table as table_of
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
 from wattloom.ingest import Warehouse, replay_held
 from wattloom.plans.statements import statements
@@ -18,7 +19,7 @@ from wattloom.sinks import AppendTable, CatalogTable, DailyTable
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
-from wattloom.streaming import views
+from wattloom.streaming import revision, views
 from wattloom.streaming.consumer import consume_queue, consume_queue_once
 
 AIR = envelope("iaq", record(value=1))
@@ -196,16 +197,26 @@ def test_latest_readings_are_taken_whole_and_never_replaced_by_older_ones(spark,
     assert rows_of(latest) == [("P", 2.0, None, 5)]
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_points(spark, tmp_path, landing):
-    table = views.latest_readings_table(spark, tmp_path / "table", buckets=4)
-    landing.drop([delivery(1, envelope("gas", *(record(f"P{n}", temp=1) for n in range(40))))])
-    landing.run(views.keep_latest_readings, table)
-    before = set(table.read().inputFiles())
-    landing.drop([delivery(2, envelope("gas", record("P7", at(hours=1), temp=2)))])
-    landing.run(views.keep_latest_readings, table)
+def test_a_batch_of_many_points_rewrites_nothing_until_the_changes_outweigh_the_table(spark, tmp_path, landing):
+    def report(hour, points):
+        records = (record(f"P{n}", at(hours=hour), temp=hour) for n in range(points))
+        landing.drop([delivery(hour, envelope("gas", *records))])
+        landing.run(views.keep_latest_readings, table)
+        return set(table.read().inputFiles()), sorted(rows_of(table.read().groupBy("temp").count()))
 
-    assert len(before) == 4 and len(before & set(table.read().inputFiles())) == 3
-    assert sorted(rows_of(table.read().groupBy("temp").count())) == [(1, 39), (2, 1)]
+    table = views.latest_readings_table(spark, tmp_path / "table")
+    (before, _), (after, counts) = report(1, 5000), report(2, 100)
+    assert before < after and spark.read.parquet(*after - before).count() == 100 and not table.superseded()
+    assert counts == [(1, 4900), (2, 100)]
+    report(0, 5001)
+    assert report(3, 1)[1] == [(0, 1), (1, 4900), (2, 99), (3, 1)] and len(table.superseded()) == 3
+
+
+def test_one_series_that_reaches_far_back_does_not_bring_the_history_of_the_others(spark):
+    facts = stored(spark, GAS, [("P", at(days=-day), {"building_id": name}) for name in "ABC" for day in range(50)])
+    scope = table_of(spark, [("A", at(days=-9000)), ("B", at(days=-1))], "building_id string, _read_from timestamp")
+    read = revision._facts_in_reach(facts.withColumn("day", F.to_date("recorded_at")), scope, "building_id")
+    assert_same_rows(read.groupBy("building_id").count(), [("A", 50), ("B", 2), ("C", 2)])
 
 
 @pytest.mark.parametrize("job", ["hourly", "once"])

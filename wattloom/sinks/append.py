@@ -54,7 +54,7 @@ class AppendTable:
             return 0
         self._check_stored_schema()
         staged, row_count = stage(conform(rows, self.schema, self.name), self.folder, self.partition_by)
-        staged.rename(self._commit_folder(commit_id))
+        staged.rename(self.folder_of(commit_id))
         return row_count
 
     def withdraw(self, commit_id: str) -> bool:
@@ -62,10 +62,10 @@ class AppendTable:
 
         Its files wait in ``_withdrawn``, and its id stays used, so that a late retry cannot bring it back.
         """
-        if not (folder := self._commit_folder(commit_id)).exists():
+        if not (folder := self.folder_of(commit_id)).exists():
             return False
         (self.folder / WITHDRAWN).create()
-        folder.rename(self._commit_folder(commit_id, WITHDRAWN))
+        folder.rename(self.folder_of(commit_id, WITHDRAWN))
         return True
 
     def widen(self, schema: StructType) -> None:
@@ -103,7 +103,7 @@ class AppendTable:
         return copy
 
     def has_commit(self, commit_id: str) -> bool:
-        return self._commit_folder(commit_id).exists() or self._commit_folder(commit_id, WITHDRAWN).exists()
+        return self.folder_of(commit_id).exists() or self.folder_of(commit_id, WITHDRAWN).exists()
 
     def commit_ids(self) -> list[str]:
         return _commit_ids(self.folder)
@@ -112,7 +112,7 @@ class AppendTable:
         return _commit_ids(self.folder / WITHDRAWN)
 
     def read(self, commit_id: str | None = None) -> DataFrame:
-        folder = self._commit_folder(commit_id) if commit_id else self.folder
+        folder = self.folder_of(commit_id) if commit_id else self.folder
         if not folder.exists():
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
@@ -122,7 +122,7 @@ class AppendTable:
         """The rows of some of the ``commit_ids()``; the files of the others are not even listed."""
         if not commit_ids:
             return no_rows(self.spark, self.schema)
-        paths = [self._commit_folder(commit_id).path for commit_id in sorted(commit_ids)]
+        paths = [self.folder_of(commit_id).path for commit_id in sorted(commit_ids)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
@@ -132,7 +132,7 @@ class AppendTable:
         values = [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
         return self.read().where(F.col(column).cast("string").isin(values))
 
-    def _commit_folder(self, commit_id: str, below: str | None = None) -> Folder:
+    def folder_of(self, commit_id: str, below: str | None = None) -> Folder:
         return (self.folder / below if below else self.folder) / (_COMMIT + check_commit_id(commit_id))
 
     def _in_files(self, schema: StructType) -> StructType:

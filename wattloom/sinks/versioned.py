@@ -1,4 +1,4 @@
-"""Parquet tables whose rows can change, one part at a time: a UTC day, or a bucket of keys."""
+"""Parquet tables whose rows can change, one part at a time, such as a UTC day."""
 
 from __future__ import annotations
 
@@ -143,18 +143,3 @@ class DailyTable(VersionedTable):
         is_date = isinstance(self.schema[self.time_column].dataType, DateType)
         day = F.col(self.time_column) if is_date else utc_day(self.time_column)
         return F.coalesce(day.cast("string"), F.lit(UNDATED))
-
-
-class BucketedTable(VersionedTable):
-    """Its parts are ``buckets`` by a hash of ``key``. Always open a table with the same key and number."""
-
-    part_column = "bucket"
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], buckets: int
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key, self.buckets = tuple(key), buckets
-
-    def part(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("string")

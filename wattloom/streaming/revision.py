@@ -17,6 +17,8 @@ from wattloom.session import cached
 from wattloom.sinks import AppendTable, DailyTable
 from wattloom.streaming.runner import start
 
+_MOST_STRAGGLERS = 1000
+
 
 @dataclass(frozen=True)
 class Episodes:
@@ -47,7 +49,8 @@ def maintain(
     log = AppendTable(table.spark, f"{checkpoint}/facts", log_schema, partition_by=["day"])
 
     def commit(batch: DataFrame, commit_id: str) -> None:
-        log.append(batch.distinct().withColumn("day", utc_day(TIME)).hint("rebalance", "day"), commit_id)
+        by_day = batch.distinct().withColumn("day", utc_day(TIME)).hint("rebalance", "day")
+        log.append(by_day.sortWithinPartitions("day", *episodes.keys), commit_id)
         if table.last_commit() is None:
             table.replace(episodes.derive(log.read()), commit_id=commit_id)
         elif not table.has_commit(commit_id):
@@ -67,10 +70,8 @@ def _revise(table: DailyTable, episodes: Episodes, log: AppendTable, commit_id:
         *keys, F.least(since, "_needs").alias("_read_from"), F.least(since, "_starts").alias("_keep_until")
     )
     with cached(scope):
-        first_day = scope.agg(F.unix_date(F.min(utc_day("_read_from")))).first()[0]
-        if first_day is None:
+        if (recent := _facts_in_reach(log.read(), scope, keys[0])) is None:
             return
-        recent = log.read().where(F.col("day") >= F.date_from_unix_date(F.lit(first_day)))
         relevant = lookup(recent, scope, keys, [TIME]).where(F.col(TIME) >= F.col("_read_from"))
         derived = episodes.derive(relevant).join(scope, keys).where(episodes.starts_at >= keep_until)
         with cached(derived.select(table.schema.names)) as fresh:
@@ -80,3 +81,18 @@ def _revise(table: DailyTable, episodes: Episodes, log: AppendTable, commit_id:
                     keep_until.isNull() | (episodes.starts_at < keep_until)
                 )
                 table.replace(kept.select(table.schema.names).union(fresh), days, commit_id)
+
+
+def _facts_in_reach(log: DataFrame, scope: DataFrame, key: str) -> DataFrame | None:
+    """The days of the ``log`` that the series in ``scope`` need; None if there are no such series.
+
+    A few may reach much further back than the rest, as after a clock was reset. The earlier days are searched
+    for their ``key`` alone, by which the files are sorted, so that the scan skips the other series' facts.
+    """
+    reach = scope.groupBy(key).agg(F.unix_date(F.min(utc_day("_read_from"))).alias("day"))
+    if not (earliest := reach.orderBy("day").take(_MOST_STRAGGLERS)):
+        return None
+    stragglers = [name for name, day in earliest if day < earliest[-1].day]
+    first_day, usual_day = (F.date_from_unix_date(F.lit(earliest[place].day)) for place in (0, -1))
+    older = log.where((F.col("day") >= first_day) & (F.col("day") < usual_day) & F.col(key).isin(stragglers))
+    return log.where(F.col("day") >= usual_day).union(older)

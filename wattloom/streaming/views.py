@@ -11,35 +11,33 @@ from wattloom.functions.columns import is_finite
 from wattloom.functions.times import MINUTE, hour_start, shifted, utc_day
 from wattloom.maintenance.merges import NEWEST_FIRST
 from wattloom.operators.records import explode_readings, is_known, measure_columns
-from wattloom.operators.series import daily_rises, samples, with_session
+from wattloom.operators.series import daily_rises, samples, slice_for, with_session
 from wattloom.operators.skew import first_per_key, lookup
 from wattloom.operators.verdicts import judge_queue, queue_readings
 from wattloom.sensors import BUILDING, GEMS, IAQ, POINT, READING_KEY, SENSORS, TIME, TYPED_POINT, all_measures
 from wattloom.session import materialize
-from wattloom.sinks import AppendTable, BucketedTable, DailyTable
+from wattloom.sinks import AppendTable, DailyTable, LatestTable
 from wattloom.streaming.revision import Episodes, maintain
 from wattloom.streaming.runner import start
 
 _POINT = "building_id string, measurement_point_id string"
 
 
-def latest_readings_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTable:
+def latest_readings_table(spark: SparkSession, path: str) -> LatestTable:
     measures = ", ".join(f"{name} double" for name in all_measures(SENSORS))
     origin = "receipt_id long, sent_at timestamp, position int"
     schema = f"sensor_type string, {_POINT}, {measures}, recorded_at timestamp, {origin}"
-    return BucketedTable(spark, path, schema, TYPED_POINT, buckets)
+    return LatestTable(spark, path, schema, TYPED_POINT, [F.desc(name) for name in (TIME, *NEWEST_FIRST)])
 
 
 def keep_latest_readings(
-    messages: DataFrame, table: BucketedTable, checkpoint: str, every: str | None = None
+    messages: DataFrame, table: LatestTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Each point's most recent reading. The table is the only state: a batch competes with the buckets it touches."""
+    """Each point's most recent reading. The table is the only state, and a batch adds just its own newest to it."""
     readings = explode_readings(judge_queue(messages)).where(F.col(TIME).isNotNull())
-    order = [F.desc(name) for name in (TIME, *NEWEST_FIRST)]
 
     def commit(batch: DataFrame, commit_id: str) -> None:
-        newest = first_per_key(batch, TYPED_POINT, order).select("*", *measure_columns()).select(table.schema.names)
-        table.merge(newest, lambda stored, new: first_per_key(new.union(stored), TYPED_POINT, order), commit_id)
+        table.offer(first_per_key(batch, table.key, table.order).select("*", *measure_columns()))
 
     return start(readings.select(*TYPED_POINT, "measures", TIME, *NEWEST_FIRST), commit, checkpoint, every)
 
@@ -128,7 +126,7 @@ def keep_daily_energy(
     """Each electricity meter's consumption per day. A late sample may also change the next day's first rise."""
 
     def derive(counters: DataFrame) -> DataFrame:
-        days = daily_rises(samples(counters, "kwh_sum"), POINT)
+        days = daily_rises(samples(counters, "kwh_sum"), POINT, slice_for(counters))
         return days.withColumn("kwh", F.coalesce("rise", F.lit(0.0)))
 
     counters = queue_readings(messages, GEMS).where(F.col(TIME).isNotNull() & is_finite("kwh_sum"))
