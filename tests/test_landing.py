@@ -111,12 +111,13 @@ def test_files_stay_until_their_batch_is_stored_and_no_crash_repeats_a_row(site,
     assert rows_of(site.warehouse.ledger.read().select("body").dropna()) == [("{",)] * 3
 
 
-def test_a_name_that_is_used_again_is_not_archived_unread(site):
+def test_a_file_that_the_stream_ignores_is_not_archived_unread(site):
     site.drop("a.json", AIR)
     site.drain()
     site.drop("a.json", AIR, AIR)
+    site.drop("b.json._COPYING_", AIR)
     assert rows_of(site.drain().select("deliveries", "archived")) == [(1, False)]
-    assert list(site.waiting()) == ["a.json"]
+    assert sorted(site.waiting()) == ["a.json", "b.json._COPYING_"]
 
 
 def test_progress_and_receipts_agree_with_the_ledger_while_a_table_fails(spark, site):
@@ -151,7 +152,7 @@ def test_the_command_line_reports_each_batch(site, capsys):
     site.drop("a.json", AIR)
     site.drop("b.json", GAS_BODY)
     source = [str(site.folder), "--format", "json", "--feed", "landed", "--archive", str(site.archive)]
-    options = ["--bytes-per-batch", "1", "--pause-after", "2", "--checkpoint", site.checkpoint]
+    options = ["--bytes-per-batch", "1", "--pause-after", "2", "--report", "--checkpoint", site.checkpoint]
     assert cli.main(["consume", *source, *options, "--warehouse", str(site.root / "w")]) == 0
     receipts = map(json.loads, capsys.readouterr().out.splitlines())
     assert [receipt["rows_written"] for receipt in receipts] == [{"iaq": 1}, {"gas": 2}] and not site.waiting()

@@ -29,7 +29,7 @@ def contents(folder):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_format_keeps_identifiers_numbers_and_times_exactly(spark, tmp_path, file_format):
-    names = ["", " a ", "A", "é", "é", 'q"u,o\\te', "two\nlines\r\n", "null", "\\N", "007", "#별관"]
+    names = ["", " a ", "A", "é", "e\u0301", 'q"u,o\\te', "two\nlines\r\n", "null", "\\N", "007", "#별관"]
     values = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 0.0, 1.0, -2.5, 1e22]
     early, late = datetime(1969, 7, 20, 20, 17, 40, 999_999, UTC), datetime(9999, 12, 31, tzinfo=UTC)
     times = [None, at(microseconds=1), early, late]
@@ -122,7 +122,7 @@ def test_a_load_into_paths_checks_them_all_first_and_can_be_repeated(spark, tmp_
 def test_the_command_line_streams_into_paths(spark, tmp_path, capsys):
     queue(spark, [AIR, GAS_BODY]).write.parquet(str(tmp_path / "landing"))
     target = ["--warehouse", f"{tmp_path}/w", "--path", f"gas={tmp_path}/gas", "--table-format", "orc"]
-    assert cli.main(["consume", f"{tmp_path}/landing", "--checkpoint", f"{tmp_path}/progress", *target]) == 0
+    assert cli.main(["consume", f"{tmp_path}/landing", "--checkpoint", f"{tmp_path}/progress", "--report", *target]) == 0
     receipt = json.loads(capsys.readouterr().out)
     assert (receipt["rows_written"], receipt["held"]) == ({"gas": 1}, {"unrouted": 1})
     assert rows_of(spark.read.orc(f"{tmp_path}/gas").select("temp")) == [(2.0,)]

@@ -47,7 +47,8 @@ def _consume(options: argparse.Namespace) -> int:
         )
         consume = consume_queue_once if options.drop_redeliveries else consume_queue
     breaker = Breaker(options.pause_after, options.rest) if options.pause_after else None
-    consume(source, _warehouse(spark, options), options.checkpoint, options.every, breaker, _print).awaitTermination()
+    report = _print if options.report else None
+    consume(source, _warehouse(spark, options), options.checkpoint, options.every, breaker, report).awaitTermination()
     if options.archive:
         source.release_empty()
     return 0
@@ -199,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--pause-after", type=int, metavar="FAILURES",
                          help="rest a table that fails so often in a row, and catch it up once it works again")
     consume.add_argument("--rest", type=int, default=Breaker.rest, metavar="BATCHES", help="length of such a rest")
+    consume.add_argument("--report", action="store_true", help="print what each batch wrote and held, as JSON lines")
     consume.add_argument("--drop-redeliveries", action="store_true", help="write each message only once")
     consume.set_defaults(command=_consume)
 

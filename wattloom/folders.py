@@ -55,7 +55,7 @@ class Folder:
         return self._files.size(self.path)
 
     def names(self) -> list[str]:
-        """The entries that Spark would read: those that don't start with a dot or an underscore."""
+        """The entries that Spark would read: not those that start with a dot or an underscore, or are being copied."""
         return sorted(self._visible())
 
     def any_name(self) -> str | None:
@@ -82,7 +82,7 @@ class Folder:
 
     def _visible(self) -> Iterator[str]:
         entries = self._files.entries(self.path) if self.exists() else []
-        return (name for name in entries if not name.startswith((".", "_")))
+        return (name for name in entries if not (name.startswith((".", "_")) or name.endswith("._COPYING_")))
 
 
 def rename_all(moves: Iterable[tuple[Folder, Folder]]) -> None:

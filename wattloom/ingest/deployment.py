@@ -64,6 +64,8 @@ def ingest_into_paths(
 
     receipts = {}
     for name, rows in feeds.items():
-        ledger = AppendTable(spark, f"{ledger_root}/{name}", ledger_schema(FEEDS[name].schema))
-        receipts[name] = FEEDS[name].ingest(rows, Warehouse(destinations, ledger, tuple(sensors)), f"{load_id}-{name}")
+        feed, commit_id = FEEDS[name], f"{load_id}-{name}"
+        ledger = AppendTable(spark, f"{ledger_root}/{name}", ledger_schema(feed.schema))
+        warehouse = Warehouse(destinations, ledger, tuple(sensors))
+        receipts[name] = Receipt(commit_id) if ledger.has_commit(commit_id) else feed.ingest(rows, warehouse, commit_id)
     return receipts

@@ -17,7 +17,8 @@ _INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "
 _QUOTED = {"header": "true", "escape": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 WRITE_OPTIONS = {"json": {**_INSTANTS, "ignoreNullFields": "false"}, "csv": {**_INSTANTS, **_QUOTED, **_UNTRIMMED}}
-READ_OPTIONS = {"csv": {**_QUOTED, "multiLine": "true", "lineSep": "\n", "nullValue": "￾"}}
+# CSV spells null as nothing, and naming a non-character as null keeps a quoted empty string from being read as that.
+READ_OPTIONS = {"csv": {**_QUOTED, "multiLine": "true", "lineSep": "\n", "nullValue": "\ufffe"}}
 
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 _INSPECTED_LINES = 1000
