@@ -56,7 +56,7 @@ def nested_loops(chance, depth):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\v\f\r\x1c\x85 \x00aé字"), min_size=1))
+@given(st.lists(st.text(" \t\n\v\f\r\x1c\x85\u00a0\x00aé字"), min_size=1))
 def test_words_lie_between_ascii_white_space(texts):
     assert words_and_end(pa.array(texts)).to_pylist() == [[*re.findall(WORD, text), ""] for text in texts]
 

@@ -114,6 +114,7 @@ def near_duplicates(
 
     A row links with nothing if its label is null, or its vector null, empty, zero or not all finite.
     Repeated rows link like other copies. Rows without an id are left out, and other columns are ignored.
+    An empty table gives an empty result.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")

@@ -64,6 +64,7 @@ def near_duplicates(
     wordless texts have fingerprint 0 and link like any other. A repeated row is returned again, rows
     without an id are left out, and other columns are ignored. Copies are reduced to one fingerprint
     before any are compared, and no task compares more than two blocks of ``block_size`` at a time.
+    An empty table gives an empty result.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
