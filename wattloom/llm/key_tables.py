@@ -8,14 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MOST_TALLIED = 1 << 21
+_MOST_TALLIED = 1 << 20
 _FREE = -1
 # 2^64 over the golden ratio, for Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tally(parts: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
-    """Partial sums of the ``count`` of each ``key``. Numbers are merged in sorted order, two million at a time."""
+    """Partial sums of the ``count`` of each ``key``. Numbers are merged in sorted order, a million at a time."""
     keys = counts = np.empty(0, np.int64)
     for part in parts:
         if not pa.types.is_integer(part.type):

@@ -31,16 +31,13 @@ _RESOLUTION = 2.0**-32
 
 
 class CountModel(Protocol):
-    """``counts`` has the ``count`` of every ``key`` that ``cut`` found in the training texts."""
+    """``known`` has every ``key`` that ``cut`` found in the training texts, with its ``count`` and ``log10_p``."""
 
-    counts: DataFrame
+    known: DataFrame
     cut: Cutter
 
     def price(self, keys: DataFrame) -> DataFrame:
-        """Each distinct ``key`` with its ``log10_p``, and whether it ``is_known`` from training."""
-
-    def price_counted(self, counts: DataFrame) -> DataFrame:
-        """The same ``log10_p`` for some rows of ``counts``, which takes less work."""
+        """The ``log10_p`` of each distinct ``key`` that is not known."""
 
 
 def count_keys(documents: DataFrame, cut: Cutter, key_type: str) -> DataFrame:
@@ -79,8 +76,7 @@ def score_texts(
     def rare_part(number: int) -> DataFrame:
         rare = scanned.select("row", F.explode(F.col("parts")[names[number]]["rare"]).alias("key"))
         uses = materialize(key_sizes(rare, ["key"]), "rare-keys")
-        prices = materialize(_rounded(models[names[number]].price(uses.select("key"))), "rare-prices")
-        priced = lookup(rare, prices, ["key"], ["row"], crowded=crowded_keys(uses))
+        priced = lookup(rare, _prices(models[names[number]], uses), ["key"], ["row"], crowded=crowded_keys(uses))
         sums = F.sum("log10_p").alias(f"rare_{number}"), F.count_if(~F.col("is_known")).alias(f"unknown_{number}")
         return priced.groupBy("row").agg(*sums)
 
@@ -96,6 +92,13 @@ def score_texts(
     return scored.select(*(F.col("kept")[name].alias(name) for name in keep), *map(total, range(len(names))))
 
 
+def _prices(model: CountModel, used: DataFrame) -> DataFrame:
+    """The prices of the known keys and of the ``used`` ones. The model has work to do only for unknown ones."""
+    unknown = materialize(model.price(used.select("key").join(model.known, "key", "left_anti")), "unknown-keys")
+    known = model.known.select("key", "log10_p", F.lit(True).alias("is_known"))
+    return _rounded(known.unionByName(unknown.withColumn("is_known", F.lit(False))))
+
+
 def _rounded(prices: DataFrame) -> DataFrame:
     return prices.withColumn("log10_p", F.rint(F.col("log10_p") / _RESOLUTION) * _RESOLUTION)
 
@@ -113,11 +116,11 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
 
 def _common_part(model: CountModel, common_keys: int) -> Column:
     """A text's number of ``keys``, the ``log10_p`` of the common ones, and the ``rare`` ones themselves."""
-    common, cut = _rounded(model.price_counted(_commonest(model.counts, common_keys))).toArrow(), model.cut
+    common, cut = _rounded(_commonest(model.known, common_keys)).drop("count").toArrow(), model.cut
     prices = lookup_table(common["key"].combine_chunks(), common["log10_p"].to_numpy())
-    shared = model.counts.sparkSession.sparkContext.broadcast(prices)
+    shared = model.known.sparkSession.sparkContext.broadcast(prices)
 
-    @F.arrow_udf(f"keys long, log10_p double, rare array<{model.counts.schema['key'].dataType.simpleString()}>")
+    @F.arrow_udf(f"keys long, log10_p double, rare array<{model.known.schema['key'].dataType.simpleString()}>")
     def score(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sum_common(cut(texts[run]), shared.value) for run in text_runs(texts, _RUN_BYTES)])
 

@@ -6,7 +6,8 @@ context, all symbols that are left are equally likely. A text's code length is t
 
 The context trie is a table with a row per node, whose parent is its context without the oldest byte. Nothing is
 pruned, so it grows with the corpus. Once it is trained, the price of a byte depends only on its *gram*, which is
-the byte and its longest context; so the trie is walked once per distinct gram, with one join per depth.
+the byte and its longest context. Known grams are priced from the trie's leaves. For the others it is walked,
+once per distinct gram, with one join per depth.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class PartialMatchModel:
     parent. A parent has every follower of its children, so that is all that exclusion needs to know.
     """
 
-    counts: DataFrame
+    known: DataFrame
     cut: Cutter
     trie: DataFrame
     order: int
@@ -51,9 +52,9 @@ class PartialMatchModel:
 
     def price(self, keys: DataFrame) -> DataFrame:
         discount, gain = _ESCAPES[self.escape]
-        start = {"log10_p": 0.0, "matched_at": -1, "excluded": 0, "excluded_total": 0}
+        start = {"log10_p": 0.0, "is_searching": True, "excluded": 0, "excluded_total": 0}
         walk = keys.withColumns({name: F.lit(value) for name, value in start.items()})
-        is_searching, log10_p = F.col("matched_at") < 0, F.col("log10_p")
+        is_searching, log10_p = F.col("is_searching"), F.col("log10_p")
         count = F.try_element_at("followers", _last(F.col("key"), 1))
         offered = F.col("distinct") - F.col("excluded")
         whole = F.col("total") - F.col("excluded_total") + (gain - discount) * offered
@@ -65,21 +66,12 @@ class PartialMatchModel:
             walk = walk.join(F.broadcast(nodes) if depth <= _SHALLOW else nodes, is_its_context, "left").select(
                 "key",
                 (log10_p + step.otherwise(0.0)).alias("log10_p"),
-                F.when(is_searching & count.isNotNull(), depth).otherwise(F.col("matched_at")).alias("matched_at"),
+                (is_searching & count.isNull()).alias("is_searching"),
                 F.coalesce("distinct", F.lit(0)).alias("excluded"),
                 F.coalesce("in_parent", F.lit(0)).alias("excluded_total"),
             )
         never_seen = F.when(is_searching, -F.log10(SYMBOLS - F.col("excluded"))).otherwise(0.0)
-        is_known = F.col("matched_at") == self.order
-        return walk.select("key", (log10_p + never_seen).alias("log10_p"), is_known.alias("is_known"))
-
-    def price_counted(self, counts: DataFrame) -> DataFrame:
-        """These grams match in their longest context, with nothing excluded."""
-        discount, gain = _ESCAPES[self.escape]
-        leaves = self.trie.where(F.col("depth") == self.order)
-        probability = (F.col("count") - discount) / (F.col("total") + (gain - discount) * F.col("distinct"))
-        matched = counts.join(leaves, F.col("context") == F.shiftright("key", _BITS))
-        return matched.select("key", F.log10(probability).alias("log10_p"))
+        return walk.select("key", (log10_p + never_seen).alias("log10_p"))
 
 
 def fit_partial_matching(
@@ -96,7 +88,8 @@ def fit_partial_matching(
         raise ValueError(f"the order lies between 0 and {MAX_ORDER}, and the escape is one of {sorted(_ESCAPES)}")
     cut = partial(grams, order=order, verbatim=verbatim)
     counts = count_keys(documents, cut, "long")
-    return PartialMatchModel(counts, cut, materialize(_trie(counts, order), "context-trie"), order, escape)
+    trie = materialize(_trie(counts, order), "context-trie")
+    return PartialMatchModel(materialize(_leaves(trie, order, escape), "known-grams"), cut, trie, order, escape)
 
 
 def grams(texts: pa.Array, order: int, verbatim: bool) -> pa.ListArray:
@@ -126,6 +119,15 @@ def _trie(counts: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _leaves(trie: DataFrame, order: int, escape: str) -> DataFrame:
+    """The grams of the training texts with their prices. They match in their longest context, with nothing excluded."""
+    discount, gain = _ESCAPES[escape]
+    followers = trie.where(F.col("depth") == order).select("*", F.explode("followers").alias("symbol", "count"))
+    key = F.shiftleft("context", _BITS) + F.col("symbol")
+    probability = (F.col("count") - discount) / (F.col("total") + (gain - discount) * F.col("distinct"))
+    return followers.select(key.alias("key"), "count", F.log10(probability).alias("log10_p"))
+
+
 def _last(packed: Column, symbols: int) -> Column:
     return packed.bitwiseAND(F.lit(_mask(symbols)).cast("long"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,32 +21,26 @@ def lowered_tokens(texts: pa.Array) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """A model for ``likelihood.score_texts``, from so many training ``tokens``, of which ``distinct`` differ.
+    """A model for ``likelihood.score_texts``, from so many training ``tokens``. All unknown words have one price."""
 
-    Every count is raised by ``smoothing``, and all unknown words are priced as one further word.
-    """
-
-    counts: DataFrame
+    known: DataFrame
     tokens: int
-    distinct: int
-    smoothing: float
+    unknown_log10_p: float
 
     cut = staticmethod(lowered_tokens)
 
     def price(self, keys: DataFrame) -> DataFrame:
-        return self.price_counted(keys.join(self.counts, "key", "left").fillna({"count": 0}))
-
-    def price_counted(self, counts: DataFrame) -> DataFrame:
-        count = F.col("count")
-        log10_p = F.log10((count + self.smoothing) / (self.tokens + self.smoothing * (self.distinct + 1)))
-        return counts.select("key", log10_p.alias("log10_p"), (count > 0).alias("is_known"))
+        return keys.select("key", F.lit(self.unknown_log10_p).alias("log10_p"))
 
 
 def fit_unigrams(documents: DataFrame, smoothing: float = 0.1) -> UnigramModel:
     """Count the tokens of every ``text``, repeated rows each time. A null or empty text has only its end.
 
-    After an empty table every token is the unknown one, whose probability is then 1.
+    Every count is raised by ``smoothing``, and unknown words count as one further word. After an empty table
+    every token is that one, whose probability is then 1.
     """
     counts = count_keys(documents, lowered_tokens, "string")
     tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    return UnigramModel(counts, tokens or 0, distinct, smoothing)
+    total = (tokens or 0) + smoothing * (distinct + 1)
+    known = counts.withColumn("log10_p", F.log10((F.col("count") + smoothing) / total))
+    return UnigramModel(known, tokens or 0, math.log10(smoothing / total))
