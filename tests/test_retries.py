@@ -174,5 +174,5 @@ def test_bloom_filters_turn_away_ids_that_were_never_acknowledged(spark, history
 @pytest.mark.parametrize("identity, period", [("receipt_id", None), ("message_id", timedelta(hours=23))])
 def test_many_recent_messages_are_sought_in_recent_segments_only(spark, history, identity, period):
     wanted = history.read().where("receipt_id >= 75000")
-    hits, _, rows = search(spark, history, identity, wanted, redelivered_within=period)
-    assert hits == 5000 and rows <= 20_000
+    hits, files, rows = search(spark, history, identity, wanted, redelivered_within=period)
+    assert (hits, files) == (5000, 8 if period else 32) and rows <= 20_000

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.folders import Folder
 from wattloom.functions.times import micros
 from wattloom.ingest.warehouse import ACKED
 from wattloom.sinks import AppendTable, new_commit_id, no_rows
@@ -37,12 +38,11 @@ class AcknowledgementIndex:
 
     Each commit of the ledger is read once. The commits that a search finds unread become one segment, split by a
     hash into buckets of about ``ids_per_bucket``, each a sorted Parquet file with a Bloom filter. A search opens
-    only the buckets of its messages, and of those it reads only the ones that pass three tests in their footers:
+    only the buckets of its messages. Of those it skips the files whose range of ids is elsewhere, which rules out
+    history where ids rise with time, and for up to a thousand messages those whose Bloom filter has none of them.
 
-    - The range of ids, which rules out history where ids rise with time, as receipt and batch numbers do.
-    - The Bloom filter, if up to a thousand messages are wanted.
-    - The time of the last delivery, if the queue is known to deliver a message again only ``redelivered_within``
-      some period. That keeps the cost flat for any number of random ids.
+    Many random ids are in every bucket. But if the queue is known to deliver a message again only within the period
+    ``redelivered_within``, the segments that ended before then are not opened at all, so the cost stays flat.
     """
 
     def __init__(
@@ -55,7 +55,7 @@ class AcknowledgementIndex:
         self.ledger, self.identity = ledger, identity
         self.redelivered_within, self.ids_per_bucket = redelivered_within, ids_per_bucket
         self.folder = ledger.folder / f"_acknowledged/{identity}"
-        self.schema = StructType([ledger.schema[identity], ledger.schema["commit_id"]]).add(_RECEIVED, "long")
+        self.schema = StructType([ledger.schema[identity], ledger.schema["commit_id"]])
 
     def among(self, wanted: DataFrame, commit_ids: Collection[str]) -> DataFrame:
         """Distinct acknowledged messages, among them all ``wanted`` ones that these commits acknowledge.
@@ -68,14 +68,12 @@ class AcknowledgementIndex:
             F.min(identity),
             F.max(identity),
             F.count(identity),
-            F.when(F.every(_received(wanted).isNotNull()), F.min(_received(wanted))),
+            _received(wanted, F.min),
         ).first()
-        if count:
-            self._add(set(commit_ids) - set((self.folder / "_read").names()))
+        if count and (unread := set(commit_ids) - set((self.folder / "_read").names())):
+            self._add(unread)
         paths = {
-            f"{self.folder.path}/{segment}/bucket={bucket % int(segment.partition('-')[0])}"
-            for segment in self.folder.names()
-            for bucket in buckets
+            f"{segment.path}/bucket={bucket % size}" for segment, size in self._segments(earliest) for bucket in buckets
         }
         if not (count and paths):
             return no_rows(self.ledger.spark, self.schema).select(identity)
@@ -83,19 +81,24 @@ class AcknowledgementIndex:
         is_candidate = identity.between(least, greatest) & ~F.col("commit_id").isin(self.ledger.withdrawn_ids())
         if count <= _MOST_PROBES:
             is_candidate &= identity.isin([one for (one,) in wanted.select(identity).dropna().collect()])
-        if self.redelivered_within is not None and earliest is not None:
-            received = F.col(_RECEIVED)
-            is_candidate &= received.isNull() | (received >= earliest - micros(self.redelivered_within))
         found = self.ledger.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*sorted(paths))
         return probably_among(found.where(is_candidate).select(identity), wanted, self.identity).distinct()
 
+    def _segments(self, earliest: int | None) -> Iterator[tuple[Folder, int]]:
+        """The segments that may know a message delivered at ``earliest`` or later, with their numbers of buckets."""
+        is_bounded = self.redelivered_within is not None and earliest is not None
+        for name in self.folder.names():
+            buckets, latest, _ = name.split("_")
+            if not (is_bounded and latest and int(latest) < earliest - micros(self.redelivered_within)):
+                yield self.folder / name, int(buckets)
+
     def _add(self, commit_ids: Collection[str]) -> None:
         """Publish a segment, and then note its commits. After a crash in between they are indexed twice, harmlessly."""
         rows = self.ledger.read_commits(commit_ids).where(F.col("status") == ACKED)
-        if commit_ids and (count := rows.count()):
+        count, latest = rows.agg(F.count("*"), _received(rows, F.max)).first()
+        if count:
             buckets = min(_MOST_BUCKETS, 1 << (math.ceil(count / self.ids_per_bucket) - 1).bit_length())
-            latest = F.when(F.every(_received(rows).isNotNull()), F.max(_received(rows))).alias(_RECEIVED)
-            entries = rows.groupBy(self.identity, "commit_id").agg(latest)
+            entries = rows.select(self.schema.names).distinct()
             dealt = entries.withColumn("bucket", _hashed(self.identity, buckets)).repartition(buckets, "bucket")
             bloom_filter = {
                 f"parquet.bloom.filter.enabled#{self.identity}": "true",
@@ -107,14 +110,15 @@ class AcknowledgementIndex:
             staged, _ = stage(in_order, self.folder, ["bucket"], options=bloom_filter)
             for empty in {f"bucket={bucket}" for bucket in range(buckets)} - set(staged.names()):
                 (staged / empty).create()
-            staged.rename(self.folder / f"{buckets}-{new_commit_id()}")
+            staged.rename(self.folder / f"{buckets}_{'' if latest is None else latest}_{new_commit_id()}")
         for commit_id in commit_ids:
             (self.folder / f"_read/{commit_id}").create()
 
 
-def _received(rows: DataFrame) -> Column:
-    """When a row was delivered, in microseconds; null for a feed that doesn't say."""
-    return F.unix_micros(_RECEIVED) if _RECEIVED in rows.columns else F.lit(None).cast("long")
+def _received(rows: DataFrame, extreme: Callable[[Column], Column]) -> Column:
+    """Aggregate: the first or last time of delivery, in microseconds; null unless every row tells its own."""
+    time = F.unix_micros(_RECEIVED) if _RECEIVED in rows.columns else F.lit(None).cast("long")
+    return F.when(F.every(time.isNotNull()), extreme(time))
 
 
 def _hashed(identity: str, values: int) -> Column:
