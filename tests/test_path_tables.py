@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from tests.builders import Crash, at, envelope, queue, record, settings, stored
+from tests.builders import at, envelope, queue, record, settings, stored
 from tests.comparison import assert_same_rows, rows_of
 from wattloom import cli, ingest
 from wattloom.sensors import GAS, HEAT, IAQ
 from wattloom.sinks import CatalogTable, ConnectorTable, FileTable, SchemaMismatch, path_table, paths
+from wattloom.sinks.commits import refusal
 
 FORMATS = ["parquet", "orc", "json", "csv"]
 AIR, GAS_BODY = envelope("iaq", record(value=1)), envelope("gas", record(temp=2))
@@ -79,12 +80,12 @@ def test_a_retry_finishes_an_append_wherever_it_broke_off(spark, tmp_path, monke
     def move_one(moves):
         source, target = next(iter(moves))
         source.rename(target)
-        raise Crash("while moving files")
+        raise OSError("made-up failure while moving files")
 
-    with monkeypatch.context() as patched, pytest.raises(Crash):
+    with monkeypatch.context() as patched, pytest.raises(paths.UnfinishedAppend) as failure:
         patched.setattr(paths, "rename_all", move_one)
         table.append(rows, "a")
-    assert table.read().count() == 1
+    assert table.read().count() == 1 and refusal(failure.value) is None
     table.append(gas(spark, 9), "a")
     assert_same_rows(table.read(), rows)
 
@@ -119,14 +120,22 @@ def test_a_load_into_paths_checks_them_all_first_and_can_be_repeated(spark, tmp_
     assert [spark.read.orc(str(tmp_path / name)).count() for name in ("air", "gas")] == [2, 2]
 
 
-def test_the_command_line_streams_into_paths(spark, tmp_path, capsys):
+def test_the_command_line_streams_into_paths_and_withdraws_from_them(spark, tmp_path, capsys):
     queue(spark, [AIR, GAS_BODY]).write.parquet(str(tmp_path / "landing"))
     target = ["--warehouse", f"{tmp_path}/w", "--path", f"gas={tmp_path}/gas", "--table-format", "orc"]
-    assert cli.main(["consume", f"{tmp_path}/landing", "--checkpoint", f"{tmp_path}/progress", "--report", *target]) == 0
+    source = [f"{tmp_path}/landing", "--checkpoint", f"{tmp_path}/progress"]
+    assert cli.main(["consume", *source, "--report", *target]) == 0
     receipt = json.loads(capsys.readouterr().out)
     assert (receipt["rows_written"], receipt["held"]) == ({"gas": 1}, {"unrouted": 1})
     assert rows_of(spark.read.orc(f"{tmp_path}/gas").select("temp")) == [(2.0,)]
 
+    table = FileTable(spark, tmp_path / "gas", GAS.schema, "orc")
+    table.append(gas(spark, 5), f"{receipt['commit_id']}0")
+    assert cli.main(["withdraw", receipt["commit_id"], *target]) == 0
+    assert json.loads(capsys.readouterr().out) == {"withdrawn_from": ["gas"]}
+    assert table.append(gas(spark, 2), receipt["commit_id"]) == 0 and not table.withdraw(receipt["commit_id"])
+    assert_same_rows(table.read(), gas(spark, 5))
+
 
 def test_a_v2_table_is_written_through_its_own_commit(spark, tmp_path):
     log = str(tmp_path / "commits.jsonl")

@@ -16,7 +16,7 @@ from wattloom.operators.records import explode_readings, is_known, of_type, side
 from wattloom.operators.verdicts import error_class, hold_unrouted
 from wattloom.sensors import SENSORS, SensorType
 from wattloom.session import cached, concurrently
-from wattloom.sinks import AppendTable, CatalogTable, Destination, new_commit_id, no_rows
+from wattloom.sinks import AppendTable, CatalogTable, Destination, FileTable, new_commit_id, no_rows
 from wattloom.sinks.commits import refusal
 
 log = logging.getLogger(__name__)
@@ -150,12 +150,12 @@ class Warehouse:
         return Receipt(commit_id, written, dict(held), tuple(one.name for one in self.sensors if one.name in failed))
 
     def withdraw(self, commit_id: str) -> list[str]:
-        """Undo one commit to Parquet tables, whatever came after it; return the types that lost rows.
+        """Undo one commit to tables of files, whatever came after it; return the types that lost rows.
 
         Equal rows of other commits stay. Withdrawing again changes nothing, or finishes one that crashed.
         """
-        if not all(isinstance(table, AppendTable) for table in (self.ledger, *self.destinations.values())):
-            raise TypeError("only a commit to Parquet tables can be withdrawn")
+        if not all(isinstance(table, (AppendTable, FileTable)) for table in (self.ledger, *self.destinations.values())):
+            raise TypeError("a commit to catalog or connector tables cannot be withdrawn")
         self.ledger.withdraw(commit_id)
         return [name for name, table in self.destinations.items() if table.withdraw(commit_id)]
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.folders import Folder, rename_all
 from wattloom.session import counted
-from wattloom.sinks.append import no_rows
+from wattloom.sinks.append import WITHDRAWN, no_rows
 from wattloom.sinks.catalog import COMMIT_ID, stored_layout
 from wattloom.sinks.commits import SchemaMismatch, check_commit_id, check_schema, conform, new_commit_id, refusal, stage
 
@@ -24,6 +24,10 @@ FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 _INSPECTED_LINES = 1000
 
 
+class UnfinishedAppend(RuntimeError):
+    """An append has taken effect, but not all its files are in place. Holding its rows instead would double some."""
+
+
 def path_table(
     spark: SparkSession, path: str, schema: StructType, table_format: str = "parquet"
 ) -> FileTable | ConnectorTable:
@@ -67,16 +71,30 @@ class FileTable:
             staged, row_count = stage(rows, self.folder, file_format=self.file_format, options=options)
             commit.parent.create()
             staged.rename(commit)
-        rename_all((commit / name, self.folder / f"commit-{commit_id}.{name}") for name in commit.names())
+        try:
+            rename_all((commit / name, self.folder / (_prefix(commit_id) + name)) for name in commit.names())
+        except Exception as error:
+            raise UnfinishedAppend(f"{self.name}: append {commit_id} again to move its remaining files") from error
         return row_count
 
+    def withdraw(self, commit_id: str) -> bool:
+        """Move the files of one append to ``_withdrawn``, and tell whether it had any. Its id stays used."""
+        commit, aside = self._commit_folder(commit_id), self.folder / f"{WITHDRAWN}/{commit_id}"
+        moves = [(commit / name, aside / name) for name in commit.names()]
+        published = (name for name in self.folder.names() if name.startswith(_prefix(commit_id)))
+        moves += [(self.folder / name, aside / name) for name in published]
+        if moves:
+            aside.create()
+            rename_all(moves)
+        return bool(moves)
+
     def has_commit(self, commit_id: str) -> bool:
         return self._commit_folder(commit_id).exists()
 
     def read(self, commit_id: str | None = None) -> DataFrame:
         if not self.folder.exists():
             return no_rows(self.spark, self.schema)
-        files = f"commit-{check_commit_id(commit_id)}.*" if commit_id else "*"
+        files = f"{_prefix(commit_id)}*" if commit_id else "*"
         reader = self._reader().schema(self.check()).option("pathGlobFilter", files)
         return reader.load(self.folder.path).select(self.schema.names)
 
@@ -139,3 +157,7 @@ class ConnectorTable:
 
     def _load(self) -> DataFrame:
         return self.spark.read.format(self.table_format).load(self.name)
+
+
+def _prefix(commit_id: str) -> str:
+    return f"commit-{check_commit_id(commit_id)}."
