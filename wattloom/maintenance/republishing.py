@@ -57,7 +57,9 @@ def publish(messages: DataFrame, path: str, file_format: str = "parquet", export
     """
     export_id, now = export_id or new_commit_id(), F.current_timestamp()
     digest = F.sha2(F.to_json(F.struct(F.lit(export_id).alias("export"), *_SENDER, "part")), 256)
-    deliveries = messages.withColumn("receipt_id", F.monotonically_increasing_id()).withColumns(
+    # Each export numbers its receipts in a range of its own.
+    number = F.monotonically_increasing_id().bitwiseXOR(F.shiftrightunsigned(F.xxhash64(F.lit(export_id)), 1))
+    deliveries = messages.withColumn("receipt_id", number).withColumns(
         {"message_id": digest, "poll_id": F.col("receipt_id"), "sent_at": now, "received_at": now}
     )
     landing = FileTable(messages.sparkSession, path, deliveries.schema, file_format)
