@@ -322,3 +322,12 @@ def test_occupancy_finds_office_hours_and_lights_left_on(spark):
     assert sorted(rows_of(wasteful)) == [(at(hours=h),) for h in lights_left_on]
     others = found.where("building_id <> 'B'").select("building_id", "occupied")
     assert set(rows_of(others)) == {("shed", False), ("solar", None)}
+
+
+def test_inferred_occupancy_mostly_agrees_with_caretakers_visits(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    visits = spark.read.parquet(str(data_dir / "building_visits.parquet")).where("people >= 0")
+    hours = analysis.occupancy_inference(spark, str(data_dir)).dropna(subset="occupied")
+    met = visits.withColumn("hour_start", F.date_trunc("hour", "visited_at")).join(hours, ["building_id", "hour_start"])
+    count, agreeing = met.agg(F.count("*"), F.count_if(F.col("occupied") == (F.col("people") > 0))).first()
+    assert count > 400 and agreeing > 0.8 * count

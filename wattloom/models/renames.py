@@ -21,11 +21,13 @@ _FIRST_LEADERS = 4
 
 def meter_groups(gems: DataFrame, min_instants: int = 3) -> DataFrame:
     """Every point with ``meter_id``, the first name of all points linked to it through any chain of renames."""
-    components = _linked_points(_shared_sightings(gems), min_instants)
+    components = materialize(_linked_points(_shared_sightings(gems), min_instants), "linked-points")
     groups = components.groupBy("component").agg(
         F.min(F.col("node")[POINT[1]]).alias("meter_id"), F.count("*").alias("group_size")
     )
-    renamed = components.join(groups, "component").select("node.*", "meter_id", "group_size")
+    crowded = crowded_keys(groups.select("component", F.col("group_size").alias("size")))
+    renamed = lookup(components, groups, ["component"], ["node"], crowded=crowded)
+    renamed = renamed.select("node.*", "meter_id", "group_size")
     return gems.select(*POINT).distinct().join(renamed, list(POINT), "left").select(
         *POINT,
         F.coalesce("meter_id", POINT[1]).alias("meter_id"),

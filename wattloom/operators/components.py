@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import crowded_keys, key_sizes, lookup
 from wattloom.session import materialize_counted
 
 
@@ -32,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merges.pop().join(later, "component", "left")
+        members = merges.pop()
+        crowded = crowded_keys(key_sizes(members, ["component"]))
+        labels = lookup(members, later, ["component"], ["node"], "left", crowded)
         labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import salt, top_per_key
+from wattloom.operators.skew import crowded_keys, key_sizes, lookup, salt, top_per_key
 from wattloom.session import materialize, materialize_counted
 
 _VECTORS_PER_CELL = 64
@@ -50,9 +50,9 @@ def nearest_neighbours(
     finds = finds.agg(F.array_sort(F.collect_list(F.struct("distance", "peer"))).alias("finds"))
 
     others = F.slice(F.filter("finds", lambda find: find["peer"] != F.col("id")), 1, count)
+    keyed = items.select("id", key.alias("key"))
     return (
-        items.select("id", key.alias("key"))
-        .join(finds, "key")
+        lookup(keyed, finds, ["key"], ["id"], crowded=crowded_keys(key_sizes(keyed, ["key"])))
         .select("id", F.posexplode(others).alias("place", "find"))
         .select("id", (F.col("place") + 1).alias("place"), "find.peer", "find.distance")
     )
