@@ -41,6 +41,9 @@ class FileTable:
     An append is written to a hidden folder, and takes effect when that is renamed to ``_commits/<commit id>``. Its
     files then move into the table, and the emptied folder remembers the id. So a failed append shows nothing, and
     a retry only moves what a crash has left behind. Meanwhile a reader may see a part of the append.
+
+    Values are kept exactly, but for two spans of time that Spark's ORC files shift: the last second of 1969,
+    and the ten days of October 1582 that the calendar skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> None:
