@@ -12,6 +12,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from wattloom.session import concurrently, materialize
 # From texts to the keys of each, of which there is at least one.
 Cutter = Callable[[pa.Array], pa.ListArray]
 
-_RUN_BYTES = 2 << 20
+_RUN_BYTES = 1 << 20
 _LONGEST_COMMON_KEY = 32
 # Prices are multiples of this, so that they add up without rounding, to the same sum in any order.
 _RESOLUTION = 2.0**-32
@@ -68,10 +69,13 @@ def score_texts(
     ``common_keys`` keys of up to 32 bytes are broadcast.
     """
     spark, names = documents.sparkSession, list(models)
-    parts = concurrently(spark, lambda name: _common_part(models[name], common_keys).alias(name), names)
+    shared = {name: _common_prices(model, common_keys) for name, model in models.items()}
+    parts = [_common_part(model, shared[name]).alias(name) for name, model in models.items()]
     kept, row = F.struct(F.lit(0).alias("_any"), *keep), F.monotonically_increasing_id()
     scanned = in_small_batches(documents).select(kept.alias("kept"), F.struct(*parts).alias("parts"))
     scanned = materialize(scanned.withColumn("row", row), "common-scores")
+    for prices in shared.values():
+        prices.destroy()
 
     def rare_part(number: int) -> DataFrame:
         rare = scanned.select("row", F.explode(F.col("parts")[names[number]]["rare"]).alias("key"))
@@ -114,11 +118,15 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
     return short
 
 
-def _common_part(model: CountModel, common_keys: int) -> Column:
-    """A text's number of ``keys``, the ``log10_p`` of the common ones, and the ``rare`` ones themselves."""
-    common, cut = _rounded(_commonest(model.known, common_keys)).drop("count").toArrow(), model.cut
+def _common_prices(model: CountModel, most: int) -> Broadcast:
+    common = _rounded(_commonest(model.known, most)).drop("count").toArrow()
     prices = lookup_table(common["key"].combine_chunks(), common["log10_p"].to_numpy())
-    shared = model.known.sparkSession.sparkContext.broadcast(prices)
+    return model.known.sparkSession.sparkContext.broadcast(prices)
+
+
+def _common_part(model: CountModel, shared: Broadcast) -> Column:
+    """A text's number of ``keys``, the ``log10_p`` of the common ones, and the ``rare`` ones themselves."""
+    cut = model.cut
 
     @F.arrow_udf(f"keys long, log10_p double, rare array<{model.known.schema['key'].dataType.simpleString()}>")
     def score(texts: pa.Array) -> pa.Array:
