@@ -15,7 +15,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
 from wattloom.ingest import Warehouse, replay_held
 from wattloom.plans.statements import statements
 from wattloom.sensors import GAS, GEMS
-from wattloom.sinks import AppendTable, CatalogTable, DailyTable
+from wattloom.sinks import AppendTable, CatalogTable, DailyTable, DayLog
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
@@ -212,10 +212,13 @@ def test_a_batch_of_many_points_rewrites_nothing_until_the_changes_outweigh_the_
     assert report(3, 1)[1] == [(0, 1), (1, 4900), (2, 99), (3, 1)] and len(table.superseded()) == 3
 
 
-def test_one_series_that_reaches_far_back_does_not_bring_the_history_of_the_others(spark):
+def test_one_series_that_reaches_far_back_does_not_bring_the_history_of_the_others(spark, tmp_path):
     facts = stored(spark, GAS, [("P", at(days=-day), {"building_id": name}) for name in "ABC" for day in range(50)])
-    scope = table_of(spark, [("A", at(days=-9000)), ("B", at(days=-1))], "building_id string, _read_from timestamp")
-    read = revision._facts_in_reach(facts.withColumn("day", F.to_date("recorded_at")), scope, "building_id")
+    log = DayLog(spark, tmp_path, GAS.schema, "recorded_at")
+    log.append(facts, "history")
+    scope = table_of(spark, [("A", at(days=-9000)), ("B", at(days=-1))], "building_id string, since timestamp")
+    spans = scope.withColumns({"_read_from": F.unix_micros("since"), "_until": F.unix_micros(F.lit(at()))})
+    read = revision._on_days_in_reach(log, spans, "building_id")
     assert_same_rows(read.groupBy("building_id").count(), [("A", 50), ("B", 2), ("C", 2)])
 
 

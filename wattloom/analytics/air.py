@@ -20,6 +20,7 @@ from wattloom.operators.series import (
 )
 from wattloom.sensors import BUILDING, POINT, TIME
 
+ALERT_ABOVE, CLEAR_BELOW = 1000, 800
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
@@ -57,7 +58,7 @@ def spikes(iaq: DataFrame, reach: int = 3, sigmas: float = 5) -> DataFrame:
     return found.select(*POINT, TIME, value, F.inline(F.array(window)))
 
 
-def alerts(iaq: DataFrame, open_above: float = 1000, close_below: float = 800) -> DataFrame:
+def alerts(iaq: DataFrame, open_above: float = ALERT_ABOVE, close_below: float = CLEAR_BELOW) -> DataFrame:
     """The periods from a value above one limit until the next value below a lower one."""
     value = F.col("value")
     is_open = F.when(value > open_above, True).when(value < close_below, False)

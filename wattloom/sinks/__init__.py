@@ -7,6 +7,7 @@ published by renaming, so that readers never see half a file and a failed job sh
 from wattloom.sinks.append import AppendTable, Destination, no_rows
 from wattloom.sinks.catalog import CatalogTable
 from wattloom.sinks.commits import SchemaMismatch, new_commit_id
+from wattloom.sinks.day_log import DayLog
 from wattloom.sinks.latest import LatestTable
 from wattloom.sinks.paths import ConnectorTable, FileTable, path_table
 from wattloom.sinks.versioned import DailyTable
@@ -16,6 +17,7 @@ __all__ = [
     "CatalogTable",
     "ConnectorTable",
     "DailyTable",
+    "DayLog",
     "Destination",
     "FileTable",
     "LatestTable",

@@ -23,13 +23,13 @@ class VersionedTable(ABC):
 
     A change writes the parts it touches as a new version, and the newest folder of a part is the one
     that counts. So its cost follows the parts touched, not the table's size, and all of them change
-    at once or not at all. There must be one writer at a time.
+    at once or not at all. Each file is sorted by the columns in ``order``. There must be one writer at a time.
     """
 
     part_column: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.schema, self.folder = spark, as_schema(schema), Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str] = ()) -> None:
+        self.spark, self.schema, self.folder, self.order = spark, as_schema(schema), Folder(spark, path), order
         self._listings: dict[str, list[str]] = {}
 
     @abstractmethod
@@ -73,7 +73,8 @@ class VersionedTable(ABC):
         target = self.folder / f"version={self._last_number() + 1:010d}-{commit_id}"
         split = conform(rows, self.schema, self.folder.path).withColumn(column, self.part())
         # Rebalancing gives each part few files, yet splits a large one over many tasks.
-        staged, row_count = stage(split.hint("rebalance", column), self.folder, [column])
+        in_order = split.hint("rebalance", column).sortWithinPartitions(column, *self.order)
+        staged, row_count = stage(in_order, self.folder, [column])
         written = {name.removeprefix(f"{column}=") for name in staged.names()}
         if parts is not None and not written <= set(parts):
             raise ValueError(f"{self.folder.path}: rows for other parts than those to replace: {written - set(parts)}")

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from wattloom.functions.times import utc_day
+from wattloom.functions.times import DAY, floor_div, period_number
 from wattloom.operators.skew import lookup
 from wattloom.sensors import TIME
 from wattloom.session import cached
-from wattloom.sinks import AppendTable, DailyTable
+from wattloom.sinks import DailyTable, DayLog
+from wattloom.sinks.versioned import VersionedTable
 from wattloom.streaming.runner import start
 
 _MOST_STRAGGLERS = 1000
+# In microseconds since 1970, later than any fact.
+_NEVER = 1 << 62
 
 
 @dataclass(frozen=True)
 class Episodes:
     """How rows such as alerts or sessions follow from the facts of a series, which have a ``recorded_at``.
 
-    ``derive`` is the batch computation. The episodes of a series don't overlap. Each ``starts_at``
-    its first fact, depends on no fact before ``needs_from``, and cannot be changed by a fact after
-    ``open_until``, which is null while it is still open.
+    ``derive`` is the batch computation. The episodes of a series don't overlap. Each ``starts_at`` its first fact,
+    depends on no fact before ``needs_from``, and cannot be changed by a fact after ``open_until``, which is null
+    while it is still open. Of the episodes that start after a new fact, it can change only the first.
+    If not every fact can begin an episode, ``opens`` holds for those that can.
     """
 
     keys: Sequence[str]
@@ -34,6 +38,78 @@ class Episodes:
     starts_at: Column
     needs_from: Column
     open_until: Column
+    opens: Column | bool = True
+
+    @property
+    def start(self) -> Column:
+        return F.unix_micros(self.starts_at)
+
+    @property
+    def end(self) -> Column:
+        return F.coalesce(F.unix_micros(self.open_until), F.lit(_NEVER))
+
+
+class _EpisodesByEnd(VersionedTable):
+    """A copy of a table of episodes, split by the last day that can change each. The open ones lie apart."""
+
+    part_column = "last_day"
+
+    def __init__(self, path: str, table: DailyTable, episodes: Episodes) -> None:
+        super().__init__(table.spark, path, table.schema, order=episodes.keys)
+        self._end = episodes.end
+
+    def part(self) -> Column:
+        return floor_div(self._end, DAY).cast("string")
+
+    def days(self) -> list[int]:
+        return sorted(map(int, self.parts()))
+
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        return self.read(set(map(str, days)))
+
+
+class Reviser:
+    """Keeps ``table`` equal to ``episodes.derive`` of all facts that it has taken in, which have this ``schema``.
+
+    The folder ``memory`` has the facts by day, and the episodes by the last day that can change them. A series is
+    derived again only in the stretches around its new facts, from the log of those days, and only days on which
+    an episode has changed are written. So a reading from a clock that was reset costs a few days, not all since then.
+    """
+
+    def __init__(self, episodes: Episodes, table: DailyTable, memory: str, schema: StructType | str) -> None:
+        self.episodes, self.table = episodes, table
+        self._log = DayLog(table.spark, f"{memory}/facts", schema, TIME, episodes.keys)
+        self._by_end = _EpisodesByEnd(f"{memory}/episodes", table, episodes)
+
+    def take_in(self, facts: DataFrame, commit_id: str) -> None:
+        """Bring the table up to date with a batch of ``facts``. After a crash, repeat the call before any other."""
+        self._log.append(facts.distinct(), commit_id)
+        if self.table.last_commit() is None:
+            self.table.replace(self.episodes.derive(self._log.read_days(self._log.days())), commit_id=commit_id)
+        elif self._log.days(commit_id) and not self._by_end.has_commit(commit_id):
+            published, copied = self.table.last_commit(), self._by_end.last_commit()
+            if copied is None or published not in (copied, commit_id):
+                self._by_end.replace(self.table.read(), commit_id=published)
+            self._revise(commit_id)
+
+    def _revise(self, commit_id: str) -> None:
+        episodes, log, keys, columns = self.episodes, self._log, list(self.episodes.keys), self.table.schema.names
+        news = log.read_commit(commit_id).groupBy(*keys, period_number(TIME, DAY).alias("_day"))
+        touched = news.agg(F.bool_or(F.lit(episodes.opens)).alias("_opens"))
+        onwards = touched.groupBy(*keys).agg((F.min("_day") * DAY).alias("_read_from"), F.lit(_NEVER).alias("_until"))
+        with (
+            cached(_within(self._by_end, onwards, keys, episodes.end).select(columns)) as stored,
+            cached(_stretches(touched, stored, episodes)) as stretches,
+        ):
+            derived = episodes.derive(_within(log, stretches, keys, F.unix_micros(TIME)).select(log.schema.names))
+            both = derived.select(*columns, F.lit(1).alias("_gain")).union(stored.withColumn("_gain", F.lit(-1)))
+            revised = lookup(both, stretches, keys, [episodes.start]).where(
+                (episodes.start >= F.col("_from")) & (episodes.start < F.col("_until"))
+            )
+            with cached(revised.groupBy(*columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0")) as changes:
+                # The copy comes last, so that after a crash in between the same changes are found again.
+                for target in (self.table, self._by_end):
+                    _apply(target, changes, episodes, commit_id)
 
 
 def maintain(
@@ -41,58 +117,68 @@ def maintain(
 ) -> StreamingQuery:
     """Keep ``table`` equal to ``episodes.derive`` of all that the stream of ``facts`` has brought so far.
 
-    The facts are logged by day beside the checkpoint, rather than kept in the stream's state, where
-    a long series would be one ever-growing entry. A batch derives a series again only from the
-    first episode that its new facts can change, and reads and rewrites only the days involved.
+    What must be remembered lies in tables beside the checkpoint, rather than in the stream's state, where
+    a long series would be one ever-growing entry.
     """
-    log_schema = StructType(list(facts.schema)).add("day", DateType())
-    log = AppendTable(table.spark, f"{checkpoint}/facts", log_schema, partition_by=["day"])
-
-    def commit(batch: DataFrame, commit_id: str) -> None:
-        by_day = batch.distinct().withColumn("day", utc_day(TIME)).hint("rebalance", "day")
-        log.append(by_day.sortWithinPartitions("day", *episodes.keys), commit_id)
-        if table.last_commit() is None:
-            table.replace(episodes.derive(log.read()), commit_id=commit_id)
-        elif not table.has_commit(commit_id):
-            _revise(table, episodes, log, commit_id)
-
-    return start(facts, commit, checkpoint, every)
-
-
-def _revise(table: DailyTable, episodes: Episodes, log: AppendTable, commit_id: str) -> None:
-    keys, since, keep_until = list(episodes.keys), F.col("_since"), F.col("_keep_until")
-    touched = log.read(commit_id).groupBy(*keys).agg(F.min(TIME).alias("_since"))
-    affected = table.read().join(touched, keys).where(episodes.open_until.isNull() | (episodes.open_until >= since))
-    reach = affected.groupBy(*keys).agg(
-        F.min(episodes.needs_from).alias("_needs"), F.min(episodes.starts_at).alias("_starts")
-    )
-    scope = touched.join(reach, keys, "left").select(
-        *keys, F.least(since, "_needs").alias("_read_from"), F.least(since, "_starts").alias("_keep_until")
+    return start(facts, Reviser(episodes, table, checkpoint, facts.schema).take_in, checkpoint, every)
+
+
+def _stretches(touched: DataFrame, stored: DataFrame, episodes: Episodes) -> DataFrame:
+    """The separate stretches of each series in which episodes may change; no task sorts more than a row per day.
+
+    Episodes that start at ``_from`` or later and before ``_until`` follow from the facts between
+    ``_read_from`` and ``_until``. These are microseconds since 1970.
+    """
+    keys, midnight = episodes.keys, F.col("_day") * DAY
+    reach = episodes.start.alias("_from"), F.unix_micros(episodes.needs_from).alias("_read_from")
+    ending = stored.select(*keys, floor_div(episodes.end, DAY).alias("_day"), *reach)
+    ahead = stored.select(*keys, (floor_div(episodes.start, DAY) - 1).alias("_day"), episodes.end.alias("_until"))
+    marks = touched.unionByName(ending, allowMissingColumns=True).unionByName(ahead, allowMissingColumns=True)
+    bounds, backwards = ("_from", "_read_from", "_until"), Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    days = marks.groupBy(*keys, "_day").agg(*(F.min(name).alias(name) for name in ("_opens", *bounds)))
+    days = days.withColumns({name: F.min(name).over(backwards) for name in bounds})
+
+    meets_an_episode = F.col("_from") < midnight + DAY
+    around = days.where(F.col("_opens").isNotNull() & (F.col("_opens") | meets_an_episode)).withColumns(
+        {
+            "_from": F.least("_from", midnight),
+            "_read_from": F.least("_read_from", midnight),
+            "_until": F.coalesce("_until", F.lit(_NEVER)),
+        }
     )
-    with cached(scope):
-        if (recent := _facts_in_reach(log.read(), scope, keys[0])) is None:
-            return
-        relevant = lookup(recent, scope, keys, [TIME]).where(F.col(TIME) >= F.col("_read_from"))
-        derived = episodes.derive(relevant).join(scope, keys).where(episodes.starts_at >= keep_until)
-        with cached(derived.select(table.schema.names)) as fresh:
-            days = table.parts_of(fresh, affected)
-            if days:
-                kept = table.read(days).join(scope, keys, "left").where(
-                    keep_until.isNull() | (episodes.starts_at < keep_until)
-                )
-                table.replace(kept.select(table.schema.names).union(fresh), days, commit_id)
-
-
-def _facts_in_reach(log: DataFrame, scope: DataFrame, key: str) -> DataFrame | None:
-    """The days of the ``log`` that the series in ``scope`` need; None if there are no such series.
-
-    A few may reach much further back than the rest, as after a clock was reset. The earlier days are searched
-    for their ``key`` alone, by which the files are sorted, so that the scan skips the other series' facts.
+    stands_apart = F.col("_until") < F.lag("_read_from").over(backwards)
+    numbered = around.withColumn("_apart", stands_apart).withColumn("_number", F.count_if("_apart").over(backwards))
+    widest = F.min("_from").alias("_from"), F.min("_read_from").alias("_read_from"), F.max("_until").alias("_until")
+    return numbered.groupBy(*keys, "_number").agg(*widest).drop("_number")
+
+
+def _within(source: DayLog | _EpisodesByEnd, spans: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
+    """The rows of ``source`` whose ``time`` is in one of their series' ``spans``, which don't overlap."""
+    rows = lookup(_on_days_in_reach(source, spans, keys[0]), spans, keys, [time])
+    return rows.where(time.between(F.col("_read_from"), F.col("_until")))
+
+
+def _on_days_in_reach(source: DayLog | _EpisodesByEnd, spans: DataFrame, key: str) -> DataFrame:
+    """The days of ``source`` that any of the ``spans`` from ``_read_from`` to ``_until`` covers.
+
+    A few series may reach much further back than the rest, as after a clock was reset. The earlier days are
+    searched for their ``key`` alone, by which the files are sorted, so that the scan skips the other series.
     """
-    reach = scope.groupBy(key).agg(F.unix_date(F.min(utc_day("_read_from"))).alias("day"))
-    if not (earliest := reach.orderBy("day").take(_MOST_STRAGGLERS)):
-        return None
+    first, last = (floor_div(F.col(bound), DAY) for bound in ("_read_from", "_until"))
+    covered = spans.groupBy(first).agg(F.max(last)).collect()
+    days = {day for day in source.days() if any(low <= day <= high for low, high in covered)}
+    if len(covered) < 2:
+        return source.read_days(days)
+    earliest = spans.groupBy(key).agg(F.min(first).alias("day")).orderBy("day").take(_MOST_STRAGGLERS)
     stragglers = [name for name, day in earliest if day < earliest[-1].day]
-    first_day, usual_day = (F.date_from_unix_date(F.lit(earliest[place].day)) for place in (0, -1))
-    older = log.where((F.col("day") >= first_day) & (F.col("day") < usual_day) & F.col(key).isin(stragglers))
-    return log.where(F.col("day") >= usual_day).union(older)
+    earlier = {day for day in days if day < earliest[-1].day}
+    return source.read_days(days - earlier).union(source.read_days(earlier).where(F.col(key).isin(stragglers)))
+
+
+def _apply(table: VersionedTable, changes: DataFrame, episodes: Episodes, commit_id: str) -> None:
+    """Take out the episodes that ``changes`` has with a negative ``_gain``, and put in the others."""
+    if not table.has_commit(commit_id) and (parts := table.parts_of(changes)):
+        identity, columns = [*episodes.keys, "_start"], table.schema.names
+        stored, changed = (rows.withColumn("_start", episodes.start) for rows in (table.read(parts), changes))
+        kept = stored.join(changed.select(identity), identity, "left_anti")
+        table.replace(kept.select(columns).union(changes.where("_gain > 0").select(columns)), parts, commit_id)

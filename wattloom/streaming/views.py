@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.analytics.air import alerts
+from wattloom.analytics.air import ALERT_ABOVE, alerts
 from wattloom.functions.columns import is_finite
 from wattloom.functions.times import MINUTE, hour_start, shifted, utc_day
 from wattloom.maintenance.merges import NEWEST_FIRST
@@ -120,18 +120,22 @@ def daily_energy_table(spark: SparkSession, path: str) -> DailyTable:
     return DailyTable(spark, path, f"{_POINT}, day date, samples long, kwh double, resets long, {reach}", "day")
 
 
-def keep_daily_energy(
-    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Each electricity meter's consumption per day. A late sample may also change the next day's first rise."""
+def energy_days() -> Episodes:
+    """A meter's day depends on the nearest samples of other days, however far away these are."""
 
     def derive(counters: DataFrame) -> DataFrame:
         days = daily_rises(samples(counters, "kwh_sum"), POINT, slice_for(counters))
         return days.withColumn("kwh", F.coalesce("rise", F.lit(0.0)))
 
+    return Episodes(POINT, derive, F.col("first_at"), F.coalesce("previous_at", "first_at"), F.col("next_at"))
+
+
+def keep_daily_energy(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Each electricity meter's consumption per day. A late sample may also change the next day's first rise."""
     counters = queue_readings(messages, GEMS).where(F.col(TIME).isNotNull() & is_finite("kwh_sum"))
-    days = Episodes(POINT, derive, F.col("first_at"), F.coalesce("previous_at", "first_at"), F.col("next_at"))
-    return maintain(counters.select(*READING_KEY, "kwh_sum"), days, table, checkpoint, every)
+    return maintain(counters.select(*READING_KEY, "kwh_sum"), energy_days(), table, checkpoint, every)
 
 
 def iaq_alerts_table(spark: SparkSession, path: str) -> DailyTable:
@@ -139,13 +143,18 @@ def iaq_alerts_table(spark: SparkSession, path: str) -> DailyTable:
     return DailyTable(spark, path, schema, "opened_at")
 
 
+def air_alerts() -> Episodes:
+    """Outside an alert, only a value above the limit makes a difference."""
+    opened_at = F.col("opened_at")
+    return Episodes(POINT, alerts, opened_at, opened_at, F.col("closed_at"), opens=F.col("value") > ALERT_ABOVE)
+
+
 def keep_iaq_alerts(
     messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Air-quality alerts. A late sample can open, close, split or withdraw one."""
     readings = queue_readings(messages, IAQ).where(F.col(TIME).isNotNull() & is_finite("value"))
-    episodes = Episodes(POINT, alerts, F.col("opened_at"), F.col("opened_at"), F.col("closed_at"))
-    return maintain(readings.select(*READING_KEY, "value"), episodes, table, checkpoint, every)
+    return maintain(readings.select(*READING_KEY, "value"), air_alerts(), table, checkpoint, every)
 
 
 def building_sessions_table(spark: SparkSession, path: str) -> DailyTable:
@@ -153,13 +162,8 @@ def building_sessions_table(spark: SparkSession, path: str) -> DailyTable:
     return DailyTable(spark, path, schema, "started_at")
 
 
-def keep_building_sessions(
-    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None, longest_gap: int = 150 * MINUTE
-) -> StreamingQuery:
-    """The periods in which each building keeps sending. A late delivery can join two of them.
-
-    The distinct messages of a session that a batch touches are counted again from its start.
-    """
+def building_sessions(longest_gap: int) -> Episodes:
+    """A session stays open for ``longest_gap`` after its last message."""
 
     def derive(hearings: DataFrame) -> DataFrame:
         return with_session(hearings, [BUILDING], longest_gap).groupBy(BUILDING, "started_at").agg(
@@ -168,11 +172,20 @@ def keep_building_sessions(
             F.size(F.collect_set("sensor_type")).alias("sensor_types"),
         )
 
+    return Episodes([BUILDING], derive, F.col("started_at"), F.col("started_at"), shifted("ended_at", longest_gap))
+
+
+def keep_building_sessions(
+    messages: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None, longest_gap: int = 150 * MINUTE
+) -> StreamingQuery:
+    """The periods in which each building keeps sending. A late delivery can join two of them.
+
+    The distinct messages of a session that a batch touches are counted again from its start.
+    """
     buildings = F.explode(F.array_distinct(F.col("readings")[BUILDING])).alias(BUILDING)
     sound = judge_queue(messages).where(F.col("reason").isNull())
     hearings = sound.select(buildings, F.col("sent_at").alias(TIME), "message_id", "sensor_type")
-    sessions = Episodes([BUILDING], derive, F.col("started_at"), F.col("started_at"), shifted("ended_at", longest_gap))
-    return maintain(hearings, sessions, table, checkpoint, every)
+    return maintain(hearings, building_sessions(longest_gap), table, checkpoint, every)
 
 
 def range_alerts_table(spark: SparkSession, path: str) -> AppendTable:
