@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,33 @@ def test_many_recent_messages_are_sought_in_recent_segments_only(spark, history,
     wanted = history.read().where("receipt_id >= 75000")
     hits, files, rows = search(spark, history, identity, wanted, redelivered_within=period)
     assert (hits, files) == (5000, 8 if period else 32) and rows <= 20_000
+
+
+def indexed_hourly(spark, folder, hours, **options):
+    """An index that was searched after each hour's commit of ten messages."""
+    schema = "message_id string, received_at timestamp, commit_id string, status string"
+    index = AcknowledgementIndex(AppendTable(spark, folder, schema), "message_id", ids_per_bucket=40, **options)
+    for hour in range(hours):
+        rows = table(spark, [(f"m{hour}.{n}", at(hours=hour), f"hour-{hour}", "acked") for n in range(10)], schema)
+        index.ledger.append(rows.coalesce(1), f"hour-{hour}")
+        index.among(rows, [f"hour-{hour}"])
+    return index
+
+
+def test_small_segments_are_merged_without_losing_an_id_or_a_withdrawal(spark, tmp_path):
+    index = indexed_hourly(spark, tmp_path, 9)
+    everything = index.ledger.read().select("message_id").toArrow()
+    assert len(index.superseded()) == 7 and len(index.folder.names()) == 9
+    for path in index.superseded():
+        make_unreadable(Path(path))
+    index.ledger.withdraw("hour-3")
+    found = index.among(spark.createDataFrame(everything), [])
+    assert_same_rows(found, [(f"m{hour}.{n}",) for hour in range(9) if hour != 3 for n in range(10)])
+    assert len(found.inputFiles()) == 3
+
+
+def test_merging_does_not_carry_old_ids_into_the_current_period(spark, tmp_path):
+    index = indexed_hourly(spark, tmp_path, 8, redelivered_within=timedelta(hours=2))
+    wanted = table(spark, [("m6.0", at(hours=8))], "message_id string, received_at timestamp")
+    found = index.among(wanted, [])
+    assert rows_of(found) == [("m6.0",)] and len(found.inputFiles()) == 2 and not index.superseded()

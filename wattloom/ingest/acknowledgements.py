@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from datetime import timedelta
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,15 @@ from pyspark.sql.types import StructType
 from wattloom.folders import Folder
 from wattloom.functions.times import micros
 from wattloom.ingest.warehouse import ACKED
-from wattloom.sinks import AppendTable, new_commit_id, no_rows
+from wattloom.sinks import AppendTable, no_rows
 from wattloom.sinks.commits import stage
 
 IDS_PER_BUCKET = 1 << 19
 # These bound what is collected or broadcast about the wanted messages: their buckets, their hashes, or themselves.
 _MOST_BUCKETS, _HASHES, _MOST_PROBES = 1 << 16, 1 << 23, 1000
 _RECEIVED = "received_at"
+# A segment is rewritten only as part of one that is this many times as large.
+_GROWTH = 8
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, identity: str) -> DataFrame:
@@ -33,6 +37,24 @@ def acknowledged_in(ledger: DataFrame, wanted: DataFrame, identity: str) -> Data
     return probably_among(ledger.where(F.col("status") == ACKED).select(identity), wanted, identity).distinct()
 
 
+class _Segment(NamedTuple):
+    """The ``ids`` of an index's additions number ``first`` to ``last``, delivered until ``latest`` if that is known."""
+
+    first: int
+    last: int
+    ids: int
+    buckets: int
+    latest: int | None
+
+    @classmethod
+    def named(cls, name: str) -> _Segment:
+        return cls(*(int(number) if number else None for number in name.split("_")))
+
+    @property
+    def name(self) -> str:
+        return "_".join("" if number is None else str(number) for number in self)
+
+
 class AcknowledgementIndex:
     """The ``identity`` of every acknowledged message, kept beside the ledger in a form that a search can skip through.
 
@@ -43,6 +65,10 @@ class AcknowledgementIndex:
 
     Many random ids are in every bucket. But if the queue is known to deliver a message again only within the period
     ``redelivered_within``, the segments that ended before then are not opened at all, so the cost stays flat.
+
+    A new segment takes in the newest ones once they are small beside their sum, so the number of segments, and the
+    times that an id is rewritten, grow only with the logarithm of the history. Segments of different periods stay
+    apart. One rename publishes a segment and retires those that it took in. Run one search at a time.
     """
 
     def __init__(
@@ -73,7 +99,10 @@ class AcknowledgementIndex:
         if count and (unread := set(commit_ids) - set((self.folder / "_read").names())):
             self._add(unread)
         paths = {
-            f"{segment.path}/bucket={bucket % size}" for segment, size in self._segments(earliest) for bucket in buckets
+            f"{self.folder.path}/{segment.name}/bucket={bucket % segment.buckets}"
+            for segment in self._segments()
+            if self._may_know(segment, earliest)
+            for bucket in buckets
         }
         if not (count and paths):
             return no_rows(self.ledger.spark, self.schema).select(identity)
@@ -81,39 +110,78 @@ class AcknowledgementIndex:
         is_candidate = identity.between(least, greatest) & ~F.col("commit_id").isin(self.ledger.withdrawn_ids())
         if count <= _MOST_PROBES:
             is_candidate &= identity.isin([one for (one,) in wanted.select(identity).dropna().collect()])
-        found = self.ledger.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*sorted(paths))
-        return probably_among(found.where(is_candidate).select(identity), wanted, self.identity).distinct()
-
-    def _segments(self, earliest: int | None) -> Iterator[tuple[Folder, int]]:
-        """The segments that may know a message delivered at ``earliest`` or later, with their numbers of buckets."""
-        is_bounded = self.redelivered_within is not None and earliest is not None
-        for name in self.folder.names():
-            buckets, latest, _ = name.split("_")
-            if not (is_bounded and latest and int(latest) < earliest - micros(self.redelivered_within)):
-                yield self.folder / name, int(buckets)
+        return probably_among(self._read(paths).where(is_candidate).select(identity), wanted, self.identity).distinct()
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer count, for a clean-up job to remove when no replay is running."""
+        retired = set(self.folder.names()) - {segment.name for segment in self._segments()}
+        return [(self.folder / name).path for name in sorted(retired)]
+
+    def _segments(self) -> list[_Segment]:
+        """The segments that no other has taken in, oldest first."""
+        current: list[_Segment] = []
+        for segment in sorted(map(_Segment.named, self.folder.names()), key=lambda one: (one.first, -one.last)):
+            if not current or segment.last > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _may_know(self, segment: _Segment, earliest: int | None) -> bool:
+        """Whether a segment can have a message that was delivered again at ``earliest`` or later."""
+        if self.redelivered_within is None or segment.latest is None or earliest is None:
+            return True
+        return segment.latest >= earliest - micros(self.redelivered_within)
 
     def _add(self, commit_ids: Collection[str]) -> None:
         """Publish a segment, and then note its commits. After a crash in between they are indexed twice, harmlessly."""
         rows = self.ledger.read_commits(commit_ids).where(F.col("status") == ACKED)
         count, latest = rows.agg(F.count("*"), _received(rows, F.max)).first()
         if count:
-            buckets = min(_MOST_BUCKETS, 1 << (math.ceil(count / self.ids_per_bucket) - 1).bit_length())
-            entries = rows.select(self.schema.names).distinct()
-            dealt = entries.withColumn("bucket", _hashed(self.identity, buckets)).repartition(buckets, "bucket")
-            bloom_filter = {
-                f"parquet.bloom.filter.enabled#{self.identity}": "true",
-                f"parquet.bloom.filter.expected.ndv#{self.identity}": str(math.ceil(count / buckets)),
-                f"parquet.bloom.filter.fpp#{self.identity}": "0.0001",
-                "parquet.bloom.filter.max.bytes": str(8 * IDS_PER_BUCKET),
-            }
-            in_order = dealt.sortWithinPartitions("bucket", self.identity)
-            staged, _ = stage(in_order, self.folder, ["bucket"], options=bloom_filter)
-            for empty in {f"bucket={bucket}" for bucket in range(buckets)} - set(staged.names()):
-                (staged / empty).create()
-            staged.rename(self.folder / f"{buckets}_{'' if latest is None else latest}_{new_commit_id()}")
+            stored = self._segments()
+            number = stored[-1].last + 1 if stored else 0
+            parts = self._worth_merging([*stored, _Segment(number, number, count, 0, latest)])
+            ids = sum(part.ids for part in parts)
+            buckets = min(_MOST_BUCKETS, 1 << (math.ceil(ids / self.ids_per_bucket) - 1).bit_length())
+            latest = None if latest is None else max(part.latest for part in parts)
+            older = self._read([(self.folder / part.name).path for part in parts[:-1]])
+            entries = rows.select(self.schema.names).union(older)
+            self._publish(_Segment(parts[0].first, number, ids, buckets, latest), entries)
         for commit_id in commit_ids:
             (self.folder / f"_read/{commit_id}").create()
 
+    def _worth_merging(self, segments: list[_Segment]) -> list[_Segment]:
+        """The newest segment, with all of its period from the first one that is small beside those after it."""
+        chosen, ids = segments[-1:], 0
+        period = self._period(segments[-1])
+        for length, segment in enumerate(takewhile(lambda one: self._period(one) == period, reversed(segments)), 1):
+            ids += segment.ids
+            if _GROWTH * segment.ids <= ids:
+                chosen = segments[-length:]
+        return chosen
+
+    def _period(self, segment: _Segment) -> int | None:
+        if segment.latest is None:
+            return None
+        return segment.latest // micros(self.redelivered_within) if self.redelivered_within else 0
+
+    def _publish(self, segment: _Segment, entries: DataFrame) -> None:
+        bloom_filter = {
+            f"parquet.bloom.filter.enabled#{self.identity}": "true",
+            f"parquet.bloom.filter.expected.ndv#{self.identity}": str(math.ceil(segment.ids / segment.buckets)),
+            f"parquet.bloom.filter.fpp#{self.identity}": "0.0001",
+            "parquet.bloom.filter.max.bytes": str(8 * IDS_PER_BUCKET),
+        }
+        dealt = entries.distinct().withColumn("bucket", _hashed(self.identity, segment.buckets))
+        in_order = dealt.repartition(segment.buckets, "bucket").sortWithinPartitions("bucket", self.identity)
+        staged, _ = stage(in_order, self.folder, ["bucket"], options=bloom_filter)
+        for empty in {f"bucket={bucket}" for bucket in range(segment.buckets)} - set(staged.names()):
+            (staged / empty).create()
+        staged.rename(self.folder / segment.name)
+
+    def _read(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.ledger.spark, self.schema)
+        return self.ledger.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*sorted(paths))
+
 
 def _received(rows: DataFrame, extreme: Callable[[Column], Column]) -> Column:
     """Aggregate: the first or last time of delivery, in microseconds; null unless every row tells its own."""
