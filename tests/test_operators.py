@@ -107,17 +107,19 @@ def test_nearest(rows):
     assert_same_rows(found.select("key", "recorded_at", "before.time", "after.time"), expected)
 
 
-def test_trailing_stats(rows):
+@pytest.mark.parametrize("slice_length", [None, 4 * HOUR, 45 * MINUTE])
+def test_trailing_stats(rows, slice_length):
     expected = []
     for key, samples in ALL.items():
         for time, value in samples:
             window = [v for t, v in samples if time - timedelta(hours=8) < t <= time]
             expected.append((key, time, value, len(window), sum(window) / len(window), max(window)))
-    assert_same_rows(series.with_trailing_stats(rows, KEYS, 8 * HOUR), expected)
+    assert_same_rows(series.with_trailing_stats(rows, KEYS, 8 * HOUR, slice_length), expected)
 
 
+@pytest.mark.parametrize("slice_length", [None, 45 * MINUTE])
 @pytest.mark.parametrize("half_life", [2 * MINUTE, HOUR])
-def test_smoothing(rows, half_life):
+def test_smoothing(rows, half_life, slice_length):
     expected = []
     for key, samples in ALL.items():
         before, level = samples[0]
@@ -125,7 +127,7 @@ def test_smoothing(rows, half_life):
             weight = 0.5 ** ((time - before) / timedelta(microseconds=half_life))
             before, level = time, weight * level + (1 - weight) * value
             expected.append((key, time, value, level))
-    assert_same_rows(series.with_smoothed(rows, KEYS, half_life), expected)
+    assert_same_rows(series.with_smoothed(rows, KEYS, half_life, slice_length), expected)
 
 
 @pytest.mark.parametrize("slice_length", [None, 15 * MINUTE])

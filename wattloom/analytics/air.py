@@ -27,13 +27,13 @@ _MAD_TO_SIGMA = 1.4826
 
 def exposure(iaq: DataFrame) -> DataFrame:
     """The mean and maximum of the eight hours up to each sample, the period for which exposure limits are stated."""
-    stats = with_trailing_stats(samples(iaq, "value"), POINT, 8 * HOUR)
+    stats = with_trailing_stats(samples(iaq, "value"), POINT, 8 * HOUR, slice_for(iaq))
     return stats.withColumnsRenamed({"window_samples": "samples", "window_mean": "mean_8h", "window_max": "max_8h"})
 
 
 def smoothed(iaq: DataFrame, half_life: int = HOUR) -> DataFrame:
     """Each sample with the exponential moving average of its series."""
-    return with_smoothed(samples(iaq, "value"), POINT, half_life)
+    return with_smoothed(samples(iaq, "value"), POINT, half_life, slice_for(iaq))
 
 
 def spikes(iaq: DataFrame, reach: int = 3, sigmas: float = 5) -> DataFrame:

@@ -8,6 +8,7 @@ the slices up. Without a ``slice_length``, the densest series decides it: see ``
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -15,15 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import finite, is_finite
-from wattloom.functions.times import DAY, hour_start, micros_between, period_number, shifted, utc_day
+from wattloom.functions.times import DAY, floor_div, hour_start, micros_between, period_number, shifted, utc_day
 from wattloom.operators.records import union_by_type
 from wattloom.operators.skew import ROWS_PER_SHARE, key_sizes
 from wattloom.sensors import POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 SLICE = "_slice"
-# Decay is computed in slices of this many half-lives; after so many slices a weight is zero as a double.
-_HALF_LIVES_PER_SLICE = 24
-_SLICES_TO_FORGET = 46
+# Decay is computed in eras of this many half-lives; after so many eras a weight is zero as a double.
+_HALF_LIVES_PER_ERA = 24
+_ERAS_TO_FORGET = 46
 _SHORTEST_SLICE = DAY >> 13
 
 
@@ -220,64 +221,80 @@ def with_session(rows: DataFrame, keys: Sequence[str], longest_gap: int) -> Data
     return rows.join(sessions, [*keys, SLICE]).drop(SLICE)
 
 
-def with_trailing_stats(series: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+def with_trailing_stats(
+    series: DataFrame, keys: Sequence[str], length: int, slice_length: int | None = None
+) -> DataFrame:
     """Add ``window_samples``, ``window_mean`` and ``window_max`` over the ``length`` of time up to each sample.
 
-    The period is the end of the previous slice plus the start of the sample's own. Both parts are
-    running aggregates, so the cost doesn't depend on how many samples a period holds.
+    Slices are shortened to divide that length. A period is then the end of one slice, some whole ones, and the start
+    of the sample's own. Both ends are running aggregates, so the cost doesn't depend on how many samples it holds.
     """
-    leaving = F.col("_leaving")
+    slice_length = math.gcd(length, min(length, slice_length or fitting_slice(series, keys)))
+    value, leaving = F.col("value"), F.col("_leaving")
     rows = series.withColumn("_leaving", F.explode(F.array(F.lit(False), F.lit(True))))
     rows = rows.withColumn("_at", F.unix_micros(TIME) + F.when(leaving, length).otherwise(0))
-    rows = rows.withColumn(SLICE, F.col("_at") - F.pmod("_at", F.lit(length)))
+    rows = rows.withColumn(SLICE, floor_div(F.col("_at"), slice_length))
     entered = _inside(keys, "_at").rangeBetween(Window.unboundedPreceding, 0)
     not_yet_left = _inside(keys, F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    own, older = F.when(~leaving, F.col("value")), F.when(leaving, F.col("value"))
-
-    count = F.count(own).over(entered) + F.count(older).over(not_yet_left)
-    total = F.sum(own).over(entered) + F.coalesce(F.sum(older).over(not_yet_left), F.lit(0.0))
-    greatest = F.greatest(F.max(own).over(entered), F.max(older).over(not_yet_left))
-    stats = {"window_samples": count, "window_mean": F.try_divide(total, count), "window_max": greatest}
-    return rows.withColumns(stats).where(~leaving).drop("_leaving", "_at", SLICE)
-
-
-def with_smoothed(series: DataFrame, keys: Sequence[str], half_life: int) -> DataFrame:
+    parts = [
+        [aggregate(values).over(window) for aggregate in (F.count, F.sum, F.max)]
+        for values, window in ((F.when(~leaving, value), entered), (F.when(leaving, value), not_yet_left))
+    ]
+    if whole_slices := length // slice_length - 1:
+        between = Window.partitionBy(*keys).orderBy(SLICE).rangeBetween(-whole_slices, -1)
+        totals = {"_count": F.sum(F.count(value)), "_sum": F.sum(F.sum(value)), "_max": F.max(F.max(value))}
+        middles = (total.over(between).alias(name) for name, total in totals.items())
+        rows = rows.join(_sliced(series, slice_length).groupBy(*keys, SLICE).agg(*middles), [*keys, SLICE])
+        parts.append([F.col(name) for name in totals])
+
+    counts, sums, maxima = zip(*parts)
+    count, total = (sum(map(F.zeroifnull, terms)) for terms in (counts, sums))
+    stats = {"window_samples": count, "window_mean": F.try_divide(total, count), "window_max": F.greatest(*maxima)}
+    return rows.withColumns(stats).where(~leaving).select(*series.columns, *stats)
+
+
+def with_smoothed(series: DataFrame, keys: Sequence[str], half_life: int, slice_length: int | None = None) -> DataFrame:
     """Add ``smoothed``, the exponential moving average of an irregular series with this ``half_life``.
 
-    The average trails the latest sample by the sum of all earlier steps, each decayed by its age.
-    Within a slice that is a running sum; what is left of earlier slices is carried in from their ends.
+    The average trails the latest sample by the sum of all earlier steps, each decayed by its age. Within an *era*
+    of some half-lives that is a running sum, taken slice by slice. What is left of earlier eras is carried in.
     """
-    slice_length = _HALF_LIVES_PER_SLICE * half_life
-    value, inside = F.col("value"), _inside(keys)
+    era_length, in_slice = _HALF_LIVES_PER_ERA * half_life, [*keys, "_era", SLICE]
+    value, inside, across = F.col("value"), _inside([*keys, "_era"]), Window.partitionBy(*keys, "_era").orderBy(SLICE)
+    era_end = F.timestamp_micros((F.col("_era") + 1) * era_length)
 
-    def decay(start: Column, end: Column) -> Column:
+    def decay(start: Column | str, end: Column) -> Column:
         return F.pow(F.lit(0.5), micros_between(start, end) / half_life)
 
+    def step_to(reached: Column, window: WindowSpec) -> Column:
+        return F.zeroifnull((F.lag(value).over(window) - reached) * decay(F.lag(TIME).over(window), era_end))
+
+    def state_after(steps: Column) -> Column:
+        smoothed = value + steps / decay(TIME, era_end)
+        return F.struct(F.col(TIME).alias("time"), F.col("_first").alias("first_value"), smoothed.alias("smoothed"))
+
     def carry_on(state: Column, part: Column) -> Column:
         left_over = (state["smoothed"] - part["first_value"]) * decay(state["time"], part["time"])
         return part.withField("smoothed", part["smoothed"] + F.coalesce(left_over, F.lit(0.0)))
 
-    slice_end = F.timestamp_micros((F.col(SLICE) + 1) * slice_length)
-    step = (F.lag("value").over(inside) - value) * decay(F.lag(TIME).over(inside), slice_end)
-    rows = _sliced(series, slice_length).withColumn("_step", F.coalesce(step, F.lit(0.0)))
-    trailing = F.sum("_step").over(inside.rowsBetween(Window.unboundedPreceding, 0)) / decay(F.col(TIME), slice_end)
-    rows = rows.withColumns({"smoothed": value + trailing, "_first": F.first("value").over(inside)})
-
-    slice_ends = rows.groupBy(*keys, SLICE).agg(
-        F.struct(
-            F.max(TIME).alias("time"),
-            F.max("_first").alias("first_value"),
-            F.max_by("smoothed", TIME).alias("smoothed"),
-        ).alias("_end")
-    )
-    history = F.collect_list("_end").over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-_SLICES_TO_FORGET, -1))
+    rows = _sliced(series, slice_length or fitting_slice(series, keys))
+    rows = rows.withColumn("_era", period_number(TIME, era_length)).withColumn("_step", step_to(value, inside))
+    rows = rows.withColumn("_steps", F.sum("_step").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+
+    last = (F.max_by(name, TIME).alias(name) for name in (TIME, "value", "_steps"))
+    slices = rows.groupBy(*in_slice).agg(*last, F.min_by(value, TIME).alias("_opening"))
+    slices = slices.withColumn("_gain", step_to(F.col("_opening"), across) + F.lag("_steps", 1, 0.0).over(across))
+    slices = slices.withColumns({"_earlier": F.sum("_gain").over(across), "_first": F.first("_opening").over(across)})
+
+    end = F.max_by(state_after(F.col("_earlier") + F.col("_steps")), SLICE)
+    history = F.collect_list(end).over(Window.partitionBy(*keys).orderBy("_era").rowsBetween(-_ERAS_TO_FORGET, -1))
     nothing = F.lit(None).cast("struct<time:timestamp,first_value:double,smoothed:double>")
-    carried = slice_ends.withColumn("_history", history).select(
-        *keys, SLICE, F.aggregate("_history", nothing, carry_on).alias("_carried")
-    )
-    own = F.struct(F.col(TIME).alias("time"), F.col("_first").alias("first_value"), "smoothed")
-    smoothed = carry_on(F.col("_carried"), own)["smoothed"]
-    return rows.join(carried, [*keys, SLICE]).select(*series.columns, smoothed.alias("smoothed"))
+    starts = F.collect_list(F.struct(SLICE, "_earlier", "_first"))
+    eras = slices.groupBy(*keys, "_era").agg(history.alias("_history"), starts.alias("_starts"))
+    eras = eras.withColumn("_carried", F.aggregate("_history", nothing, carry_on))
+    carried = eras.select(*keys, "_era", "_carried", F.inline("_starts"))
+    smoothed = carry_on(F.col("_carried"), state_after(F.col("_earlier") + F.col("_steps")))["smoothed"]
+    return rows.join(carried, in_slice).select(*series.columns, smoothed.alias("smoothed"))
 
 
 def _merge_runs(parts: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
