@@ -15,7 +15,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
 from wattloom.ingest import Warehouse, replay_held
 from wattloom.plans.statements import statements
 from wattloom.sensors import GAS, GEMS
-from wattloom.sinks import AppendTable, CatalogTable, DailyTable, DayLog
+from wattloom.sinks import CatalogTable, DailyTable, DayLog
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
@@ -227,11 +227,11 @@ def test_a_batch_is_compared_only_with_the_days_it_is_about(spark, tmp_path, lan
     def air(number, day, message_id):
         return delivery(number, envelope("iaq", record(time=at(days=day), value=1)), message_id=message_id)
 
-    days, read_matching = set(), AppendTable.read_matching
+    days, read_matching = set(), DayLog.read_matching
 
     def watched(self, rows):
         found = read_matching(self, rows)
-        days.update(name.split("/")[-2][-10:] for (name,) in found.select(F.input_file_name()).collect())
+        days.update(name.split("/")[-3] for name in found.inputFiles())
         return found
 
     table = views.hourly_iaq_table(spark, tmp_path / "table")
@@ -239,10 +239,10 @@ def test_a_batch_is_compared_only_with_the_days_it_is_about(spark, tmp_path, lan
     landing.drop([air(day, day, f"m{day}") for day in range(3)])
     landing.run(*arguments)
     landing.drop([air(9, 1, "m1")])
-    monkeypatch.setattr(AppendTable, "read_matching", watched)
+    monkeypatch.setattr(DayLog, "read_matching", watched)
     landing.run(*arguments)
 
-    assert days == {"2024-03-05"} and not (tmp_path / "checkpoint/state").exists()
+    assert days == {f"epoch_day={at(days=1).timestamp() // 86400:.0f}"} and not (tmp_path / "checkpoint/state").exists()
     assert (table.read().agg(F.sum("readings")).first()[0] if job == "hourly" else warehouse.readings().count()) == 3
 
 

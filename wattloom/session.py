@@ -90,6 +90,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def written(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block. A stream can do this in every batch and leave nothing behind."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        Folder(spark, path).delete()
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
     items = list(items)

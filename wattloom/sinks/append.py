@@ -126,12 +126,6 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions to which ``rows`` belong, of which there must be a bounded number."""
-        (column,) = self.partition_by
-        values = [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
-        return self.read().where(F.col(column).cast("string").isin(values))
-
     def folder_of(self, commit_id: str, below: str | None = None) -> Folder:
         return (self.folder / below if below else self.folder) / (_COMMIT + check_commit_id(commit_id))
 

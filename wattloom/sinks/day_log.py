@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,8 +38,7 @@ class DayLog:
         """File ``rows`` under their days. Repeating an append adds only the days that a crash left out."""
         staged = self._record_of(commit_id)
         if not staged.exists():
-            day = F.coalesce(period_number(self.time_column, DAY), F.lit(_UNDATED))
-            by_day = conform(rows, self.schema, self.folder.path).withColumn(_DAY, day).hint("rebalance", _DAY)
+            by_day = conform(rows, self.schema, self.folder.path).withColumn(_DAY, self._day()).hint("rebalance", _DAY)
             in_order = by_day.withColumn("commit", F.lit(commit_id)).sortWithinPartitions(_DAY, "commit", *self.order)
             written, _ = stage(in_order, self.folder, [_DAY, "commit"])
             staged.parent.create()
@@ -59,9 +58,16 @@ class DayLog:
         """The rows of some of the ``days()``."""
         return self._read([f"{_DAY}={day}" for day in days])
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``rows`` have, which the calendar bounds."""
+        return self.read_days({day for (day,) in rows.select(self._day()).distinct().collect()} & set(self.days()))
+
     def read_commit(self, commit_id: str) -> DataFrame:
         return self._read([f"{_DAY}={day}/commit={commit_id}" for day in self.days(commit_id)])
 
+    def _day(self) -> Column:
+        return F.coalesce(period_number(self.time_column, DAY), F.lit(_UNDATED))
+
     def _record_of(self, commit_id: str) -> Folder:
         return self.folder / f"{_COMMITS}/{check_commit_id(commit_id)}"
 

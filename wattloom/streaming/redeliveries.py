@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.times import DAY
 from wattloom.operators.skew import first_per_key
 from wattloom.session import cached
-from wattloom.sinks import AppendTable
+from wattloom.sinks import DayLog
 
 _DAY, _DIGEST = "body_day", "digest"
 
@@ -23,17 +24,16 @@ class SeenMessages:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, f"{_DIGEST} binary, {_DAY} date", partition_by=[_DAY])
+        self.table = DayLog(spark, path, f"{_DIGEST} binary, {_DAY} timestamp", _DAY)
 
     @contextmanager
     def first_deliveries(self, deliveries: DataFrame, commit_id: str) -> Iterator[DataFrame]:
         """Remember a batch, and give the first delivery of each message that is new. A retry gives the same."""
         parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("message_id", "body"))
         spelt = F.regexp_substr("body", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
-        day = F.coalesce(spelt, F.date_from_unix_date(F.lit(0)))
+        day = F.timestamp_micros(F.unix_date(spelt).cast("long") * DAY)
         keyed = deliveries.withColumns({_DIGEST: F.unhex(F.sha2(F.concat(*parts), 256)), _DAY: day})
         with cached(first_per_key(keyed, [_DIGEST], ["receipt_id"])) as firsts:
-            if not self.table.has_commit(commit_id):
-                new = firsts.select(_DIGEST, _DAY).join(self.table.read_matching(firsts), _DIGEST, "left_anti")
-                self.table.append(new.hint("rebalance", _DAY), commit_id)
-            yield firsts.join(self.table.read(commit_id), _DIGEST, "left_semi").select(deliveries.columns)
+            new = firsts.select(_DIGEST, _DAY).join(self.table.read_matching(firsts), _DIGEST, "left_anti")
+            self.table.append(new, commit_id)
+            yield firsts.join(self.table.read_commit(commit_id), _DIGEST, "left_semi").select(deliveries.columns)

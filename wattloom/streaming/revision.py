@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from wattloom.functions.times import DAY, floor_div, period_number
 from wattloom.operators.skew import lookup
 from wattloom.sensors import TIME
-from wattloom.session import cached
+from wattloom.session import written
 from wattloom.sinks import DailyTable, DayLog
 from wattloom.sinks.versioned import VersionedTable
 from wattloom.streaming.runner import start
@@ -98,18 +98,22 @@ class Reviser:
         touched = news.agg(F.bool_or(F.lit(episodes.opens)).alias("_opens"))
         onwards = touched.groupBy(*keys).agg((F.min("_day") * DAY).alias("_read_from"), F.lit(_NEVER).alias("_until"))
         with (
-            cached(_within(self._by_end, onwards, keys, episodes.end).select(columns)) as stored,
-            cached(_stretches(touched, stored, episodes)) as stretches,
+            written(_within(self._by_end, onwards, keys, episodes.end).select(columns), "episodes") as stored,
+            written(_stretches(touched, stored, episodes), "stretches") as stretches,
+            written(self._changes(stored, stretches), "changes") as changes,
         ):
-            derived = episodes.derive(_within(log, stretches, keys, F.unix_micros(TIME)).select(log.schema.names))
-            both = derived.select(*columns, F.lit(1).alias("_gain")).union(stored.withColumn("_gain", F.lit(-1)))
-            revised = lookup(both, stretches, keys, [episodes.start]).where(
-                (episodes.start >= F.col("_from")) & (episodes.start < F.col("_until"))
-            )
-            with cached(revised.groupBy(*columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0")) as changes:
-                # The copy comes last, so that after a crash in between the same changes are found again.
-                for target in (self.table, self._by_end):
-                    _apply(target, changes, episodes, commit_id)
+            # The copy comes last, so that after a crash in between the same changes are found again.
+            for target in (self.table, self._by_end):
+                _apply(target, changes, episodes, commit_id)
+
+    def _changes(self, stored: DataFrame, stretches: DataFrame) -> DataFrame:
+        """The episodes of the ``stretches`` that are new, with a ``_gain`` of 1, or no longer hold, with -1."""
+        episodes, keys, columns = self.episodes, self.episodes.keys, self.table.schema.names
+        facts = _within(self._log, stretches, keys, F.unix_micros(TIME)).select(self._log.schema.names)
+        derived = episodes.derive(facts).select(*columns, F.lit(1).alias("_gain"))
+        both = lookup(derived.union(stored.withColumn("_gain", F.lit(-1))), stretches, keys, [episodes.start])
+        revised = both.where((episodes.start >= F.col("_from")) & (episodes.start < F.col("_until")))
+        return revised.groupBy(*columns).agg(F.sum("_gain").alias("_gain")).where(F.col("_gain") != 0)
 
 
 def maintain(

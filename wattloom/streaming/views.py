@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.analytics.air import ALERT_ABOVE, alerts
 from wattloom.functions.columns import is_finite
-from wattloom.functions.times import MINUTE, hour_start, shifted, utc_day
+from wattloom.functions.times import MINUTE, hour_start, shifted
 from wattloom.maintenance.merges import NEWEST_FIRST
 from wattloom.operators.records import explode_readings, is_known, measure_columns
 from wattloom.operators.series import daily_rises, samples, slice_for, with_session
@@ -16,7 +16,7 @@ from wattloom.operators.skew import first_per_key, lookup
 from wattloom.operators.verdicts import judge_queue, queue_readings
 from wattloom.sensors import BUILDING, GEMS, IAQ, POINT, READING_KEY, SENSORS, TIME, TYPED_POINT, all_measures
 from wattloom.session import materialize
-from wattloom.sinks import AppendTable, DailyTable, LatestTable
+from wattloom.sinks import AppendTable, DailyTable, DayLog, LatestTable
 from wattloom.streaming.revision import Episodes, maintain
 from wattloom.streaming.runner import start
 
@@ -55,17 +55,17 @@ def keep_hourly_iaq(
     The stream has no state. Readings are logged by day beside the checkpoint, and a batch computes the
     hours that it touches again, from the log of their days alone.
     """
-    log_schema, key = f"{_POINT}, recorded_at timestamp, value double, day date", [*POINT, "hour_start"]
-    log = AppendTable(table.spark, f"{checkpoint}/readings", log_schema, partition_by=["day"])
+    log = DayLog(table.spark, f"{checkpoint}/readings", f"{_POINT}, recorded_at timestamp, value double", TIME)
+    key = [*POINT, "hour_start"]
 
     def by_hour(readings: DataFrame) -> DataFrame:
         return readings.withColumn("hour_start", hour_start(TIME))
 
     def commit(batch: DataFrame, commit_id: str) -> None:
-        log.append(batch.distinct().withColumn("day", utc_day(TIME)).hint("rebalance", "day"), commit_id)
+        log.append(batch.distinct(), commit_id)
         if table.has_commit(commit_id):
             return
-        readings = by_hour(log.read(commit_id))
+        readings = by_hour(log.read_commit(commit_id))
         if table.last_commit() is not None:
             touched = readings.select(*key).distinct()
             readings = by_hour(log.read_matching(readings)).distinct().join(touched, key, "left_semi")
