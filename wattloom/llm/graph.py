@@ -52,7 +52,9 @@ def components(links: DataFrame) -> DataFrame:
     labels = levels.pop()
     while levels:
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = levels.pop().join(later, "component", "left")
+        members = levels.pop()
+        crowded = crowded_keys(key_sizes(members, ["component"]))
+        labels = lookup(members, later, ["component"], ["node"], "left", crowded)
         labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
