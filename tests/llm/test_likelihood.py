@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
@@ -76,6 +77,19 @@ def test_scores_equal_the_textbook_version(spark, order, escape, verbatim):
     )
 
 
+def test_a_saved_model_learns_more_as_if_it_had_seen_all_texts_at_once(spark, tmp_path):
+    earlier, later = texts_of(8, 30), [*texts_of(9, 30), None, "Upper  Case\n"]
+    ppm.fit_partial_matching(documents(spark, enumerate(earlier)), 2, "C", verbatim=True).save(tmp_path)
+    grown = ppm.learn_more(ppm.load_partial_matching(spark, tmp_path), documents(spark, enumerate(later)))
+    plain, texts = PlainMatcher(earlier + later, 2, "C", verbatim=True), [*texts_of(10, 10), *ODD_TEXTS]
+    assert_same_rows(
+        score_texts(documents(spark, enumerate(texts)), {"m": grown}).select("doc_id", "m.log10_p"),
+        [(n, plain.score(text)) for n, text in enumerate(texts)],
+    )
+    with pytest.raises(AnalysisException, match="already exists"):
+        grown.save(tmp_path)
+
+
 def test_the_symbols_of_any_context_have_probability_one_together(spark, model):
     contexts = [0, *(sum((byte + 1) << 8 * age for age, byte in enumerate(s[::-1])) for s in (b"tio", b"qin", b"qqq"))]
     keys = spark.range(ppm.SYMBOLS).select("id", F.explode(F.lit(contexts)).alias("context"))

@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import raw_bytes
@@ -49,6 +49,15 @@ class PartialMatchModel:
     trie: DataFrame
     order: int
     escape: str
+    verbatim: bool
+
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, for ``load_partial_matching``. Its settings come last, and complete it."""
+        self.trie.write.parquet(f"{path}/trie")
+        self.known.write.parquet(f"{path}/known")
+        settings = F.lit(self.order).alias("order"), F.lit(self.escape).alias("escape")
+        one_row = self.trie.sparkSession.range(1, numPartitions=1)
+        one_row.select(*settings, F.lit(self.verbatim).alias("verbatim")).write.parquet(f"{path}/settings")
 
     def price(self, keys: DataFrame) -> DataFrame:
         discount, gain = _ESCAPES[self.escape]
@@ -86,10 +95,20 @@ def fit_partial_matching(
     """
     if not 0 <= order <= MAX_ORDER or escape not in _ESCAPES:
         raise ValueError(f"the order lies between 0 and {MAX_ORDER}, and the escape is one of {sorted(_ESCAPES)}")
-    cut = partial(grams, order=order, verbatim=verbatim)
-    counts = count_keys(documents, cut, "long")
-    trie = materialize(_trie(counts, order), "context-trie")
-    return PartialMatchModel(materialize(_leaves(trie, order, escape), "known-grams"), cut, trie, order, escape)
+    return _from_counts(count_keys(documents, _cutter(order, verbatim), "long"), order, escape, verbatim)
+
+
+def learn_more(model: PartialMatchModel, documents: DataFrame) -> PartialMatchModel:
+    """The model that fitting on its texts and these ``documents`` together would give, without reading the former."""
+    both = model.known.select("key", "count").union(count_keys(documents, model.cut, "long"))
+    return _from_counts(both, model.order, model.escape, model.verbatim)
+
+
+def load_partial_matching(spark: SparkSession, path: str) -> PartialMatchModel:
+    """A model that was saved at ``path``. Its tables are read from there whenever it scores."""
+    settings, known, trie = (spark.read.parquet(f"{path}/{name}") for name in ("settings", "known", "trie"))
+    order, escape, verbatim = settings.first()
+    return PartialMatchModel(known, _cutter(order, verbatim), trie, order, escape, verbatim)
 
 
 def grams(texts: pa.Array, order: int, verbatim: bool) -> pa.ListArray:
@@ -103,6 +122,16 @@ def grams(texts: pa.Array, order: int, verbatim: bool) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, packed)
 
 
+def _cutter(order: int, verbatim: bool) -> Cutter:
+    return partial(grams, order=order, verbatim=verbatim)
+
+
+def _from_counts(counts: DataFrame, order: int, escape: str, verbatim: bool) -> PartialMatchModel:
+    trie = materialize(_trie(counts, order), "context-trie")
+    known = materialize(_leaves(trie, order, escape), "known-grams")
+    return PartialMatchModel(known, _cutter(order, verbatim), trie, order, escape, verbatim)
+
+
 def _trie(counts: DataFrame, order: int) -> DataFrame:
     """The nodes of all contexts. A node has at most 256 followers and as many children, so no key is ever hot."""
     endings = F.array(*(_last(F.col("key"), depth + 1) for depth in range(order + 1)))
