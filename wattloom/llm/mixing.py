@@ -57,16 +57,20 @@ class Mix:
         documents = _with_source(self.sizes, self.sources).join(taken, "doc_id", "left").fillna({"taken": 0})
         return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
-    def whole_documents(self, documents: DataFrame) -> DataFrame:
-        """The rows of ``documents``, once for each repetition of which the mix takes at least half.
+    def scheduled(self, documents: DataFrame) -> DataFrame:
+        """Each repetition of which the mix takes at least half: its first ``slot``, its ``epoch``, and the ``row``.
 
         Only the last document of a source can be taken in part. Each partition follows the schedule.
         """
         uses = self.spans.groupBy("doc_id", "epoch").agg(F.min("slot").alias("slot"), F.sum("length").alias("taken"))
-        uses = uses.join(self.sizes, "doc_id").where(2 * F.col("taken") >= F.col("size")).select("doc_id", "slot")
+        uses = uses.join(self.sizes, "doc_id").where(2 * F.col("taken") >= F.col("size"))
         rows = documents.select("doc_id", _version().alias("version"), F.struct("*").alias("row"))
         used = first_per_key(rows, ["doc_id"], ["version"]).join(uses, "doc_id")
-        return used.sortWithinPartitions("slot", "doc_id").select("row.*")
+        return used.sortWithinPartitions("slot", "doc_id").select("slot", "epoch", "row")
+
+    def whole_documents(self, documents: DataFrame) -> DataFrame:
+        """The ``scheduled`` rows, with the columns of ``documents`` and no others."""
+        return self.scheduled(documents).select("row.*")
 
 
 def mix_sources(
