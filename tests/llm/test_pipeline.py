@@ -8,8 +8,9 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import table
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, WORD_BPE, documents, ids_of, prose, with_clashing_columns
+from wattloom.llm import jobs, simhash
 from wattloom.llm.__main__ import main
 from wattloom.session import materialize
 
@@ -66,6 +67,18 @@ def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_packed(results):
     assert dict(rows_of(results["packing"].groupBy("doc_id").sum("length"))) == tokens
 
 
+def test_duplicates_are_dropped_alike_with_and_without_a_broadcast(results):
+    shuffled = simhash.drop_near_duplicates(results["language"], most_broadcast=0)
+    assert_same_rows(shuffled.select("doc_id", "text"), rows_of(results["near_duplicates"].select("doc_id", "text")))
+
+
+def test_slot_and_epoch_tell_the_repetitions_of_a_document_apart(results):
+    unique = results["near_duplicates"]
+    uses = sorted(rows_of(jobs.mix_of(unique).scheduled(unique).select("row.doc_id", "slot", "epoch")))
+    expected = [(doc_id, epoch) for doc_id, copies in sorted(ids(results["mixing"]).items()) for epoch in range(copies)]
+    assert [(doc_id, epoch) for doc_id, _, epoch in uses] == expected
+
+
 def test_the_result_has_the_ids_to_train_on(results):
     ids = {doc_id: ids_of(text, WORD_BPE, 1) for doc_id, text in rows_of(results["mixing"].select("doc_id", "text"))}
     for doc_id, start, length, packed in rows_of(results["packing"].select("doc_id", "start", "length", "ids")):

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from wattloom.llm.batches import in_small_batches, offsets_of, positions_within, runs
 from wattloom.llm.graph import least_linked, least_reachable
 from wattloom.operators.skew import crowded_keys, first_per_key, lookup
-from wattloom.session import materialize
+from wattloom.session import materialize, materialize_counted
 
 SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -79,12 +79,26 @@ def near_duplicates(
     return labelled.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row, with all its columns, of each group of ``near_duplicates``: that with the least ``doc_id``."""
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return first_per_key(rows, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, most_broadcast: int = 1 << 21
+) -> DataFrame:
+    """One row, with all its columns, of each group of ``near_duplicates``: that with the least ``doc_id``.
+
+    The decision is made on ids alone. If at most ``most_broadcast`` ids lose a row, they are broadcast, and only
+    the texts of repeated ids are shuffled. Beyond that all texts are shuffled once; the result is the same.
+    """
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    ids = near_duplicates(documents, shingle_words, max_distance).groupBy("doc_id").agg(stays, F.count("*").alias("n"))
+    losing, count = materialize_counted(ids.where("n > 1 OR NOT stays"), "duplicate-ids")
+    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+
+    def one_per_id(some: DataFrame) -> DataFrame:
+        return first_per_key(some, ["doc_id"], [F.xxhash64("row.text")])
+
+    if count > most_broadcast:
+        return one_per_id(rows.join(losing.where("NOT stays"), "doc_id", "left_anti")).select("row.*")
+    repeated = rows.join(F.broadcast(losing.where("stays")), "doc_id", "left_semi")
+    return rows.join(F.broadcast(losing), "doc_id", "left_anti").union(one_per_id(repeated)).select("row.*")
 
 
 def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
