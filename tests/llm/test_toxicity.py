@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import combinations
@@ -45,6 +46,19 @@ def test_the_kernel_counts_gapped_subsequences():
     assert kernel.matrix(pa.array(WORDS), pa.array(WORDS)) == pytest.approx(np.array(expected), abs=1e-6)
 
 
+def test_the_kernel_of_many_alike_words_takes_little_memory():
+    kernel, words = SubsequenceKernel(), [f"lalalalala{number}" for number in range(200)]
+    tracemalloc.start()
+    try:
+        matrix = kernel.matrix(pa.array(words), pa.array(words))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    expected = [[plain_kernel(one, other, kernel) for other in words] for one in words[::33]]
+    assert matrix[::33] == pytest.approx(np.array(expected), rel=1e-6)
+
+
 def test_margins_are_the_sum_over_the_landmarks_and_separate_the_classes():
     kernel, words = SubsequenceKernel(), [word for word in WORDS if word]
     labels = np.array([1.0 if "an" in word else -1.0 for word in words])

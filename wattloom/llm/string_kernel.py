@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from wattloom.llm.batches import mix, offsets_of, positions_within, raw_bytes
 
 _CHARACTERS_AT_ONCE = 1 << 15
-_WORDS_AT_ONCE, _POINTS_AT_ONCE = 256, 2048
+_WORDS_AT_ONCE, _POINTS_AT_ONCE = 64, 2048
+_MATCHES_AT_ONCE = 1 << 17
 _NEWTON_STEPS = 50
 
 
@@ -31,7 +32,10 @@ class SubsequenceKernel:
     bits: int = 22
 
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel between each of ``words`` (rows) and ``landmarks`` (columns)."""
+        """The kernel between each of ``words`` (rows) and ``landmarks`` (columns).
+
+        Shared subsequences are multiplied out a bounded number at a time, however long and alike the words are.
+        """
         columns, features, weights = self._sparse(landmarks)
         order = np.argsort(features, kind="stable")
         columns, features, weights = columns[order], features[order], weights[order]
@@ -40,11 +44,13 @@ class SubsequenceKernel:
             rows, own_features, own_weights = self._sparse(words[low : low + _WORDS_AT_ONCE])
             first = np.searchsorted(features, own_features)
             matches = np.searchsorted(features, own_features, "right") - first
-            theirs = np.repeat(first, matches) + positions_within(matches)
             block = kernel[low : low + _WORDS_AT_ONCE]
-            cells = np.repeat(rows, matches) * len(landmarks) + columns[theirs]
-            products = np.repeat(own_weights, matches) * weights[theirs]
-            block[:] = np.bincount(cells, products, block.size).reshape(block.shape)
+            sums, cuts = np.zeros(block.size), np.flatnonzero(np.diff(np.cumsum(matches) // _MATCHES_AT_ONCE)) + 1
+            for part in map(slice, [0, *cuts], [*cuts, len(matches)]):
+                theirs = np.repeat(first[part], matches[part]) + positions_within(matches[part])
+                cells = np.repeat(rows[part], matches[part]) * len(landmarks) + columns[theirs]
+                sums += np.bincount(cells, np.repeat(own_weights[part], matches[part]) * weights[theirs], block.size)
+            block[:] = sums.reshape(block.shape)
         return kernel
 
     def combine(self, landmarks: pa.Array, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
