@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.folders import is_remote
 from wattloom.functions.times import utc_day
 from wattloom.sensors import TIME
 from wattloom.session import materialize
@@ -14,6 +17,9 @@ from wattloom.session import materialize
 SALTS = 32
 SALT = "_salt"
 ROWS_PER_SHARE = 200_000
+ROWS_PER_TASK = 400_000
+# A Bloom filter has at most this many 64-bit words. A key sets three bits of one, chosen by these parts of its hash.
+_FILTER_WORDS, _FILTER_SHIFTS = 1 << 19, (40, 46, 52)
 
 
 def salt(*spread_by: Column | str, salts: Column | int = SALTS) -> Column:
@@ -83,6 +89,30 @@ def lookup(
     return deal_out(rows, keys, spread_by, crowded).join(copy_out(table, keys, crowded), [*keys, SALT], how).drop(SALT)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle up to ``row_count`` rows by their ``keys`` into tasks of about ``ROWS_PER_TASK``, or one per core.
+
+    Spark's own choice goes by compressed bytes, which say little about the memory that sorting and grouping take,
+    and cannot exceed the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    cores = 1 if is_remote(spark) else spark.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
+
+
+def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are ``wanted``, and some others. The rest are dropped in the scan, unshuffled.
+
+    What is broadcast is a Bloom filter of bounded size. With a few million keys it lets about 1% of the others pass.
+    """
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def on_days_of(history: DataFrame, recent: DataFrame) -> DataFrame:
     """The rows of a long ``history`` on the days that occur in ``recent``, found without a shuffle.
 
