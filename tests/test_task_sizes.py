@@ -55,3 +55,14 @@ def test_a_table_is_caught_up_in_small_tasks(spark, tmp_path, data_dir, largest_
     consume_queue(stream, warehouse, f"{tmp_path}/up", breaker=Breaker()).awaitTermination()
     assert warehouse.readings().count() == 2 * MESSAGES
     assert max(largest_tasks) < MESSAGES / 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "catalog_ingest",
+    ],
+)
+def test_a_load_commits_in_small_tasks(spark, data_dir, largest_tasks, name):
+    jobs()[name](spark, data_dir)
+    assert max(largest_tasks) < MESSAGES / 2
