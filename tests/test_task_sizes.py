@@ -57,6 +57,15 @@ def test_a_table_is_caught_up_in_small_tasks(spark, tmp_path, data_dir, largest_
     assert max(largest_tasks) < MESSAGES / 2
 
 
+def test_a_failing_tables_messages_are_held_whole_in_small_tasks(spark, tmp_path, data_dir, largest_tasks):
+    AppendTable(spark, f"{tmp_path}/iaq", "id long").append(spark.range(1))
+    warehouse, data = Warehouse.at(spark, tmp_path, QUEUE_MESSAGES), Dataset(spark, data_dir)
+    consume_queue(data.queue_stream(), warehouse, f"{tmp_path}/checkpoint").awaitTermination()
+    held = warehouse.ledger.read().where(F.col("reason") == "sink_analysis").select(QUEUE_MESSAGES.names)
+    assert sorted(held.collect()) == sorted(data.deliveries().collect())
+    assert max(largest_tasks) < MESSAGES / 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
