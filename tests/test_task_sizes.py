@@ -66,6 +66,15 @@ def test_a_failing_tables_messages_are_held_whole_in_small_tasks(spark, tmp_path
     assert max(largest_tasks) < MESSAGES / 2
 
 
+@pytest.mark.parametrize("consume", [consume_queue, consume_queue_once])
+def test_a_stream_commits_in_small_tasks(spark, tmp_path, data_dir, largest_tasks, consume):
+    warehouse = Warehouse.at(spark, tmp_path, QUEUE_MESSAGES)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        consume(Dataset(spark, data_dir).queue_stream(), warehouse, f"{tmp_path}/checkpoint").awaitTermination()
+    assert warehouse.readings().count() == MESSAGES
+    assert max(largest_tasks) < MESSAGES / 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
