@@ -83,6 +83,7 @@ def test_a_stream_commits_in_small_tasks(spark, tmp_path, data_dir, largest_task
         "replay_held_messages",
         "replay_with_backoff",
         "withdraw_bad_load",
+        "written_row_counts",
     ],
 )
 def test_a_load_commits_in_small_tasks(spark, data_dir, largest_tasks, name):
