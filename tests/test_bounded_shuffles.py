@@ -44,3 +44,9 @@ def test_a_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
     passed = skew.probably_matching(rows, rows.where(is_wanted), ["id"])
     wanted, others = passed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
     assert wanted == 20_000 and others < 100
+
+
+def test_stuck_runs_shuffle_their_samples_once_into_tasks_of_bounded_size(tables, capsys):
+    found = points.stuck_runs(tables)
+    assert shuffle_widths(found, capsys)[:-1] == [POINTS]
+    assert sorted(map(tuple, found.select("value", "samples").collect())) == [(n + 1, SAMPLES) for n in range(POINTS)]

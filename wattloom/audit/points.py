@@ -51,7 +51,7 @@ def reporting_gaps(tables: Tables, factor: int = 3) -> DataFrame:
 def stuck_runs(tables: Tables, min_samples: int = 6) -> DataFrame:
     """Runs in which a point's signal repeats exactly the same value, other than zero."""
     is_frozen = (F.col("samples") >= min_samples) & (F.col("label") != 0)
-    frozen = runs(signal_samples(tables), TYPED_POINT, F.col("value"), is_frozen, slice_for(*tables.values()))
+    frozen = runs(signal_samples(tables, slice_for(*tables.values())), TYPED_POINT, F.col("value"), is_frozen)
     return frozen.select(*TYPED_POINT, "started_at", "ended_at", "samples", F.col("label").alias("value"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import finite, is_finite
 from wattloom.functions.times import DAY, floor_div, hour_start, micros_between, period_number, shifted, utc_day
 from wattloom.operators.records import union_by_type
-from wattloom.operators.skew import ROWS_PER_SHARE, key_sizes
+from wattloom.operators.skew import ROWS_PER_SHARE, in_bounded_tasks, key_sizes
 from wattloom.sensors import POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 SLICE = "_slice"
@@ -41,12 +41,23 @@ def samples_by_measure(readings: DataFrame, measures: Sequence[str]) -> DataFram
     return per_instant.unpivot([*POINT, TIME], list(measures), "measure", "value").where(F.col("value").isNotNull())
 
 
-def signal_samples(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
-    """The ``samples`` of each type's signal, told apart by ``sensor_type``."""
+def signal_samples(tables: Mapping[SensorType, DataFrame], slice_length: int | None = None) -> DataFrame:
+    """The ``samples`` of each type's signal, told apart by ``sensor_type``.
+
+    With a ``slice_length`` they name their ``SLICE``, and lie by point and slice in tasks of bounded size.
+    Work on whole slices then needs no further shuffle.
+    """
     signals = {
         sensor: rows.select(*READING_KEY, F.col(sensor.signal).alias("value")) for sensor, rows in tables.items()
     }
-    return samples(union_by_type(signals), "value", TYPED_POINT)
+    rows, in_slice = union_by_type(signals), [*TYPED_POINT, SLICE]
+    if slice_length is None:
+        return samples(rows, "value", TYPED_POINT)
+    row_count = rows.count()
+    if slice_length <= _SHORTEST_SLICE:
+        # No slice can part a flood of rows at one instant, so they are combined before they meet.
+        rows = samples(rows, "value", TYPED_POINT)
+    return samples(in_bounded_tasks(_sliced(rows, slice_length), in_slice, row_count), "value", in_slice)
 
 
 def hourly_means(series: DataFrame, keys: Sequence[str] = POINT) -> DataFrame:
@@ -189,10 +200,12 @@ def runs(
 
     A null label continues the current run. A run has its ``label``, ``started_at``, ``ended_at``,
     number of ``samples``, ``lowest`` and ``highest`` value, and ``next_at``, the time of the sample after it.
+    Samples that already name their ``SLICE`` stay in it.
     """
     times = (F.col(TIME).alias(name) for name in ("started_at", "ended_at"))
     values = (F.col("value").alias(name) for name in ("lowest", "highest"))
-    singles = _sliced(series, slice_length or fitting_slice(series, keys)).select(
+    sliced = series if SLICE in series.columns else _sliced(series, slice_length or fitting_slice(series, keys))
+    singles = sliced.select(
         *keys, SLICE, label.alias("label"), *times, F.lit(1).alias("samples"), *values, F.lit(False).alias("_apart")
     )
     inside = _inside(keys, "started_at")
