@@ -50,3 +50,14 @@ def test_stuck_runs_shuffle_their_samples_once_into_tasks_of_bounded_size(tables
     found = points.stuck_runs(tables)
     assert shuffle_widths(found, capsys)[:-1] == [POINTS]
     assert sorted(map(tuple, found.select("value", "samples").collect())) == [(n + 1, SAMPLES) for n in range(POINTS)]
+
+
+def test_the_snapshot_shuffles_its_samples_once_into_tasks_of_bounded_size(tables, capsys):
+    assert shuffle_widths(demand.hourly_snapshot(tables), capsys)[:-1] == [POINTS]
+
+
+@pytest.mark.parametrize("slice_length", [DAY, DAY >> 5, DAY >> 13])
+def test_the_snapshot_does_not_depend_on_the_slices(tables, monkeypatch, slice_length):
+    monkeypatch.setattr(demand, "slice_for", lambda *readings: slice_length)
+    hours = demand.hourly_snapshot(tables).select("iaq_max", "points").collect()
+    assert list(map(tuple, hours)) == [(POINTS, POINTS)] * (SAMPLES // 2)

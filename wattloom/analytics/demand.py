@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import is_finite, named_struct
 from wattloom.functions.times import HOUR, SECOND, hour_of_day, hour_start, is_weekend, period_number, shifted, utc_day
-from wattloom.operators.series import hourly_means, samples, signal_samples, slice_for, with_next
+from wattloom.operators.series import SLICE, hourly_means, samples, signal_samples, slice_for, with_next
 from wattloom.sensors import BUILDING, GAS, GEMS, HEAT, IAQ, POINT, READING_KEY, TIME, TYPED_POINT, SensorType
 
 _ROLLUP_LEVELS = {
@@ -142,9 +142,12 @@ def chart_samples(gems: DataFrame, bucket: int = 6 * HOUR) -> DataFrame:
 
 def hourly_snapshot(tables: Mapping[SensorType, DataFrame]) -> DataFrame:
     """Power, heat, gas and the worst air-quality value side by side, per building and hour."""
+    slice_length = slice_for(*tables.values())
+    # Where no hour spans two slices, naming the slice changes no group and saves a shuffle.
+    series_keys = TYPED_POINT if slice_length % HOUR else (*TYPED_POINT, SLICE)
     point_hours = (
-        signal_samples(tables)
-        .groupBy(*TYPED_POINT, hour_start(TIME).alias("hour_start"))
+        signal_samples(tables, slice_length)
+        .groupBy(*series_keys, hour_start(TIME).alias("hour_start"))
         .agg(F.avg("value").alias("mean"), F.max("value").alias("max"))
     )
     sensor_type = F.col("sensor_type")
