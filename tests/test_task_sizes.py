@@ -75,6 +75,12 @@ def test_a_stream_commits_in_small_tasks(spark, tmp_path, data_dir, largest_task
     assert max(largest_tasks) < MESSAGES / 2
 
 
+def test_first_sound_deliveries_are_committed_in_small_tasks(spark, tmp_path, data_dir, largest_tasks):
+    warehouse = Warehouse.at(spark, tmp_path, QUEUE_MESSAGES)
+    assert ingest_first_sound(Dataset(spark, data_dir).queue_messages(), warehouse).rows_written == {"iaq": MESSAGES}
+    assert max(largest_tasks) < MESSAGES / 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
