@@ -44,6 +44,12 @@ def test_a_load_into_catalog_tables_can_be_repeated_and_needs_no_folder(spark, d
     assert (spark.table(f"{database}.air").count(), spark.table(f"{database}.ledger_queue").count()) == (2, 3)
 
 
+def test_a_load_into_catalog_tables_leaves_no_temporary_table_behind(spark, database):
+    ingest.ingest_into_catalog(spark, {"queue": queue(spark, [AIR])}, {"iaq": f"{database}.air"}, f"{database}.l", "a")
+    tables = {found.name for found in spark.catalog.listTables(database) if not found.isTemporary}
+    assert tables == {"air", "air_commits", "l_queue", "l_queue_commits"}
+
+
 @pytest.mark.parametrize("gas_table", ["air", "missing"])
 def test_an_unfit_destination_is_refused_before_anything_is_made(spark, database, gas_table):
     tables = {"iaq": f"{database}.air", "gas": f"{database}.{gas_table}"}

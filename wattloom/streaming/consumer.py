@@ -123,7 +123,7 @@ def _observed_verdicts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _writer(
     warehouse: Warehouse, breaker: Breaker | None, on_commit: OnCommit | None
 ) -> Callable[[DataFrame, str], Receipt]:
-    """Commits the snapshot of a batch and reports it. One that was committed before a crash is reported from the ledger."""
+    """Commits a parsed batch and reports it. One that was committed before a crash is reported from the ledger."""
     target = GuardedWarehouse(warehouse, breaker) if breaker else warehouse
 
     def write(verdicts: DataFrame, commit_id: str) -> Receipt:
