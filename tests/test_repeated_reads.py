@@ -11,7 +11,11 @@ from tests.comparison import assert_same_rows
 from wattloom import ingest
 from wattloom.ingest import Warehouse
 from wattloom.sensors import SENSORS
+from wattloom.session import written
+from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
+from wattloom.streaming.consumer import consume_queue_once
+from wattloom.streaming.outages import Breaker
 
 AIR, BAD_AIR = envelope("iaq", record(value=1)), envelope("iaq", record(value="1"))
 ONE_OF_EACH = [envelope(sensor.name, record()) for sensor in SENSORS]
@@ -22,9 +26,21 @@ def warehouse(spark, tmp_path):
     return Warehouse.at(spark, tmp_path / "warehouse", QUEUE_MESSAGES)
 
 
+@pytest.fixture
+def consume(spark, tmp_path, warehouse):
+    """Lands some deliveries as one batch, and runs a stream that drops redeliveries."""
+
+    def run(deliveries, **options):
+        queue(spark, deliveries).coalesce(1).write.parquet(f"{tmp_path}/landing", mode="append")
+        messages = stream_messages(spark, f"{tmp_path}/landing")
+        consume_queue_once(messages, warehouse, f"{tmp_path}/checkpoint", **options).awaitTermination()
+
+    return run
+
+
 @contextmanager
 def measured(spark):
-    """After the block, the number of ``jobs`` that it ran and of ``rows`` that their scans read."""
+    """After the block, the ``jobs`` that it ran, the ``rows`` that they scanned and their execution ``memory``."""
     work, tag, context = Counter(), uuid.uuid4().hex, spark.sparkContext._jsc.sc()
     context.addJobTag(tag)
     try:
@@ -33,8 +49,9 @@ def measured(spark):
         context.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
     jobs = [spark.sparkContext.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
-    stages = {stage for job in jobs for stage in job.stageIds}
-    work.update(jobs=len(jobs), rows=sum(context.statusStore().lastStageAttempt(one).inputRecords() for one in stages))
+    work.update(jobs=len(jobs))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(rows=stage.inputRecords(), memory=stage.peakExecutionMemory())
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
@@ -60,3 +77,45 @@ def test_polls_with_null_keys_repeated_ids_or_many_deliveries(spark, warehouse):
         [(None, None, 1), (None, "bad_record", 1), (2, "group_failed", 2), (2, "bad_record", 2), (3, None, 2),
          (3, "not_text", 1), (3, "malformed_json", 1), (4, "group_failed", 199), (4, "bad_record", 1)],
     )
+
+
+def test_each_append_of_a_stream_reads_only_its_own_type(spark, warehouse, consume):
+    bodies = ONE_OF_EACH * 200
+    with measured(spark) as work:
+        consume(bodies)
+    assert warehouse.readings().count() == len(bodies)
+    assert len(bodies) < work["rows"] < 6 * len(bodies)
+
+
+def test_rows_are_split_without_being_sorted(spark):
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(600, numPartitions=2).selectExpr("id", "id % 6 AS part")
+    with measured(spark) as work, written(rows, "numbers", "part", 6) as split:
+        assert sorted(row.id for row in split.where("part = 5").collect()) == list(range(5, 600, 6))
+    assert (work["rows"], work["memory"]) == (600 + 100, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+
+
+def test_a_stream_books_null_empty_and_unknown_messages_once(warehouse, consume):
+    bodies = [AIR, BAD_AIR, None, "", envelope("gas"), envelope(None), envelope("IAQ", record()), envelope("a/b=", 1)]
+    deliveries = [delivery(None, body, message_id=None) for body in bodies]
+    for batch in (deliveries * 2, [], deliveries):
+        consume(batch)
+    assert_same_rows(
+        warehouse.ledger.read().select("sensor_type", "reason", "row_count", "body"),
+        [("iaq", None, 1, None), ("iaq", "bad_record", 0, BAD_AIR), (None, "not_text", 0, None),
+         (None, "malformed_json", 0, ""), ("gas", None, 0, None), (None, "missing_field", 0, bodies[5]),
+         ("IAQ", "unknown_type", 0, bodies[6]), ("a/b=", "unknown_type", 0, bodies[7])],
+    )
+    assert warehouse.readings().count() == 1
+
+
+def test_a_table_catches_up_beside_a_split_batch(warehouse, consume, monkeypatch):
+    def refuse(rows, commit_id=None):
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as outage:
+        outage.setattr(warehouse.destinations["iaq"], "append", refuse)
+        consume([delivery(1, AIR)], breaker=Breaker())
+    consume([delivery(1, AIR), delivery(2, AIR), delivery(3, envelope("gas", record()))], breaker=Breaker())
+    assert_same_rows(warehouse.readings().groupBy("sensor_type").count(), [("iaq", 2), ("gas", 1)])
