@@ -3,15 +3,17 @@
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 
-from tests.builders import delivery, envelope, queue, record, settings
+from tests.builders import Crash, delivery, envelope, queue, record, settings, stored
 from tests.comparison import assert_same_rows
 from wattloom import ingest
-from wattloom.ingest import Warehouse
-from wattloom.sensors import SENSORS
+from wattloom.ingest import FEEDS, Warehouse
+from wattloom.sensors import IAQ, SENSORS
 from wattloom.session import written
+from wattloom.sinks import CatalogTable
 from wattloom.sources.queue import stream_messages
 from wattloom.sources.schemas import QUEUE_MESSAGES
 from wattloom.streaming.consumer import consume_queue_once
@@ -38,6 +40,16 @@ def consume(spark, tmp_path, warehouse):
     return run
 
 
+@pytest.fixture
+def air_table(spark, tmp_path):
+    """The name of a catalog table without a journal, whose rows have a repeated commit id or none."""
+    database = f"db_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
+    rows = stored(spark, IAQ, [("P", None, {})]).selectExpr("*", "explode(array('old', 'old', NULL)) AS commit_id")
+    rows.write.saveAsTable(f"{database}.air")
+    return f"{database}.air"
+
+
 @contextmanager
 def measured(spark):
     """After the block, the ``jobs`` that it ran, the ``rows`` that they scanned and their execution ``memory``."""
@@ -119,3 +131,32 @@ def test_a_table_catches_up_beside_a_split_batch(warehouse, consume, monkeypatch
         consume([delivery(1, AIR)], breaker=Breaker())
     consume([delivery(1, AIR), delivery(2, AIR), delivery(3, envelope("gas", record()))], breaker=Breaker())
     assert_same_rows(warehouse.readings().groupBy("sensor_type").count(), [("iaq", 2), ("gas", 1)])
+
+
+def test_a_load_notes_all_its_feeds_at_once_and_is_finished_after_a_crash(spark, air_table, monkeypatch):
+    def crash(*arguments):
+        raise Crash("between two feeds")
+
+    feeds = {"queue": queue(spark, [AIR, AIR]), "relayed": queue(spark, [AIR, None]), "landed": queue(spark, [])}
+    arguments = (spark, feeds, {"iaq": air_table}, f"{air_table}_ledger", "a")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setitem(FEEDS, "relayed", replace(FEEDS["relayed"], ingest=crash))
+        ingest.ingest_into_catalog(*arguments)
+    journal_files = set(spark.table(f"{air_table}_commits").inputFiles())
+
+    receipts = ingest.ingest_into_catalog(*arguments)
+    assert [receipt.rows_written for receipt in receipts.values()] == [{}, {"iaq": 1}, {}]
+    assert_same_rows(
+        spark.table(air_table).groupBy("commit_id").count(), [(None, 1), ("old", 2), ("a-queue", 2), ("a-relayed", 1)]
+    )
+    assert set(spark.table(f"{air_table}_commits").inputFiles()) == journal_files
+
+
+def test_a_planned_append_is_one_job_and_is_still_not_repeated(spark, air_table):
+    air = CatalogTable(spark, air_table, IAQ.schema, planned=["a", "b", "b", "old"])
+    rows = stored(spark, IAQ, [("P", None, {})])
+    assert air.append(rows, "a") == 1 and not air.has_commit("b")
+    with measured(spark) as work:
+        assert air.append(rows, "b") == 1
+    assert work["jobs"] == 1
+    assert [air.append(rows, commit_id) for commit_id in ("a", "b", "old", "c", "c")] == [0, 0, 0, 1, 0]

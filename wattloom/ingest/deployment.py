Note a load's commits once per table in catalog_ingest

Symptom: A load looked up and wrote every table's commit journal again for each feed, and searched a table twice when starting its journal.
Evidence: On 0.11 GB (the large input), 60 of the load's 125 stages did nothing but this bookkeeping for the five tables.
Fix: The first append to a table looks up and notes the ids of all the load's feeds together, and a new journal takes one scan. Ids that the journal already had are still checked against the table, so a retry repeats nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1059 -> 953 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.79 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3520 -> 3212 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 28.66 -> 16.53 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 955 -> 901 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.81 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -28,7 +28,11 @@ def ingest_into_catalog(
     in ``table_format`` if need be. Only the session's SQL interface is used, so it may be a Spark Connect client.
     """
     declared = {sensor.name: sensor for sensor in sensors}
-    destinations = {name: CatalogTable(spark, tables[name], declared[name].schema, table_format) for name in tables}
+    commit_ids = {name: f"{load_id}-{name}" for name in feeds}
+    destinations = {
+        name: CatalogTable(spark, tables[name], declared[name].schema, table_format, planned=commit_ids.values())
+        for name in tables
+    }
     for destination in destinations.values():
         destination.check()
 
@@ -36,7 +40,7 @@ def ingest_into_catalog(
     for name, rows in feeds.items():
         ledger = CatalogTable(spark, f"{ledger_prefix}_{name}", ledger_schema(FEEDS[name].schema), table_format)
         no_rows(spark, ledger.schema).write.saveAsTable(ledger.name, table_format, mode="ignore")
-        receipts[name] = FEEDS[name].ingest(rows, Warehouse(destinations, ledger, tuple(sensors)), f"{load_id}-{name}")
+        receipts[name] = FEEDS[name].ingest(rows, Warehouse(destinations, ledger, tuple(sensors)), commit_ids[name])
     return receipts
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,23 @@ class CatalogTable:
     If the table has an extra string column ``commit_id``, a repeated append is recognised by it.
     Without one, a retry after a crash can write rows twice. Each id is first noted in the small table
     ``<name>_commits``, made in ``table_format``, so the table itself is searched only on a retry.
+    The ids of ``planned`` appends are all looked up and noted along with the first append, so no other writer
+    may use them while this one is at work.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType, table_format: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        table_format: str | None = None,
+        planned: Collection[str] = (),
+    ) -> None:
         self.spark, self.name, self.schema, self.table_format = spark, name, schema, table_format
         self.journal = f"{name[:-1]}_commits`" if name.endswith("`") else f"{name}_commits"
         self.is_v2: bool | None = None
+        self._planned = set(planned)
+        self._untried: set[str] = set()
 
     def check(self) -> StructType:
         """Raise unless the table exists and has this schema; return the schema with ``commit_id`` if it has that."""
@@ -38,10 +51,8 @@ class CatalogTable:
         if COMMIT_ID not in self.schema.names:
             rows = rows.withColumn(COMMIT_ID, F.lit(commit_id))
         rows = conform(rows, schema, self.name)
-        if COMMIT_ID in schema.names:
-            if self.has_commit(commit_id):
-                return 0
-            self._note(commit_id)
+        if COMMIT_ID in schema.names and not self._is_first_try(commit_id) and self.has_commit(commit_id):
+            return 0
         # A micro-batch has a session of its own, whose cached file listings may be out of date.
         rows.sparkSession.catalog.refreshTable(self.name)
         return self._insert(rows)
@@ -71,13 +82,25 @@ class CatalogTable:
         self.is_v2 = True
         return row_count()
 
-    def _note(self, commit_id: str) -> None:
-        noted = self.spark.range(1, numPartitions=1).select(F.lit(commit_id).alias(COMMIT_ID))
-        if self.spark.catalog.tableExists(self.journal):
-            noted.write.insertInto(self.journal)
-        else:
-            earlier = self.spark.table(self.name).select(COMMIT_ID)
-            noted.union(earlier).distinct().write.saveAsTable(self.journal, self.table_format)
+    def _is_first_try(self, commit_id: str) -> bool:
+        """See that the journal has this id, and tell whether no append can have used it yet."""
+        if commit_id not in self._untried:
+            self._untried |= self._note({commit_id, *self._planned})
+            self._planned.clear()
+        is_first = commit_id in self._untried
+        self._untried.discard(commit_id)
+        return is_first
+
+    def _note(self, commit_ids: set[str]) -> set[str]:
+        """Add to the journal those ids that it lacks, and return them. A new journal starts with the table's own."""
+        if not self.spark.catalog.tableExists(self.journal):
+            self.spark.table(self.name).select(COMMIT_ID).distinct().write.saveAsTable(self.journal, self.table_format)
+        noted = _fresh(self.spark, self.journal).where(F.col(COMMIT_ID).isin(sorted(commit_ids)))
+        new = commit_ids - {row[COMMIT_ID] for row in noted.collect()}
+        if new:
+            entries = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(new))).alias(COMMIT_ID))
+            entries.write.insertInto(self.journal)
+        return new
 
 
 def stored_layout(found: StructType, schema: StructType, table: str) -> StructType:
